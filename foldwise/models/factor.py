@@ -46,6 +46,15 @@ class Factor:
 
     r: np.ndarray
 
+    @classmethod
+    def of_moments(cls, n_rows: int, means: np.ndarray, covariance: np.ndarray) -> Factor:
+        """The factor of rows [x, y] that are known by their means and population covariance."""
+        scales = np.sqrt(covariance.diagonal())
+        divisors = np.where(scales > 0, scales, 1)
+        values, vectors = np.linalg.eigh(covariance / np.outer(divisors, divisors))
+        centred = np.sqrt(values.clip(0))[:, None] * vectors.T * scales
+        return cls(merge_factors(np.append(1, means)[None], np.pad(centred, ((0, 0), (1, 0)))) * np.sqrt(n_rows))
+
     def __getitem__(self, index) -> Factor:
         return Factor(self.r[index])
 
