@@ -53,7 +53,7 @@ class Lookup:
         tasks = parallelism(rows.sparkSession)
         hashed = f"xxhash64({sql.listed(keys)}) AS _key"
         counts = materialize(rows.selectExpr(hashed).groupBy("_key").count())
-        share = max((counts.selectExpr("sum(count)").collect()[0][0] or 0) / tasks, 1.0)
+        share = (counts.selectExpr("sum(count)").collect()[0][0] or 0) // tasks + 1
         hot = F.broadcast(counts.where(f"count > {share}").selectExpr("_key", f"ceil(4 * count / {share}) AS _salts"))
 
         def salted(df: DataFrame, salt: str) -> DataFrame:

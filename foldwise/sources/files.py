@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -55,13 +56,17 @@ def signature(spark: SparkSession, path: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small file, or None if there is none."""
+    """The content of a small file, or None if it is absent or the file system finds it corrupt."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode(errors="replace")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
     finally:
         stream.close()
 
