@@ -1,4 +1,4 @@
-"""Column functions. All of them are native Spark expressions."""
+"""Column functions. Those of numbers and text are native expressions; those of wide vectors use Arrow."""
 
 from foldwise.functions.scalars import constant, expand_basis, random_bits, row_mean, sigmoid, softplus, to_label
 from foldwise.functions.text import item_id, item_path, split_sites, split_triplet
@@ -7,9 +7,9 @@ from foldwise.functions.vectors import (
     is_sound,
     l2_normalize,
     layer_normalize,
-    sum_of_squares,
     triplet_verdict,
     vector_distance,
+    vector_length,
 )
 
 __all__ = [
@@ -27,8 +27,8 @@ __all__ = [
     "softplus",
     "split_sites",
     "split_triplet",
-    "sum_of_squares",
     "to_label",
     "triplet_verdict",
     "vector_distance",
+    "vector_length",
 ]

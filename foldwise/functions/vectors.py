@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldwise.functions.arrow import map_vectors
+
 UNIT_LENGTH_FLOOR = 1e-12
 VARIANCE_OFFSET = 1e-5
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind `value` to a variable, so that an array lambda does not recompute it per element."""
-    return F.transform(F.array(value), use)[0]
+def _squares(rows: np.ndarray) -> np.ndarray:
+    return np.square(rows).sum(axis=1, keepdims=True)
 
 
-def _total(vector: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + term(x))
+def at_unit_length(rows: np.ndarray) -> np.ndarray:
+    """`l2_normalize` for the rows of a matrix."""
+    return rows / np.sqrt(np.maximum(_squares(rows), UNIT_LENGTH_FLOOR))
 
 
 def is_sound(vector: Column, width: int) -> Column:
@@ -28,38 +30,35 @@ def is_sound(vector: Column, width: int) -> Column:
     return ((F.size(vector) == width) & (F.array_max(vector) < math.inf) & no_null).eqNullSafe(True)
 
 
-def sum_of_squares(vector: Column) -> Column:
-    """The squared Euclidean length."""
-    return _total(vector, lambda x: x * x)
+def vector_length(vector: Column | str) -> Column:
+    """The Euclidean length."""
+    return F.sqrt(map_vectors(_squares, "double", vector)[0])
 
 
-def vector_distance(left: Column, right: Column, squared: bool = False) -> Column:
+def vector_distance(left: Column | str, right: Column | str, squared: bool = False) -> Column:
     """The plain or squared Euclidean distance."""
-    total = sum_of_squares(F.zip_with(left, right, lambda x, y: x.cast("double") - y))
+    total = map_vectors(lambda one, other: _squares(one - other), "double", left, right)[0]
     return total if squared else F.sqrt(total)
 
 
-def l2_normalize(vector: Column) -> Column:
+def l2_normalize(vector: Column | str, element_type: str = "double") -> Column:
     """The vector at unit length; a zero vector stays zero."""
-    length = F.sqrt(F.greatest(sum_of_squares(vector), F.lit(UNIT_LENGTH_FLOOR)))
-    return _once(length, lambda divisor: F.transform(vector, lambda x: x / divisor))
+    return map_vectors(at_unit_length, element_type, vector)
 
 
-def layer_normalize(vector: Column, gain: float = 1.0, bias: float = 0.0) -> Column:
+def layer_normalize(vector: Column | str, gain: float = 1.0, bias: float = 0.0, element_type: str = "double") -> Column:
     """The vector at zero mean and unit variance, times `gain`, plus `bias`."""
 
-    def about(mean: Column) -> Column:
-        variance = _total(vector, lambda x: (x - mean) * (x - mean)) / width
-        factor = gain / F.sqrt(variance + VARIANCE_OFFSET)
-        return _once(factor, lambda scale: F.transform(vector, lambda x: (x - mean) * scale + bias))
+    def normalized(rows: np.ndarray) -> np.ndarray:
+        centred = rows - rows.mean(axis=1, keepdims=True)
+        return centred * (gain / np.sqrt(_squares(centred) / rows.shape[1] + VARIANCE_OFFSET)) + bias
 
-    width = F.greatest(F.size(vector), F.lit(1))
-    return _once(_total(vector, lambda x: x) / width, about)
+    return map_vectors(normalized, element_type, vector)
 
 
-def interleave(first: Column, *others: Column) -> Column:
+def interleave(*vectors: Column | str, element_type: str = "float") -> Column:
     """One value of each vector in turn: A1, B1, C1, A2, B2, C2 and so on."""
-    return F.flatten(F.transform(first, lambda x, i: F.array(x, *[F.get(other, i) for other in others])))
+    return map_vectors(lambda *rows: np.stack(rows, axis=2).reshape(len(rows[0]), -1), element_type, *vectors)
 
 
 def triplet_verdict(dist_ab: Column, dist_ac: Column, decimals: int | None = None) -> Column:

@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.arrow import as_matrix
 from foldwise.models.factor import Factor, factors_by_group, grouped_factors, merge_factors
 from foldwise.models.linear import LinearModel, elastic_net_path, require_rows
-from foldwise.operators.batches import as_matrix
-from foldwise.operators.ordering import with_position
 from foldwise.operators.splits import shuffle_places
-from foldwise.runtime import materialize, parallelism, spread
+from foldwise.runtime import parallelism
 
 REPEATS_PER_TASK = 1000
 PATH_DECADES = 3
@@ -60,26 +59,19 @@ def ridge_cv_rmse(train: Factor, test: Factor, alphas: Sequence[float], intercep
     return np.sqrt(test.mse(train.ridge(alphas, intercept)))
 
 
-def numbered_rows(df: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
-    """The stored rows (place, group_size, features, label), from which tasks can deal any shuffle."""
-    rows = with_position(df.select(key, *features, label), [key])
-    return spread(materialize(rows.select("place", "group_size", *features, label)))
-
-
 def dealt_folds(batch: pa.RecordBatch, k: int, seed: int, repeat: int) -> np.ndarray:
-    """The folds of a batch of `numbered_rows` in one repeat; the same as `splits.repeated_kfold` gives."""
+    """The folds of a batch of rows with positions in one repeat; the same as `splits.repeated_kfold` gives."""
     return shuffle_places(batch["place"].to_numpy(), batch["group_size"][0].as_py(), seed, repeat) % k
 
 
 def dealt_factors(batch: pa.RecordBatch, k: int, seed: int, repeats: Sequence[int]) -> np.ndarray:
-    """The factors of a batch of `numbered_rows`, by repeat and fold."""
+    """The factors of a batch of rows (place, group_size, features, label), by repeat and fold."""
     rows = as_matrix(batch.columns[2:])
     return np.stack([factors_by_group(rows, dealt_folds(batch, k, seed, repeat), k) for repeat in repeats])
 
 
 def repeated_cv_rmse(
-    df: DataFrame,
-    key: str,
+    placed: DataFrame,
     features: Sequence[str],
     label: str,
     alphas: Sequence[float],
@@ -90,12 +82,12 @@ def repeated_cv_rmse(
 ) -> DataFrame:
     """Per `repeat_no` and `alpha_no`, from 1: `n_rows` and the mean `rmse` of k freshly dealt folds.
 
-    Rows are numbered once and never copied per repeat. Each task emits its factors by repeat, and
-    the fits of the repeats are spread over the cluster. `rmse` is null with fewer than k rows.
+    The rows come from `with_position` and are never copied per repeat. Each task emits its factors by
+    repeat, and the fits of the repeats are spread over the cluster. `rmse` is null with fewer than k rows.
     """
     if repeats < 1:
         raise ValueError("at least one repeat is needed")
-    rows = numbered_rows(df, key, features, label)
+    rows = placed.select("place", "group_size", *features, label)
     shape = (k, len(features) + 2, len(features) + 2)
 
     def partial_factors(chosen: range) -> DataFrame:
@@ -122,7 +114,7 @@ def repeated_cv_rmse(
 
     slices = (range(repeats)[start : start + REPEATS_PER_TASK] for start in range(0, repeats, REPEATS_PER_TASK))
     partials = reduce(DataFrame.union, map(partial_factors, slices))
-    by_repeat = partials.repartition(min(parallelism(df.sparkSession), repeats), "repeat_no").groupBy("repeat_no")
+    by_repeat = partials.repartition(min(parallelism(rows.sparkSession), repeats), "repeat_no").groupBy("repeat_no")
     return by_repeat.applyInArrow(score, "repeat_no bigint, alpha_no int, n_rows bigint, rmse double")
 
 

@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions import sql
-from foldwise.operators.batches import aggregate_batches, as_matrix, runs_of
+from foldwise.functions.arrow import as_matrix, runs_of
+from foldwise.operators.batches import aggregate_batches
 
 RANK_TOLERANCE = 1e-11
 
@@ -149,9 +148,14 @@ def table_factor(df: DataFrame, features: Sequence[str], label: str) -> Factor:
     return grouped_factors(df, features, label, F.lit(0), 1)[0]
 
 
-def gram(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, `product_sum` for every pair i <= j of variables, where variable 0 is the constant 1."""
-    terms = ["1D", *map(sql.quoted, variables)]
-    pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    sums = ", ".join(f"struct({i} AS i, {j} AS j, sum({terms[i]} * {terms[j]}) AS product_sum)" for i, j in pairs)
-    return df.groupBy(*by).agg(F.expr(f"array({sums}) AS _sums")).select(*by, F.inline("_sums"))
+def gram(df: DataFrame, variables: Sequence[str], group: Column | str, n_groups: int) -> np.ndarray:
+    """Per group, the plain sums of products of [1, variables], for tools that take these and not a factor."""
+
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        rows, sums = np.column_stack([np.ones(len(batch)), as_matrix(batch.columns[1:])]), np.zeros(shape)
+        for number, members in runs_of(batch[0].to_numpy()):
+            sums[number] = rows[members].T @ rows[members]
+        return sums
+
+    shape = (n_groups, len(variables) + 1, len(variables) + 1)
+    return aggregate_batches(df.select(group, *variables), shape, summarize)

@@ -16,10 +16,11 @@ from numpy.polynomial.chebyshev import chebpts1, chebvander
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.models.cross_validation import Tuned, dealt_factors, dealt_folds, numbered_rows
+from foldwise.functions.arrow import as_matrix, map_vectors
+from foldwise.models.cross_validation import Tuned, dealt_factors, dealt_folds
 from foldwise.models.factor import Factor, merge_factors, table_factor
 from foldwise.models.linear import LinearModel, require_rows
-from foldwise.operators.batches import aggregate_batches, as_matrix, map_vectors
+from foldwise.operators.batches import aggregate_batches
 
 INTERPOLATION_ERROR = 1e-19
 
@@ -84,7 +85,7 @@ def loo_curve(df: DataFrame, features: Sequence[str], label: str, factor: Factor
 def left_out_error(features: Sequence[str], label: str, factor: Factor, alpha: float) -> Column:
     """Each training row's squared error under a fit on all other rows."""
     spectrum = Spectrum.of(factor)
-    return map_vectors(F.array(*features, label), lambda rows: spectrum.left_out_errors(rows, [alpha]), "double")[0]
+    return map_vectors(lambda rows: spectrum.left_out_errors(rows, [alpha]), "double", F.array(*features, label))[0]
 
 
 def tune_ridge_loo(df: DataFrame, features: Sequence[str], label: str, alphas: np.ndarray) -> tuple[Tuned, Column]:
@@ -98,14 +99,14 @@ def tune_ridge_loo(df: DataFrame, features: Sequence[str], label: str, alphas: n
 
 
 def nested_cv_rmse(
-    df: DataFrame, key: str, features: Sequence[str], label: str, alphas: np.ndarray, k: int, repeats: int, seed: int
+    placed: DataFrame, features: Sequence[str], label: str, alphas: np.ndarray, k: int, repeats: int, seed: int
 ) -> list[tuple[int, int, int, float, float]]:
     """Per shuffle and outer fold: (repeat, fold, test rows, chosen alpha, test RMSE).
 
-    The alpha is chosen by leave-one-out error on the rows outside the fold. One pass gives all
-    factors, and one more runs all the inner searches.
+    The rows come from `with_position`. The alpha is chosen by leave-one-out error on the rows outside
+    the fold. One pass gives all factors, and one more runs all the inner searches.
     """
-    rows = numbered_rows(df, key, features, label)
+    rows = placed.select("place", "group_size", *features, label)
     shape = (repeats, k, len(features) + 2, len(features) + 2)
     dealt = aggregate_batches(rows, shape, lambda batch: dealt_factors(batch, k, seed, range(repeats)), merge_factors)
     test = require_rows(Factor(dealt))

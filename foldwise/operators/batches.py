@@ -1,4 +1,4 @@
-"""NumPy work on the Arrow batches of a DataFrame."""
+"""Aggregating the Arrow batches of a DataFrame into one NumPy array of fixed size."""
 
 from __future__ import annotations
 
@@ -7,51 +7,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.runtime import parallelism
 
 TASKS_PER_SLOT = 4
 COLLECTED_BYTES = 256 << 20
-VECTORS_PER_CALL = 2048
 
 
-def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Scalar columns side by side as doubles, with NaN for null."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
-
-
-def from_lists(vectors: pa.Array, dtype: type = float) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row per list."""
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def runs_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct label with the positions at which it occurs."""
-    order = np.argsort(labels, kind="stable")
-    for run in np.split(order, np.flatnonzero(np.diff(labels[order])) + 1):
-        if len(run):
-            yield int(labels[run[0]]), run
-
-
-def map_vectors(vector: Column | str, apply: Callable[[np.ndarray], np.ndarray], element_type: str) -> Column:
-    """A matrix-to-matrix function as a function of an array column without nulls."""
-    dtype = {"float": np.float32, "double": np.float64}[element_type]
-
-    def mapped(vectors: pa.Array) -> pa.Array:
-        pieces = (vectors.slice(start, VECTORS_PER_CALL) for start in range(0, len(vectors), VECTORS_PER_CALL))
-        return pa.concat_arrays([to_lists(apply(from_lists(piece)).astype(dtype)) for piece in pieces])
-
-    return F.arrow_udf(mapped, f"array<{element_type}>")(vector)
+def most_tasks(spark: SparkSession) -> int:
+    """The number of tasks beyond which a pass gains nothing and only has more partial results to merge."""
+    return TASKS_PER_SLOT * parallelism(spark)
 
 
 def aggregate_batches(
@@ -59,12 +27,14 @@ def aggregate_batches(
     shape: Sequence[int],
     summarize: Callable[[pa.RecordBatch], np.ndarray],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
-    dtype: type = np.float64,
+    dtype: DTypeLike = np.float64,
+    partitions: int | None = None,
 ) -> np.ndarray:
     """Merge the summaries of all batches into one array of `shape`; zeros if there are no rows.
 
     Each task merges its own batches. If the tasks' results are too large to collect together, a
-    second stage merges them further, so what is collected never grows with the data.
+    second stage merges them further, so what is collected never grows with the data. A caller that
+    knows how many `partitions` there are can say so, and may spare that stage.
     """
 
     def merged(summaries: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +48,9 @@ def aggregate_batches(
         return (np.frombuffer(state.as_buffer(), dtype).reshape(shape) for state in states)
 
     schema = "task bigint, state binary"
-    tasks = TASKS_PER_SLOT * parallelism(df.sparkSession)
-    partials = df.coalesce(tasks).mapInArrow(lambda batches: merged(map(summarize, filter(len, batches))), schema)
+    tasks = partitions or most_tasks(df.sparkSession)
+    bounded = df if partitions else df.coalesce(tasks)
+    partials = bounded.mapInArrow(lambda batches: merged(map(summarize, filter(len, batches))), schema)
     affordable = max(1, COLLECTED_BYTES // max(1, int(np.prod(shape)) * np.dtype(dtype).itemsize))
     if tasks > affordable:
         partials = (

@@ -12,6 +12,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from foldwise.functions import constant, sql
 from foldwise.runtime import parallelism
@@ -20,7 +21,7 @@ BLOCK = "_block"
 IS_CUT = "_is_cut"
 
 BLOCKS_PER_SLOT = 4
-MAX_BLOCKS = 32_768
+MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 8
 
 
@@ -29,34 +30,62 @@ def hash_sample(df: DataFrame, keys: Sequence[str], size: int, n_rows: int) -> D
     return df.where(f"pmod(xxhash64({sql.listed(keys)}), {max(n_rows, 1)}L) < {size}")
 
 
-def _cuts(df: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Fewer than 2 * MAX_BLOCKS ascending keys, as JSON, that cut `df` into similar shares."""
-    size = SAMPLES_PER_BLOCK * min(BLOCKS_PER_SLOT * parallelism(df.sparkSession), MAX_BLOCKS)
-    sample = hash_sample(df.select(*keys), keys, size, df.count()).orderBy(*keys).limit(2 * size)
-    return [row[0] for row in sample.selectExpr("to_json(struct(*))").collect()[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]]
+def _strides(n_bounds: int) -> list[int]:
+    return [1 << power for power in reversed(range(n_bounds.bit_length()))]
+
+
+def _bisected(df: DataFrame, value: str, pivots: Sequence[str], name: str) -> DataFrame:
+    """Walk down a search tree. Each of `pivots` is SQL for the bound at node `{}` of one level.
+
+    The steps are spelled out as projections, as Spark would interpret a lambda but compiles these.
+    """
+    walked = df.selectExpr("*", f"{value} AS _value", "0 AS _node0")
+    for level, pivot in enumerate(pivots):
+        node = f"_node{level}"
+        walked = walked.selectExpr("*", f"2 * {node} + IF({pivot.format(node)} <= _value, 1, 0) AS _node{level + 1}")
+    return walked.selectExpr(*map(sql.quoted, df.columns), f"_node{len(pivots)} AS {name}")
+
+
+def with_interval(df: DataFrame, value: str, bounds: str, most_bounds: int, name: str) -> DataFrame:
+    """Add `name`: how many entries of the ascending array column `bounds` are at most the column `value`."""
+    pivots = [f"get(`{bounds}`, (2 * {{}} + 1) * {stride} - 1)" for stride in _strides(most_bounds)]
+    return _bisected(df, sql.quoted(value), pivots, name)
+
+
+def key_as_json(keys: Sequence[str]) -> str:
+    """SQL for a row's key in the form that `with_key_interval` takes."""
+    return f"to_json(struct({sql.listed(keys)}))"
+
+
+def with_key_interval(df: DataFrame, keys: Sequence[str], bounds: Sequence[str], name: str) -> DataFrame:
+    """Add `name`: how many of the ascending `bounds`, collected through `key_as_json`, are at most the row's key."""
+    key_type = ArrayType(StructType([df.schema[key] for key in keys]))
+    levels = {
+        f"_level{stride}": F.from_json(F.lit(f"[{','.join(bounds[stride - 1 :: 2 * stride])}]"), key_type)
+        for stride in _strides(len(bounds))
+    }
+    pivots = [f"get({level}, {{}})" for level in levels]
+    return _bisected(df.withColumns(levels), f"struct({sql.listed(keys)})", pivots, name).drop(*levels)
 
 
 def with_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add BLOCK, which rises along (`by`, `order`), and IS_CUT, true in groups that span blocks.
+    """Add BLOCK, which rises along (`by`, `order`), and IS_CUT, true in the groups that a cut falls into.
 
-    `order` must be unique within a group. A block touches at most two cut groups, so a table with
-    a row per block of each cut group has a fixed bound on its size and can be broadcast.
+    `order` must be unique within a group. There are fewer than 2 * MAX_BLOCKS cuts, so a table with a
+    row per block of each cut group has a fixed bound on its size and can be broadcast.
     """
-    keys = [*by, *order]
-    cuts = _cuts(df, keys)
-    steps = ", ".join(str(1 << power) for power in reversed(range(max(len(cuts).bit_length(), 1))))
-    bisection = f"""aggregate(array({steps}), 0, (_low, _step) ->
-        IF(get(_cuts, _low + _step - 1) <= struct({sql.listed(keys)}), _low + _step, _low))"""
-    at_either_end = " OR ".join(
-        " AND ".join(f"get(_cuts, {cut}).{name} <=> {name}" for name in map(sql.quoted, by)) or "true"
-        for cut in (f"{BLOCK} - 1", BLOCK)
-    )
-    key_type = ", ".join(f"{sql.quoted(name)}: {kind}" for name, kind in df.select(*keys).dtypes)
-    return (
-        df.withColumn("_cuts", F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<struct<{key_type}>>"))
-        .selectExpr("*", f"{bisection} AS {BLOCK}")
-        .selectExpr(*map(sql.quoted, df.columns), BLOCK, f"{at_either_end} AS {IS_CUT}")
-    )
+    keys, group = [*by, *order], f"xxhash64({sql.listed(by) or 0})"
+    size = SAMPLES_PER_BLOCK * min(BLOCKS_PER_SLOT * parallelism(df.sparkSession), MAX_BLOCKS)
+    sample = hash_sample(df.select(*keys), keys, size, df.count()).orderBy(*keys).limit(2 * size)
+    cuts = sample.selectExpr(key_as_json(keys), group).collect()[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
+    cut_groups = ", ".join(f"{digest}L" for digest in {digest for _, digest in cuts})
+    is_cut = f"{group} IN ({cut_groups})" if by and cuts else str(not by)
+    return with_key_interval(df.selectExpr("*", f"{is_cut} AS {IS_CUT}"), keys, [key for key, _ in cuts], BLOCK)
+
+
+def by_block(blocked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle for windows over (`by`, BLOCK). They cost much per row and little per byte, so all tasks are kept."""
+    return blocked.repartition(parallelism(blocked.sparkSession), *by, BLOCK)
 
 
 def join_seams(blocked: DataFrame, seams: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -91,32 +120,27 @@ def _with_other_blocks(local: DataFrame, totals: DataFrame, by: Sequence[str], a
     return local.withColumns(columns)
 
 
-def block_running_sums(
-    blocked: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
-) -> DataFrame:
-    """`running_sums` over the output of `with_blocks`; repeated calls share one shuffle."""
+def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add `<amount>_running`, up to and including the row, and `<amount>_total` within each group.
+
+    Amounts must not be null. `df` is read several times, so materialize it first if it is costly. If it
+    comes from `with_blocks`, its blocks are used and kept.
+    """
+    blocked = df if BLOCK in df.columns else with_blocks(df, by, order)
     block = f"PARTITION BY {sql.listed([*by, BLOCK])} ORDER BY {sql.listed(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
-    local = blocked.selectExpr(
+    local = by_block(blocked, by).selectExpr(
         "*",
         *[f"sum(`{name}`) OVER ({block} AND CURRENT ROW) AS `_{name}_so_far`" for name in amounts],
         *[f"sum(`{name}`) OVER ({block} AND UNBOUNDED FOLLOWING) AS `_{name}_block`" for name in amounts],
     )
     totals = blocked.where(IS_CUT).groupBy(*by, BLOCK).agg(*[F.expr(f"sum(`{name}`) AS `{name}`") for name in amounts])
     return _with_other_blocks(local, totals, by, amounts).selectExpr(
-        *map(sql.quoted, blocked.columns),
+        *map(sql.quoted, df.columns),
         *[f"`_{name}_so_far` + coalesce(`_{name}_before`, 0) AS `{name}_running`" for name in amounts],
         *[f"coalesce(`_{name}_all`, `_{name}_block`) AS `{name}_total`" for name in amounts],
     )
 
 
-def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Add `<amount>_running`, up to and including the row, and `<amount>_total` within each group.
-
-    Amounts must not be null. `df` is read several times, so materialize it first if it is costly.
-    """
-    return block_running_sums(with_blocks(df, by, order), by, order, amounts).drop(BLOCK, IS_CUT)
-
-
 def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add `place`, the row's position from 0 within its group, and `group_size`."""
     counted = running_sums(df.selectExpr("*", "1L AS _rows"), by, order, ["_rows"])

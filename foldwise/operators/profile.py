@@ -17,41 +17,29 @@ from foldwise.operators.columns import to_long
 from foldwise.operators.ordering import running_sums
 from foldwise.runtime import materialize, small_frame
 
-
-def _per_column(df: DataFrame, names: Sequence[str], by: Sequence[str], **statistics: str) -> DataFrame:
-    """Aggregate all columns side by side, and only then turn the few result rows long."""
-    aggregates = [
-        F.expr(f"{template.format(sql.quoted(name))} AS `{statistic}_{name}`")
-        for name in names
-        for statistic, template in statistics.items()
-    ]
-    wide = df.groupBy(*by).agg(F.expr("count(*) AS n_units"), *aggregates)
-    return to_long(wide, [*by, "n_units"], names, "feature", **{name: f"`{name}_{{}}`" for name in statistics})
+PRESENCE = ("count(*) AS n_units", "count(value) AS n_present", "count(value) / count(*) AS availability")
 
 
 def _name_at(names: Sequence[str], position: str) -> Column:
     return F.get(constant(list(names), "array<string>"), F.col(position))
 
 
+def per_column(df: DataFrame, names: Sequence[str], by: Sequence[str], *aggregates: str) -> DataFrame:
+    """SQL aggregates of `value` for each column. One narrow aggregate stays compiled however wide the table is."""
+    values = f"posexplode(cast(array({sql.listed(names)}) AS array<double>)) AS (_at, value)"
+    figures = df.selectExpr(*map(sql.quoted, by), values).groupBy(*by, "_at").agg(*map(F.expr, aggregates))
+    return figures.withColumn("_at", _name_at(names, "_at")).withColumnRenamed("_at", "feature")
+
+
 def availability(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """`n_units` rows, `n_present` values, and their ratio `availability`."""
-    counts = _per_column(df, names, by, n_present="count({})")
-    return counts.selectExpr("*", "try_divide(n_present, n_units) AS availability")
+    return per_column(df, names, by, *PRESENCE)
 
 
 def column_stats(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The columns of `availability`, with `mean` and the sample `variance` and `deviation`."""
-    stats = _per_column(df, names, by, n_present="count({})", total="sum({})", variance="var_samp({})")
-    return stats.selectExpr(
-        *map(sql.quoted, by),
-        "feature",
-        "n_units",
-        "n_present",
-        "try_divide(n_present, n_units) AS availability",
-        "try_divide(total, n_present) AS mean",
-        "variance",
-        "sqrt(variance) AS deviation",
-    )
+    moments = ("avg(value) AS mean", "var_samp(value) AS variance", "sqrt(var_samp(value)) AS deviation")
+    return per_column(df, names, by, *PRESENCE, *moments)
 
 
 def correlation_matrix(df: DataFrame, names: Sequence[str], constant_below: float = 1e-9) -> DataFrame:
@@ -92,9 +80,13 @@ def exact_medians(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def approx_medians(df: DataFrame, names: Sequence[str], rank_error: float) -> DataFrame:
-    """`n_units`, `n_present` and a `median` whose rank is off by at most `rank_error` * `n_present`."""
-    median = f"percentile_approx({{}}, 0.5, {round(1 / rank_error)})"
-    return _per_column(df, names, (), n_present="count({})", median=median)
+    """The columns of `availability`, and a `median` whose rank is off by at most `rank_error` * `n_present`."""
+    # Sketches are not compiled in any case, so here the columns are aggregated side by side.
+    sketch = f"percentile_approx(`{{0}}`, 0.5, {round(1 / rank_error)})"
+    figures = [f"struct(count(`{name}`) AS n, {sketch.format(name)} AS median) AS `{name}`" for name in names]
+    wide = df.selectExpr("count(*) AS n_units", *figures)
+    long = to_long(wide, ["n_units"], names, "feature", n_present="`{}`.n", median="`{}`.median")
+    return long.selectExpr("feature", "n_units", "n_present", "try_divide(n_present, n_units) AS availability", "median")
 
 
 def _passing(stats: DataFrame, names: Sequence[str], statistic: str, threshold: float) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions import sql
 from foldwise.operators.columns import gaps_to_null, replace_columns, require_columns
-from foldwise.operators.profile import exact_medians
+from foldwise.operators.profile import exact_medians, per_column
 from foldwise.sources.model_store import storable
 
 SMALLEST_DEVIATION = 1e-9
@@ -88,16 +88,9 @@ def _imputer(names: Sequence[str], fills: dict[str, float | None]) -> Imputer:
     return Imputer(known, tuple(name for name in names if name not in known))
 
 
-def _aggregates(train: DataFrame, names: Sequence[str], *functions: str) -> list[dict[str, float | None]]:
-    arrays = [f"array({', '.join(f'{function}(`{name}`)' for name in names)})" for function in functions]
-    (row,) = gaps_to_null(train, names).selectExpr(*arrays, "count(*)").collect()
-    return [dict(zip(names, values, strict=True)) for values in row[:-1]]
-
-
 def impute_mean(train: DataFrame, names: Sequence[str]) -> Imputer:
     """Fill gaps with the training mean."""
-    (means,) = _aggregates(train, names, "avg")
-    return _imputer(names, means)
+    return _imputer(names, dict(per_column(gaps_to_null(train, names), names, (), "avg(value)").collect()))
 
 
 def impute_median(train: DataFrame, names: Sequence[str]) -> Imputer:
@@ -105,7 +98,22 @@ def impute_median(train: DataFrame, names: Sequence[str]) -> Imputer:
     return _imputer(names, dict(exact_medians(gaps_to_null(train, names), names).collect()))
 
 
+def _standardizer(train: DataFrame, names: Sequence[str], deviation_sql: str) -> Standardizer:
+    means, deviations = dict.fromkeys(names), dict.fromkeys(names, 1.0)
+    for name, mean, deviation in per_column(gaps_to_null(train, names), names, (), "avg(value)", deviation_sql).collect():
+        means[name] = mean
+        if mean is not None and deviation >= SMALLEST_DEVIATION:
+            deviations[name] = deviation
+    return Standardizer(means, deviations)
+
+
 def standardize(train: DataFrame, names: Sequence[str]) -> Standardizer:
     """Scale to zero mean and unit population deviation; a constant column is only centred."""
-    means, deviations = _aggregates(train, names, "avg", "stddev_pop")
-    return Standardizer(means, {name: d if (d or 0) >= SMALLEST_DEVIATION else 1.0 for name, d in deviations.items()})
+    return _standardizer(train, names, "stddev_pop(value)")
+
+
+def impute_and_standardize(train: DataFrame, names: Sequence[str]) -> Chain:
+    """`impute_mean` and then `standardize`, fitted in one pass. A gap comes out as exactly 0."""
+    moments = _standardizer(train, names, "stddev_pop(value) * sqrt(count(value) / count(*))")
+    imputer = _imputer(names, moments.means)
+    return Chain((imputer, Standardizer(imputer.fills, {name: moments.deviations[name] for name in imputer.columns})))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import random_bits, sql
 from foldwise.operators.joins import Lookup
-from foldwise.operators.ordering import with_position
+from foldwise.operators.ordering import key_as_json, with_key_interval, with_position
+from foldwise.runtime import materialize
 
 HISTOGRAM_BITS = 12
 SORTED_DRAWS = 100_000
@@ -79,14 +80,25 @@ def fold_size(k: int, n_rows: str = "group_size") -> str:
     return f"({n_rows} div {k} + int(fold < {n_rows} % {k}))"
 
 
-def kfold(df: DataFrame, order: Sequence[str], k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add `fold`: k consecutive runs along `order` within each group."""
-    return with_position(df, order, by).select(*df.columns, consecutive_fold(k).alias("fold"))
+def kfold(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """Add `fold`: k consecutive runs along `order`.
+
+    Only the keys are ranked, to find where each fold starts. The rows themselves are never shuffled.
+    """
+    placed = with_position(materialize(df.select(*order)), order).withColumn("fold", consecutive_fold(k))
+    starts = placed.where(f"fold > 0 AND place = fold * (group_size div {k}) + least(fold, group_size % {k})")
+    bounds = [key for _, key in sorted(starts.selectExpr("fold", key_as_json(order)).collect())]
+    return with_key_interval(df, order, bounds, "fold")
+
+
+def shuffled_kfold(df: DataFrame, key: str, k: int, seed: int) -> DataFrame:
+    """Add `fold`: a random deal into k folds whose sizes differ by at most one."""
+    return kfold(df.withColumn("_draw", random_bits(seed, "folds", key)), ["_draw", key], k).drop("_draw")
 
 
 def stratified_kfold(df: DataFrame, order: Sequence[str], label: str, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add `fold`, cutting each class on its own so that all folds have the same class shares."""
-    return kfold(df, order, k, [*by, label])
+    """Add `fold`, cutting each class on its own so that all folds of a group have the same class shares."""
+    return with_position(df, order, [*by, label]).select(*df.columns, consecutive_fold(k).alias("fold"))
 
 
 def fold_complement(folded: DataFrame, fold: int) -> DataFrame:
@@ -142,11 +154,6 @@ def repeated_kfold(df: DataFrame, key: str, k: int, repeats: int, seed: int) ->
     return dealt.select(*df.columns, "repeat_no", "fold", F.expr(fold_size(k)).alias("fold_size"))
 
 
-def shuffled_kfold(df: DataFrame, key: str, k: int, seed: int) -> DataFrame:
-    """Add `fold`: a random deal into k folds whose sizes differ by at most one."""
-    return repeated_kfold(df, key, k, 1, seed).drop("repeat_no", "fold_size")
-
-
 def assign_batches(df: DataFrame, key: str, size: int, epochs: int = 0, seed: int = 0) -> DataFrame:
     """Add `epoch`, `place`, `batch_no` and `n_batches`.
 

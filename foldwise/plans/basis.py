@@ -18,9 +18,10 @@ from foldwise.models.factor import table_factor
 from foldwise.models.leave_one_out import loo_curve, nested_cv_rmse, tune_ridge_loo
 from foldwise.models.linear import LinearModel, elastic_net_path, fit_ols, require_rows
 from foldwise.operators.columns import numbered, split_complete
+from foldwise.operators.ordering import with_position
 from foldwise.operators.splits import kfold
 from foldwise.plans.job import Job, Source
-from foldwise.runtime import small_frame
+from foldwise.runtime import materialize, small_frame
 from foldwise.sources.schemas import BASIS_FEATURES, BASIS_SAMPLES
 from foldwise.sources.text import write_numbers
 
@@ -121,8 +122,8 @@ def basis_nested_cv_report(
     shuffles, and 'single' shows what the first one alone would have reported.
     """
     with Job(spark, source, output) as job:
-        rows = _with_terms(_usable_rows(job))
-        outer = nested_cv_rmse(rows, "id", TERMS, "y", np.linspace(*NESTED_GRID), folds, repeats, seed)
+        placed = _with_terms(materialize(with_position(_usable_rows(job), ["id"])))
+        outer = nested_cv_rmse(placed, TERMS, "y", np.linspace(*NESTED_GRID), folds, repeats, seed)
         report = [
             (scheme, *fold, np.mean([rmse for *_, rmse in members]))
             for scheme, members in {"single": outer[:folds], "repeated": outer}.items()
@@ -146,9 +147,10 @@ def basis_least_squares_report(
     Returns (term_no, weight, cv_rmse).
     """
     with Job(spark, source, output) as job:
-        rows = _with_terms(_usable_rows(job))
-        model = job.meanwhile(lambda: fit_ols(rows, TERMS, "y", intercept=False))
-        errors = repeated_cv_rmse(rows, "id", TERMS, "y", [0.0], folds, repeats, seed, intercept=False)
+        usable = _usable_rows(job)
+        model = job.meanwhile(lambda: fit_ols(_with_terms(usable), TERMS, "y", intercept=False))
+        placed = _with_terms(with_position(usable, ["id"]))
+        errors = repeated_cv_rmse(placed, TERMS, "y", [0.0], folds, repeats, seed, intercept=False)
         ((cv_rmse,),) = errors.agg(F.avg("rmse")).collect()
         return _deliver(job, model.result(), cv_rmse=cv_rmse)
 

@@ -18,15 +18,7 @@ from foldwise.operators.joins import align_predictions
 from foldwise.plans.job import Job, Source
 from foldwise.runtime import collect_at_most, materialize
 from foldwise.sources.archives import read_zipped_csv, write_zipped_csv
-from foldwise.sources.schemas import (
-    FLAGS,
-    LAB_FLAGS,
-    PATIENT_FORECASTS,
-    PATIENT_LABELS,
-    SEPSIS,
-    TARGETS,
-    VITAL_TARGETS,
-)
+from foldwise.sources.schemas import FLAGS, LAB_FLAGS, PATIENT_FORECASTS, PATIENT_LABELS, SEPSIS, TARGETS, VITAL_TARGETS
 
 SUBMISSION = "submission_id"
 PER_TARGET = (SUBMISSION, "target")

@@ -17,7 +17,7 @@ from foldwise.functions import constant, sql
 from foldwise.operators.columns import numbered, to_long
 from foldwise.operators.neighbours import impute_knn, nearest_donors
 from foldwise.operators.profile import filter_by_availability
-from foldwise.operators.scaling import Chain, Standardizer, impute_mean, standardize
+from foldwise.operators.scaling import Chain, Standardizer, impute_and_standardize, standardize
 from foldwise.operators.series import entity_gradient, entity_mean, unstack_steps
 from foldwise.plans.job import Job, Source
 from foldwise.plans.readings import PATIENT, TIME, TRENDED, patient_means, readings
@@ -62,8 +62,7 @@ def summarize_patients(hours: DataFrame) -> DataFrame:
 
 def summary_scaling(train_summary: DataFrame) -> Chain:
     """Mean imputation and then standardising. The scaler's columns are the features that training has."""
-    imputer = impute_mean(train_summary, SUMMARY_FEATURES)
-    return Chain((imputer, standardize(imputer.transform(train_summary), imputer.columns)))
+    return impute_and_standardize(train_summary, SUMMARY_FEATURES)
 
 
 def summary_features(job: Job) -> Features:
@@ -149,11 +148,11 @@ def patient_wide_features(spark: SparkSession, source: Source, output: str | Non
         return long.selectExpr(*PATIENT, "signal", "cast(series AS array<double>)", "boolean(imputed)")
 
 
-def _donors_of_missing_means(job: Job, donors: int, probes: int | None) -> DataFrame:
+def _donors_of_missing_means(job: Job, donors: int, effort: float | None) -> DataFrame:
     means = materialize(patient_means(readings(job)))
     scaling = _common_mean_scaling(means)
     scaled = scaling.transform(means)
-    found = nearest_donors(scaled, PATIENT, _train(scaled), "pid", scaling.columns, donors, probes)
+    found = nearest_donors(scaled, PATIENT, _train(scaled), "pid", scaling.columns, donors, effort)
     mean, deviation = (
         constant(figures, "map<string, double>")[F.col("feature")] for figures in (scaling.means, scaling.deviations)
     )
@@ -169,15 +168,15 @@ def patient_donors(
     Returns (split, pid, signal, donor_no, donor_pid, distance, donor_value), to audit what imputing does.
     """
     with Job(spark, source, output) as job:
-        return _donors_of_missing_means(job, donors, probes=None)
+        return _donors_of_missing_means(job, donors, effort=None)
 
 
 def approx_patient_donors(
-    spark: SparkSession, source: Source, output: str | None = None, *, donors: int = MEAN_DONORS, probes: int = 12
+    spark: SparkSession, source: Source, output: str | None = None, *, donors: int = MEAN_DONORS, effort: float = 2.0
 ) -> DataFrame:
-    """Like `patient_donors`, but each patient searches only its `probes` most promising cells of donors.
+    """Like `patient_donors`, but each patient searches only its most promising cells of donors.
 
     Returns (split, pid, signal, donor_no, donor_pid, distance), with true distances to nearly nearest donors.
     """
     with Job(spark, source, output) as job:
-        return _donors_of_missing_means(job, donors, probes).drop("donor_value")
+        return _donors_of_missing_means(job, donors, effort).drop("donor_value")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -111,7 +110,8 @@ def ridge_repeated_cv_report(
     Returns (alpha_no, alpha, n_rows, fits, rmse, spread); `spread` is the deviation of the repeats' means.
     """
     with Job(spark, source, output) as job:
-        errors = repeated_cv_rmse(_usable_rows(job), "line_no", RIDGE_FEATURES, "y", alphas, folds, repeats, seed)
+        placed = with_position(_usable_rows(job), ["line_no"])
+        errors = repeated_cv_rmse(placed, RIDGE_FEATURES, "y", alphas, folds, repeats, seed)
         summary = errors.groupBy("alpha_no").agg(F.max("n_rows"), F.avg("rmse"), F.stddev_samp("rmse"))
         found = {alpha_no: figures for alpha_no, *figures in summary.collect()}
         rows = []
@@ -129,15 +129,11 @@ def fold_training_gram(spark: SparkSession, source: Source, output: str | None =
     Returns (fold, i, j, product_sum) over the variables 1, x1 to x13 and y, numbered from 0. Each fold is
     summed once and then added to the others, so no row is copied per fold.
     """
-    variables = [*RIDGE_FEATURES, "y"]
     with Job(spark, source, output) as job:
-        own = gram(kfold(_usable_rows(job), ["line_no"], folds), variables, ["fold"])
-        pairs = combinations_with_replacement(range(len(variables) + 1), 2)
-        zeros = small_frame(spark, "fold int, i int, j int, product_sum double", [(-1, *pair, 0.0) for pair in pairs])
-        shared = own.unionByName(zeros).selectExpr(
-            f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS fold", "i", "j", "product_sum"
-        )
-        return shared.groupBy("fold", "i", "j").agg(F.sum("product_sum").alias("product_sum"))
+        own = gram(kfold(_usable_rows(job), ["line_no"], folds), [*RIDGE_FEATURES, "y"], "fold", folds)
+        others = np.stack([np.delete(own, fold, axis=0).sum(axis=0) for fold in range(folds)])
+        rows = [(fold, i, j, total) for (fold, i, j), total in np.ndenumerate(others) if i <= j]
+        return small_frame(spark, "fold int, i int, j int, product_sum double", rows)
 
 
 def power_transformed_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -52,10 +52,10 @@ def stratified_folds(spark: SparkSession, source: Source, output: str | None = N
     """
     with Job(spark, source, output) as job:
         labelled = flag_labels(job.read(PATIENT_LABELS), FLAGS).where("label IS NOT NULL")
-        folded = splits.stratified_kfold(labelled, ["pid"], "label", folds, ["target"])
+        counted = splits.with_class_balance(labelled, "pid", "label", ["target"])
         size = f"{splits.fold_size(folds, 'positives')} + {splits.fold_size(folds, 'negatives')} AS fold_size"
-        counted = splits.with_class_balance(folded, "pid", "label", ["target"])
-        return counted.selectExpr("target", "pid", "label", "fold", size)
+        folded = splits.stratified_kfold(counted, ["pid"], "label", folds, ["target"])
+        return folded.selectExpr("target", "pid", "label", "fold", size)
 
 
 def balanced_label_weights(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -43,7 +43,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks per stage that the session is sized for."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = adaptive or spark.conf.get("spark.sql.shuffle.partitions")
     return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import sql
-from foldwise.operators.columns import name_features
 from foldwise.sources.schemas import Table
 from foldwise.sources.text import FILE, folder_value, split_of, with_file
 
@@ -17,6 +16,9 @@ RAW_LINE = "_raw_line"
 # How files spell a missing value, in lower case. Infinities parse as numbers and become null afterwards.
 MISSING_SPELLINGS = ("", "na", "n/a", "#n/a", "<na>", "nan", "-nan", "null", "none")
 
+# Line breaks in a vector's key are written as their Unicode symbols, so that files can be split at any line.
+LINE_BREAKS, LINE_BREAK_SYMBOLS = "\n\r", "\N{SYMBOL FOR LINE FEED}\N{SYMBOL FOR CARRIAGE RETURN}"
+
 
 def check_header(header: Sequence[str], table: Table, optional: Sequence[str], where: str) -> list[str]:
     """The declared columns that a header holds. It must list them in order, but may skip `optional` ones."""
@@ -104,20 +106,30 @@ def write_csv(df: DataFrame, path: str, decimals: int | None = None, partition_b
 def write_item_vectors(
     items: DataFrame, key: str, vector: str, names: Sequence[str], path: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write vectors as wide CSV: the key under an empty column name, then one column per entry of `names`."""
-    wide = name_features(items.select(*partition_by, F.col(key).alias(""), vector), vector, names)
-    _csv_writer(wide, partition_by).csv(path, emptyValue="")
+    """Write vectors as wide CSV: the key under an empty column name, then one column per entry of `names`.
+
+    Each line is built as one text, which is many times faster than a row of a thousand columns.
+    """
+    text = F.translate(F.col(key).cast("string"), LINE_BREAKS, LINE_BREAK_SYMBOLS)
+    field = F.when(text.rlike('[",]'), F.format_string('"%s"', F.regexp_replace(text, '"', '""'))).otherwise(text)
+    line = F.array_join(F.array_prepend(F.col(vector).cast("array<string>"), field), ",", "")
+    lines = items.select(*partition_by, line.alias(",".join(["", *names])))
+    # Unlike the text writer, the CSV writer gives each file a header. These options make it leave the lines alone.
+    verbatim = {"sep": "\x1f", "quote": "\x1e", "comment": "\x1d", "escapeQuotes": False, "emptyValue": ""}
+    _csv_writer(lines, partition_by).options(**verbatim).csv(path)
 
 
 def read_item_vectors(
     spark: SparkSession, path: str, key: str, vector: str, names: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Read what `write_item_vectors` wrote. The key stays text, so its leading zeros survive."""
-    schema = ", ".join(["`` string", *[f"{sql.quoted(name)} float" for name in names]])
-    options = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "recursiveFileLookup": True}
-    wide = spark.read.options(**options).schema(schema).csv(path)
-    return wide.select(
-        *[folder_value(F.col("_metadata.file_path"), name).alias(name) for name in partition_by],
-        F.expr("coalesce(``, '')").alias(key),
-        F.expr(f"array({sql.listed(names)})").alias(vector),
-    )
+    """Read wide CSV with the header that `write_item_vectors` gives it. The key stays text, with its leading zeros."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where(~F.col("value").isin("", ",".join(["", *names])))
+    field = F.regexp_extract("value", '^("(?:[^"]|"")*+"|[^,]*)', 1)
+    folders = [folder_value(F.col("_metadata.file_path"), name).alias(name) for name in partition_by]
+    parts = lines.select(*folders, "value", field.alias("field"))
+
+    unquoted = F.expr("""IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)""")
+    numbers = F.expr("try_cast(split(substr(value, length(field) + 2), ',') AS array<float>)")
+    is_other_header = F.expr("substring_index(value, ',', -1) RLIKE '^[A-Za-z_].*[0-9]$'")
+    checked = F.when(is_other_header, F.raise_error(f"a header in {path} does not match the vector")).otherwise(numbers)
+    return parts.select(*partition_by, F.translate(unquoted, LINE_BREAK_SYMBOLS, LINE_BREAKS).alias(key), checked.alias(vector))
