@@ -133,14 +133,27 @@ class Factor:
         return self.coefficients(weights, intercept)[..., 0, :], kept.all(axis=-1)
 
 
-def grouped_factors(df: DataFrame, features: Sequence[str], label: str, group: Column | str, n_groups: int) -> Factor:
-    """The factors of the groups 0 to n_groups - 1, in one pass and without a shuffle. Rows must be complete."""
+def target_factors(
+    df: DataFrame, features: Sequence[str], labels: Sequence[str], group: Column | str, n_groups: int
+) -> Factor:
+    """The factors by label and by group, from 0 to n_groups - 1, in one pass and without a shuffle.
+
+    Features must be complete. A row counts for the labels that are not null in it.
+    """
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        return factors_by_group(as_matrix(batch.columns[1:]), batch[0].to_numpy(), n_groups)
+        x, ys = np.split(as_matrix(batch.columns[1:]), [len(features)], axis=1)
+        groups, known = batch[0].to_numpy(), ~np.isnan(ys)
+        rows = (np.column_stack([x, y])[counted] for y, counted in zip(ys.T, known.T, strict=True))
+        return np.stack([factors_by_group(of_label, groups[known[:, at]], n_groups) for at, of_label in enumerate(rows)])
 
-    shape = (n_groups, len(features) + 2, len(features) + 2)
-    return Factor(aggregate_batches(df.select(group, *features, label), shape, summarize, merge_factors))
+    shape = (len(labels), n_groups, len(features) + 2, len(features) + 2)
+    return Factor(aggregate_batches(df.select(group, *features, *labels), shape, summarize, merge_factors))
+
+
+def grouped_factors(df: DataFrame, features: Sequence[str], label: str, group: Column | str, n_groups: int) -> Factor:
+    """The factors of one label by group."""
+    return target_factors(df, features, [label], group, n_groups)[0]
 
 
 def table_factor(df: DataFrame, features: Sequence[str], label: str) -> Factor:

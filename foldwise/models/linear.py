@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions import sql
-from foldwise.models.factor import Factor, table_factor
+from foldwise.models.factor import Factor, table_factor, target_factors
 from foldwise.operators.columns import require_columns
 from foldwise.sources.model_store import storable
 
@@ -119,6 +119,18 @@ def fit_elastic_net(
     return LinearModel.of(features, elastic_net_path(table_factor(df, features, label), [alpha], ratio, intercept)[0])
 
 
+def fit_elastic_nets(
+    df: DataFrame, features: Sequence[str], labels: Sequence[str], alpha: float, ratio: float = 0.5
+) -> dict[str, tuple[LinearModel, int]]:
+    """For each label that is not null throughout: `fit_elastic_net` on the rows that have it, and their number."""
+    factors = target_factors(df, features, labels, F.lit(0), 1)[:, 0]
+    return {
+        label: (LinearModel.of(features, elastic_net_path(factor, [alpha], ratio, True)[0]), int(factor.count))
+        for label, factor in zip(labels, factors, strict=True)
+        if factor.count
+    }
+
+
 def fit_lasso(df: DataFrame, features: Sequence[str], label: str, alpha: float, intercept: bool = True) -> LinearModel:
     """Minimise MSE / 2 + alpha * sum|w|."""
     return fit_elastic_net(df, features, label, alpha, 1.0, intercept)

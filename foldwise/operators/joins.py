@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions import sql
-from foldwise.operators.columns import to_long
+from foldwise.operators.columns import replace_columns, to_long
 from foldwise.runtime import materialize, parallelism
 
 BROADCAST_LIMIT_SETTING = "spark.foldwise.lookup.broadcastBytes"
@@ -77,6 +77,22 @@ def unmatched_keys(left: DataFrame, right: DataFrame, key: str, only_left: str,
     return lonely.select(key, F.when(F.col("sides") == 1, only_left).otherwise(only_right).alias("reason"))
 
 
+def join_truth(
+    predictions: DataFrame, truth: DataFrame, key: str, flags: Sequence[str] = (), values: Sequence[str] = ()
+) -> DataFrame:
+    """Add to wide predictions a column `true_<target>` per target, which is null unless the two make a pair.
+
+    A pair needs two finite numbers, and for the targets in `flags` a label of 0 or 1.
+    """
+    conditions = {name: f"`true_{name}` IN (0, 1)" for name in flags} | {name: sql.is_finite(f"`true_{name}`") for name in values}
+    labels = truth.selectExpr(sql.quoted(key), *[f"double(`{name}`) AS `true_{name}`" for name in conditions])
+    paired = {
+        f"true_{name}": f"IF({counts} AND {sql.is_finite(sql.quoted(name))}, `true_{name}`, NULL)"
+        for name, counts in conditions.items()
+    }
+    return replace_columns(predictions.join(labels, key), paired)
+
+
 def align_predictions(
     predictions: DataFrame,
     truth: DataFrame,
@@ -85,18 +101,10 @@ def align_predictions(
     values: Sequence[str] = (),
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Pair wide predictions with wide truth as rows (`by`, key, target, label, score).
-
-    A pair needs two finite numbers, and for the targets in `flags` a label of 0 or 1.
-    """
-    labels = truth.selectExpr(
-        sql.quoted(key),
-        *[f"IF(`{name}` IN (0, 1), double(`{name}`), NULL) AS `true_{name}`" for name in flags],
-        *[f"{sql.finite(f'double(`{name}`)')} AS `true_{name}`" for name in values],
-    )
-    joined = predictions.join(labels, key)
+    """The pairs of `join_truth` as rows (`by`, key, target, label, score)."""
+    joined = join_truth(predictions, truth, key, flags, values)
     pairs = to_long(joined, [*by, key], [*flags, *values], "target", label="`true_{}`", score="double(`{}`)")
-    return pairs.where(f"label IS NOT NULL AND {sql.is_finite('score')}")
+    return pairs.where("label IS NOT NULL")
 
 
 def assemble_predictions(long: DataFrame, keys: Sequence[str], targets: Sequence[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions import softplus, sql, to_label
-from foldwise.operators.ordering import with_position
 from foldwise.operators.roc import roc_auc
 
 F1_SMOOTHING = 1e-7
@@ -113,12 +112,11 @@ def log_loss(pairs: DataFrame, by: Sequence[str] = (), from_logits: bool = False
     )
 
 
-def batch_summary(pairs: DataFrame, order: Sequence[str], size: int, leading: int, by: Sequence[str] = ()) -> DataFrame:
+def batch_summary(batched: DataFrame, leading: int, by: Sequence[str] = ()) -> DataFrame:
     """F1 as training logs show it, a size-weighted mean over batches, beside the F1 of all pairs.
 
-    `leading_f1` is the same mean over the first `leading` batches only.
+    The pairs need a `batch_no`, from 0. `leading_f1` is the same mean over the first `leading` batches only.
     """
-    batched = with_position(pairs, order, by).selectExpr("*", f"place div {size} AS batch_no")
     batches = f1_score(batched, [*by, "batch_no"]).selectExpr("*", "tp + fp + fn + tn AS n")
     early = f"FILTER (WHERE batch_no < {leading})"
     totals = _aggregate(

@@ -83,9 +83,9 @@ def with_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     return with_key_interval(df.selectExpr("*", f"{is_cut} AS {IS_CUT}"), keys, [key for key, _ in cuts], BLOCK)
 
 
-def by_block(blocked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shuffle for windows over (`by`, BLOCK). They cost much per row and little per byte, so all tasks are kept."""
-    return blocked.repartition(parallelism(blocked.sparkSession), *by, BLOCK)
+def by_block(blocked: DataFrame) -> DataFrame:
+    """Deal the blocks out to tasks in turn. They are of similar size, so this is more even than hashing them."""
+    return blocked.repartitionById(parallelism(blocked.sparkSession), BLOCK)
 
 
 def join_seams(blocked: DataFrame, seams: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -128,7 +128,7 @@ def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], amounts
     """
     blocked = df if BLOCK in df.columns else with_blocks(df, by, order)
     block = f"PARTITION BY {sql.listed([*by, BLOCK])} ORDER BY {sql.listed(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
-    local = by_block(blocked, by).selectExpr(
+    local = by_block(blocked).selectExpr(
         "*",
         *[f"sum(`{name}`) OVER ({block} AND CURRENT ROW) AS `_{name}_so_far`" for name in amounts],
         *[f"sum(`{name}`) OVER ({block} AND UNBOUNDED FOLLOWING) AS `_{name}_block`" for name in amounts],

@@ -63,7 +63,7 @@ def with_nearest_measurements(
     blocked = with_blocks(df, keys, order)
     window = f"PARTITION BY {sql.listed([*keys, BLOCK])} ORDER BY {sql.listed(order)}"
     local_step = f"row_number() OVER ({window}) - 1L AS step"
-    local = _nearest_in_window(by_block(blocked, keys).selectExpr("*", local_step), window, names)
+    local = _nearest_in_window(by_block(blocked).selectExpr("*", local_step), window, names)
     seams = _seams(blocked.where(IS_CUT).selectExpr("*", local_step), keys, names)
     offset = "coalesce(_offset, 0)"
     nearest = [f"{name}_{side}" for name in names for side in ("before", "after")]
@@ -170,7 +170,7 @@ def entity_gradient(df: DataFrame, keys: Sequence[str], order: Sequence[str], na
     Each block sums what it can fill by itself; its leading gaps are settled among the block totals.
     """
     rows = f"PARTITION BY {sql.listed([*keys, BLOCK])} ORDER BY {sql.listed(order)}"
-    carried = by_block(with_blocks(df.select(*keys, *order, *names), keys, order), keys).selectExpr(
+    carried = by_block(with_blocks(df.select(*keys, *order, *names), keys, order)).selectExpr(
         *map(sql.quoted, [*keys, BLOCK]),
         f"row_number() OVER ({rows}) AS _at",
         *[f"last(`{name}`, true) OVER ({rows} ROWS UNBOUNDED PRECEDING) AS `{name}`" for name in names],

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions import random_bits, sql
-from foldwise.operators.joins import Lookup
+from foldwise.operators.columns import to_long
+from foldwise.operators.joins import Lookup, assemble_predictions
 from foldwise.operators.ordering import key_as_json, with_key_interval, with_position
 from foldwise.runtime import materialize
 
@@ -203,3 +204,10 @@ def undersample(df: DataFrame, key: str, label: str, seed: int, by: Sequence[str
     drawn = with_class_balance(df, key, label, by).withColumn("_draw", random_bits(seed, "undersample", *by, key))
     placed = with_position(drawn, ["_draw", key], [*by, label])
     return placed.selectExpr(*map(sql.quoted, df.columns), "place < least(positives, negatives) AS kept")
+
+
+def undersample_targets(labelled: DataFrame, key: str, flags: Sequence[str], seed: int) -> DataFrame:
+    """`undersample` several 0/1 columns, each on its own. A label that is not kept becomes null."""
+    labels = to_long(labelled, [key], flags, "target", label="`{}`").where("label IS NOT NULL")
+    kept = undersample(labels, key, "label", seed, ["target"]).where("kept").withColumnRenamed("label", "score")
+    return labelled.drop(*flags).join(assemble_predictions(kept, [key], flags), key)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from foldwise.functions import constant, sql
 from foldwise.models.calibration import calibrate
 from foldwise.operators import metrics, roc
-from foldwise.operators.joins import align_predictions
+from foldwise.operators.columns import replace_columns, to_long
+from foldwise.operators.joins import align_predictions, join_truth
+from foldwise.operators.ordering import running_sums
 from foldwise.plans.job import Job, Source
 from foldwise.runtime import collect_at_most, materialize
 from foldwise.sources.archives import read_zipped_csv, write_zipped_csv
@@ -193,9 +195,13 @@ def forecast_batch_summary(
 ) -> DataFrame:
     """How far the batch-averaged F1 of a training log, or of its first ten batches, is from the true F1."""
     with Job(spark, source, output) as job:
-        forecasts, labels = _forecasts_and_labels(job)
-        pairs = align_predictions(materialize(forecasts), labels, "pid", FLAGS, by=[SUBMISSION])
-        summary = metrics.batch_summary(pairs, ["pid"], batch_size, leading=10, by=PER_TARGET)
+        joined = join_truth(*_forecasts_and_labels(job), "pid", FLAGS).drop(*VITAL_TARGETS)
+        # The pairs of all flags are numbered side by side, so that each row is sorted once and not per flag.
+        marks = {f"{flag}_pairs": f"int(true_{flag} IS NOT NULL)" for flag in FLAGS}
+        counted = running_sums(replace_columns(materialize(joined), marks), [SUBMISSION], ["pid"], list(marks))
+        batch_no = f"({{}}_pairs_running - 1) div {batch_size}"
+        pairs = to_long(counted, [SUBMISSION], FLAGS, "target", label="true_{}", score="{}", batch_no=batch_no)
+        summary = metrics.batch_summary(pairs.where("label IS NOT NULL"), leading=10, by=PER_TARGET)
         return summary.withColumnRenamed("leading_f1", "first_ten_f1")
 
 

@@ -111,9 +111,15 @@ class Job:
 
     def stage(self, name: str, build: Callable[[], DataFrame], **settings: Any) -> DataFrame:
         """The table that `build` gives, saved so that a restart skips the work."""
-        folder = self.path("stages", name)
-        self.ensure(folder, lambda: build().write.mode("overwrite").parquet(folder), **settings)
-        return self.spark.read.parquet(folder)
+        folder, reader = self.path("stages", name), self.spark.read
+
+        def write() -> None:
+            table = build()
+            table.write.mode("overwrite").parquet(folder)
+            reader.schema(table.schema)
+
+        self.ensure(folder, write, **settings)
+        return reader.parquet(folder)
 
     def fitted(self, name: str, fit: Callable[[], Any], **settings: Any) -> Any:
         """The model that `fit` gives, saved so that a restart skips the work."""

@@ -78,9 +78,9 @@ def _common_mean_scaling(means: DataFrame) -> Standardizer:
     return standardize(_train(means), filter_by_availability(_train(means), SIGNALS, MEAN_SHARE))
 
 
-def _completed_from_donors(unscaled: DataFrame, scaling: Standardizer, donors: int) -> DataFrame:
+def _completed_from_donors(unscaled: DataFrame, scaling: Standardizer, donors: int, span: int = 1) -> DataFrame:
     scaled = scaling.transform(_keeping_raw(unscaled, scaling.columns))
-    return impute_knn(scaled, PATIENT, _train(scaled), "pid", scaling.columns, donors)
+    return impute_knn(scaled, PATIENT, _train(scaled), "pid", scaling.columns, donors, span)
 
 
 def knn_features(job: Job) -> Features:
@@ -109,7 +109,7 @@ def wide_features(job: Job) -> Features:
         return materialize(arrays.selectExpr(*PATIENT, *[f"{cell} AS {name}" for name, cell in cells.items()]))
 
     scaling = job.fitted("step_scaling", lambda: standardize(_train(unscaled()), list(cells)))
-    table = job.stage("wide_features", lambda: _completed_from_donors(unscaled(), scaling, STEP_DONORS))
+    table = job.stage("wide_features", lambda: _completed_from_donors(unscaled(), scaling, STEP_DONORS, span=STEPS))
     return Features(table, list(cells))
 
 
@@ -152,11 +152,11 @@ def _donors_of_missing_means(job: Job, donors: int, effort: float | None) -> Dat
     means = materialize(patient_means(readings(job)))
     scaling = _common_mean_scaling(means)
     scaled = scaling.transform(means)
-    found = nearest_donors(scaled, PATIENT, _train(scaled), "pid", scaling.columns, donors, effort)
+    found = nearest_donors(scaled, PATIENT, _train(scaled), "pid", scaling.columns, donors, effort=effort)
     mean, deviation = (
         constant(figures, "map<string, double>")[F.col("feature")] for figures in (scaling.means, scaling.deviations)
     )
-    unscaled = found.withColumn("donor_value", F.col("donor_value") * deviation + mean)
+    unscaled = found.withColumn("donor_value", F.col("donor_values")[0] * deviation + mean).drop("donor_values")
     return unscaled.withColumnsRenamed({"feature": "signal", "donor": "donor_pid"})
 
 

@@ -86,7 +86,9 @@ def formatted(df: DataFrame, decimals: int | None = None) -> list[Column]:
         if kind != "double":
             return name
         if decimals is not None:
-            return f"IF({sql.is_finite(name)}, format_string('%.{decimals}f', {name}), NULL) AS {name}"
+            # The cast is the faster way, and only numbers too large for it take the other.
+            text = f"coalesce(string(try_cast({name} AS decimal(18, {decimals}))), format_string('%.{decimals}f', {name}))"
+            return f"IF({sql.is_finite(name)}, {text}, NULL) AS {name}"
         special = f"CASE WHEN isnan({name}) THEN 'nan' WHEN {name} > 0 THEN 'inf' WHEN {name} < 0 THEN '-inf' END"
         return f"IF({sql.is_finite(name)}, string({name}), {special}) AS {name}"
 

@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.functions import triplet_verdict
-from foldwise.models.linear import LinearModel
-from foldwise.models.search import fit_elastic_nets
+from foldwise.models.linear import LinearModel, fit_elastic_nets
 from foldwise.operators import triplets
 from foldwise.operators.columns import gaps_to_null
 from foldwise.operators.joins import Lookup
 from foldwise.operators.scaling import Chain
 from foldwise.plans.class_vectors import FIRST_NETWORK, sound_vectors
-from foldwise.plans.cohort import clean_labels, long_labels
+from foldwise.plans.cohort import labelled_patients
 from foldwise.plans.job import Job, Source
 from foldwise.plans.outcomes import VITALS_ALPHA, VITALS_RATIO
 from foldwise.plans.patient_features import summarize_patients, summary_scaling
 from foldwise.plans.readings import readings
 from foldwise.runtime import materialize, spread
 from foldwise.sources.model_store import IncompleteModel, load_model
-from foldwise.sources.schemas import N_CLASSES, PATIENT_HOURS, PATIENT_LABELS, SIGNALS, TRIPLET_LINES, VITAL_TARGETS
+from foldwise.sources.schemas import N_CLASSES, PATIENT_HOURS, SIGNALS, TRIPLET_LINES, VITAL_TARGETS
 from foldwise.streaming.tables import BatchTable, arrivals, drain
 
 
@@ -38,9 +37,8 @@ def _saved_vitals_models(job: Job) -> tuple[Chain, dict[str, LinearModel]]:
     except IncompleteModel:
         summary = materialize(summarize_patients(readings(job).where("split = 'train'")))
     scaling = summary_scaling(summary)
-    features, names = scaling.transform(summary), scaling.stages[-1].columns
-    labels = long_labels(clean_labels(job.read(PATIENT_LABELS)), VITAL_TARGETS)
-    fits = fit_elastic_nets(features, labels, "pid", names, VITAL_TARGETS, VITALS_ALPHA, VITALS_RATIO)
+    labelled = labelled_patients(job, scaling.transform(summary))
+    fits = fit_elastic_nets(labelled, scaling.stages[-1].columns, VITAL_TARGETS, VITALS_ALPHA, VITALS_RATIO)
     return load_model(job.spark, job.save_model("vitals", (scaling, {name: fit[0] for name, fit in fits.items()})))
 
 

@@ -5,6 +5,7 @@ import pytest
 from foldwise.models import forest, search
 from foldwise.models.linear_svm import fit_linear_svm, margin_score
 from foldwise.models.scoring import predict
+from foldwise.models.search import Search
 from tests import brute_force
 from tests.helpers import to_pandas, to_spark
 
@@ -33,9 +34,9 @@ def unseen():
 
 
 def test_kernel_classifiers_are_tuned_and_calibrated(spark, train, unseen):
-    labels = train.selectExpr("index", "stack(2, 'disc', label, 'always', 1D) AS (target, label)")
+    labelled = train.selectExpr("*", "label AS disc", "1D AS always", "double(NULL) AS none")
     candidates = [{"cost": 1.0, "gamma": 500.0}, {"cost": 1.0, "gamma": 0.5}]
-    found = search.search_kernel_classifiers(train, labels, "index", NAMES, ["always", "disc", "none"], candidates, 3, 0)
+    found = search.search_kernel_classifiers(labelled, Search("index", NAMES, ["always", "disc", "none"], candidates, 3, 0))
     assert found["disc"].parameters == candidates[1] and found["disc"].score > 0.98
     scored = to_pandas(predict(to_spark(spark, unseen), NAMES, {t: result.model for t, result in found.items()}), "index")
     assert brute_force.auc(unseen.label, scored.disc) > 0.98
@@ -44,10 +45,8 @@ def test_kernel_classifiers_are_tuned_and_calibrated(spark, train, unseen):
 
 
 def test_with_every_row_a_landmark_the_regressor_meets_the_exact_optimality_conditions(spark):
-    table = rings(120, seed=2)
-    rows = to_spark(spark, table)
-    labels = rows.selectExpr("index", "'wave' AS target", "wave AS label")
-    found = search.search_kernel_regressors(rows, labels, "index", NAMES, ["wave"], [{"cost": 2.0, "gamma": 0.5}], 2, 0)
+    untuned = Search("index", NAMES, ["wave"], [{"cost": 2.0, "gamma": 0.5}], 2, 0)
+    found = search.search_kernel_regressors(to_spark(spark, rings(120, seed=2)), untuned)
     model = found["wave"].model
     errors = model.predict(model.landmarks) - (3 * np.sin(2 * model.landmarks[:, 0]) + 50)
     kernel = np.exp(-0.5 * ((model.landmarks[:, None] - model.landmarks) ** 2).sum(axis=2))
@@ -96,8 +95,8 @@ def test_bootstrap_weights_have_the_moments_of_a_poisson_draw():
 
 
 def test_failed_fits_score_zero_and_do_not_stop_the_search(train):
-    labels = train.selectExpr("index", "stack(2, 'sum', u + v, 'lonely', IF(index = 0, 1D, NULL)) AS (target, label)")
+    labelled = train.selectExpr("*", "u + v AS sum", "IF(index = 0, 1D, NULL) AS lonely")
     candidates = [{"alpha": 5.0}, {"alpha": 0.01}]
-    found = search.search_elastic_nets(train, labels.dropna(), "index", NAMES, ["lonely", "sum"], candidates, 4, 0)
+    found = search.search_elastic_nets(labelled, Search("index", NAMES, ["lonely", "sum"], candidates, 4, 0))
     assert (found["lonely"].scores, found["lonely"].winner) == ([0, 0], 0)
     assert found["sum"].winner == 1 and found["sum"].score > 0.99
