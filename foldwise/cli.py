@@ -59,12 +59,9 @@ OPTION_KINDS = {
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function of (spark, source, output) in the job modules, by name."""
-    return {
-        name: function
-        for module in JOB_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:3] == ["spark", "source", "output"]
-    }
+    functions = (value for module in JOB_MODULES for value in vars(module).values() if inspect.isfunction(value))
+    leading = ["spark", "source", "output"]
+    return {job.__name__: job for job in functions if list(inspect.signature(job).parameters)[:3] == leading}
 
 
 def parser() -> argparse.ArgumentParser:

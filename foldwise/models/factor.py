@@ -143,9 +143,11 @@ def target_factors(
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         x, ys = np.split(as_matrix(batch.columns[1:]), [len(features)], axis=1)
-        groups, known = batch[0].to_numpy(), ~np.isnan(ys)
-        rows = (np.column_stack([x, y])[counted] for y, counted in zip(ys.T, known.T, strict=True))
-        return np.stack([factors_by_group(of_label, groups[known[:, at]], n_groups) for at, of_label in enumerate(rows)])
+        groups, factors = batch[0].to_numpy(), []
+        for y in ys.T:
+            known = ~np.isnan(y)
+            factors.append(factors_by_group(np.column_stack([x, y])[known], groups[known], n_groups))
+        return np.stack(factors)
 
     shape = (len(labels), n_groups, len(features) + 2, len(features) + 2)
     return Factor(aggregate_batches(df.select(group, *features, *labels), shape, summarize, merge_factors))

@@ -50,6 +50,13 @@ def numbered(prefix: str, count: int, start: int = 1) -> list[str]:
     return [f"{prefix}{number}" for number in range(start, start + count)]
 
 
+def select_features(df: DataFrame, key: str, label: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The rows as (key, label, features). Without `names`, all other columns are features, in their order."""
+    names = [name for name in df.columns if name not in (key, label)] if names is None else names
+    features = f"cast(array({sql.listed(names)}) AS array<double>) AS features"
+    return df.selectExpr(sql.quoted(key), f"{sql.quoted(label)} AS label", features)
+
+
 def name_features(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
     """Replace an array column by one named column per entry."""
     others = [sql.quoted(name) for name in df.columns if name != vector]

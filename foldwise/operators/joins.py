@@ -84,7 +84,8 @@ def join_truth(
 
     A pair needs two finite numbers, and for the targets in `flags` a label of 0 or 1.
     """
-    conditions = {name: f"`true_{name}` IN (0, 1)" for name in flags} | {name: sql.is_finite(f"`true_{name}`") for name in values}
+    conditions = {name: f"`true_{name}` IN (0, 1)" for name in flags}
+    conditions |= {name: sql.is_finite(f"`true_{name}`") for name in values}
     labels = truth.selectExpr(sql.quoted(key), *[f"double(`{name}`) AS `true_{name}`" for name in conditions])
     paired = {
         f"true_{name}": f"IF({counts} AND {sql.is_finite(sql.quoted(name))}, `true_{name}`, NULL)"

@@ -112,6 +112,12 @@ def log_loss(pairs: DataFrame, by: Sequence[str] = (), from_logits: bool = False
     )
 
 
+def epoch_summary(log: DataFrame, figures: Sequence[str], size: str, by: Sequence[str] = ()) -> DataFrame:
+    """From a log with one row per batch: `n_rows`, `n_batches` and each figure's mean, weighted by batch `size`."""
+    means = [f"sum(`{name}` * `{size}`) / sum(IF(`{name}` IS NULL, NULL, `{size}`)) AS `{name}`" for name in figures]
+    return _aggregate(log, by, f"sum(`{size}`) AS n_rows", "count(*) AS n_batches", *means)
+
+
 def batch_summary(batched: DataFrame, leading: int, by: Sequence[str] = ()) -> DataFrame:
     """F1 as training logs show it, a size-weighted mean over batches, beside the F1 of all pairs.
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from foldwise.functions import constant, sql
-from foldwise.runtime import parallelism
+from foldwise.runtime import tasks_for
 
 BLOCK = "_block"
 IS_CUT = "_is_cut"
 
-BLOCKS_PER_SLOT = 4
+BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 8
 
@@ -75,17 +75,20 @@ def with_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     row per block of each cut group has a fixed bound on its size and can be broadcast.
     """
     keys, group = [*by, *order], f"xxhash64({sql.listed(by) or 0})"
-    size = SAMPLES_PER_BLOCK * min(BLOCKS_PER_SLOT * parallelism(df.sparkSession), MAX_BLOCKS)
-    sample = hash_sample(df.select(*keys), keys, size, df.count()).orderBy(*keys).limit(2 * size)
+    n_rows = df.count()
+    tasks = tasks_for(df.sparkSession, n_rows)
+    size = SAMPLES_PER_BLOCK * min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
+    sample = hash_sample(df.select(*keys), keys, size, n_rows).orderBy(*keys).limit(2 * size)
     cuts = sample.selectExpr(key_as_json(keys), group).collect()[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
     cut_groups = ", ".join(f"{digest}L" for digest in {digest for _, digest in cuts})
     is_cut = f"{group} IN ({cut_groups})" if by and cuts else str(not by)
-    return with_key_interval(df.selectExpr("*", f"{is_cut} AS {IS_CUT}"), keys, [key for key, _ in cuts], BLOCK)
+    blocked = with_key_interval(df.selectExpr("*", f"{is_cut} AS {IS_CUT}"), keys, [key for key, _ in cuts], BLOCK)
+    return blocked.withMetadata(BLOCK, {"tasks": tasks})
 
 
 def by_block(blocked: DataFrame) -> DataFrame:
     """Deal the blocks out to tasks in turn. They are of similar size, so this is more even than hashing them."""
-    return blocked.repartitionById(parallelism(blocked.sparkSession), BLOCK)
+    return blocked.repartitionById(blocked.schema[BLOCK].metadata["tasks"], BLOCK)
 
 
 def join_seams(blocked: DataFrame, seams: DataFrame, by: Sequence[str]) -> DataFrame:

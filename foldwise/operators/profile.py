@@ -61,7 +61,8 @@ def correlation_matrix(df: DataFrame, names: Sequence[str], constant_below: floa
         products.unionByName(pairs, allowMissingColumns=True)
         .groupBy("i", "j")
         .agg(F.expr("count(x) AS n_rows"), F.expr(f"IF({varies}, {pearson}, NULL) AS correlation"))
-        .select(_name_at(names, "i").alias("feature_a"), _name_at(names, "j").alias("feature_b"), "n_rows", "correlation")
+        .select(_name_at(names, "i"), _name_at(names, "j"), "n_rows", "correlation")
+        .toDF("feature_a", "feature_b", "n_rows", "correlation")
     )
 
 
@@ -80,13 +81,12 @@ def exact_medians(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def approx_medians(df: DataFrame, names: Sequence[str], rank_error: float) -> DataFrame:
-    """The columns of `availability`, and a `median` whose rank is off by at most `rank_error` * `n_present`."""
+    """`n_units` rows, `n_present` values, and a `median` whose rank is off by at most `rank_error` * `n_present`."""
     # Sketches are not compiled in any case, so here the columns are aggregated side by side.
     sketch = f"percentile_approx(`{{0}}`, 0.5, {round(1 / rank_error)})"
     figures = [f"struct(count(`{name}`) AS n, {sketch.format(name)} AS median) AS `{name}`" for name in names]
     wide = df.selectExpr("count(*) AS n_units", *figures)
-    long = to_long(wide, ["n_units"], names, "feature", n_present="`{}`.n", median="`{}`.median")
-    return long.selectExpr("feature", "n_units", "n_present", "try_divide(n_present, n_units) AS availability", "median")
+    return to_long(wide, ["n_units"], names, "feature", n_present="`{}`.n", median="`{}`.median")
 
 
 def _passing(stats: DataFrame, names: Sequence[str], statistic: str, threshold: float) -> list[str]:

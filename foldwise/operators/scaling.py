@@ -100,7 +100,8 @@ def impute_median(train: DataFrame, names: Sequence[str]) -> Imputer:
 
 def _standardizer(train: DataFrame, names: Sequence[str], deviation_sql: str) -> Standardizer:
     means, deviations = dict.fromkeys(names), dict.fromkeys(names, 1.0)
-    for name, mean, deviation in per_column(gaps_to_null(train, names), names, (), "avg(value)", deviation_sql).collect():
+    moments = per_column(gaps_to_null(train, names), names, (), "avg(value)", deviation_sql)
+    for name, mean, deviation in moments.collect():
         means[name] = mean
         if mean is not None and deviation >= SMALLEST_DEVIATION:
             deviations[name] = deviation

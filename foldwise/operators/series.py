@@ -24,7 +24,8 @@ def _measurement(name: str) -> str:
 
 
 def _moved(measurement: str, offset: str) -> str:
-    return f"IF({measurement} IS NULL, NULL, struct({measurement}.step + {offset} AS step, {measurement}.value AS value))"
+    moved = f"struct({measurement}.step + {offset} AS step, {measurement}.value AS value)"
+    return f"IF({measurement} IS NULL, NULL, {moved})"
 
 
 def _nearest_in_window(stepped: DataFrame, window: str, names: Sequence[str]) -> DataFrame:
@@ -93,7 +94,8 @@ def filled_change(name: str) -> str:
 def interpolated_value(name: str, limit: int) -> str:
     """SQL for the value on the line between the nearest measurements, if one is within `limit` steps."""
     before, after = f"`{name}_before`", f"`{name}_after`"
-    line = f"{before}.value + ({after}.value - {before}.value) * (step - {before}.step) / ({after}.step - {before}.step)"
+    share = f"(step - {before}.step) / ({after}.step - {before}.step)"
+    line = f"{before}.value + ({after}.value - {before}.value) * {share}"
     near = f"least(step - {before}.step, {after}.step - step) <= {limit}"
     return f"coalesce(`{name}`, IF({near}, coalesce({line}, {before}.value, {after}.value), NULL))"
 
@@ -198,4 +200,5 @@ def entity_gradient(df: DataFrame, keys: Sequence[str], order: Sequence[str], na
     mean = "sum(`{0}_sum` + (_rows - `{0}_count`) * `{0}_lead_in`) / sum(_rows) AS `{0}`"
     gradient = """try_divide(max_by(coalesce(`{0}_last`, `{0}_lead_in`), {1}) - min_by(`{0}_lead_in`, {1}),
                              sum(_rows) - 1) AS `gradient_{0}`"""
-    return settled.groupBy(*keys).agg(*[F.expr(part.format(name, BLOCK)) for part in (mean, gradient) for name in names])
+    figures = [F.expr(figure.format(name, BLOCK)) for figure in (mean, gradient) for name in names]
+    return settled.groupBy(*keys).agg(*figures)

@@ -38,17 +38,18 @@ def _pairs(job: Job, flags: Sequence[str] = (), values: Sequence[str] = ()) -> D
     return align_predictions(*_forecasts_and_labels(job), "pid", flags, values, [SUBMISSION])
 
 
-def _target_scores(forecasts: DataFrame, labels: DataFrame, by: Sequence[str]) -> DataFrame:
-    flags = align_predictions(forecasts, labels, "pid", flags=FLAGS, by=by)
-    return metrics.target_scores(flags, align_predictions(forecasts, labels, "pid", values=VITAL_TARGETS, by=by), by)
+def _target_scores(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
+    flags = align_predictions(forecasts, labels, "pid", flags=FLAGS, by=[SUBMISSION])
+    vitals = align_predictions(forecasts, labels, "pid", values=VITAL_TARGETS, by=[SUBMISSION])
+    return metrics.target_scores(flags, vitals, [SUBMISSION])
 
 
-def three_part_score(forecasts: DataFrame, labels: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group with pairs: the SCORE_PARTS and `score`. A vital target counts as 0.5 + 0.5 * max(0, R-squared)."""
+def _three_part_score(scores: DataFrame) -> DataFrame:
+    """The SCORE_PARTS and `score`. A vital target counts as 0.5 + 0.5 * max(0, R-squared), to span what an AUC does."""
     quality = F.col("quality")
     is_vital = F.col("target").isin(*VITAL_TARGETS) & quality.isNotNull()
     rescaled = F.when(is_vital, 0.5 + 0.5 * F.greatest(quality, F.lit(0.0))).otherwise(quality)
-    return metrics.composite_score(_target_scores(forecasts, labels, by).withColumn("quality", rescaled), SCORE_PARTS, by)
+    return metrics.composite_score(scores.withColumn("quality", rescaled), SCORE_PARTS, [SUBMISSION])
 
 
 def _coverage(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def _unmatched_pids(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
         F.collect_set(SUBMISSION).alias("given"), F.bool_or(F.col(SUBMISSION).isNull()).alias("labelled")
     )
     at_fault = F.when(F.col("labelled"), F.array_except(everyone, "given")).otherwise(F.col("given"))
-    return per_pid.select(F.explode(at_fault).alias(SUBMISSION), "pid", F.expr("IF(labelled, 'missing', 'unknown') reason"))
+    reason = F.expr("IF(labelled, 'missing', 'unknown') AS reason")
+    return per_pid.select(F.explode(at_fault).alias(SUBMISSION), "pid", reason)
 
 
 def _report_unmatched(job: Job, forecasts: DataFrame, labels: DataFrame) -> None:
@@ -112,7 +114,21 @@ def submission_score(spark: SparkSession, source: Source, output: str | None = N
         delivered, labels = job.read(PATIENT_FORECASTS), job.read(PATIENT_LABELS)
         _report_unmatched(job, delivered, labels)
         patients = _coverage(delivered, labels).selectExpr(SUBMISSION, "n_matched AS patients")
-        return patients.join(three_part_score(delivered.distinct(), labels, [SUBMISSION]), SUBMISSION, "left")
+        return patients.join(_three_part_score(_target_scores(delivered.distinct(), labels)), SUBMISSION, "left")
+
+
+def submission_self_check(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Score each submission against itself, with its flags rounded to serve as the truth, which needs no labels.
+
+    Returns (submission_id, lab_auc, sepsis_auc, vitals_score, score). A sound submission scores 1. A null
+    shows, before it is handed in, that some column is empty, constant or never predicts one of the classes.
+    """
+    with Job(spark, source, output) as job:
+        forecasts = job.read(PATIENT_FORECASTS).distinct()
+        flags = to_long(forecasts, [SUBMISSION], FLAGS, "target", label="rint({})", score="{}")
+        vitals = to_long(forecasts, [SUBMISSION], VITAL_TARGETS, "target", label=sql.finite("{}"), score="{}")
+        scores = metrics.target_scores(flags.where("label IN (0, 1)"), vitals.dropna(), [SUBMISSION])
+        return forecasts.select(SUBMISSION).distinct().join(_three_part_score(scores), SUBMISSION, "left")
 
 
 def submission_zip_exchange(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -133,7 +149,7 @@ def best_forecast_assembly(spark: SparkSession, source: Source, output: str | No
     """
     with Job(spark, source, output) as job:
         delivered, labels = job.read(PATIENT_FORECASTS), job.read(PATIENT_LABELS)
-        best = metrics.best_candidate(_target_scores(delivered.distinct(), labels, [SUBMISSION]), SUBMISSION, ["target"])
+        best = metrics.best_candidate(_target_scores(delivered.distinct(), labels), SUBMISSION, ["target"])
         winners = dict(best.select("target", SUBMISSION).collect())
         picks = [
             F.expr(f"max(IF({SUBMISSION} = {winners.get(name, 'NULL')}, {sql.finite(name)}, NULL)) AS {name}")
@@ -154,7 +170,7 @@ def forecast_auc(spark: SparkSession, source: Source, output: str | None = None)
     with Job(spark, source, output) as job:
         forecasts, labels = _forecasts_and_labels(job)
         areas = roc.roc_auc(align_predictions(forecasts, labels, "pid", FLAGS, by=[SUBMISSION]), PER_TARGET)
-        expected = forecasts.select(SUBMISSION).distinct().withColumn("target", F.explode(constant(FLAGS, "array<string>")))
+        expected = forecasts.select(SUBMISSION).distinct().withColumn("target", F.explode(F.lit(list(FLAGS))))
         return expected.join(areas, list(PER_TARGET), "left").fillna(0, ["positives", "negatives"])
 
 

@@ -3,10 +3,13 @@
 from foldwise.plans.readings_sql import each
 from foldwise.sources.schemas import FLAGS, LAB_FLAGS, TARGETS, VITAL_TARGETS
 
-PAIRS = f"""
+_CELLS = f"""
 cells AS (
     FROM (SELECT DISTINCT * FROM patient_forecasts) UNPIVOT INCLUDE NULLS (score FOR target IN ({", ".join(TARGETS)}))
-), pairs AS (
+)"""
+
+PAIRS = f"""
+{_CELLS}, pairs AS (
     FROM cells JOIN (FROM patient_labels UNPIVOT (label FOR target IN ({", ".join(TARGETS)}))) USING (pid, target)
     WHERE isfinite(score) AND isfinite(label) AND (label IN (0, 1) OR target IN {VITAL_TARGETS})
 ), flag_pairs AS (
@@ -77,7 +80,8 @@ WITH {PAIRS}, classes AS (
     GROUP BY submission_id, target, class
 )
 FROM classes
-UNION ALL SELECT submission_id, target, 'macro', sum(support)::BIGINT, avg("precision"), avg(recall), avg(f1), max(accuracy)
+UNION ALL SELECT submission_id, target, 'macro', sum(support)::BIGINT,
+                 avg("precision"), avg(recall), avg(f1), max(accuracy)
 FROM classes GROUP BY submission_id, target
 UNION ALL SELECT submission_id, target, 'weighted', sum(support)::BIGINT,
                  {each("sum({0} * support) / sum(support)", ['"precision"', "recall", "f1"])}, max(accuracy)
@@ -86,7 +90,8 @@ FROM classes GROUP BY submission_id, target
 
 FORECAST_LOG_LOSS = f"""
 WITH {PAIRS}, losses AS (
-    SELECT *, -ln(greatest(if(label = 1, score, 1 - score), exp(-100))) AS loss FROM flag_pairs WHERE score BETWEEN 0 AND 1
+    SELECT *, -ln(greatest(if(label = 1, score, 1 - score), exp(-100))) AS loss
+    FROM flag_pairs WHERE score BETWEEN 0 AND 1
 )
 SELECT submission_id, target, count(*) AS n_pairs, avg(loss) AS log_loss,
        sum(1 - label) / nullif(sum(label), 0) AS positive_weight,
@@ -108,21 +113,33 @@ SELECT submission_id, target, max(n) AS n_pairs, count(batch_no) AS n_batches,
 FROM scored GROUP BY submission_id, target
 """
 
-SUBMISSION_SCORE = f"""
-WITH {PAIRS}, {_QUALITIES}, parts AS (
+_PARTS = f"""
+{_QUALITIES}, parts AS (
     SELECT submission_id,
            if(count_if(target IN {LAB_FLAGS}) = 10, avg(quality) FILTER (target IN {LAB_FLAGS}), NULL) AS lab_auc,
            max(quality) FILTER (target = 'label_sepsis') AS sepsis_auc,
            if(count_if(target IN {VITAL_TARGETS}) = 4,
-              avg(0.5 + 0.5 * greatest(quality, 0)) FILTER (target IN {VITAL_TARGETS}), NULL) AS vitals_score
+              avg(0.5 + 0.5 * greatest(quality, 0)) FILTER (target IN {VITAL_TARGETS}), NULL) AS vitals_score,
+           (lab_auc + sepsis_auc + vitals_score) / 3 AS score
     FROM qualities GROUP BY submission_id
-)
-SELECT *, (lab_auc + sepsis_auc + vitals_score) / 3 AS score
+)"""
+
+SUBMISSION_SCORE = f"""
+WITH {PAIRS}, {_PARTS}
 FROM (SELECT submission_id, count(DISTINCT patient_labels.pid) AS patients
       FROM patient_forecasts LEFT JOIN patient_labels USING (pid) GROUP BY submission_id)
 LEFT JOIN parts USING (submission_id)
 """
 
+SUBMISSION_SELF_CHECK = f"""
+WITH {_CELLS}, pairs AS (
+    SELECT *, if(target IN {FLAGS}, round_even(score, 0), score) AS label FROM cells WHERE isfinite(score)
+), flag_pairs AS (
+    FROM pairs WHERE target IN {FLAGS} AND label IN (0, 1)
+), {_PARTS}
+FROM (SELECT DISTINCT submission_id FROM cells) LEFT JOIN parts USING (submission_id)
+"""
+
 SUBMISSION_VALIDATION = f"""
 WITH {PAIRS}, coverage AS (
     SELECT submission_id, count(*) AS n_rows, count(*) - count(DISTINCT pid) AS n_repeats,

@@ -10,6 +10,7 @@ import hashlib
 import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache, partial
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,7 @@ class Job:
         self.source = source
         self.output = os.fspath(output).rstrip("/") if output else fresh_folder(spark)
         self._inputs: list[str] = []
+        self._signature = cache(partial(files.signature, spark))
         self._steps: list[str] = []
         self._writers = ThreadPoolExecutor(SIDE_WRITERS)
         self._pending: list[Future] = []
@@ -101,7 +103,7 @@ class Job:
 
     def ensure(self, folder: str, write: Callable[[], Any], **settings: Any) -> None:
         """Call `write` unless `folder` is complete and was built from the same inputs, steps and settings."""
-        inputs = [f"{path}@{files.signature(self.spark, path)}" for path in self._inputs]
+        inputs = [f"{path}@{self._signature(path)}" for path in self._inputs]
         self._steps.append(repr((folder.removeprefix(self.output), inputs, sorted(settings.items()))))
         recipe = hashlib.sha256("".join(self._steps).encode()).hexdigest()
         receipt = f"{folder}.complete"

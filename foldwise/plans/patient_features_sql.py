@@ -25,12 +25,14 @@ kept AS (
     SELECT split, pid, signal, value, (value - mean) / if(deviation < 1e-9, 1, deviation) AS z
     FROM means JOIN kept USING (signal)
 ), known AS (
-    SELECT pid AS donor_pid, signal, value AS donor_value, z AS donor_z FROM scaled WHERE split = 'train' AND z IS NOT NULL
+    SELECT pid AS donor_pid, signal, value AS donor_value, z AS donor_z
+    FROM scaled WHERE split = 'train' AND z IS NOT NULL
 ), compared AS (
     SELECT split, pid, donor_pid, avg((z - donor_z) * (z - donor_z)) AS nearness
     FROM scaled JOIN known USING (signal) WHERE z IS NOT NULL GROUP BY ALL
 ), donors AS (
-    SELECT *, row_number() OVER (PARTITION BY split, pid, signal ORDER BY round(nearness, 9), donor_pid)::INT AS donor_no
+    SELECT *,
+           row_number() OVER (PARTITION BY split, pid, signal ORDER BY round(nearness, 9), donor_pid)::INT AS donor_no
     FROM scaled JOIN compared USING (split, pid) JOIN known USING (donor_pid, signal)
     WHERE z IS NULL QUALIFY donor_no <= 3
 )"""

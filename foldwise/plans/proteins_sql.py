@@ -12,7 +12,8 @@ WITH letters AS (
     SELECT line_no, list(indicator ORDER BY site) AS hot, (SELECT list(p ORDER BY indicator) FROM vocabulary) AS shares
     FROM letters JOIN vocabulary USING (site, letter) GROUP BY line_no HAVING count(*) = 4
 )
-SELECT line_no, split, CASE WHEN hot IS NOT NULL THEN 'ok' WHEN length(seq) = 4 THEN 'unseen' ELSE 'bad_length' END status,
+SELECT line_no, split,
+       CASE WHEN hot IS NOT NULL THEN 'ok' WHEN length(seq) = 4 THEN 'unseen' ELSE 'bad_length' END AS status,
        hot, [if(p = 1, 0, (list_contains(hot, i - 1)::INT - p) / sqrt(p * (1 - p))) FOR p, i IN shares] AS scaled
 FROM protein_variants LEFT JOIN encoded USING (line_no)
 """

@@ -179,7 +179,7 @@ def feature_screening(
             return "flat" if stats[name].variance is None or stats[name].variance <= least_variance else "kept"
 
         job.write(means.select(*PATIENT, *[name for name in SIGNALS if verdict(name) == "kept"]), "screened_means")
-        rows = [(name, row.availability, row.variance, verdict(name), partners.get(name)) for name, row in stats.items()]
+        rows = [(name, of.availability, of.variance, verdict(name), partners.get(name)) for name, of in stats.items()]
         schema = "signal string, availability double, variance double, verdict string, correlated_with string"
         return small_frame(spark, schema, rows)
 

@@ -91,7 +91,8 @@ SIGNAL_PROFILE = f"""
 WITH {READINGS}, profile AS (
     SELECT split, level, signal, count(*) AS n_units, count(value) AS n_present, n_present / n_units AS availability,
            avg(value) AS mean, var_samp(value) AS variance, stddev_samp(value) AS deviation
-    FROM (SELECT split, 'row' AS level, signal, value FROM cells UNION ALL SELECT split, 'patient', signal, value FROM means)
+    FROM (SELECT split, 'row' AS level, signal, value FROM cells
+          UNION ALL SELECT split, 'patient', signal, value FROM means)
     GROUP BY split, level, signal
 )
 SELECT *, bool_or(split = 'train' AND availability > if(level = 'row', 0.75, 0.3))
@@ -120,6 +121,7 @@ FROM stats LEFT JOIN partners USING (signal)
 PATIENT_TRAINING_TABLE = f"""
 WITH {READINGS}
 SELECT pid, n_rows, features, [{each("try_cast(trunc({0}) AS BIGINT)", TARGETS)}] AS targets
-FROM (SELECT pid, count(*) AS n_rows, [{each("avg({0})", SIGNALS)}] AS features FROM hours WHERE split = 'train' GROUP BY pid)
+FROM (SELECT pid, count(*) AS n_rows, [{each("avg({0})", SIGNALS)}] AS features
+      FROM hours WHERE split = 'train' GROUP BY pid)
 JOIN patient_labels USING (pid)
 """

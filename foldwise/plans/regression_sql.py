@@ -7,11 +7,10 @@ WITH features AS (
     SELECT id, if(isfinite(y), y, NULL) AS y, [if(isfinite(x), x, NULL) FOR x IN [{", ".join(BASIS_FEATURES)}]] AS xs
     FROM basis_samples
 ), expanded AS (
-    SELECT id, y, [if(isfinite(term), term, NULL)
-                   FOR term IN xs || [x * x FOR x IN xs] || [exp(x) FOR x IN xs] || [cos(x) FOR x IN xs] || [1]] AS terms
-    FROM features
+    SELECT id, y, xs || [x * x FOR x IN xs] || [exp(x) FOR x IN xs] || [cos(x) FOR x IN xs] || [1] AS raw FROM features
 )
-SELECT *, y IS NOT NULL AND list_count(terms) = 21 AS complete FROM expanded
+SELECT id, y, [if(isfinite(t), t, NULL) FOR t IN raw] AS terms, y IS NOT NULL AND list_count(terms) = 21 AS complete
+FROM expanded
 """
 
 FOLD_TRAINING_GRAM = f"""

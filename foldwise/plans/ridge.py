@@ -123,6 +123,33 @@ def ridge_repeated_cv_report(
         return small_frame(spark, schema, rows)
 
 
+def ridge_penalty_votes(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    alphas: Sequence[float] = ALPHAS,
+    folds: int = 10,
+    repeats: int = 50,
+    seed: int = 0,
+) -> DataFrame:
+    """How much the verdict of one shuffled cross-validation depends on its shuffle.
+
+    Returns (alpha_no, alpha, wins, least_rmse, greatest_rmse): in how many shuffles each penalty has the least
+    error, and the range of its errors. Split votes mean that a single run should not be trusted.
+    """
+    with Job(spark, source, output) as job:
+        placed = with_position(_usable_rows(job), ["line_no"])
+        errors = repeated_cv_rmse(placed, RIDGE_FEATURES, "y", alphas, folds, repeats, seed)
+        ranked = errors.selectExpr("*", "row_number() OVER (PARTITION BY repeat_no ORDER BY rmse, alpha_no) AS rank")
+        alpha = F.element_at(constant(list(alphas), "array<double>"), F.col("alpha_no")).alias("alpha")
+        return ranked.groupBy("alpha_no", alpha).agg(
+            F.expr("count_if(rank = 1 AND rmse IS NOT NULL) AS wins"),
+            F.min("rmse").alias("least_rmse"),
+            F.max("rmse").alias("greatest_rmse"),
+        )
+
+
 def fold_training_gram(spark: SparkSession, source: Source, output: str | None = None, *, folds: int = 10) -> DataFrame:
     """The sums of products of each fold's training rows, from which other tools can fit any linear model.
 

@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The fewest rows that are worth a core, and the most that a task gets before the next wave is started.
+ROWS_PER_TASK = (500, 200_000)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +50,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Tasks for a shuffle of known size: one per core, and more up to `parallelism` as the rows call for them."""
+    cores = min(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK[0] + 1)
+    return min(max(cores, n_rows // ROWS_PER_TASK[1]), parallelism(spark))
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Give every core a share of a file scan or checkpoint that has too few splits.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import sql
+from foldwise.operators.columns import gaps_to_null
 from foldwise.sources.schemas import Table
 from foldwise.sources.text import FILE, folder_value, split_of, with_file
 
@@ -15,6 +16,10 @@ RAW_LINE = "_raw_line"
 
 # How files spell a missing value, in lower case. Infinities parse as numbers and become null afterwards.
 MISSING_SPELLINGS = ("", "na", "n/a", "#n/a", "<na>", "nan", "-nan", "null", "none")
+GAP_OPTIONS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
+# Other headings, in lower case, under which files hold a declared column.
+OTHER_HEADINGS = {"time": "hour_no", "sequence": "seq"}
 
 # Line breaks in a vector's key are written as their Unicode symbols, so that files can be split at any line.
 LINE_BREAKS, LINE_BREAK_SYMBOLS = "\n\r", "\N{SYMBOL FOR LINE FEED}\N{SYMBOL FOR CARRIAGE RETURN}"
@@ -22,7 +27,7 @@ LINE_BREAKS, LINE_BREAK_SYMBOLS = "\n\r", "\N{SYMBOL FOR LINE FEED}\N{SYMBOL FOR
 
 def check_header(header: Sequence[str], table: Table, optional: Sequence[str], where: str) -> list[str]:
     """The declared columns that a header holds. It must list them in order, but may skip `optional` ones."""
-    found = [name.strip().lower() for name in header]
+    found = [OTHER_HEADINGS.get(name, name) for name in (heading.strip().lower() for heading in header)]
     expected = [name for name in table.columns if name in found or name not in optional]
     if found != expected:
         raise ValueError(f"the header of {where} is {','.join(header)}, but {table.name} needs {','.join(expected)}")
@@ -79,6 +84,12 @@ def read_csv(spark: SparkSession, table: Table, *paths: str) -> tuple[DataFrame,
     return parse_fields(fields, table, list(table.columns))
 
 
+def read_undeclared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with a header and inferred types, for exploring. Empty fields, nan and infinities become null."""
+    inferred = spark.read.csv(path, header=True, inferSchema=True, escape='"', **GAP_OPTIONS)
+    return gaps_to_null(inferred, [name for name, kind in inferred.dtypes if kind == "double"])
+
+
 def formatted(df: DataFrame, decimals: int | None = None) -> list[Column]:
     """The columns as CSV fields: doubles in full with nan, inf and -inf, or at `decimals` with gaps empty."""
 
@@ -87,8 +98,8 @@ def formatted(df: DataFrame, decimals: int | None = None) -> list[Column]:
             return name
         if decimals is not None:
             # The cast is the faster way, and only numbers too large for it take the other.
-            text = f"coalesce(string(try_cast({name} AS decimal(18, {decimals}))), format_string('%.{decimals}f', {name}))"
-            return f"IF({sql.is_finite(name)}, {text}, NULL) AS {name}"
+            fast, slow = f"try_cast({name} AS decimal(18, {decimals}))", f"format_string('%.{decimals}f', {name})"
+            return f"IF({sql.is_finite(name)}, coalesce(string({fast}), {slow}), NULL) AS {name}"
         special = f"CASE WHEN isnan({name}) THEN 'nan' WHEN {name} > 0 THEN 'inf' WHEN {name} < 0 THEN '-inf' END"
         return f"IF({sql.is_finite(name)}, string({name}), {special}) AS {name}"
 
@@ -134,4 +145,5 @@ def read_item_vectors(
     numbers = F.expr("try_cast(split(substr(value, length(field) + 2), ',') AS array<float>)")
     is_other_header = F.expr("substring_index(value, ',', -1) RLIKE '^[A-Za-z_].*[0-9]$'")
     checked = F.when(is_other_header, F.raise_error(f"a header in {path} does not match the vector")).otherwise(numbers)
-    return parts.select(*partition_by, F.translate(unquoted, LINE_BREAK_SYMBOLS, LINE_BREAKS).alias(key), checked.alias(vector))
+    text = F.translate(unquoted, LINE_BREAK_SYMBOLS, LINE_BREAKS)
+    return parts.select(*partition_by, text.alias(key), checked.alias(vector))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.ordering import with_position
+from foldwise.operators.triplets import parse_triplets
 from foldwise.runtime import materialize
 from foldwise.sources import files
 
@@ -48,6 +49,11 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return lines.select("line_no", split_of(F.col(FILE)).alias("split"), F.col("value").alias("line"))
 
 
+def read_triplets(spark: SparkSession, *paths: str) -> DataFrame:
+    """`read_lines` with the ids a, b and c of each line, which are null if it does not hold three."""
+    return parse_triplets(read_lines(spark, *paths))
+
+
 def write_values(df: DataFrame, column: str, order: Sequence[str], path: str) -> None:
     """One value per line along `order`, and an empty line for null. Part files follow one another by name."""
     lines = df.orderBy(*order).selectExpr(f"coalesce(string(`{column}`), '') AS value")

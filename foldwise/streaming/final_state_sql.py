@@ -23,7 +23,8 @@ FROM pairs GROUP BY submission_id, target
 
 TRIPLET_VERDICTS = f"""
 WITH {AT_UNIT_LENGTH}
-SELECT line_no, CASE WHEN dist_ab IS NOT NULL THEN 'ok' WHEN len(ids) = 3 THEN 'unknown_photo' ELSE 'malformed' END status,
+SELECT line_no,
+       CASE WHEN dist_ab IS NOT NULL THEN 'ok' WHEN len(ids) = 3 THEN 'unknown_photo' ELSE 'malformed' END AS status,
        (round(dist_ac, 9) >= round(dist_ab, 9))::INT AS verdict
 FROM tokens LEFT JOIN (FROM measured WHERE network = 'net_a') USING (line_no, split)
 WHERE split = 'test'

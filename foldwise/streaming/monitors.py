@@ -31,7 +31,7 @@ from foldwise.sources.schemas import (
     RIDGE_SAMPLES,
     VITAL_TARGETS,
 )
-from foldwise.streaming.tables import BatchTable, arrivals, drain
+from foldwise.streaming.tables import BatchTable, arrivals, drain, without_repeats
 
 WEIGHTS_SCHEMA = "alpha_no int, term_no int, alpha double, weight double, n_rows bigint"
 
@@ -49,8 +49,12 @@ def stream_patient_summary(
 
     Returns (split, pid, signal, n_rows, n_present, mean, earliest, latest, gradient).
     """
-    timed = "IF({0} IS NULL, NULL, struct(hour_no, line_no, {0} AS value))"
-    running = ("count({0}) AS {0}_count", "avg({0}) AS {0}_mean", f"min({timed}) AS {{0}}_first", f"max({timed}) AS {{0}}_last")
+    running = (
+        "count({0}) AS {0}_count",
+        "avg({0}) AS {0}_mean",
+        "min(IF({0} IS NULL, NULL, struct(hour_no, line_no, {0} AS value))) AS {0}_first",
+        "max(IF({0} IS NULL, NULL, struct(hour_no, line_no, {0} AS value))) AS {0}_last",
+    )
     with Job(spark, source, output) as job:
         hours = gaps_to_null(arrivals(job, PATIENT_HOURS, files_per_batch), TRENDED)
         patients = hours.groupBy(*PATIENT).agg(
@@ -76,7 +80,7 @@ def stream_forecast_monitor(
     Returns (submission_id, target, n_pairs, mse, accuracy); `accuracy` is null for vital targets.
     """
     with Job(spark, source, output) as job:
-        forecasts = arrivals(job, PATIENT_FORECASTS, files_per_batch).dropDuplicates([SUBMISSION, "pid"])
+        forecasts = without_repeats(arrivals(job, PATIENT_FORECASTS, files_per_batch), [SUBMISSION, "pid"])
         pairs = align_predictions(forecasts, job.read(PATIENT_LABELS), "pid", FLAGS, VITAL_TARGETS, [SUBMISSION])
         is_right = (to_label(F.col("score")) == F.col("label")).cast("int")
         figures = pairs.groupBy(*PER_TARGET).agg(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,26 +14,47 @@ from foldwise.operators.ordering import first_per_group
 from foldwise.plans.job import Job, locate
 from foldwise.runtime import small_frame
 from foldwise.sources import files
+from foldwise.sources.delimited import GAP_OPTIONS
 from foldwise.sources.schemas import Table
+from foldwise.sources.tables import conform
 
 BATCH = "_batch"
 BATCHES_PER_SNAPSHOT = 32
+# By default Spark ignores a file that is a week older than the newest one.
+NO_AGE_LIMIT = "36500d"
+
+
+def _file_stream(spark: SparkSession, path: str, table: Table, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", NO_AGE_LIMIT)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    first = files.first_data_file(spark, path)
+    # A file source takes a folder or a glob, so a single file is given as a glob that matches only it.
+    watched = f"{path[:-1]}[{path[-1]}]" if path.endswith(f"/{first}") else path
+    if ".csv" in (first or path):
+        return reader.csv(watched, header=True, enforceSchema=False, mode="FAILFAST", **GAP_OPTIONS)
+    if first:
+        conform(spark.read.parquet(path), table)
+    return reader.parquet(watched)
 
 
 def arrivals(job: Job, table: Table, files_per_batch: int | None) -> DataFrame:
     """The Parquet or CSV files of an input table as a stream with the table's declared schema."""
-    streams = []
-    for path in locate(job.spark, job.source, table):
-        reader = job.spark.readStream.schema(table.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        first = files.first_data_file(job.spark, path) or path
-        if path.endswith(f"/{first}"):
-            # A file source takes a folder or a glob, so a single file is given as a glob that matches only it.
-            path = f"{path[:-1]}[{path[-1]}]"
-        as_csv = ".csv" in first
-        streams.append(reader.csv(path, header=True, enforceSchema=False, nanValue="nan") if as_csv else reader.parquet(path))
-    return reduce(DataFrame.union, streams)
+    paths = locate(job.spark, job.source, table)
+    return reduce(DataFrame.union, [_file_stream(job.spark, path, table, files_per_batch) for path in paths])
+
+
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row, however late its copies come.
+
+    Spark shuffles every row for this, so copies are thinned out beforehand in the batches they arrive in.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(keys))
 
 
 def drain(job: Job, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -64,7 +86,7 @@ class BatchTable:
 
     def _current(self) -> DataFrame:
         snapshot = self._complete("snapshot")[-1:]
-        later = [batch for batch in self._complete("batch") if [batch] > snapshot]
+        later = [batch for batch in self._complete("batch") if batch > max(snapshot, default=-1)]
         paths = [f"{self.folder}/snapshot-{n}" for n in snapshot] + [f"{self.folder}/batch-{n}" for n in later]
         schema = StructType([*self.schema, *StructType.fromDDL(f"{BATCH} bigint")])
         rows = self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, schema, [])

@@ -70,7 +70,7 @@ def bilinear(picture: np.ndarray, side: int) -> np.ndarray:
     return np.einsum("ih,hwc,jw->ijc", mixing(picture.shape[0]), picture, mixing(picture.shape[1]), optimize=True)
 
 
-def dual_maximum(kernel: np.ndarray, goal: np.ndarray, low: np.ndarray, high: np.ndarray, epsilon: float = 0.0) -> float:
+def dual_maximum(kernel, goal, low, high, epsilon: float = 0.0) -> float:
     """A tight lower bound on a support-vector objective, from the dual problem solved two weights at a time."""
     weights, slopes = np.zeros(len(goal)), np.array(goal, float)
     for _ in range(20_000):

@@ -36,9 +36,11 @@ def unseen():
 def test_kernel_classifiers_are_tuned_and_calibrated(spark, train, unseen):
     labelled = train.selectExpr("*", "label AS disc", "1D AS always", "double(NULL) AS none")
     candidates = [{"cost": 1.0, "gamma": 500.0}, {"cost": 1.0, "gamma": 0.5}]
-    found = search.search_kernel_classifiers(labelled, Search("index", NAMES, ["always", "disc", "none"], candidates, 3, 0))
+    wanted = Search("index", NAMES, ["always", "disc", "none"], candidates, 3, 0)
+    found = search.search_kernel_classifiers(labelled, wanted)
     assert found["disc"].parameters == candidates[1] and found["disc"].score > 0.98
-    scored = to_pandas(predict(to_spark(spark, unseen), NAMES, {t: result.model for t, result in found.items()}), "index")
+    models = {target: result.model for target, result in found.items()}
+    scored = to_pandas(predict(to_spark(spark, unseen), NAMES, models), "index")
     assert brute_force.auc(unseen.label, scored.disc) > 0.98
     assert scored.disc.mean() == pytest.approx(unseen.label.mean(), abs=0.02)
     assert (set(scored.always), set(scored.none)) == ({1.0}, {0.0})
@@ -67,7 +69,8 @@ def test_the_linear_boundary_is_within_a_percent_of_the_best(spark, train):
         costs = len(x) / 2 / np.where(sign > 0, (sign > 0).sum(), (sign < 0).sum())
         primal = model.weights @ model.weights / 2 + costs @ (1 - sign * (x @ model.weights + model.intercept)).clip(0)
         centred = x - x.mean(axis=0)
-        assert primal < 1.01 * brute_force.dual_maximum(centred @ centred.T, sign, costs * sign.clip(max=0), costs * sign.clip(0))
+        bounds = costs * sign.clip(max=0), costs * sign.clip(0)
+        assert primal < 1.01 * brute_force.dual_maximum(centred @ centred.T, sign, *bounds)
 
 
 def test_without_both_classes_there_is_no_boundary(train):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise import functions as fn
+from foldwise.runtime import small_frame
 
 
 @pytest.fixture
@@ -61,7 +62,8 @@ def test_distances_and_verdicts(evaluate):
     a, b = vector(0.0, 0.0), vector(3.0, 4.0)
     assert evaluate(fn.vector_distance(a, b), fn.vector_distance(a, b, squared=True)) == [5, 25]
     near, far = F.lit(1 + 1e-12), F.lit(1.0)
-    assert evaluate(fn.triplet_verdict(far, far), fn.triplet_verdict(near, far), fn.triplet_verdict(near, far, 9)) == [1, 0, 1]
+    verdicts = fn.triplet_verdict(far, far), fn.triplet_verdict(near, far), fn.triplet_verdict(near, far, 9)
+    assert evaluate(*verdicts) == [1, 0, 1]
 
 
 def test_normalising(evaluate):
@@ -74,3 +76,9 @@ def test_normalising(evaluate):
 
 def test_interleave(evaluate):
     assert evaluate(fn.interleave(vector(1, 2), vector(3, 4), vector(5, 6))) == [[1, 3, 5, 2, 4, 6]]
+
+
+def test_vectors_of_any_length_or_none_may_share_a_batch(spark):
+    pairs = [([1.0], [3.0]), (None, [1.0]), ([0.0, 0.0], [3.0, 4.0]), ([1.0], [1.0, 2.0]), ([], []), ([5.0], [4.0])]
+    rows = small_frame(spark, "a array<double>, b array<double>", pairs).coalesce(1)
+    assert [row[0] for row in rows.select(fn.vector_distance("a", "b")).collect()] == [2, None, 5, None, 0, 1]

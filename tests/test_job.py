@@ -67,7 +67,8 @@ def test_models_survive_saving_and_half_written_ones_are_refused(spark, tmp_path
 
 
 def test_the_command_line_runs_a_job_on_a_plain_csv_file(spark, tiny, tmp_path):
-    load(tiny, "ridge_samples").sort_values("line_no").drop(columns="line_no").to_csv(tmp_path / "rows.csv", index=False)
+    rows = load(tiny, "ridge_samples").sort_values("line_no")
+    rows.drop(columns="line_no").to_csv(tmp_path / "rows.csv", index=False)
     arguments = ["--table", f"ridge_samples={tmp_path}/rows.csv", "--output", f"{tmp_path}/out", "--alphas", "1", "10"]
     cli.main(["ridge_cv_report", *arguments])
     expected = [row.rmse for row in cli.jobs()["ridge_cv_report"](spark, tiny).collect()[1:3]]

@@ -30,4 +30,5 @@ def test_pairs_need_finite_numbers_and_proper_flags(spark):
     predicted = small_frame(spark, schema, [(1, 0.9, 4.0), (2, 0.1, 1.0), (3, float("inf"), -1.0), (5, 0.0, 0.0)])
     pairs = align_predictions(predicted, truth, "pid", ["flag"], ["vital"])
     assert sorted(assemble_predictions(pairs, ["pid"], ["flag", "vital"]).collect()) == [(1, 0.9, 4.0), (3, None, -1.0)]
-    assert sorted(unmatched_keys(predicted, truth, "pid", "unknown", "missing").collect()) == [(4, "missing"), (5, "unknown")]
+    unmatched = unmatched_keys(predicted, truth, "pid", "unknown", "missing")
+    assert sorted(unmatched.collect()) == [(4, "missing"), (5, "unknown")]

@@ -24,7 +24,7 @@ def test_running_sums_cross_block_boundaries(spark, skewed):
 
 def test_a_hot_group_is_split(spark, skewed):
     blocks = to_pandas(with_blocks(to_spark(spark, skewed), ["group"], ["key"]), "key")
-    assert blocks[BLOCK].value_counts().max() < len(skewed) / 8
+    assert blocks[BLOCK].value_counts().max() < len(skewed) / min(8, spark.sparkContext.defaultParallelism)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 4000])
@@ -43,5 +43,5 @@ def test_restore_order_follows_first_appearance(spark):
 
 def test_large_summaries_are_merged_in_a_second_stage(spark, monkeypatch):
     monkeypatch.setattr(batches, "COLLECTED_BYTES", 16)
-    total = batches.aggregate_batches(spark.range(0, 1000, 1, 7), (1,), lambda batch: batch[0].to_numpy().sum(keepdims=True))
+    total = batches.aggregate_batches(spark.range(0, 1000, 1, 7), (1,), lambda batch: np.sum(batch[0].to_pylist()))
     assert total.tolist() == [499_500]

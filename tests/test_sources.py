@@ -4,15 +4,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from foldwise.operators.columns import select_features
 from foldwise.plans.forecasts import submission_score, submission_zip_exchange
 from foldwise.plans.forecasts_sql import SUBMISSION_SCORE
 from foldwise.plans.readings import export_readings_csv, ingest_readings
 from foldwise.runtime import small_frame
 from foldwise.sources import archives
-from foldwise.sources.delimited import read_item_vectors, write_item_vectors
+from foldwise.sources.delimited import read_item_vectors, read_undeclared_csv, write_item_vectors
 from foldwise.sources.schemas import PROTEIN_VARIANTS, TRIPLET_LINES, Table
 from foldwise.sources.tables import read_table
-from foldwise.sources.text import write_values
+from foldwise.sources.text import read_triplets, write_values
 from tests.helpers import assert_same_table, load, run_sql, text_lines, to_pandas
 
 POINTS = Table("points", {"id": "bigint", "x": "double"}, ("id",))
@@ -110,5 +111,24 @@ def test_zipped_submissions_load_and_score_like_tables(spark, rough, tmp_path):
     loaded[sent.columns].to_parquet(tmp_path / "patient_forecasts.parquet")
     load(rough, "patient_labels").to_parquet(tmp_path / "patient_labels.parquet")
     load(rough, "patient_labels").to_csv(tmp_path / "truth.zip", index=False)
-    scores = submission_score(spark, {"patient_forecasts": tmp_path / "archives", "patient_labels": tmp_path / "truth.zip"})
+    zipped = {"patient_forecasts": tmp_path / "archives", "patient_labels": tmp_path / "truth.zip"}
+    scores = submission_score(spark, zipped)
     assert_same_table(scores.toArrow(), run_sql(SUBMISSION_SCORE, tmp_path))
+
+
+def test_an_undeclared_file_becomes_features(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("Id,y,a,b\n1,0.5,nan,2\n2,1.5,3.5,\n")
+    rows = select_features(read_undeclared_csv(spark, f"{tmp_path}/any.csv"), "Id", "y")
+    assert rows.collect() == [(1, 0.5, [None, 2.0]), (2, 1.5, [3.5, None])]
+
+
+def test_the_first_triplet_is_no_header(spark, tmp_path):
+    (tmp_path / "test_triplets.txt").write_text("00001 00002 00003\r\n4 5\n")
+    rows = read_triplets(spark, str(tmp_path)).select("line_no", "split", "a", "c")
+    assert sorted(rows.collect()) == [(1, "test", "00001", "00003"), (2, "test", None, None)]
+
+
+def test_vectors_under_another_header_are_refused(spark, tmp_path):
+    (tmp_path / "vectors.csv").write_text(",v2,v1\n007,1,2\n")
+    with pytest.raises(Exception, match="does not match the vector"):
+        read_item_vectors(spark, str(tmp_path), "id", "v", ["v1", "v2"]).collect()

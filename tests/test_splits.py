@@ -78,7 +78,8 @@ def test_epoch_batches(spark, rough, tmp_path):
 
 
 def test_undersampled_sets_are_balanced_and_independent_of_storage(spark, rough, restored):
-    roles, again = (to_pandas(sampling.undersampled_training_sets(spark, at), "target", "pid") for at in (rough, restored))
+    job = sampling.undersampled_training_sets
+    roles, again = (to_pandas(job(spark, source), "target", "pid") for source in (rough, restored))
     pd.testing.assert_frame_equal(roles, again)
     n_patients = len(load(rough, "patient_labels"))
     assert roles[roles.role == "holdout"].pid.value_counts().tolist() == [10] * math.ceil(n_patients / 10)

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from foldwise.plans.outcomes import vitals_elastic_net_weights
 from foldwise.plans.patient_features_sql import PATIENT_SUMMARY_FEATURES
@@ -82,7 +83,7 @@ def test_forecasts_equal_those_from_the_whole_table(spark, in_instalments, resto
 def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
     batches = [[(1, "old"), (2, "old")], [(2, "new"), (3, "old")], [(3, "new")]]
-    table, expected = tables.BatchTable(spark, str(tmp_path), small_frame(spark, "k int, v string", []).schema, ["k"]), {}
+    table, expected = tables.BatchTable(spark, str(tmp_path), StructType.fromDDL("k int, v string"), ["k"]), {}
     assert table.read().count() == 0
     for number, rows in enumerate(batches):
         table.write(small_frame(spark, table.schema, rows), number)
