@@ -49,7 +49,7 @@ class LinearModel:
 def require_rows(factor: Factor) -> Factor:
     """Fail with a clear message if any of the row sets is empty."""
     if not factor.count.all():
-        raise FitError(f"there are too few usable rows to fit: {factor.count.sum()}")
+        raise FitError("there are too few usable rows to fit on, or to give each fold one")
     return factor
 
 

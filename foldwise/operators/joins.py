@@ -43,8 +43,13 @@ class Lookup:
         keys = tuple(names.get(key, key) for key in self.keys)
         return replace(self, table=self.table.withColumnsRenamed(names), keys=keys)
 
-    def attach(self, rows: DataFrame, salt_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `rows` to the table. The columns `salt_by` must vary among the rows of a hot key."""
+    def attach(
+        self, rows: DataFrame, salt_by: Sequence[str], how: str = "inner", counted_in: DataFrame | None = None
+    ) -> DataFrame:
+        """Join `rows` to the table. The columns `salt_by` must vary among the rows of a hot key.
+
+        `counted_in` may name a cheaper table with the same keys as `rows`, in which to look for the hot ones.
+        """
         keys = list(self.keys)
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), keys, how)
@@ -52,7 +57,7 @@ class Lookup:
         # Fewer than `tasks` keys can each hold more than a task's share, which bounds the broadcast.
         tasks = parallelism(rows.sparkSession)
         hashed = f"xxhash64({sql.listed(keys)}) AS _key"
-        counts = materialize(rows.selectExpr(hashed).groupBy("_key").count())
+        counts = materialize((rows if counted_in is None else counted_in).selectExpr(hashed).groupBy("_key").count())
         share = (counts.selectExpr("sum(count)").collect()[0][0] or 0) // tasks + 1
         hot = F.broadcast(counts.where(f"count > {share}").selectExpr("_key", f"ceil(4 * count / {share}) AS _salts"))
 

@@ -7,6 +7,7 @@ Below its output folder a job writes `rejected/<name>` for rows it sets aside, `
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -15,7 +16,9 @@ from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from foldwise.functions import sql
 from foldwise.runtime import fresh_folder
 from foldwise.sources import files
 from foldwise.sources.model_store import load_model, save_model
@@ -26,6 +29,7 @@ from foldwise.sources.tables import read_table
 Source = str | os.PathLike | Mapping[str, str | Sequence[str]]
 
 TABLE_SUFFIXES = (".parquet", "", ".csv", ".zip", ".txt")
+SCHEMA_FILE = "_schema.json"
 SIDE_WRITERS = 4
 
 
@@ -111,17 +115,18 @@ class Job:
             write()
             files.write_text(self.spark, receipt, f"{recipe} {files.signature(self.spark, folder)}")
 
-    def stage(self, name: str, build: Callable[[], DataFrame], **settings: Any) -> DataFrame:
-        """The table that `build` gives, saved so that a restart skips the work."""
-        folder, reader = self.path("stages", name), self.spark.read
+    def stage(self, name: str, build: Callable[[], DataFrame], by: Sequence[str] = (), **settings: Any) -> DataFrame:
+        """The table that `build` gives, saved with a folder per value of `by`, so that a restart skips the work."""
+        folder = self.path("stages", name)
 
         def write() -> None:
             table = build()
-            table.write.mode("overwrite").parquet(folder)
-            reader.schema(table.schema)
+            table.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(by))
+            files.write_text(self.spark, f"{folder}/{SCHEMA_FILE}", table.schema.json())
 
         self.ensure(folder, write, **settings)
-        return reader.parquet(folder)
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{folder}/{SCHEMA_FILE}")))
+        return self.spark.read.schema(schema).parquet(folder).selectExpr(*map(sql.quoted, schema.names))
 
     def fitted(self, name: str, fit: Callable[[], Any], **settings: Any) -> Any:
         """The model that `fit` gives, saved so that a restart skips the work."""

@@ -71,7 +71,8 @@ def summary_features(job: Job) -> Features:
     summary = cache(lambda: materialize(summarize_patients(hours)))
     scaling = job.fitted("summary_scaling", lambda: summary_scaling(_train(summary())))
     names = scaling.stages[-1].columns
-    return Features(job.stage("summary_features", lambda: scaling.transform(_keeping_raw(summary(), names))), names)
+    table = job.stage("summary_features", lambda: scaling.transform(_keeping_raw(summary(), names)), by=["split"])
+    return Features(table, names)
 
 
 def _common_mean_scaling(means: DataFrame) -> Standardizer:
@@ -88,7 +89,7 @@ def knn_features(job: Job) -> Features:
     hours = readings(job)
     means = cache(lambda: materialize(patient_means(hours)))
     scaling = job.fitted("mean_scaling", lambda: _common_mean_scaling(means()))
-    table = job.stage("knn_features", lambda: _completed_from_donors(means(), scaling, MEAN_DONORS))
+    table = job.stage("knn_features", lambda: _completed_from_donors(means(), scaling, MEAN_DONORS), by=["split"])
     return Features(table, scaling.columns)
 
 
@@ -109,8 +110,11 @@ def wide_features(job: Job) -> Features:
         return materialize(arrays.selectExpr(*PATIENT, *[f"{cell} AS {name}" for name, cell in cells.items()]))
 
     scaling = job.fitted("step_scaling", lambda: standardize(_train(unscaled()), list(cells)))
-    table = job.stage("wide_features", lambda: _completed_from_donors(unscaled(), scaling, STEP_DONORS, span=STEPS))
-    return Features(table, list(cells))
+
+    def completed() -> DataFrame:
+        return _completed_from_donors(unscaled(), scaling, STEP_DONORS, span=STEPS)
+
+    return Features(job.stage("wide_features", completed, by=["split"]), list(cells))
 
 
 def patient_summary_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -167,8 +167,9 @@ def feature_screening(
     with Job(spark, source, output) as job:
         means = materialize(patient_means(readings(job)))
         train = means.where("split = 'train'")
-        stats = {row.feature: row for row in profile.column_stats(train, SIGNALS).collect()}
-        common = [name for name in SIGNALS if (stats[name].availability or 0) > least_share]
+        stats = profile.column_stats(train, SIGNALS).collect()
+        shares, variances = ({row.feature: row[figure] for row in stats} for figure in ("availability", "variance"))
+        common = [name for name in SIGNALS if shares.get(name, 0) > least_share]
         partners = profile.redundant_columns(train, common, most_correlation)
 
         def verdict(name: str) -> str:
@@ -176,10 +177,10 @@ def feature_screening(
                 return "rare"
             if name in partners:
                 return "correlated"
-            return "flat" if stats[name].variance is None or stats[name].variance <= least_variance else "kept"
+            return "flat" if variances[name] is None or variances[name] <= least_variance else "kept"
 
         job.write(means.select(*PATIENT, *[name for name in SIGNALS if verdict(name) == "kept"]), "screened_means")
-        rows = [(name, of.availability, of.variance, verdict(name), partners.get(name)) for name, of in stats.items()]
+        rows = [(name, shares.get(name), variances.get(name), verdict(name), partners.get(name)) for name in SIGNALS]
         schema = "signal string, availability double, variance double, verdict string, correlated_with string"
         return small_frame(spark, schema, rows)
 

@@ -6,6 +6,7 @@ import csv
 import io
 import zipfile
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -79,7 +80,8 @@ def read_zipped_csv(
 ) -> tuple[DataFrame, DataFrame]:
     """Read every archive at or below the paths. Returns the rows and the lines that do not parse.
 
-    Headers must match the declared columns, except that `folder_by` may come from the folder name.
+    Headers must match the declared columns, except that `folder_by` may come from the folder name. Failing
+    that too, it is the number of the path, from 1.
     """
     optional = [folder_by] if folder_by else []
     names = [*table.columns, RAW_LINE]
@@ -97,9 +99,12 @@ def read_zipped_csv(
                 blank = pa.nulls(len(next(iter(block.values()))), pa.string())
                 yield pa.record_batch({**{n: block.get(n, blank) for n in names}, FILE: pa.repeat(file, len(blank))})
 
-    archives = spark.read.load(list(paths), "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
+    def fields_at(path: str, number: int) -> DataFrame:
+        archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
+        text = archives.select("path", "content").mapInArrow(unpack, schema)
+        filled = {name: F.coalesce(name, folder_value(F.col(FILE), name), F.lit(str(number))) for name in optional}
+        return text.withColumns(filled)
+
     schema = ", ".join(f"{sql.quoted(name)} string" for name in (*names, FILE))
-    fields = archives.select("path", "content").mapInArrow(unpack, schema)
-    if folder_by:
-        fields = fields.withColumn(folder_by, F.coalesce(folder_by, folder_value(F.col(FILE), folder_by)))
+    fields = reduce(DataFrame.union, [fields_at(path, number) for number, path in enumerate(paths, 1)])
     return parse_fields(fields, table, [name for name in table.columns if name != folder_by])
