@@ -24,6 +24,7 @@ from foldwise.plans import (
     triplet_embeddings,
     triplet_files,
 )
+from foldwise.runtime import SESSION_SETTINGS
 from foldwise.streaming import monitors, scoring
 
 JOB_MODULES = (
@@ -89,6 +90,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for entry in entries or ():
         name, _, path = entry.partition("=")
         tables.setdefault(name, []).append(path)
-    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-    spark = SparkSession.getActiveSession() or builder.appName(f"foldwise {job.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"foldwise {job.__name__}").config(map=SESSION_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     job(spark, folder or tables, output, **options).write.mode("overwrite").parquet(f"{output.rstrip('/')}/result")

@@ -18,6 +18,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The fewest rows that are worth a core, and the most that a task gets before the next wave is started.
 ROWS_PER_TASK = (500, 200_000)
 
+# Settings for a session that is started for these jobs, which run many short plans. None of them is required.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""

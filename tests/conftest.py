@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from foldwise.operators.joins import BROADCAST_LIMIT_SETTING
+from foldwise.runtime import SESSION_SETTINGS
 from tests.rough_tables import write_rough_tables
 
 
@@ -12,11 +13,14 @@ from tests.rough_tables import write_rough_tables
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
