@@ -60,8 +60,8 @@ def parallelism(spark: SparkSession) -> int:
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Tasks for a shuffle of known size: one per core, and more up to `parallelism` as the rows call for them."""
-    cores = min(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK[0] + 1)
-    return min(max(cores, n_rows // ROWS_PER_TASK[1]), parallelism(spark))
+    cores = min(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK[0])
+    return max(min(n_rows // ROWS_PER_TASK[1], parallelism(spark)), cores, 2)
 
 
 def spread(stored: DataFrame) -> DataFrame:
