@@ -25,6 +25,7 @@ from foldwise.plans import (
     triplet_files,
 )
 from foldwise.runtime import SESSION_SETTINGS
+from foldwise.sources.files import write_table
 from foldwise.streaming import monitors, scoring
 
 JOB_MODULES = (
@@ -92,4 +93,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         tables.setdefault(name, []).append(path)
     builder = SparkSession.builder.appName(f"foldwise {job.__name__}").config(map=SESSION_SETTINGS)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    job(spark, folder or tables, output, **options).write.mode("overwrite").parquet(f"{output.rstrip('/')}/result")
+    write_table(job(spark, folder or tables, output, **options), f"{output.rstrip('/')}/result")

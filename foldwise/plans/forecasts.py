@@ -20,6 +20,7 @@ from foldwise.operators.ordering import running_sums
 from foldwise.plans.job import Job, Source
 from foldwise.runtime import collect_at_most, materialize
 from foldwise.sources.archives import read_zipped_csv, write_zipped_csv
+from foldwise.sources.files import write_table
 from foldwise.sources.schemas import FLAGS, LAB_FLAGS, PATIENT_FORECASTS, PATIENT_LABELS, SEPSIS, TARGETS, VITAL_TARGETS
 
 SUBMISSION = "submission_id"
@@ -87,7 +88,7 @@ def _unmatched_pids(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _report_unmatched(job: Job, forecasts: DataFrame, labels: DataFrame) -> None:
     folder = job.path("reports", "unmatched_pids")
-    job.meanwhile(lambda: _unmatched_pids(forecasts, labels).write.mode("overwrite").parquet(folder))
+    job.meanwhile(lambda: write_table(_unmatched_pids(forecasts, labels), folder))
 
 
 def submission_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ class Job:
 
     def write(self, df: DataFrame, *parts: str) -> None:
         """Write or replace a Parquet table below the output folder."""
-        self.meanwhile(lambda: df.write.mode("overwrite").parquet(self.path(*parts)))
+        self.meanwhile(lambda: files.write_table(df, self.path(*parts)))
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Keep rows that the job cannot use, each with its `reason`."""
@@ -121,7 +121,7 @@ class Job:
 
         def write() -> None:
             table = build()
-            table.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(by))
+            files.write_table(table, folder, by=by)
             files.write_text(self.spark, f"{folder}/{SCHEMA_FILE}", table.schema.json())
 
         self.ensure(folder, write, **settings)

@@ -54,7 +54,7 @@ def write_zipped_csv(df: DataFrame, order: str, path: str, decimals: int = 3, fo
     folder = f"concat('{folder_by}=', url_encode(string(`{folder_by}`)), '/')" if folder_by else "''"
     line = F.to_csv(F.struct(*formatted(content, decimals)), {"escape": '"'})
     ordered = df.orderBy(*filter(None, [folder_by, order])).select(F.expr(folder).alias("folder"), line.alias("line"))
-    ordered.mapInArrow(pack, "archive string, n_rows bigint").write.mode("overwrite").json(path)
+    files.write_table(ordered.mapInArrow(pack, "archive string, n_rows bigint"), path, "json")
 
 
 def _text_fields(member: io.BufferedIOBase, table: Table, optional: list[str], where: str) -> Iterator[dict]:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import sql
 from foldwise.operators.columns import gaps_to_null
+from foldwise.sources.files import write_table
 from foldwise.sources.schemas import Table
 from foldwise.sources.text import FILE, folder_value, split_of, with_file
 
 RAW_LINE = "_raw_line"
+WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # How files spell a missing value, in lower case. Infinities parse as numbers and become null afterwards.
 MISSING_SPELLINGS = ("", "na", "n/a", "#n/a", "<na>", "nan", "-nan", "null", "none")
@@ -106,14 +108,9 @@ def formatted(df: DataFrame, decimals: int | None = None) -> list[Column]:
     return [F.expr(field(sql.quoted(name), kind)) for name, kind in df.dtypes]
 
 
-def _csv_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    return df.write.mode("overwrite").options(**options, partitionOverwriteMode="static").partitionBy(*partition_by)
-
-
 def write_csv(df: DataFrame, path: str, decimals: int | None = None, partition_by: Sequence[str] = ()) -> None:
     """Write or replace a folder of CSV files with headers. Part files keep the order of a sorted `df`."""
-    _csv_writer(df.select(*formatted(df, decimals)), partition_by).csv(path)
+    write_table(df.select(*formatted(df, decimals)), path, "csv", partition_by, **WRITE_OPTIONS)
 
 
 def write_item_vectors(
@@ -129,7 +126,7 @@ def write_item_vectors(
     lines = items.select(*partition_by, line.alias(",".join(["", *names])))
     # Unlike the text writer, the CSV writer gives each file a header. These options make it leave the lines alone.
     verbatim = {"sep": "\x1f", "quote": "\x1e", "comment": "\x1d", "escapeQuotes": False, "emptyValue": ""}
-    _csv_writer(lines, partition_by).options(**verbatim).csv(path)
+    write_table(lines, path, "csv", partition_by, **WRITE_OPTIONS, **verbatim)
 
 
 def read_item_vectors(

@@ -1,13 +1,15 @@
-"""Single files on any file system that the session can reach. Nothing here deletes anything."""
+"""Files and output folders on any file system that the session can reach."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Sequence
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -81,6 +83,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_table(df: DataFrame, path: str, file_format: str = "parquet", by: Sequence[str] = (), **options: Any) -> None:
+    """Have Spark write a table, with a folder per value of `by`, in place of the one that an earlier run wrote.
+
+    Anything else at `path` is left alone and the write is refused, so a mistyped path cannot cost data.
+    """
+    spark = df.sparkSession
+    if exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+        found = first_data_file(spark, path)
+        if found and not found.startswith("part-"):
+            raise FileExistsError(f"{path} holds {found}, which is not the output of an earlier run")
+    df.write.options(**options, partitionOverwriteMode="static").save(path, file_format, "overwrite", list(by))
+
+
 class TaskFolder:
     """A folder, named by a `qualified` path, in which a task writes files that Spark has no writer for."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,15 @@ from foldwise.sources import files
 from foldwise.sources.archives import read_zipped_csv
 from foldwise.sources.delimited import read_csv, read_item_vectors
 from foldwise.sources.photos import read_files
-from foldwise.sources.schemas import CLASS_COLUMNS, PATIENT_FORECASTS, PHOTO_CLASSES, PHOTO_FILES, TRIPLET_LINES, Table
+from foldwise.sources.schemas import (
+    CLASS_COLUMNS,
+    NETWORKS,
+    PATIENT_FORECASTS,
+    PHOTO_CLASSES,
+    PHOTO_FILES,
+    TRIPLET_LINES,
+    Table,
+)
 from foldwise.sources.text import read_lines
 
 # For each declared type, the other stored types that are accepted in its place.
@@ -38,11 +47,17 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
     return df.selectExpr(*[f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()])
 
 
+def _class_vectors(spark: SparkSession, path: str, default_network: str) -> DataFrame:
+    vectors = read_item_vectors(spark, path, "photo_id", "probs", CLASS_COLUMNS, ["network"])
+    return vectors.fillna({"network": default_network})
+
+
 def read_table(spark: SparkSession, table: Table, *paths: str) -> tuple[DataFrame, DataFrame | None]:
     """Read a table from files or folders of one format. Returns its rows, and any lines that do not parse.
 
     Any table may be Parquet, and any flat one CSV or zipped CSV. Triplets may also be plain text,
-    class probabilities wide CSV, and photo files a folder of the files themselves.
+    photo files a folder of the files themselves, and class probabilities wide CSV, with a folder
+    or else a path per network.
     """
     named = paths[0].endswith((".parquet", ".csv", ".zip"))
     name = paths[0] if named else files.first_data_file(spark, paths[0]) or ""
@@ -51,7 +66,7 @@ def read_table(spark: SparkSession, table: Table, *paths: str) -> tuple[DataFram
     if table is PHOTO_FILES:
         return read_files(spark, *paths), None
     if table is PHOTO_CLASSES:
-        parts = [read_item_vectors(spark, path, "photo_id", "probs", CLASS_COLUMNS, ["network"]) for path in paths]
+        parts = [_class_vectors(spark, path, network) for path, network in zip(paths, cycle(NETWORKS))]
         return conform(reduce(DataFrame.union, parts), table), None
     if table is TRIPLET_LINES and ".csv" not in name:
         lines = read_lines(spark, *paths)

@@ -57,7 +57,7 @@ def read_triplets(spark: SparkSession, *paths: str) -> DataFrame:
 def write_values(df: DataFrame, column: str, order: Sequence[str], path: str) -> None:
     """One value per line along `order`, and an empty line for null. Part files follow one another by name."""
     lines = df.orderBy(*order).selectExpr(f"coalesce(string(`{column}`), '') AS value")
-    lines.write.mode("overwrite").text(path)
+    files.write_table(lines, path, "text")
 
 
 def write_numbers(spark: SparkSession, numbers: Iterable[float | None], path: str) -> None:
@@ -69,4 +69,4 @@ def write_triplet_splits(triplets: DataFrame, sides: Sequence[str], path: str) -
     """One folder per `side`, with the ids a, b and c of each triplet on a line."""
     for side in sides:
         lines = triplets.where(F.col("side") == side).select(F.concat_ws(" ", "a", "b", "c"))
-        lines.write.mode("overwrite").text(f"{path}/side={side}")
+        files.write_table(lines, f"{path}/side={side}", "text")

@@ -101,10 +101,12 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Append or upsert the rows of one batch, unless that has been done."""
         path = f"{self.folder}/batch-{batch}"
-        writer = rows.selectExpr(*self.schema.names, f"{batch}L AS {BATCH}").write.mode("overwrite")
-        # A repeated batch must still be computed, because that is what advances the stream's state.
-        writer.format("noop" if files.exists(self.spark, f"{path}/_SUCCESS") else "parquet").save(path)
+        if files.exists(self.spark, f"{path}/_SUCCESS"):
+            # A repeated batch must still be computed, because that is what advances the stream's state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            files.write_table(rows.selectExpr(*self.schema.names, f"{batch}L AS {BATCH}"), path)
         snapshot = f"{self.folder}/snapshot-{batch}"
         is_due = self.keys and (batch + 1) % BATCHES_PER_SNAPSHOT == 0
         if is_due and not files.exists(self.spark, f"{snapshot}/_SUCCESS"):
-            self._current().select(*self.schema.names, BATCH).write.mode("overwrite").parquet(snapshot)
+            files.write_table(self._current().select(*self.schema.names, BATCH), snapshot)

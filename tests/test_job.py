@@ -81,3 +81,11 @@ def test_every_job_has_a_command_with_its_own_defaults():
     for name, job in cli.jobs().items():
         options = vars(parser.parse_args([name, "--input", "in", "--output", "out"]))
         assert all(options.get(key) == value for key, value in (job.__kwdefaults__ or {}).items())
+
+
+def test_only_earlier_outputs_are_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            files.write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
