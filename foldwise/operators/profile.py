@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions import constant, sql
-from foldwise.operators.columns import to_long
+from foldwise.operators.batches import most_tasks
 from foldwise.operators.ordering import running_sums
 from foldwise.runtime import materialize, small_frame
 
@@ -81,12 +81,10 @@ def exact_medians(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def approx_medians(df: DataFrame, names: Sequence[str], rank_error: float) -> DataFrame:
-    """`n_units` rows, `n_present` values, and a `median` whose rank is off by at most `rank_error` * `n_present`."""
-    # Sketches are not compiled in any case, so here the columns are aggregated side by side.
-    sketch = f"percentile_approx(`{{0}}`, 0.5, {round(1 / rank_error)})"
-    figures = [f"struct(count(`{name}`) AS n, {sketch.format(name)} AS median) AS `{name}`" for name in names]
-    wide = df.selectExpr("count(*) AS n_units", *figures)
-    return to_long(wide, ["n_units"], names, "feature", n_present="`{}`.n", median="`{}`.median")
+    """The columns of `availability`, and a `median` whose rank is off by at most `rank_error` * `n_present`."""
+    # Every task emits a sketch per column, so fewer and longer tasks leave less to merge.
+    few_tasks = df.coalesce(most_tasks(df.sparkSession))
+    return per_column(few_tasks, names, (), *PRESENCE, f"percentile_approx(value, 0.5, {round(1 / rank_error)}) median")
 
 
 def _passing(stats: DataFrame, names: Sequence[str], statistic: str, threshold: float) -> list[str]:

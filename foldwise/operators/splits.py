@@ -41,7 +41,7 @@ def _last_held_draw(draws: DataFrame, share: Fraction) -> int | None:
                 draws = draws.where(F.shiftright("draw", shift) == prefix)
                 break
             wanted -= size
-        if wanted <= SORTED_DRAWS:
+        if size <= SORTED_DRAWS:
             return draws.orderBy("draw").take(wanted)[-1].draw
         if shift == 0:
             raise ValueError("a holdout needs a unique key")

@@ -109,7 +109,9 @@ def approx_signal_medians(spark: SparkSession, source: Source, output: str | Non
     """Sketch every signal's training median in one scan. Returns (signal, n_present, n_gaps, median)."""
     with Job(spark, source, output) as job:
         medians = profile.approx_medians(readings(job).where("split = 'train'"), SIGNALS, MEDIAN_RANK_ERROR)
-        return medians.selectExpr("feature AS signal", "n_present", "n_units - n_present AS n_gaps", "median")
+        counted = medians.selectExpr("feature AS signal", "n_present", "n_units - n_present AS n_gaps", "median")
+        signals = small_frame(spark, "signal string", zip(SIGNALS))
+        return signals.join(counted, "signal", "left").fillna(0, ["n_present", "n_gaps"])
 
 
 def signal_profile(

@@ -27,6 +27,17 @@ def elastic_net_violation(x, y, weights, level: float, alpha: float, ratio: floa
     return misses.max()
 
 
+def elastic_net(x: np.ndarray, y: np.ndarray, alpha: float, ratio: float) -> np.ndarray:
+    """The weights without an intercept, by alternating directions."""
+    solver = np.linalg.inv(x.T @ x / len(y) + (alpha * (1 - ratio) + 0.05) * np.eye(x.shape[1]))
+    pull, sparse, drift = x.T @ y / len(y), 0.0, 0.0
+    for _ in range(5000):
+        dense = solver @ (pull + 0.05 * (sparse - drift)) + drift
+        drift = dense.clip(-alpha * ratio / 0.05, alpha * ratio / 0.05)
+        sparse = dense - drift
+    return sparse
+
+
 def auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
