@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,8 @@ def parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("foldwise").setLevel(logging.INFO)
     job, folder, entries, output = (options.pop(name) for name in ("job", "input", "table", "output"))
     tables: dict[str, list[str]] = {}
     for entry in entries or ():

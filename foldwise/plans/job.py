@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache, partial
 from typing import Any, Self
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,8 @@ TABLE_SUFFIXES = (".parquet", "", ".csv", ".zip", ".txt")
 SCHEMA_FILE = "_schema.json"
 SIDE_WRITERS = 4
 
+log = logging.getLogger(__name__)
+
 
 def locate(spark: SparkSession, source: Source, table: Table) -> list[str]:
     """Where a table is stored."""
@@ -47,6 +50,13 @@ def locate(spark: SparkSession, source: Source, table: Table) -> list[str]:
     raise FileNotFoundError(f"{source} holds no table {table.name}")
 
 
+def fingerprint(function: Callable | None) -> str | None:
+    """A digest of a caller's function, as a setting by which a restart tells whether a stage came from it."""
+    if function is None:
+        return None
+    return getattr(function, "digest", None) or hashlib.sha256(cloudpickle.dumps(function)).hexdigest()
+
+
 class Job:
     """One run of a job. Use it in a `with` block, which ends only when all side outputs are written.
 
@@ -64,6 +74,7 @@ class Job:
         self._pending: list[Future] = []
 
     def __enter__(self) -> Self:
+        log.info("writing to %s", self.output)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
@@ -73,6 +84,7 @@ class Job:
                 future.result()
 
     def path(self, *parts: str) -> str:
+        """A path below the output folder."""
         return "/".join([self.output, *parts])
 
     def read(self, table: Table) -> DataFrame:
@@ -99,9 +111,11 @@ class Job:
         self.write(rows, "rejected", name)
 
     def report(self, name: str, df: DataFrame) -> None:
+        """Keep a table that tells how the run went."""
         self.write(df, "reports", name)
 
     def save_model(self, name: str, model: Any) -> str:
+        """Save fitted state and return its folder."""
         save_model(self.spark, model, self.path("models", name))
         return self.path("models", name)
 
@@ -111,9 +125,12 @@ class Job:
         self._steps.append(repr((folder.removeprefix(self.output), inputs, sorted(settings.items()))))
         recipe = hashlib.sha256("".join(self._steps).encode()).hexdigest()
         receipt = f"{folder}.complete"
-        if files.read_text(self.spark, receipt) != f"{recipe} {files.signature(self.spark, folder)}":
-            write()
-            files.write_text(self.spark, receipt, f"{recipe} {files.signature(self.spark, folder)}")
+        if files.read_text(self.spark, receipt) == f"{recipe} {files.signature(self.spark, folder)}":
+            log.info("reusing %s", folder)
+            return
+        log.info("building %s", folder)
+        write()
+        files.write_text(self.spark, receipt, f"{recipe} {files.signature(self.spark, folder)}")
 
     def stage(self, name: str, build: Callable[[], DataFrame], by: Sequence[str] = (), **settings: Any) -> DataFrame:
         """The table that `build` gives, saved with a folder per value of `by`, so that a restart skips the work."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import dataclasses
 import hashlib
+import importlib
 import json
 from typing import Any
 
@@ -16,7 +17,7 @@ from foldwise.sources import files
 MODEL_FILE = "model.json"
 CHECKSUM_FILE = "model.sha256"
 
-_CLASSES: dict[str, type] = {}
+_CLASSES: dict[tuple[str, str], type] = {}
 
 
 class IncompleteModel(Exception):
@@ -25,35 +26,39 @@ class IncompleteModel(Exception):
 
 def storable(cls: type) -> type:
     """Allow a dataclass of numbers, strings, tuples, dicts, arrays and other storables to be saved."""
-    _CLASSES[cls.__name__] = cls
+    _CLASSES[cls.__module__, cls.__name__] = cls
     return cls
 
 
-def _encode(value: Any) -> Any:
+def encode(value: Any) -> Any:
+    """A model as plain JSON values."""
     if dataclasses.is_dataclass(value):
-        if type(value).__name__ not in _CLASSES:
+        if type(value) not in _CLASSES.values():
             raise TypeError(f"{type(value).__name__} is not marked as storable")
-        fields = {field.name: _encode(getattr(value, field.name)) for field in dataclasses.fields(value)}
-        return {"class": type(value).__name__, "fields": fields}
+        fields = {field.name: encode(getattr(value, field.name)) for field in dataclasses.fields(value)}
+        return {"module": type(value).__module__, "class": type(value).__name__, "fields": fields}
     if isinstance(value, np.ndarray):
         return {"dtype": value.dtype.str, "shape": value.shape, "bytes": base64.b64encode(value.tobytes()).decode()}
     if isinstance(value, dict):
-        return {"entries": {key: _encode(entry) for key, entry in value.items()}}
+        return {"entries": {key: encode(entry) for key, entry in value.items()}}
     if isinstance(value, list | tuple):
-        return [_encode(entry) for entry in value]
+        return [encode(entry) for entry in value]
     return value.item() if isinstance(value, np.generic) else value
 
 
-def _decode(value: Any) -> Any:
+def decode(value: Any) -> Any:
+    """The model that `encode` was given, with tuples for lists."""
     match value:
-        case {"class": name, "fields": fields}:
-            return _CLASSES[name](**{field: _decode(entry) for field, entry in fields.items()})
+        case {"module": module, "class": name, "fields": fields}:
+            if module.startswith("foldwise."):
+                importlib.import_module(module)
+            return _CLASSES[module, name](**{field: decode(entry) for field, entry in fields.items()})
         case {"dtype": dtype, "shape": shape, "bytes": content}:
             return np.frombuffer(base64.b64decode(content), dtype).reshape(shape).copy()
         case {"entries": entries}:
-            return {key: _decode(entry) for key, entry in entries.items()}
+            return {key: decode(entry) for key, entry in entries.items()}
         case list():
-            return tuple(_decode(entry) for entry in value)
+            return tuple(decode(entry) for entry in value)
     return value
 
 
@@ -63,7 +68,7 @@ def _checksum(text: str) -> str:
 
 def save_model(spark: SparkSession, model: Any, folder: str) -> None:
     """Write the model, then its checksum, which marks it as complete."""
-    text = json.dumps(_encode(model))
+    text = json.dumps(encode(model))
     files.write_text(spark, f"{folder}/{MODEL_FILE}", text)
     files.write_text(spark, f"{folder}/{CHECKSUM_FILE}", _checksum(text))
 
@@ -73,4 +78,4 @@ def load_model(spark: SparkSession, folder: str) -> Any:
     text = files.read_text(spark, f"{folder}/{MODEL_FILE}")
     if text is None or files.read_text(spark, f"{folder}/{CHECKSUM_FILE}") != _checksum(text):
         raise IncompleteModel(f"{folder} holds no complete model")
-    return _decode(json.loads(text))
+    return decode(json.loads(text))

@@ -65,8 +65,8 @@ def donors(points: pd.DataFrame, train: pd.DataFrame, k: int) -> list[tuple]:
 
 
 def yeo_johnson(x: np.ndarray, exponent: float) -> np.ndarray:
-    size = 1 + np.abs(x)
-    return np.where(x >= 0, (size**exponent - 1) / exponent, -(size ** (2 - exponent) - 1) / (2 - exponent))
+    power = np.where(x >= 0, exponent, 2 - exponent)
+    return np.sign(x) * ((1 + np.abs(x)) ** power - 1) / power
 
 
 def yeo_johnson_likelihood(x: np.ndarray, exponent: float) -> float:

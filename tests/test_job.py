@@ -1,3 +1,6 @@
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -89,3 +92,12 @@ def test_only_earlier_outputs_are_ever_replaced(spark, tmp_path):
         with pytest.raises(FileExistsError):
             files.write_table(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_model_loads_in_a_process_that_has_imported_only_the_store(spark, tmp_path):
+    save_model(spark, Imputer({"x": 1.5}), str(tmp_path))
+    program = "import json, sys; from foldwise.sources.model_store import decode; print(decode(json.load(sys.stdin)))"
+    text = (tmp_path / "model.json").read_text()
+    root = Path(cli.__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", program], input=text, text=True, cwd=root)
+    assert printed.strip() == repr(Imputer({"x": 1.5}))
