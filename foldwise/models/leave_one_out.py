@@ -39,7 +39,10 @@ def _interpolation(alphas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if degree >= len(alphas):
         return alphas, np.eye(len(alphas))
     nodes = chebpts1(degree + 1)
-    carry = np.linalg.solve(chebvander(nodes, degree).T, chebvander((logs - middle) / half, degree).T)
+    # The polynomials are orthogonal over these nodes, so no system is solved. That also avoids OpenBLAS's
+    # threaded LU, which can deadlock in a process that has forked to start the JVM.
+    at_nodes = chebvander(nodes, degree)
+    carry = at_nodes / np.square(at_nodes).sum(axis=0) @ chebvander((logs - middle) / half, degree).T
     return np.exp(middle + half * nodes), carry
 
 
