@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VECTORS_PER_CALL = 1024
+BATCH_BYTES = 4 << 20
 ELEMENT_TYPES = {"float": pa.float32(), "double": pa.float64()}
 
 
@@ -30,6 +31,19 @@ def to_lists(matrix: np.ndarray, element_type: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), element_type))
 
 
+def in_batches(items: Iterable, bytes_of: Callable[..., int]) -> Iterator[list]:
+    """Consecutive items in lists of about BATCH_BYTES, so that large results leave a task a few at a time."""
+    batch, size = [], 0
+    for item in items:
+        batch.append(item)
+        size += bytes_of(item)
+        if size >= BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def runs_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label with the positions at which it occurs."""
     order = np.argsort(labels, kind="stable")

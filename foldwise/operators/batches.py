@@ -10,10 +10,12 @@ import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.runtime import parallelism
 
 TASKS_PER_SLOT = 4
+FAN_IN = 32
 COLLECTED_BYTES = 256 << 20
 
 
@@ -32,9 +34,9 @@ def aggregate_batches(
 ) -> np.ndarray:
     """Merge the summaries of all batches into one array of `shape`; zeros if there are no rows.
 
-    Each task merges its own batches. If the tasks' results are too large to collect together, a
-    second stage merges them further, so what is collected never grows with the data. A caller that
-    knows how many `partitions` there are can say so, and may spare that stage.
+    Each task merges its own batches. If the tasks' results are too large to collect together,
+    further stages merge them as a tree, so what is collected never grows with the data. A caller that
+    knows how many `partitions` there are can say so, and may spare those stages.
     """
 
     def merged(summaries: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -52,11 +54,9 @@ def aggregate_batches(
     bounded = df if partitions else df.coalesce(tasks)
     partials = bounded.mapInArrow(lambda batches: merged(map(summarize, filter(len, batches))), schema)
     affordable = max(1, COLLECTED_BYTES // max(1, int(np.prod(shape)) * np.dtype(dtype).itemsize))
-    if tasks > affordable:
-        partials = (
-            partials.repartition(affordable, "task")
-            .sortWithinPartitions("task")
-            .mapInArrow(lambda batches: merged(state for b in batches for state in decoded(b["state"])), schema)
-        )
+    while tasks > affordable:
+        tasks = max(affordable, tasks // FAN_IN)
+        regrouped = partials.repartitionById(tasks, F.col("task").cast("int")).sortWithinPartitions("task")
+        partials = regrouped.mapInArrow(lambda batches: merged(decoded(s for b in batches for s in b["state"])), schema)
     states = list(decoded(partials.toArrow()["state"]))
     return np.array(reduce(merge, states)) if states else np.zeros(shape, dtype)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import sql
 from foldwise.operators.columns import gaps_to_null
+from foldwise.runtime import materialize
 from foldwise.sources.files import write_table
 from foldwise.sources.schemas import Table
 from foldwise.sources.text import FILE, folder_value, split_of, with_file
@@ -39,7 +40,8 @@ def check_header(header: Sequence[str], table: Table, optional: Sequence[str], w
 def parse_fields(fields: DataFrame, table: Table, in_file: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Type the text columns of `fields`. Returns the rows, and the lines that do not parse with a `reason`.
 
-    RAW_LINE holds the lines with a wrong number of fields. Gaps of any spelling become null.
+    RAW_LINE holds the lines with a wrong number of fields. Gaps of any spelling become null. The result is
+    stored, as jobs scan their input more than once and parsing text costs more than all else they do with it.
     """
     spellings = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
     faults = [f"WHEN {RAW_LINE} IS NOT NULL THEN 'wrong number of fields'"]
@@ -54,11 +56,10 @@ def parse_fields(fields: DataFrame, table: Table, in_file: Sequence[str]) -> tup
         f"{sql.finite(f'_typed.`{name}`') if kind == 'double' else f'_typed.`{name}`'} AS `{name}`"
         for name, kind in table.columns.items()
     ]
-    line = f"coalesce({RAW_LINE}, array_join(array({sql.listed(in_file)}), ',', '')) AS line"
-    return (
-        judged.where("reason IS NULL").selectExpr(*values),
-        judged.where("reason IS NOT NULL").selectExpr(f"{FILE} AS file", line, "reason"),
-    )
+    line = f"coalesce({RAW_LINE}, array_join(array({sql.listed(in_file)}), ',', ''))"
+    fault = f"IF(reason IS NULL, NULL, struct({FILE} AS file, {line} AS line, reason)) AS _fault"
+    parsed = materialize(judged.selectExpr(*values, fault))
+    return parsed.where("_fault IS NULL").drop("_fault"), parsed.where("_fault IS NOT NULL").select("_fault.*")
 
 
 def read_csv(spark: SparkSession, table: Table, *paths: str) -> tuple[DataFrame, DataFrame]:

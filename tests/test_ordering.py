@@ -41,7 +41,8 @@ def test_restore_order_follows_first_appearance(spark):
     assert [row.pid for row in restore_order(results, original, ["pid"], "line").collect()] == [9, 2, 5, 1]
 
 
-def test_large_summaries_are_merged_in_a_second_stage(spark, monkeypatch):
+def test_large_summaries_are_merged_as_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 4)
     monkeypatch.setattr(batches, "COLLECTED_BYTES", 16)
     total = batches.aggregate_batches(spark.range(0, 1000, 1, 7), (1,), lambda batch: np.sum(batch[0].to_pylist()))
     assert total.tolist() == [499_500]
