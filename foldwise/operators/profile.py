@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import constant, sql
 from foldwise.operators.batches import most_tasks
+from foldwise.operators.columns import gaps_to_null
 from foldwise.operators.ordering import running_sums
 from foldwise.runtime import materialize, small_frame
 
@@ -26,8 +27,9 @@ def _name_at(names: Sequence[str], position: str) -> Column:
 
 def per_column(df: DataFrame, names: Sequence[str], by: Sequence[str], *aggregates: str) -> DataFrame:
     """SQL aggregates of `value` for each column. One narrow aggregate stays compiled however wide the table is."""
-    values = f"posexplode(cast(array({sql.listed(names)}) AS array<double>)) AS (_at, value)"
-    figures = df.selectExpr(*map(sql.quoted, by), values).groupBy(*by, "_at").agg(*map(F.expr, aggregates))
+    cells = f"posexplode(cast(array({sql.listed(names)}) AS array<double>)) AS (_at, value)"
+    values = gaps_to_null(df.selectExpr(*map(sql.quoted, by), cells), ["value"])
+    figures = values.groupBy(*by, "_at").agg(*map(F.expr, aggregates))
     return figures.withColumn("_at", _name_at(names, "_at")).withColumnRenamed("_at", "feature")
 
 

@@ -55,7 +55,7 @@ class Standardizer:
     def transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, self.columns, "the input of a fitted scaler")
         scaled = {
-            name: f"({sql.finite(f'`{name}`')} - {sql.number(mean)}) / {sql.number(self.deviations[name])}"
+            name: f"({sql.finite(f'`{name}`')} - {sql.number(mean)}) * {sql.number(1 / self.deviations[name])}"
             for name, mean in self.means.items()
         }
         return replace_columns(df, scaled)
@@ -90,7 +90,7 @@ def _imputer(names: Sequence[str], fills: dict[str, float | None]) -> Imputer:
 
 def impute_mean(train: DataFrame, names: Sequence[str]) -> Imputer:
     """Fill gaps with the training mean."""
-    return _imputer(names, dict(per_column(gaps_to_null(train, names), names, (), "avg(value)").collect()))
+    return _imputer(names, dict(per_column(train, names, (), "avg(value)").collect()))
 
 
 def impute_median(train: DataFrame, names: Sequence[str]) -> Imputer:
@@ -100,7 +100,7 @@ def impute_median(train: DataFrame, names: Sequence[str]) -> Imputer:
 
 def _standardizer(train: DataFrame, names: Sequence[str], deviation_sql: str) -> Standardizer:
     means, deviations = dict.fromkeys(names), dict.fromkeys(names, 1.0)
-    moments = per_column(gaps_to_null(train, names), names, (), "avg(value)", deviation_sql)
+    moments = per_column(train, names, (), "avg(value)", deviation_sql)
     for name, mean, deviation in moments.collect():
         means[name] = mean
         if mean is not None and deviation >= SMALLEST_DEVIATION:

@@ -17,39 +17,38 @@ from foldwise.operators.columns import replace_columns
 from foldwise.operators.ordering import BLOCK, IS_CUT, by_block, first_per_group, join_seams, with_blocks, with_position
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+SIDES = {"before": "lag", "after": "lead"}
 
 
-def _measurement(name: str) -> str:
-    return f"IF(`{name}` IS NULL, NULL, struct(step, `{name}` AS value))"
-
-
-def _moved(measurement: str, offset: str) -> str:
-    moved = f"struct({measurement}.step + {offset} AS step, {measurement}.value AS value)"
-    return f"IF({measurement} IS NULL, NULL, {moved})"
+def _step_if_measured(name: str) -> str:
+    return f"IF(`{name}` IS NULL, NULL, _step)"
 
 
 def _nearest_in_window(stepped: DataFrame, window: str, names: Sequence[str]) -> DataFrame:
-    return stepped.selectExpr(
-        "*",
-        *[f"lag({_measurement(name)}) IGNORE NULLS OVER ({window}) AS `{name}_before`" for name in names],
-        *[f"lead({_measurement(name)}) IGNORE NULLS OVER ({window}) AS `{name}_after`" for name in names],
-    )
+    columns = [
+        f"{function}({found}) IGNORE NULLS OVER ({window}) AS `{name}_{side}{suffix}`"
+        for name in names
+        for side, function in SIDES.items()
+        for suffix, found in (("", sql.quoted(name)), ("_step", _step_if_measured(name)))
+    ]
+    return stepped.selectExpr("*", *columns)
 
 
 def _seams(stepped: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Per block of an entity: the steps before it, and the nearest measurements outside it."""
-    ends = stepped.groupBy(*keys, BLOCK).agg(
-        F.expr("count(*) AS _rows"),
-        *[F.expr(f"min({_measurement(name)}) AS `{name}_first`") for name in names],
-        *[F.expr(f"max({_measurement(name)}) AS `{name}_last`") for name in names],
-    )
-    blocks = f"PARTITION BY {sql.listed(keys)} ORDER BY {BLOCK}"
-    return ends.selectExpr("*", f"coalesce(sum(_rows) OVER ({blocks} {EARLIER_ROWS}), 0) AS _offset").selectExpr(
-        *map(sql.quoted, keys),
-        BLOCK,
-        "_offset",
-        *[f"lag({_moved(f'`{n}_last`', '_offset')}) IGNORE NULLS OVER ({blocks}) AS `_{n}_before`" for n in names],
-        *[f"lead({_moved(f'`{n}_first`', '_offset')}) IGNORE NULLS OVER ({blocks}) AS `_{n}_after`" for n in names],
+    """Per block of an entity: the rows before it, and the nearest measurements outside it, in the block's own steps."""
+    blocks, ends, seams = f"PARTITION BY {sql.listed(keys)} ORDER BY {BLOCK}", [], []
+    for name in names:
+        for (side, function), extreme in zip(SIDES.items(), ("max", "min"), strict=True):
+            value, step = f"`_{name}_{side}`", f"`_{name}_{side}_step`"
+            ends.append(f"{extreme}_by(`{name}`, {_step_if_measured(name)}) AS {value}")
+            ends.append(f"{extreme}({_step_if_measured(name)}) AS {step}")
+            seams.append(f"{function}({value}) IGNORE NULLS OVER ({blocks}) AS {value}")
+            seams.append(f"{function}({step} + _offset) IGNORE NULLS OVER ({blocks}) - _offset AS {step}")
+    return (
+        stepped.groupBy(*keys, BLOCK)
+        .agg(F.expr("count(*) AS _rows"), *map(F.expr, ends))
+        .selectExpr("*", f"coalesce(sum(_rows) OVER ({blocks} {EARLIER_ROWS}), 0) AS _offset")
+        .selectExpr(*map(sql.quoted, keys), BLOCK, "_offset", *seams)
     )
 
 
@@ -58,46 +57,44 @@ def with_nearest_measurements(
 ) -> DataFrame:
     """Add `step`, from 0, and for each name `<name>_before` and `<name>_after`.
 
-    These are the (step, value) of the entity's nearest measurement strictly before and after the
-    row, or null. The `*_value` functions below turn them into filled series.
+    These are the entity's nearest measurements strictly before and after the row, or null. Each has a
+    `_step` column too, counted like the row's `_step`. The functions below make filled series of them.
     """
     blocked = with_blocks(df, keys, order)
     window = f"PARTITION BY {sql.listed([*keys, BLOCK])} ORDER BY {sql.listed(order)}"
-    local_step = f"row_number() OVER ({window}) - 1L AS step"
+    local_step = f"row_number() OVER ({window}) - 1D AS _step"
     local = _nearest_in_window(by_block(blocked).selectExpr("*", local_step), window, names)
     seams = _seams(blocked.where(IS_CUT).selectExpr("*", local_step), keys, names)
-    offset = "coalesce(_offset, 0)"
-    nearest = [f"{name}_{side}" for name in names for side in ("before", "after")]
+    nearest = [f"{name}_{side}{suffix}" for name in names for side in SIDES for suffix in ("", "_step")]
     return join_seams(local, seams, keys).selectExpr(
         *map(sql.quoted, df.columns),
-        f"step + {offset} AS step",
-        *[f"coalesce({_moved(f'`{name}`', offset)}, `_{name}`) AS `{name}`" for name in nearest],
+        "_step",
+        "bigint(_step) + coalesce(_offset, 0) AS step",
+        *[f"coalesce(`{name}`, `_{name}`) AS `{name}`" for name in nearest],
     )
 
 
 def carried_value(name: str) -> str:
     """SQL for the value, else the latest earlier one."""
-    return f"coalesce(`{name}`, `{name}_before`.value)"
+    return f"coalesce(`{name}`, `{name}_before`)"
 
 
 def filled_value(name: str) -> str:
     """SQL for the value, else the latest earlier one, else the next later one."""
-    return f"coalesce(`{name}`, `{name}_before`.value, `{name}_after`.value)"
+    return f"coalesce(`{name}`, `{name}_before`, `{name}_after`)"
 
 
 def filled_change(name: str) -> str:
     """SQL for the filled value minus that of the previous row; null at step 0."""
-    filled = filled_value(name)
-    return f"IF(step = 0, NULL, {filled} - coalesce(`{name}_before`.value, {filled}))"
+    return f"IF(step = 0 OR {filled_value(name)} IS NULL, NULL, coalesce(`{name}` - `{name}_before`, 0))"
 
 
 def interpolated_value(name: str, limit: int) -> str:
     """SQL for the value on the line between the nearest measurements, if one is within `limit` steps."""
     before, after = f"`{name}_before`", f"`{name}_after`"
-    share = f"(step - {before}.step) / ({after}.step - {before}.step)"
-    line = f"{before}.value + ({after}.value - {before}.value) * {share}"
-    near = f"least(step - {before}.step, {after}.step - step) <= {limit}"
-    return f"coalesce(`{name}`, IF({near}, coalesce({line}, {before}.value, {after}.value), NULL))"
+    since, until = f"(_step - `{name}_before_step`)", f"(`{name}_after_step` - _step)"
+    line = f"{before} + ({after} - {before}) * {since} / ({since} + {until})"
+    return f"coalesce(`{name}`, IF(least({since}, {until}) <= {limit}, coalesce({line}, {before}, {after}), NULL))"
 
 
 def _rewritten(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, str]) -> DataFrame:
@@ -117,13 +114,13 @@ def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], names
 
 def backward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Fill gaps with the entity's next later measurement."""
-    values = {name: f"coalesce(`{name}`, `{name}_after`.value)" for name in names}
+    values = {name: f"coalesce(`{name}`, `{name}_after`)" for name in names}
     return _rewritten(df, keys, order, values).drop("step")
 
 
 def difference(df: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Replace each value by its change since the previous row; null if either is a gap."""
-    values = {name: f"IF(`{name}_before`.step = step - 1, `{name}` - `{name}_before`.value, NULL)" for name in names}
+    values = {name: f"IF(`{name}_before_step` = _step - 1, `{name}` - `{name}_before`, NULL)" for name in names}
     return _rewritten(df, keys, order, values).drop("step")
 
 
@@ -145,12 +142,12 @@ def unstack_steps(
     Absent steps are gaps. With `fill`, gaps are interpolated from the measurements among these
     steps, so that an array is either complete or all null.
     """
-    stepped = first_per_group(df, keys, order, steps, "step")
+    stepped = first_per_group(df, keys, order, steps, "_step")
     if fill:
         window = f"PARTITION BY {sql.listed(keys)} ORDER BY {sql.listed(order)}"
         values = {name: interpolated_value(name, steps) for name in names}
         stepped = replace_columns(_nearest_in_window(stepped, window, names), values)
-    rows = F.expr(f"sort_array(collect_list(struct({sql.listed(['step', *names])}))) AS _rows")
+    rows = F.expr(f"sort_array(collect_list(struct({sql.listed(['_step', *names])}))) AS _rows")
     padding = "element_at(_rows, -1)" if fill else "NULL"
     return (
         stepped.groupBy(*keys)

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so Spark had better split it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
