@@ -68,6 +68,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def parser() -> argparse.ArgumentParser:
+    """A command per job, with an option per keyword parameter."""
     root = argparse.ArgumentParser(prog="foldwise", description="Run one job and write its result as Parquet.")
     commands = root.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -86,6 +87,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and write what it returns to `result` below the output folder."""
     options = vars(parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)

@@ -59,6 +59,7 @@ class Factor:
 
     @property
     def count(self) -> np.ndarray:
+        """The number of rows, which is the squared length of the column of ones."""
         return np.rint(self.r[..., 0, 0] ** 2).astype(np.int64)
 
     @property

@@ -34,6 +34,7 @@ class LinearModel:
 
     @classmethod
     def of(cls, features: Sequence[str], coefficients: np.ndarray) -> LinearModel:
+        """The model with the coefficients [intercept, weights]."""
         return cls(tuple(features), np.array(coefficients[1:]), float(coefficients[0]))
 
     def prediction(self) -> Column:
@@ -42,6 +43,7 @@ class LinearModel:
         return F.expr(sql.finite(f"({' + '.join([sql.number(self.intercept), *terms])})"))
 
     def transform(self, df: DataFrame) -> DataFrame:
+        """Add `prediction`."""
         require_columns(df, self.features, "the input of a fitted linear model")
         return df.withColumn("prediction", self.prediction())
 

@@ -68,14 +68,18 @@ def correlation_matrix(df: DataFrame, names: Sequence[str], constant_below: floa
     )
 
 
+def _present_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = df.selectExpr(f"posexplode(cast(array({sql.listed(names)}) AS array<double>)) AS (i, value)")
+    return values.where("value IS NOT NULL")
+
+
 def exact_medians(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The exact `median` of each column that has values.
 
     Spark's own `median` gathers a column's distinct values in one task. Here they are counted,
     ranked in blocks, and only the one or two in the middle are kept.
     """
-    values = df.selectExpr(f"posexplode(cast(array({sql.listed(names)}) AS array<double>)) AS (i, value)")
-    counts = materialize(values.where("value IS NOT NULL").groupBy("i", "value").count())
+    counts = materialize(_present_values(df, names).groupBy("i", "value").count())
     ranked = running_sums(counts, ["i"], ["value"], ["count"])
     middle = ranked.where("2 * count_running >= count_total AND 2 * (count_running - count) <= count_total")
     medians = middle.groupBy("i").agg(F.expr("min(value) / 2 + max(value) / 2 AS median"))
@@ -83,10 +87,12 @@ def exact_medians(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def approx_medians(df: DataFrame, names: Sequence[str], rank_error: float) -> DataFrame:
-    """The columns of `availability`, and a `median` whose rank is off by at most `rank_error` * `n_present`."""
+    """Per column with values: `n_present`, and a `median` whose rank is off by at most `rank_error` times that."""
     # Every task emits a sketch per column, so fewer and longer tasks leave less to merge.
-    few_tasks = df.coalesce(most_tasks(df.sparkSession))
-    return per_column(few_tasks, names, (), *PRESENCE, f"percentile_approx(value, 0.5, {round(1 / rank_error)}) median")
+    values = _present_values(df, names).coalesce(most_tasks(df.sparkSession))
+    median = F.percentile_approx("value", 0.5, round(1 / rank_error)).alias("median")
+    sketched = values.groupBy("i").agg(F.count("*").alias("n_present"), median)
+    return sketched.select(_name_at(names, "i").alias("feature"), "n_present", "median")
 
 
 def _passing(stats: DataFrame, names: Sequence[str], statistic: str, threshold: float) -> list[str]:

@@ -108,10 +108,11 @@ def median_imputed_vitals(spark: SparkSession, source: Source, output: str | Non
 def approx_signal_medians(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Sketch every signal's training median in one scan. Returns (signal, n_present, n_gaps, median)."""
     with Job(spark, source, output) as job:
-        medians = profile.approx_medians(readings(job).where("split = 'train'"), SIGNALS, MEDIAN_RANK_ERROR)
-        counted = medians.selectExpr("feature AS signal", "n_present", "n_units - n_present AS n_gaps", "median")
-        signals = small_frame(spark, "signal string", zip(SIGNALS))
-        return signals.join(counted, "signal", "left").fillna(0, ["n_present", "n_gaps"])
+        train = readings(job).where("split = 'train'")
+        medians = profile.approx_medians(train, SIGNALS, MEDIAN_RANK_ERROR)
+        signals = small_frame(spark, "feature string", zip(SIGNALS)).join(medians, "feature", "left")
+        n_gaps = f"{train.count()} - n_present AS n_gaps"
+        return signals.fillna({"n_present": 0}).selectExpr("feature AS signal", "n_present", n_gaps, "median")
 
 
 def signal_profile(
