@@ -22,8 +22,10 @@ WINDOWS_PER_CALL = 384
 N_SYMBOLS = 129
 PADDING = ord("\n")
 EMBEDDING = 8
-# Bounded transitions leave most of the decision to the network, which lets decoding skip plain text.
+# Transitions are bounded, and training wants the right tag ahead by a margin (Gimpel and Smith, 2010). Together they
+# make the network so sure of plain text that decoding can pass over it.
 MAX_TRANSITION = 1.0
+MARGIN = 1.0
 MAX_GRADIENT_NORM = 1.0
 
 Span = tuple[str, int, int]
@@ -44,7 +46,7 @@ def initial_weights(n_tags: int, hidden: int, random: np.random.Generator) -> We
     gates = random.normal(0, 0.5 / np.sqrt(EMBEDDING + hidden), (2, 4 * hidden, EMBEDDING + 1 + hidden))
     gates[:, hidden : 2 * hidden, EMBEDDING] = np.linspace(0, 1.5, hidden)
     output = random.normal(0, 0.1, (2, n_tags, 1 + hidden))
-    output[:, 0, 0] = 1.5
+    output[:, 0, 0] = 2
     weights = {"embedding": embedding, "gates": gates, "output": output, "transitions": np.zeros((n_tags, n_tags))}
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
@@ -80,7 +82,9 @@ def _read(weights: Weights, symbols: np.ndarray, tape: list | None = None) -> tu
 
 def _crf(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood of `tags`, and its gradients by scores and transitions, by forward-backward."""
-    scores = scores - scores.max(axis=1, keepdims=True)
+    truth = (tags[:, None] == np.arange(len(transitions))[:, None]).astype(scores.dtype)
+    scores = scores - MARGIN * truth
+    scores -= scores.max(axis=1, keepdims=True)
     potentials, moves = np.exp(scores), np.exp(transitions)
     forward, backward, norms = potentials.copy(), np.ones_like(scores), np.empty(tags.shape, scores.dtype)
     for step in range(len(scores)):
@@ -91,7 +95,6 @@ def _crf(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple
     for step in range(len(scores) - 1, 0, -1):
         backward[step - 1] = moves @ (potentials[step] * backward[step])
 
-    truth = np.eye(len(moves), dtype=scores.dtype)[tags].mT
     expected = moves * np.tensordot(forward[:-1], (potentials * backward)[1:], [(0, 2), (0, 2)])
     observed = np.tensordot(truth[:-1], truth[1:], [(0, 2), (0, 2)])
     loss = np.log(norms).sum() - (scores * truth).sum() - (transitions * observed).sum()
@@ -134,14 +137,15 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
 def best_tags(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Viterbi decoding of stretches that lie end to end in `scores` (characters by tags), each between two tags 0."""
     positions, steps = texts.time_major(lengths)
-    paths = scores[positions]
-    paths[: len(lengths)] += transitions[0]
+    paths = np.ascontiguousarray(scores[positions].T)
+    paths[:, : len(lengths)] += transitions[0, :, None]
     for earlier, step in zip(steps, steps[1:], strict=False):
-        paths[step] += (paths[earlier][: step.stop - step.start, :, None] + transitions).max(axis=1)
+        before = paths[:, None, earlier.start : earlier.start + step.stop - step.start]
+        paths[:, step] += (before + transitions[:, :, None]).max(axis=0)
     tags, following = np.empty(len(scores), np.intp), np.zeros(len(lengths), np.intp)
     for step in reversed(steps):
         running = following[: step.stop - step.start]
-        tags[positions[step]] = running[:] = (paths[step] + transitions.T[running]).argmax(axis=1)
+        tags[positions[step]] = running[:] = (paths[:, step] + transitions[:, running]).argmax(axis=0)
     return tags
 
 
