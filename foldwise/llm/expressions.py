@@ -6,7 +6,8 @@ from collections.abc import Iterable
 
 from foldwise.functions.sql import number
 
-BLANKS = r"\x20\x09-\x0D"
+# ASCII white space. Java tests a list of single characters faster than ranges.
+BLANKS = r"\x20\t\n\x0B\f\r"
 WORD = f"[^{BLANKS}]+"
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -33,6 +34,11 @@ def let(body: str, **values: str) -> str:
     return body
 
 
+def split_words(text: str) -> str:
+    """The matches of WORD. Splitting at one plain character takes under half the time of extracting them."""
+    return rf"array_remove(split(regexp_replace({text}, r'[\t\n\x0B\f\r]', ' '), ' '), '')"
+
+
 def total(array: str) -> str:
     """The sum of an array as a double."""
     return f"aggregate({array}, 0d, (so_far, term) -> so_far + term)"
@@ -66,12 +72,11 @@ def matches(text: str, pattern: str) -> str:
 def masked(text: str, spans: str, mask: str) -> str:
     """`text` with `mask` in place of each stretch that `spans` cover. Spans may overlap and come in any order."""
     kept_from = "coalesce(get(reach, span_no - 1), 0)"
-    before = f"array_join(slice(letters, {kept_from} + 1, span.start - {kept_from}), '')"
+    before = f"substring({text}, {kept_from} + 1, span.start - {kept_from})"
     piece = f"IF(span_no = 0 OR span.start > {kept_from}, {before} || {string(mask)}, '')"
     rewritten = let(
         f"array_join(transform(ordered, (span, span_no) -> {piece}), '') || substring({text}, array_max(reach) + 1)",
         ordered=f"sort_array(transform({spans}, span -> named_struct('start', span.start, 'end', span.end)))",
         reach=prefix_scan("ordered.end", "greatest({}, {})"),
-        letters=f"regexp_extract_all({text}, '(?s).', 0)",
     )
     return f"IF(size({spans}) > 0, {rewritten}, {text})"

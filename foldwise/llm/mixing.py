@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import number
-from foldwise.llm.expressions import BLANKS, WORD, let, numbers, strings
+from foldwise.llm.expressions import BLANKS, WORD, let, numbers, split_words, strings
 from foldwise.llm.frames import computed, given_columns, hand_back, named, set_aside, text_of
 from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import first_per_group, running_sums, with_position
@@ -180,7 +180,7 @@ def mix_sources(
     others = [named(working) for working, name in given_columns(work).items() if name.lower() != text.lower()]
     work = work.withColumn("row_key", F.md5(F.to_json(F.struct(F.lit(seed), F.xxhash64("text"), *others))))
     source_key = "IF(source IS NULL, '1', '0' || source) AS source_key"
-    sized = work.selectExpr("row_key", "id", source_key, f"bigint(regexp_count(text, r'{WORD}')) AS size")
+    sized = work.selectExpr("row_key", "id", source_key, f"bigint(size({split_words('text')})) AS size")
     runs = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"), F.sum("size").alias("words")))
 
     packed = _numbered(running_sums(runs, ["source_key"], ["row_key"], ["words"]), "copies", "copy")

@@ -70,7 +70,8 @@ def looks_like_junk(url: str = "url", html: str = "html", spam_words: Sequence[s
     is_spam = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(list(spam_words)).cast("array<string>"))
     markup = r"(?is)<(script|style)\b.*?(</\1>|\z)|<[^<>]*>|&\w+;"
     visible = F.regexp_replace(text_of(html), markup, " ")
-    signs = F.length(F.regexp_replace(F.regexp_replace(visible, f"[a-z{BLANKS}]+", ""), r"[\p{L}\p{M}\p{N}.,]+", ""))
+    marks = F.regexp_replace(visible, f"[{ascii_lowercase}{BLANKS}]+", "")
+    signs = F.length(F.regexp_replace(marks, r"[\p{L}\p{M}\p{N}.,]+", ""))
     return F.when(is_spam, True).when(visible.rlike(f"[^{BLANKS}]"), signs * 10 > F.length(visible))
 
 
