@@ -24,6 +24,8 @@ MIN_ASSIGNED_LENGTH = 6
 PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 KINDS = (*PATTERNS, "random")
 TOKEN = "[A-Za-z0-9+/_-]{20,}"
+# The letters that make up about two thirds of text in western European languages.
+FREQUENT_LETTERS = "aeinorst"
 
 # The levels that a p-value may have to reach. Above the last one, all tokens are taken to be random.
 LEVELS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2)
@@ -42,6 +44,16 @@ class Encoding:
     classes: tuple[str, ...]
     normal_form: str = "upper(token)"
 
+    @property
+    def groups(self) -> list[str]:
+        """The classes, each parted into the FREQUENT_LETTERS and the others."""
+        parts = (
+            "".join(letter for letter in members if (letter.lower() in FREQUENT_LETTERS) == is_frequent)
+            for members in self.classes
+            for is_frequent in (True, False)
+        )
+        return [part for part in parts if part]
+
 
 LETTERS_AND_DIGITS = (alphabets.digits, alphabets.ascii_uppercase, alphabets.ascii_lowercase)
 # The first that fits is taken. A token of only letters or only digits is no evidence of a small alphabet.
@@ -59,6 +71,12 @@ def _upper_tail(z: str) -> str:
     return let("IF(z > 0, tail, 1 - tail)", z=z, tail=f"pow({polynomial}, -16) / 2")
 
 
+def _chi_squared_tail(statistic: str, freedom: str) -> str:
+    """The cube root of chi-squared is close to normal (Wilson and Hilferty, 1931)."""
+    z = f"(cbrt(({statistic}) / freedom) - 1 + spread) / sqrt(spread)"
+    return let(_upper_tail(z), freedom=freedom, spread="2 / (9 * freedom)")
+
+
 def _inferred() -> str:
     """SQL for the encoding of `token`, with the chances that two and that three draws fall in one class."""
     cases = []
@@ -68,7 +86,8 @@ def _inferred() -> str:
         two, three = (sum((len(members) / len(alphabet)) ** draws for members in encoding.classes) for draws in (2, 3))
         cases.append(
             f"WHEN token RLIKE r'^{encoding.pattern}$' THEN ('{encoding.name}' AS name, '{alphabet}' AS alphabet, "
-            f"'{class_of}' AS class_of, {encoding.normal_form} AS letters, {number(two)} AS two, {number(three)} AS three)"
+            f"'{class_of}' AS class_of, {strings(encoding.groups)} AS groups, "
+            f"{encoding.normal_form} AS letters, {number(two)} AS two, {number(three)} AS three)"
         )
     return f"CASE {' '.join(cases)} END"
 
@@ -77,9 +96,12 @@ def randomness(token: str) -> str:
     """SQL for (stratum, p_uniform, p_runs, p_serial, p_value) of a match of TOKEN.
 
     The tests are chi-squared for equal use of the alphabet, the number of runs of digits, capitals, small letters and
-    signs, and the correlation of neighbouring characters. `stratum` names the encoding and the class of length.
+    signs, and the correlation of neighbouring characters. Chi-squared is split into its parts between and within groups
+    of letters, as in a short token only the first has much power. `stratum` names the encoding and the length class.
     """
     squares = total("transform(array_distinct(codes), code -> pow(n - size(array_remove(codes, code)), 2))")
+    in_group = "size(filter(letters, letter -> contains(members, letter)))"
+    group_squares = total(f"transform(coding.groups, members -> pow({in_group}, 2) / length(members))")
     changes = "size(filter(classes, (class, place) -> class != get(classes, place - 1)))"
     run_variance = "(n - 1) * coding.two * (1 - coding.two) + 2 * (n - 2) * (coding.three - pow(coding.two, 2))"
     products = total("transform(codes, (code, place) -> code * coalesce(get(codes, place - 1), 0d))")
@@ -90,12 +112,14 @@ def randomness(token: str) -> str:
         coding=_inferred(),
         n="double(length(token))",
         k="double(length(coding.alphabet))",
-        places="transform(regexp_extract_all(coding.letters, '.', 0), letter -> instr(coding.alphabet, letter))",
+        letters="regexp_extract_all(coding.letters, '.', 0)",
+        places="transform(letters, letter -> instr(coding.alphabet, letter))",
         codes="transform(places, place -> place - (k + 1) / 2)",
         classes="transform(places, place -> substring(coding.class_of, place, 1))",
-        # The cube root of chi-squared is close to normal (Wilson and Hilferty).
-        spread="2 / (9 * (k - 1))",
-        p_uniform=_upper_tail(f"(cbrt((k / n * {squares} - n) / (k - 1)) - 1 + spread) / sqrt(spread)"),
+        across=f"k / n * {group_squares} - n",
+        p_across=_chi_squared_tail("across", "size(coding.groups) - 1"),
+        p_within=_chi_squared_tail(f"k / n * {squares} - n - across", "k - size(coding.groups)"),
+        p_uniform=let("both * (1 - ln(both))", both="greatest(p_across * p_within, 1e-300)"),
         p_runs="2 * " + _upper_tail(f"abs({changes} - (n - 1) * (1 - coding.two)) / sqrt({run_variance})"),
         p_serial="2 * " + _upper_tail(f"abs({products}) / ((k * k - 1) / 12 * sqrt(n - 1))"),
         surprise="-ln(greatest(p_uniform * p_runs * p_serial, 1e-300))",
