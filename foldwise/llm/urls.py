@@ -80,10 +80,9 @@ def _shape(depth: int) -> str:
     general = f"IF(segment RLIKE r'{GENERATED_ID}', '<id>', regexp_replace(segment, '[0-9]+', '<number>'))"
     # Marks that a path itself holds are escaped as in a URL, so that they cannot pass for wildcards.
     escaped = "replace(replace(path, '<', '%3C'), '*', '%2A')"
-    return let(
-        f"concat_ws('/', transform(slice(segments, 1, {depth}), segment -> {general}), IF(size(segments) > {depth}, '**', NULL))",
-        segments=f"array_remove(split({escaped}, '/'), '')",
-    )
+    upper, deeper = f"slice(segments, 1, {depth})", f"IF(size(segments) > {depth}, '**', NULL)"
+    shape = f"concat_ws('/', transform({upper}, segment -> {general}), {deeper})"
+    return let(shape, segments=f"array_remove(split({escaped}, '/'), '')")
 
 
 def _best_rule(rules: Sequence[Rule]) -> str:
@@ -110,14 +109,16 @@ def _descend(routes: DataFrame, level: int, settings: TreeSettings, store: Store
 
     branches = segments.groupBy(*parent, "branch").agg(*_sums())
     anchor = F.expr("max(struct(labelled, pages, branch, bad)) AS anchor")
-    anchors = branches.groupBy(*parent).agg(anchor, F.count("*").alias("siblings"))
+    anchors = Lookup.of(branches.groupBy(*parent).agg(anchor), parent, "32 + octet_length(anchor.branch)")
     pooled = "(bad + anchor.bad) / (labelled + anchor.labelled)"
     variance = f"{pooled} * (1 - {pooled}) * (1 / labelled + 1 / anchor.labelled)"
     differs = f"pow(bad / labelled - anchor.bad / anchor.labelled, 2) > {number(settings.merge_z**2)} * {variance}"
     # Without labels nothing shows that a branch is like its siblings, so it stays apart.
-    name = f"CASE WHEN siblings = 1 OR labelled = 0 THEN branch WHEN {differs} THEN branch ELSE '*' END AS name"
-    compared = Lookup.of(anchors, parent, "40 + octet_length(anchor.branch)").attach(branches, ["branch"])
-    names = Lookup.of(compared.selectExpr(*parent, "branch", name), [*parent, "branch"], "octet_length(name)")
+    merges = f"IF(branch = anchor.branch OR labelled = 0, false, NOT ({differs})) AS merges"
+    both_sides = anchors.attach(branches, ["branch"]).selectExpr(*parent, merges, "explode(array(branch, anchor.branch))")
+    merged = both_sides.groupBy(*parent, F.col("col").alias("branch")).agg(F.bool_or("merges").alias("merges"))
+    renamed = merged.selectExpr(*parent, "branch", "IF(merges, '*', branch) AS name")
+    names = Lookup.of(renamed, [*parent, "branch"], "octet_length(name)")
 
     # A segment that is no branch of its own is in the pool of rare ones.
     own = names.renamed({"branch": "segment"}).attach(routes, ["shape"], "left")
