@@ -189,15 +189,14 @@ class Tagger:
         return contested[tags > 0], tags[tags > 0]
 
     def spans(self, chunk: Sequence[str]) -> list[list[Span]]:
-        """The (kind, start, end) of each text, in code points."""
+        """The (kind, start, end) of each text, in code points. A span has the kind of most of its characters."""
         joined = Joined.of(chunk)
         positions, tags = self.tags(joined)
-        kinds = (tags - 1) // 2
-        opens = (tags % 2 == 1) | (np.diff(positions, prepend=-2) > 1) | (np.diff(kinds, prepend=-1) != 0)
-        starts, ends = positions[opens], positions[np.roll(opens, -1)] + 1
+        opening = np.flatnonzero((tags % 2 == 1) | (np.diff(positions, prepend=-2) > 1))
         found: list[list[Span]] = [[] for _ in chunk]
-        for owner, kind, start, end in zip(joined.owners(starts), kinds[opens], starts, ends, strict=True):
-            found[owner].append((self.kinds[kind], int(start - joined.offsets[owner]), int(end - joined.offsets[owner])))
+        for owner, first, own in zip(joined.owners(positions[opening]), opening, np.split(tags, opening)[1:], strict=True):
+            start = int(positions[first] - joined.offsets[owner])
+            found[owner].append((self.kinds[np.bincount((own - 1) // 2).argmax()], start, start + len(own)))
         return found
 
 
