@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import number
-from foldwise.llm.expressions import BLANKS, WORD, let, numbers, strings, total
+from foldwise.llm.expressions import BLANKS, WORD, let, numbers, split_words, string, strings, total
 from foldwise.llm.frames import computed, hand_back, named, set_aside, text_of
 from foldwise.operators.ordering import first_per_group
 from foldwise.runtime import collect_at_most
@@ -30,10 +31,8 @@ MARK_CLASSES = (
     r"[.,;:?\x22\x27()\p{Pd}\p{Pi}\p{Pf}、。，]",
 )
 N_CLASSES = len(MARK_CLASSES) + 3
-WORDS = f"regexp_extract_all(text, r'{WORD}', 0)"
 # The few characters that are neither white space nor lower-case, so that the other classes are counted on little.
-MARKS = rf"regexp_replace(regexp_replace(text, r'[a-z{BLANKS}]+', ''), r'\p{{Ll}}+', '')"
-WORD_CHARS = "bigint(length(concat_ws('', words)))"
+MARKS = rf"regexp_replace(regexp_replace(text, r'[{ascii_lowercase}{BLANKS}]+', ''), r'\p{{Ll}}+', '')"
 
 
 @dataclass(frozen=True)
@@ -51,16 +50,18 @@ class Limits:
 
     The base rules reject fewer than `min_words` words, and more than `max_repeat_percent` of words in repeated
     windows. A histogram is judged only from `class_min_chars` characters or `word_min_words` words on. Its largest
-    distance is widened by `noise_allowance` times the divergence that chance alone causes at the text's length.
+    distance is widened by `class_noise` or `word_noise` times the divergence that chance alone causes in a text of so
+    many words. Classes need more room, as one long number brings many digits at once.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     class_min_chars: int = 100
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.15
+    class_noise: float = 4.0
     word_min_words: int = 30
-    max_word_distance: float = 0.33
-    noise_allowance: float = 2.0
+    max_word_distance: float = 0.22
+    word_noise: float = 1.0
 
 
 def jensen_shannon_distance(counts: str, shares: str) -> str:
@@ -73,44 +74,60 @@ def jensen_shannon_distance(counts: str, shares: str) -> str:
 
 def _class_counts() -> str:
     marks = ", ".join(f"length(marks) - length(regexp_replace(marks, r'{kind}+', ''))" for kind in MARK_CLASSES)
-    plain = "array(length(text) - word_chars, word_chars - length(marks))"
+    plain = "array(n_chars - word_chars, word_chars - length(marks))"
     return let(f"concat({plain}, classed, array(length(marks) - {total('classed')}))", classed=f"array({marks})")
 
 
 def _word_counts(common: str) -> str:
-    tallies = "transform(listed, (word, word_no) -> size(places) - size(array_remove(places, word_no + 1L)))"
-    places = "array_remove(transform(words, word -> array_position(listed, lower(word))), 0L)"
-    return let(f"concat({tallies}, array(size(words) - size(places)))", listed=common, places=places)
+    """Counting by what a replacement takes away is several times faster than a lambda over the words."""
+    removed = "octet_length(folded) - octet_length(replace(folded, ' ' || word || ' '))"
+    return let(
+        f"concat(tallies, array(n_words - bigint({total('tallies')})))",
+        folded="lower(spaced)",
+        tallies=f"transform({common}, word -> ({removed}) DIV (octet_length(word) + 2))",
+    )
 
 
-def _repeat_words() -> str:
-    """The words inside windows that occur twice. Sorting hashes finds the suspects, which are then compared exactly."""
+def _with_window_hashes(work: DataFrame) -> DataFrame:
+    """Add `hashed`: for every window of words a number with its hash above its start, in ascending order.
 
-    def window(start: str) -> str:
-        return ", ".join(f"words[{start} + {offset}]" for offset in range(WINDOW_WORDS))
+    Spark compiles a step only if it has no lambda, so zipping and sorting get steps of their own.
+    """
+    n_windows = f"greatest(size(codes) - {WINDOW_WORDS - 1}, 0)"
+    shifted = ", ".join(f"slice(codes, {first}, {n_windows})" for first in range(1, WINDOW_WORDS + 1))
+    work = computed(work, codes="transform(words, word -> hash(word))")
+    work = computed(work, windows=f"arrays_zip({shifted})")
+    work = computed(work, packed="transform(windows, (window, start) -> shiftleft(bigint(hash(window)), 32) | start)")
+    return computed(work, hashed="sort_array(packed)")
 
-    def with_twin(array: str, key: str) -> str:
-        before, after = (key.format(f"get({array}, place {side} 1)") for side in "-+")
-        return f"filter({array}, (entry, place) -> {key.format('entry')} IN ({before}, {after}))"
 
-    starts = f"sequence(0, size(words) - {WINDOW_WORDS})"
+def _repeat_words() -> str:
+    """The words inside windows that occur twice. Equal hashes name the suspects, which are then compared exactly."""
+    twins = "filter(sequence(1, size(hashed) - 1), place -> shiftright(hashed[place] ^ hashed[place - 1], 32) = 0)"
+    suspects = f"array_distinct(flatten(transform({twins}, place -> array(hashed[place - 1], hashed[place]))))"
+    phrase = f"concat_ws(' ', {', '.join(f'words[start + {offset}]' for offset in range(WINDOW_WORDS))})"
+    is_repeat = "entry.phrase IN (get(spelled, place - 1).phrase, get(spelled, place + 1).phrase)"
     covered = f"transform(repeats, (start, place) -> least({WINDOW_WORDS}, get(repeats, place + 1) - start))"
     counted = let(
         f"bigint({total(covered)})",
-        hashed=f"sort_array(transform({starts}, start -> shiftleft(bigint(hash({window('start')})), 32) + start))",
-        suspects=f"transform({with_twin('hashed', 'shiftright({}, 32)')}, entry -> int(entry & {(1 << 31) - 1}))",
-        spelled=f"sort_array(transform(suspects, start -> (concat_ws(' ', {window('start')}) AS phrase, start AS at)))",
-        repeats=f"sort_array({with_twin('spelled', '{}.phrase')}.at)",
+        starts=f"transform({suspects}, entry -> int(entry & {(1 << 31) - 1}))",
+        spelled=f"sort_array(transform(starts, start -> ({phrase} AS phrase, start AS at)))",
+        repeats=f"sort_array(filter(spelled, (entry, place) -> {is_repeat}).at)",
     )
-    return f"IF(size(words) > {WINDOW_WORDS}, {counted}, 0L)"
+    return f"IF(size(hashed) > 1, {counted}, 0L)"
 
 
 def _split(work: DataFrame) -> DataFrame:
-    return computed(computed(work, words=WORDS, marks=MARKS), word_chars=WORD_CHARS, n_words="bigint(size(words))")
+    """Add `words`, their counts, `marks`, and `spaced`, in which every word has a blank of its own on both sides."""
+    work = computed(work, words=split_words("text"), marks=MARKS, n_chars="length(text)")
+    work = computed(work, spaced="' ' || concat_ws('  ', words) || ' '", n_words="bigint(size(words))")
+    return work.withColumn("word_chars", F.expr("length(spaced) - 2 * greatest(n_words, 1)"))
 
 
 def _common_words(labelled: DataFrame, count: int) -> dict[str, list[str]]:
-    words = labelled.selectExpr("lang", f"explode({WORDS}) AS word").groupBy("lang", F.lower("word").alias("word"))
+    """The words that most documents use. Counting uses instead would let one stuffed text choose them."""
+    used = f"explode(array_distinct({split_words('lower(text)')})) AS word"
+    words = labelled.selectExpr("lang", used).groupBy("lang", "word")
     ranked = first_per_group(words.agg((-F.count("*")).alias("rarity")), ["lang"], ["rarity", "word"], count, "rank")
     common: dict[str, list[str]] = {}
     rows = collect_at_most(ranked.select("lang", "rank", "word"), count * MAX_LANGUAGES, "common words")
@@ -139,10 +156,10 @@ def fit_references(
     common = _common_words(labelled, common_words)
     if not common:
         return {}
-    own_words = f"get(array({', '.join(map(strings, common.values()))}), int(array_position({strings(common)}, lang)) - 1)"
+    language_no = f"int(array_position({strings(common)}, lang)) - 1"
+    own_words = f"get(array({', '.join(map(strings, common.values()))}), {language_no})"
     profiles = computed(
         _split(labelled).where(f"n_words >= {max(min_words, 1)}"),
-        n_chars="length(text)",
         classes=_class_counts(),
         tallies=_word_counts(own_words),
     )
@@ -165,19 +182,19 @@ def _shares(amounts: list[float]) -> tuple[float, ...]:
 def _comparison(reference: str, limits: Limits) -> str:
     """SQL for (excess, reference_lang, class_distance, word_distance). An excess above 1 breaks a limit."""
 
-    def limit(distance: float, bins: str) -> str:
-        # Characters come a word at a time, so both histograms rest on about n_words independent draws.
-        noise = f"{number(limits.noise_allowance / (8 * math.log(2)))} * ({bins} - 1) / greatest(n_words, 1)"
+    def limit(distance: float, allowance: float, bins: str) -> str:
+        noise = f"{number(allowance / (8 * math.log(2)))} * ({bins} - 1) / greatest(n_words, 1)"
         return f"sqrt({number(distance**2)} + {noise})"
 
-    class_excess = f"class_distance / {limit(limits.max_class_distance, str(N_CLASSES))}"
-    word_excess = f"word_distance / {limit(limits.max_word_distance, f'size({reference}.word_shares)')}"
+    class_excess = f"class_distance / {limit(limits.max_class_distance, limits.class_noise, str(N_CLASSES))}"
+    word_bins = f"size({reference}.word_shares)"
+    word_excess = f"word_distance / {limit(limits.max_word_distance, limits.word_noise, word_bins)}"
     by_class = jensen_shannon_distance("classes", f"{reference}.class_shares")
     by_word = jensen_shannon_distance(_word_counts(f"{reference}.common_words"), f"{reference}.word_shares")
     return let(
         f"named_struct('excess', greatest({class_excess}, {word_excess}, 0d), 'reference_lang', {reference}.lang, "
         "'class_distance', class_distance, 'word_distance', word_distance)",
-        class_distance=f"IF(length(text) >= {limits.class_min_chars}, {by_class}, NULL)",
+        class_distance=f"IF(n_chars >= {limits.class_min_chars}, {by_class}, NULL)",
         word_distance=f"IF(n_words >= {limits.word_min_words}, {by_word}, NULL)",
     )
 
@@ -185,7 +202,7 @@ def _comparison(reference: str, limits: Limits) -> str:
 def _best_comparison(references: Mapping[str, Reference], limits: Limits) -> str:
     """The comparison with the stated language if that passes, or else with the language that fits best."""
     entries = ", ".join(
-        f"({strings([language])}[0], {numbers(known.class_shares)}, {strings(known.common_words)}, "
+        f"({string(language)}, {numbers(known.class_shares)}, {strings(known.common_words)}, "
         f"{numbers(known.word_shares)})"
         for language, known in references.items()
     )
@@ -196,7 +213,8 @@ def _best_comparison(references: Mapping[str, Reference], limits: Limits) -> str
         return f"array_min(transform(filter({known}, usual -> {condition}), usual -> {_comparison('usual', limits)}))"
 
     fallback = f"least(stated, {best_of('NOT usual.lang <=> lang')})"
-    return let(f"IF(stated.excess <= 1, stated, {fallback})", classes=_class_counts(), stated=best_of("usual.lang = lang"))
+    stated = best_of("usual.lang = lang")
+    return let(f"IF(stated.excess <= 1, stated, {fallback})", classes=_class_counts(), stated=stated)
 
 
 def judge_quality(
@@ -220,7 +238,7 @@ def judge_quality(
     """
     lines = f"filter(split(text, r'\\n'), line -> line RLIKE r'{WORD}')"
     measured = computed(
-        _split(set_aside(docs, text=text_of(text), lang=named(lang).cast("string"))),
+        _with_window_hashes(_split(set_aside(docs, text=text_of(text), lang=named(lang).cast("string")))),
         n_symbols=f"bigint(length(marks) - length(regexp_replace(marks, r'{SYMBOLS}+', '')))",
         n_dup_lines=let("bigint(size(lines) - size(array_distinct(lines)))", lines=lines),
         n_repeat_words=_repeat_words(),
