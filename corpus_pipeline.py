@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import bpe, jobs
 from foldwise.llm.near_duplicates import drop_near_duplicates
-from foldwise.llm.quality_rules import fit_references, keep_quality
+from foldwise.llm.quality_rules import keep_quality
 from foldwise.llm.secret_scan import fit_levels, mask_secrets
 from foldwise.runtime import SESSION_SETTINGS, fresh_folder, spread
 from foldwise.sources.files import write_table
@@ -27,8 +27,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, repetitive, or unlike every language of the corpus."""
-    docs = spread(docs)
-    return keep_quality(docs, fit_references(docs))
+    return keep_quality(spread(docs))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(named(name).cast("string"), F.lit("")))
 
 
+def digest_of(name: str) -> Column:
+    """Sixteen bytes that stand for the `text_of` a column."""
+    return F.unhex(F.sha2(text_of(name), 256)).substr(1, 16)
+
+
 def set_aside(df: DataFrame, **inputs: Column) -> DataFrame:
     """Add `inputs` and rename all columns of `df` out of the way, so that any working name is free."""
     names = [f"{GIVEN}{place}:{name}" for place, name in enumerate(df.columns)]
@@ -38,6 +43,11 @@ def given_columns(work: DataFrame) -> dict[str, str]:
     return {name: name.split(":", 1)[1] for name in work.columns if name.startswith(GIVEN)}
 
 
+def hash_of_given(work: DataFrame) -> Column:
+    """A hash of all columns that were set aside, whatever their types."""
+    return F.xxhash64(F.to_json(F.struct(*map(named, given_columns(work)))))
+
+
 def hand_back(work: DataFrame, *outputs: str, replacing: dict[str, Column] | None = None) -> DataFrame:
     """The columns that were set aside, then `outputs`. An output takes the place of a column of the same name."""
     pending = {name.lower(): (name, named(name)) for name in outputs}

@@ -16,7 +16,7 @@ from foldwise.llm.language import fit_language_model, identify_language
 from foldwise.llm.near_duplicates import label_near_duplicates
 from foldwise.llm.nearest import top_k
 from foldwise.llm.quality_classifier import fit_quality_model, score_quality
-from foldwise.llm.quality_rules import fit_references, judge_quality
+from foldwise.llm.quality_rules import judge_quality
 from foldwise.llm.urls import Rule, judge_urls, looks_like_junk
 from foldwise.runtime import spread
 
@@ -75,8 +75,7 @@ def token_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """The measures of every document, and whether it is close enough to what is usual in the corpus to be kept."""
-    docs = _read(spark, folder, "documents", "doc_id", "text", "lang")
-    return judge_quality(docs, fit_references(docs)).drop("text", "lang")
+    return judge_quality(_read(spark, folder, "documents", "doc_id", "text", "lang")).drop("lang")
 
 
 def quality_score_report(spark: SparkSession, folder: str) -> DataFrame:

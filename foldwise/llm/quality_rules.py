@@ -2,12 +2,15 @@
 
 Two histograms are compared by Jensen-Shannon distance: that of character classes, and that of the language's most
 common words. Symbol soup, menus and shouting are far from the first; keyword lists and stuffing from the second.
+
+Texts are read twice: once to find the common words, and once to reduce each text to a profile of a few numbers.
+References and verdicts both come from the stored profiles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase
 
@@ -16,9 +19,10 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.sql import number
 from foldwise.llm.expressions import BLANKS, WORD, let, numbers, split_words, string, strings, total
-from foldwise.llm.frames import computed, hand_back, named, set_aside, text_of
+from foldwise.llm.frames import computed, digest_of, hand_back, hash_of_given, named, set_aside, text_of
+from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import first_per_group
-from foldwise.runtime import collect_at_most
+from foldwise.runtime import collect_at_most, materialize
 
 MAX_LANGUAGES = 1_000
 WINDOW_WORDS = 5
@@ -30,6 +34,7 @@ MARK_CLASSES = (
     r"\p{N}",
     r"[.,;:?\x22\x27()\p{Pd}\p{Pi}\p{Pf}、。，]",
 )
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 N_CLASSES = len(MARK_CLASSES) + 3
 # The few characters that are neither white space nor lower-case, so that the other classes are counted on little.
 MARKS = rf"regexp_replace(regexp_replace(text, r'[{ascii_lowercase}{BLANKS}]+', ''), r'\p{{Ll}}+', '')"
@@ -78,96 +83,121 @@ def _class_counts() -> str:
     return let(f"concat({plain}, classed, array(length(marks) - {total('classed')}))", classed=f"array({marks})")
 
 
-def _word_counts(common: str) -> str:
-    """Counting by what a replacement takes away is several times faster than a lambda over the words."""
-    removed = "octet_length(folded) - octet_length(replace(folded, ' ' || word || ' '))"
+def _word_uses(vocabulary: Iterable[str]) -> str:
+    """A map from each word of the vocabulary that a text has, in lower, title or upper case, to how often."""
+    spellings = sorted({spelling for word in vocabulary for spelling in (word, word.capitalize(), word.upper())})
+    listed = f"filter(words, word -> word IN ({', '.join(map(string, spellings)) or 'NULL'}))"
     return let(
-        f"concat(tallies, array(n_words - bigint({total('tallies')})))",
-        folded="lower(spaced)",
-        tallies=f"transform({common}, word -> ({removed}) DIV (octet_length(word) + 2))",
+        "map_from_arrays(present, transform(present, word -> size(hits) - size(array_remove(hits, word))))",
+        hits=f"transform({listed}, word -> lower(word))",
+        present="array_distinct(hits)",
     )
 
 
-def _with_window_hashes(work: DataFrame) -> DataFrame:
-    """Add `hashed`: for every window of words a number with its hash above its start, in ascending order.
+def _word_counts(common: str) -> str:
+    """The histogram of the `common` words in a `profile`, with all other words as its last entry."""
+    tallies = f"transform({common}, word -> coalesce(try_element_at(profile.uses, word), 0L))"
+    return let(f"concat(tallies, array(profile.n_words - bigint({total('tallies')})))", tallies=tallies)
 
-    Spark compiles a step only if it has no lambda, so zipping and sorting get steps of their own.
-    """
-    n_windows = f"greatest(size(codes) - {WINDOW_WORDS - 1}, 0)"
-    shifted = ", ".join(f"slice(codes, {first}, {n_windows})" for first in range(1, WINDOW_WORDS + 1))
-    work = computed(work, codes="transform(words, word -> hash(word))")
-    work = computed(work, windows=f"arrays_zip({shifted})")
-    work = computed(work, packed="transform(windows, (window, start) -> shiftleft(bigint(hash(window)), 32) | start)")
-    return computed(work, hashed="sort_array(packed)")
 
+def _neighbours(array: str, distance: int, combined: str) -> str:
+    """`combined` of each entry `a` and the one `b` that is `distance` further on, or null near the end."""
+    return f"zip_with({array}, slice({array}, {distance + 1}, size({array})), (a, b) -> {combined})"
 
-def _repeat_words() -> str:
-    """The words inside windows that occur twice. Equal hashes name the suspects, which are then compared exactly."""
-    twins = "filter(sequence(1, size(hashed) - 1), place -> shiftright(hashed[place] ^ hashed[place - 1], 32) = 0)"
-    suspects = f"array_distinct(flatten(transform({twins}, place -> array(hashed[place - 1], hashed[place]))))"
-    phrase = f"concat_ws(' ', {', '.join(f'words[start + {offset}]' for offset in range(WINDOW_WORDS))})"
-    is_repeat = "entry.phrase IN (get(spelled, place - 1).phrase, get(spelled, place + 1).phrase)"
-    covered = f"transform(repeats, (start, place) -> least({WINDOW_WORDS}, get(repeats, place + 1) - start))"
-    counted = let(
-        f"bigint({total(covered)})",
-        starts=f"transform({suspects}, entry -> int(entry & {(1 << 31) - 1}))",
-        spelled=f"sort_array(transform(starts, start -> ({phrase} AS phrase, start AS at)))",
-        repeats=f"sort_array(filter(spelled, (entry, place) -> {is_repeat}).at)",
+
+def _window_keys() -> str:
+    """For every window of five words, a number with its hash above its start. Hashes are built from 2 and 4 words."""
+    n_windows = f"greatest(size(words) - {WINDOW_WORDS - 1}, 0)"
+    return let(
+        f"slice(transform(fives, (code, start) -> shiftleft(code, 32) | start), 1, {n_windows})",
+        twos=_neighbours("words", 1, "xxhash64(a, b)"),
+        fours=_neighbours("twos", 2, "shiftrightunsigned(a, 7) ^ b"),
+        fives=_neighbours("fours", 1, "coalesce(shiftrightunsigned(a, 17) ^ b, 0L)"),
     )
-    return f"IF(size(hashed) > 1, {counted}, 0L)"
 
 
-def _split(work: DataFrame) -> DataFrame:
-    """Add `words`, their counts, `marks`, and `spaced`, in which every word has a blank of its own on both sides."""
-    work = computed(work, words=split_words("text"), marks=MARKS, n_chars="length(text)")
-    work = computed(work, spaced="' ' || concat_ws('  ', words) || ' '", n_words="bigint(size(words))")
-    return work.withColumn("word_chars", F.expr("length(spaced) - 2 * greatest(n_words, 1)"))
+def _repeat_words() -> str:
+    """The words inside windows that occur twice.
+
+    Windows with equal hashes are neighbours among the sorted keys, and are compared word by word. Only if two of
+    them differ are all such windows spelled out and sorted again.
+    """
+    low_half, offsets = (1 << 32) - 1, range(WINDOW_WORDS)
+    twin = f"IF(shiftright(a ^ b, 32) = 0, array(int(a & {low_half}), int(b & {low_half})), array())"
+    same_words = " AND ".join(f"get(words, start + {at}) = get(words, get(starts, place + 1) + {at})" for at in offsets)
+    phrase = f"concat_ws(' ', {', '.join(f'words[start + {at}]' for at in offsets)})"
+    is_repeat = "entry.phrase IN (get(spelled, place - 1).phrase, get(spelled, place + 1).phrase)"
+    sorted_out = let(
+        f"filter(spelled, (entry, place) -> {is_repeat}).at",
+        spelled=f"sort_array(transform(array_distinct(starts), start -> ({phrase} AS phrase, start AS at)))",
+    )
+    return let(
+        f"bigint({total(_neighbours('repeats', 1, f'least({WINDOW_WORDS}, b - a)'))})",
+        starts=f"flatten({_neighbours('sorted_keys', 1, twin)})",
+        mistaken=f"filter(starts, (start, place) -> place & 1 = 0 AND NOT ({same_words}))",
+        repeats=f"sort_array(IF(size(mistaken) = 0, starts, {sorted_out}))",
+    )
 
 
-def _common_words(labelled: DataFrame, count: int) -> dict[str, list[str]]:
-    """The words that most documents use. Counting uses instead would let one stuffed text choose them."""
-    used = f"explode(array_distinct({split_words('lower(text)')})) AS word"
-    words = labelled.selectExpr("lang", used).groupBy("lang", "word")
-    ranked = first_per_group(words.agg((-F.count("*")).alias("rarity")), ["lang"], ["rarity", "word"], count, "rank")
+def find_common_words(docs: DataFrame, text: str = "text", lang: str = "lang", count: int = 16) -> dict[str, list[str]]:
+    """Per language, the words that most documents use. Counting uses instead would let one stuffed text choose them."""
+    labelled = docs.select(text_of(text).alias("text"), named(lang).cast("string").alias("lang")).dropna(subset="lang")
+    words = labelled.selectExpr("lang", f"explode(array_distinct({split_words('lower(text)')})) AS word")
+    rarities = words.groupBy("lang", "word").agg((-F.count("*")).alias("rarity"))
+    ranked = first_per_group(rarities, ["lang"], ["rarity", "word"], count, "rank").select("lang", "rank", "word")
     common: dict[str, list[str]] = {}
-    rows = collect_at_most(ranked.select("lang", "rank", "word"), count * MAX_LANGUAGES, "common words")
-    for language, _, word in sorted(rows):
+    for language, _, word in sorted(collect_at_most(ranked, count * MAX_LANGUAGES, "common words")):
         common.setdefault(language, []).append(word)
     return common
 
 
+def profile_texts(docs: DataFrame, common: Mapping[str, Sequence[str]], text: str = "text") -> DataFrame:
+    """Add `profile`, in place of a column with that name: all that the rules need to know of each whole text."""
+    # Spark compiles a step only if it has no lambda, so splitting and sorting get steps of their own.
+    work = computed(set_aside(docs, text=text_of(text)), words=split_words("text"), marks=MARKS, n_chars="length(text)")
+    work = computed(work, window_keys=_window_keys())
+    work = computed(work, sorted_keys="sort_array(window_keys)", word_chars="bigint(length(concat_ws('', words)))")
+    lines = f"filter(split(text, r'\\n'), line -> line RLIKE r'{WORD}')"
+    measures = {
+        "n_chars": "n_chars",
+        "n_words": "bigint(size(words))",
+        "word_chars": "word_chars",
+        "n_symbols": f"bigint(length(marks) - length(regexp_replace(marks, r'{SYMBOLS}+', '')))",
+        "n_dup_lines": let("bigint(size(lines) - size(array_distinct(lines)))", lines=lines),
+        "n_repeat_words": _repeat_words(),
+        "classes": _class_counts(),
+        "uses": _word_uses(word for words in common.values() for word in words),
+    }
+    profile = ", ".join(f"{measure} AS {name}" for name, measure in measures.items())
+    return hand_back(computed(work, profile=f"struct({profile})"), "profile")
+
+
 def fit_references(
-    docs: DataFrame,
-    text: str = "text",
+    profiled: DataFrame,
+    common: Mapping[str, Sequence[str]],
     lang: str = "lang",
     *,
-    common_words: int = 16,
     min_words: int = 30,
     min_documents: int = 5,
 ) -> dict[str, Reference]:
-    """The reference of each language, from all of `docs`.
+    """The reference of each language, from the profiles of all documents.
 
     Class shares are medians and word shares are means over the documents of at least `min_words` words. Documents
     with equal histograms count once, so a large group of copies cannot pull the reference towards itself. Null is no
     language, and a language with fewer than `min_documents` such documents gets no reference.
     """
-    labelled = docs.select(text_of(text).alias("text"), named(lang).cast("string").alias("lang"))
-    labelled = labelled.where("lang IS NOT NULL")
-    common = _common_words(labelled, common_words)
     if not common:
         return {}
     language_no = f"int(array_position({strings(common)}, lang)) - 1"
-    own_words = f"get(array({', '.join(map(strings, common.values()))}), {language_no})"
-    profiles = computed(
-        _split(labelled).where(f"n_words >= {max(min_words, 1)}"),
-        classes=_class_counts(),
-        tallies=_word_counts(own_words),
-    )
+    labelled = profiled.select(named(lang).cast("string").alias("lang"), "profile")
+    telling = labelled.where(f"{language_no} >= 0 AND profile.n_words >= {max(min_words, 1)}")
+    tallies = _word_counts(f"get(array({', '.join(map(strings, common.values()))}), {language_no})")
+    histograms = telling.selectExpr("lang", "profile.n_chars", "profile.n_words", "profile.classes", f"{tallies} AS tallies")
     # Shares are rounded to whole numbers: the exact median then has bounded state, and sums do not depend on order.
     medians = ", ".join(f"median(round(1000 * classes[{place}] / n_chars))" for place in range(N_CLASSES))
-    sums = ", ".join(f"sum(1000000L * get(tallies, {place}) DIV n_words)" for place in range(common_words + 1))
-    distinct = profiles.select("lang", "n_chars", "n_words", "classes", "tallies").distinct()
-    typical = distinct.groupBy("lang").agg(F.count("*"), F.expr(f"array({medians})"), F.expr(f"array({sums})"))
+    places = range(max(map(len, common.values())) + 1)
+    sums = ", ".join(f"sum(1000000 * get(tallies, {place}) DIV n_words)" for place in places)
+    typical = histograms.distinct().groupBy("lang").agg(F.count("*"), *[F.expr(f"array({own})") for own in (medians, sums)])
     return {
         language: Reference(_shares(classes), tuple(common[language]), _shares(words[: len(common[language]) + 1]))
         for language, n_documents, classes, words in sorted(typical.collect())
@@ -179,53 +209,48 @@ def _shares(amounts: list[float]) -> tuple[float, ...]:
     return tuple(amount / (sum(amounts) or 1) for amount in amounts)
 
 
-def _comparison(reference: str, limits: Limits) -> str:
-    """SQL for (excess, reference_lang, class_distance, word_distance). An excess above 1 breaks a limit."""
+def _comparison(limits: Limits) -> str:
+    """SQL for (excess, reference_lang, class_distance, word_distance) against the reference `usual`.
 
-    def limit(distance: float, allowance: float, bins: str) -> str:
-        noise = f"{number(allowance / (8 * math.log(2)))} * ({bins} - 1) / greatest(n_words, 1)"
-        return f"sqrt({number(distance**2)} + {noise})"
+    An excess above 1 breaks a limit.
+    """
+
+    def excess(distance: str, limit: float, allowance: float, shares: str) -> str:
+        noise = f"{number(allowance / (8 * math.log(2)))} * (size({shares}) - 1) / greatest(profile.n_words, 1)"
+        return f"{distance} / sqrt({number(limit**2)} + {noise})"
 
-    class_excess = f"class_distance / {limit(limits.max_class_distance, limits.class_noise, str(N_CLASSES))}"
-    word_bins = f"size({reference}.word_shares)"
-    word_excess = f"word_distance / {limit(limits.max_word_distance, limits.word_noise, word_bins)}"
-    by_class = jensen_shannon_distance("classes", f"{reference}.class_shares")
-    by_word = jensen_shannon_distance(_word_counts(f"{reference}.common_words"), f"{reference}.word_shares")
+    class_excess = excess("class_distance", limits.max_class_distance, limits.class_noise, "usual.class_shares")
+    word_excess = excess("word_distance", limits.max_word_distance, limits.word_noise, "usual.word_shares")
+    by_class = jensen_shannon_distance("profile.classes", "usual.class_shares")
+    by_word = jensen_shannon_distance(_word_counts("usual.common_words"), "usual.word_shares")
     return let(
-        f"named_struct('excess', greatest({class_excess}, {word_excess}, 0d), 'reference_lang', {reference}.lang, "
+        f"named_struct('excess', greatest({class_excess}, {word_excess}, 0d), 'reference_lang', usual.lang, "
         "'class_distance', class_distance, 'word_distance', word_distance)",
-        class_distance=f"IF(n_chars >= {limits.class_min_chars}, {by_class}, NULL)",
-        word_distance=f"IF(n_words >= {limits.word_min_words}, {by_word}, NULL)",
+        class_distance=f"IF(profile.n_chars >= {limits.class_min_chars}, {by_class}, NULL)",
+        word_distance=f"IF(profile.n_words >= {limits.word_min_words}, {by_word}, NULL)",
     )
 
 
 def _best_comparison(references: Mapping[str, Reference], limits: Limits) -> str:
     """The comparison with the stated language if that passes, or else with the language that fits best."""
     entries = ", ".join(
-        f"({string(language)}, {numbers(known.class_shares)}, {strings(known.common_words)}, "
-        f"{numbers(known.word_shares)})"
-        for language, known in references.items()
+        f"({string(language)}, {numbers(own.class_shares)}, {strings(own.common_words)}, {numbers(own.word_shares)})"
+        for language, own in references.items()
     )
     fields = "lang: string, class_shares: array<double>, common_words: array<string>, word_shares: array<double>"
     known = f"cast(array({entries}) AS array<struct<{fields}>>)"
 
     def best_of(condition: str) -> str:
-        return f"array_min(transform(filter({known}, usual -> {condition}), usual -> {_comparison('usual', limits)}))"
+        return f"array_min(transform(filter({known}, usual -> {condition}), usual -> {_comparison(limits)}))"
 
     fallback = f"least(stated, {best_of('NOT usual.lang <=> lang')})"
-    stated = best_of("usual.lang = lang")
-    return let(f"IF(stated.excess <= 1, stated, {fallback})", classes=_class_counts(), stated=stated)
+    return let(f"IF(stated.excess <= 1, stated, {fallback})", stated=best_of("usual.lang = lang"))
 
 
-def judge_quality(
-    docs: DataFrame,
-    references: Mapping[str, Reference],
-    text: str = "text",
-    lang: str = "lang",
-    *,
-    limits: Limits = Limits(),
+def judge_profiles(
+    profiled: DataFrame, references: Mapping[str, Reference], lang: str = "lang", *, limits: Limits = Limits()
 ) -> DataFrame:
-    """Add the measures of each whole text and the verdict `kept`, in place of columns with those names.
+    """Add the measures of each profile and the verdict `kept`, in place of columns with those names.
 
     - `n_words`, `word_chars`, `n_symbols`; `n_dup_lines`, lines with a word that equal an earlier line; and
       `n_repeat_words`, words inside five-word windows that occur more than once.
@@ -233,36 +258,30 @@ def judge_quality(
     - `class_distance` and `word_distance` from the reference of `reference_lang`; null for a text too short to tell.
 
     A document is kept if it passes the base rules and is within the limits of any one reference, the limit itself
-    included, so a wrong or null `lang` does it no harm. With no references, only the base rules apply. Each row is
-    judged on its own, and nothing is shuffled.
+    included, so a wrong or null `lang` does it no harm. With no references, only the base rules apply.
     """
-    lines = f"filter(split(text, r'\\n'), line -> line RLIKE r'{WORD}')"
-    measured = computed(
-        _with_window_hashes(_split(set_aside(docs, text=text_of(text), lang=named(lang).cast("string")))),
-        n_symbols=f"bigint(length(marks) - length(regexp_replace(marks, r'{SYMBOLS}+', '')))",
-        n_dup_lines=let("bigint(size(lines) - size(array_distinct(lines)))", lines=lines),
-        n_repeat_words=_repeat_words(),
-        compared=_best_comparison(references, limits),
-    )
+    work = set_aside(profiled, profile=F.col("profile"), lang=named(lang).cast("string"))
     base_failed = f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
-    judged = measured.selectExpr(
-        "*",
-        "compared.*",
-        f"{base_failed} AS base_failed",
-        f"NOT ({base_failed}) AND coalesce(compared.excess <= 1, true) AS kept",
-    )
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return hand_back(judged, *counts, "base_failed", "kept", "reference_lang", "class_distance", "word_distance")
+    compared = computed(work, compared=_best_comparison(references, limits)).select("*", "profile.*", "compared.*")
+    kept = f"NOT ({base_failed}) AND coalesce(excess <= 1, true) AS kept"
+    judged = compared.selectExpr("*", f"{base_failed} AS base_failed", kept)
+    return hand_back(judged, *COUNTS, "base_failed", "kept", "reference_lang", "class_distance", "word_distance")
 
 
-def keep_quality(
-    docs: DataFrame,
-    references: Mapping[str, Reference],
-    text: str = "text",
-    lang: str = "lang",
-    *,
-    limits: Limits = Limits(),
-) -> DataFrame:
-    """The rows that `judge_quality` keeps, with their columns as they are."""
-    work = set_aside(docs, text=named(text), lang=named(lang))
-    return hand_back(judge_quality(work, references, limits=limits).where("kept"))
+def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", *, limits: Limits = Limits()) -> DataFrame:
+    """Replace the text of every row by the columns of `judge_profiles`, with references from `docs` themselves.
+
+    Repeated rows are judged alike, and an empty table gives an empty result.
+    """
+    common = find_common_words(docs, text, lang)
+    profiled = materialize(profile_texts(docs, common, text).drop(text))
+    return judge_profiles(profiled, fit_references(profiled, common, lang), lang, limits=limits).drop("profile")
+
+
+def keep_quality(docs: DataFrame, text: str = "text", lang: str = "lang", *, limits: Limits = Limits()) -> DataFrame:
+    """The rows that `judge_quality` keeps, with their columns as they are. Verdicts find their texts by digest."""
+    work = set_aside(docs, text=named(text), lang=named(lang), digest=digest_of(text))
+    judged = judge_quality(work.select("text", "lang", "digest"), limits=limits)
+    rejected = Lookup.of(judged.where("NOT kept").select("digest").distinct(), ["digest"], 0)
+    hashed = work.withColumn("row_hash", hash_of_given(work))
+    return hand_back(rejected.attach(hashed, ["row_hash"], "left_anti", counted_in=judged))
