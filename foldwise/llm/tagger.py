@@ -16,8 +16,8 @@ from foldwise.llm import texts
 from foldwise.llm.texts import Joined
 
 WINDOW = 256
-CONTEXT = 24
-WINDOWS_PER_CALL = 384
+CONTEXT = 16
+WINDOWS_PER_CALL = 640
 # Each ASCII character is a symbol, and all others share the last one.
 N_SYMBOLS = 129
 PADDING = ord("\n")
@@ -60,21 +60,23 @@ def _read(weights: Weights, symbols: np.ndarray, tape: list | None = None) -> tu
     steps, width = symbols.shape
     hidden = weights["gates"].shape[1] // 4
     states = np.empty((steps + 1, 2, EMBEDDING + 1 + hidden, width), weights["gates"].dtype)
-    embedded = weights["embedding"].take(symbols, axis=1).swapaxes(0, 1)
+    embedded = weights["embedding"].take(symbols, axis=1, mode="wrap").swapaxes(0, 1)
     states[:steps, 0, :EMBEDDING], states[:steps, 1, :EMBEDDING] = embedded, embedded[::-1]
     states[:, :, EMBEDDING], states[0, :, -hidden:] = 1, 0
     cell = np.zeros((2, hidden, width), states.dtype)
+    products, squashed = np.empty((2, 4 * hidden, width), states.dtype), np.empty_like(cell)
+    gates, logistic = products.reshape(2, 4, hidden, width), products[:, : 3 * hidden]
+    opening, keeping, showing, offer = gates.swapaxes(0, 1)
     for step in range(steps):
-        gates = (weights["gates"] @ states[step]).reshape(2, 4, hidden, width)
-        logistic = np.tanh(gates, out=gates)[:, :3]
+        np.tanh(np.matmul(weights["gates"], states[step], out=products), out=products)
         logistic *= 0.5
         logistic += 0.5
-        before, cell = cell, gates[:, 1] * cell
-        cell += gates[:, 0] * gates[:, 3]
-        squashed = np.tanh(cell)
-        np.multiply(gates[:, 2], squashed, out=states[step + 1, :, -hidden:])
+        before = None if tape is None else cell.copy()
+        cell *= keeping
+        cell += np.multiply(opening, offer, out=squashed)
+        np.multiply(showing, np.tanh(cell, out=squashed), out=states[step + 1, :, -hidden:])
         if tape is not None:
-            tape.append((gates, before, squashed))
+            tape.append((gates.copy(), before, squashed.copy()))
     scores = weights["output"][0] @ states[1:, 0, EMBEDDING:]
     scores += weights["output"][1] @ states[:0:-1, 1, EMBEDDING:]
     return scores, states
