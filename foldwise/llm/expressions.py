@@ -30,7 +30,8 @@ def numbers(values: Iterable[float]) -> str:
 def let(body: str, **values: str) -> str:
     """`body` with each of `values` evaluated once under its name. A value may use the names before it."""
     for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
+        # With transform(array(value), ...)[0], Spark derives types per row in time exponential in the nesting.
+        body = f"aggregate(array(), {value}, (bound, nothing) -> bound, {name} -> {body})"
     return body
 
 
