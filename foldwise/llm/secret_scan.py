@@ -9,7 +9,7 @@ of the flagged tokens are false. That level is set per encoding and length, as s
 from __future__ import annotations
 
 import string as alphabets
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.sql import number
 from foldwise.llm.expressions import SPANS, let, masked, matches, numbers, prefix_scan, strings, total
 from foldwise.llm.frames import computed, hand_back, named, set_aside, text_of
+from foldwise.runtime import parallelism
 
 ASSIGNMENT = r"(?i)(password|passwd|secret|token|api_?key)[\x22\x27]?\x20*[:=]\x20*[\x22\x27]?([A-Za-z0-9+/_.=-]+)"
 MIN_ASSIGNED_LENGTH = 6
@@ -28,7 +29,8 @@ TOKEN = "[A-Za-z0-9+/_-]{20,}"
 FREQUENT_LETTERS = "aeinorst"
 
 # The levels that a p-value may have to reach. Above the last one, all tokens are taken to be random.
-LEVELS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2)
+LEVELS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.035, 0.05, 0.075, 0.1, 0.15, 0.2, 0.3)
+DECOYS = 2
 # Every stratum starts with this many imagined random tokens, so that a handful of real ones cannot swing its level.
 PRIOR_TOKENS = 20
 # The normal tail as half the -16th power of a polynomial (Abramowitz and Stegun, 26.2.19), lowest degree first.
@@ -126,25 +128,44 @@ def randomness(token: str) -> str:
     )
 
 
-def least_level(reaching: list[int], false_discovery_rate: float) -> float:
+def least_level(reaching: Sequence[int], decoys: Sequence[int], false_discovery_rate: float) -> float:
     """The lowest of LEVELS at which the estimated share of false discoveries is within the rate.
 
-    `reaching` counts the tokens at or above each level. Those above the last level tell how many are random in all,
-    and whatever reaches a level beyond its share of those is false (as in Storey, 2002).
+    `reaching` and `decoys` count the real and the generated tokens at or above each level. The last level tells how
+    many real tokens are random, and the decoys how many of those should reach a lower one. Any more than that and its
+    sampling error are false (after Storey, 2002).
     """
-    n_random = reaching[-1] / (1 - LEVELS[-1])
-    for level, flagged in zip(LEVELS[:-1], reaching, strict=False):
-        if flagged - n_random * (1 - level) <= false_discovery_rate * (flagged + PRIOR_TOKENS * (1 - level)):
+    for level, flagged, by_chance in zip(LEVELS[:-1], reaching, decoys, strict=False):
+        odds = (by_chance - decoys[-1]) / max(decoys[-1], 1)
+        n_false = flagged - reaching[-1] * (1 + odds) - 2 * (reaching[-1] * odds * (1 + odds)) ** 0.5
+        if n_false <= false_discovery_rate * (flagged + PRIOR_TOKENS):
             return level
     return LEVELS[-1]
 
 
 def fit_levels(docs: DataFrame, text: str = "text", *, false_discovery_rate: float = 0.05) -> dict[str, float]:
-    """The p-value that a token must reach in each stratum, from all distinct tokens of `docs`."""
-    tokens = docs.select(F.explode(F.regexp_extract_all(text_of(text), F.lit(TOKEN), 0)).alias("value")).distinct()
-    tested = computed(tokens, tests=randomness("value")).select("tests.*")
-    counts = tested.groupBy("stratum").agg(*[F.count_if(F.col("p_value") >= level) for level in LEVELS])
-    return {stratum: least_level(reaching, false_discovery_rate) for stratum, *reaching in sorted(counts.collect())}
+    """The p-value that a token must reach in each stratum, from all distinct tokens of `docs`.
+
+    The tests are only asymptotic, so each token brings DECOYS truly random ones of its length and alphabet to show
+    what p-values those really get.
+    """
+    tokens = docs.select(F.explode(F.regexp_extract_all(text_of(text), F.lit(TOKEN), 0)).alias("token")).distinct()
+    letter = "substring(alphabet, pmod(hash(draw, place), length(alphabet)) + 1, 1)"
+    generated = let(
+        f"array_join(transform(sequence(1, length(token)), place -> {letter}), '')",
+        alphabet=f"({_inferred()}).alphabet",
+        draw="xxhash64(token, decoy)",
+    )
+    # Tokens are small beside the work that they cause, so Spark would deal them to too few tasks.
+    dealt = tokens.repartition(parallelism(docs.sparkSession), "token")
+    copies = dealt.selectExpr("token", f"explode(sequence(0, {DECOYS})) AS decoy")
+    values = copies.selectExpr("decoy > 0 AS is_decoy", f"IF(decoy > 0, {generated}, token) AS value")
+    reaching = [
+        F.expr(f"array({', '.join(f'count_if({side} AND tests.p_value >= {level})' for level in LEVELS)})")
+        for side in ("NOT is_decoy", "is_decoy")
+    ]
+    counts = computed(values, tests=randomness("value")).groupBy("tests.stratum").agg(*reaching)
+    return {stratum: least_level(*sides, false_discovery_rate) for stratum, *sides in sorted(counts.collect())}
 
 
 def _ranked(kind: str, hits: str) -> str:
