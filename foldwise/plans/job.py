@@ -24,7 +24,7 @@ from foldwise.runtime import fresh_folder
 from foldwise.sources import files
 from foldwise.sources.model_store import load_model, save_model
 from foldwise.sources.schemas import Table
-from foldwise.sources.tables import read_table
+from foldwise.sources.tables import is_photo_folder, read_table
 
 # A folder that holds the tables under their names, or the path or paths of each table by its name.
 Source = str | os.PathLike | Mapping[str, str | Sequence[str]]
@@ -67,7 +67,7 @@ class Job:
         self.spark = spark
         self.source = source
         self.output = os.fspath(output).rstrip("/") if output else fresh_folder(spark)
-        self._inputs: list[str] = []
+        self._inputs: list[tuple[str, bool]] = []
         self._signature = cache(partial(files.signature, spark))
         self._steps: list[str] = []
         self._writers = ThreadPoolExecutor(SIDE_WRITERS)
@@ -90,7 +90,7 @@ class Job:
     def read(self, table: Table) -> DataFrame:
         """An input table, checked against its declared schema. Lines that do not parse are set aside."""
         paths = locate(self.spark, self.source, table)
-        self._inputs += paths
+        self._inputs += [(path, is_photo_folder(self.spark, table, path)) for path in paths]
         rows, unparsed = read_table(self.spark, table, *paths)
         if unparsed is not None:
             self.set_aside(f"{table.name}_lines", unparsed)
@@ -121,16 +121,16 @@ class Job:
 
     def ensure(self, folder: str, write: Callable[[], Any], **settings: Any) -> None:
         """Call `write` unless `folder` is complete and was built from the same inputs, steps and settings."""
-        inputs = [f"{path}@{self._signature(path)}" for path in self._inputs]
+        inputs = [f"{path}@{self._signature(path, with_hidden)}" for path, with_hidden in self._inputs]
         self._steps.append(repr((folder.removeprefix(self.output), inputs, sorted(settings.items()))))
         recipe = hashlib.sha256("".join(self._steps).encode()).hexdigest()
         receipt = f"{folder}.complete"
-        if files.read_text(self.spark, receipt) == f"{recipe} {files.signature(self.spark, folder)}":
+        if files.read_text(self.spark, receipt) == f"{recipe} {files.outline(self.spark, folder)}":
             log.info("reusing %s", folder)
             return
         log.info("building %s", folder)
         write()
-        files.write_text(self.spark, receipt, f"{recipe} {files.signature(self.spark, folder)}")
+        files.write_text(self.spark, receipt, f"{recipe} {files.outline(self.spark, folder)}")
 
     def stage(self, name: str, build: Callable[[], DataFrame], by: Sequence[str] = (), **settings: Any) -> DataFrame:
         """The table that `build` gives, saved with a folder per value of `by`, so that a restart skips the work."""

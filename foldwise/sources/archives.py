@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -23,6 +24,7 @@ from foldwise.sources.schemas import Table
 from foldwise.sources.text import FILE, folder_value
 
 ROWS_PER_ARCHIVE = 500_000
+MAC_METADATA = re.compile(r"(^|/)(__MACOSX/|\._[^/]*$|\.DS_Store$)")
 
 
 def _archive(member: str, lines: Iterable[str]) -> bytes:
@@ -58,7 +60,7 @@ def write_zipped_csv(df: DataFrame, order: str, path: str, decimals: int = 3, fo
 
 
 def _text_fields(member: io.BufferedIOBase, table: Table, optional: list[str], where: str) -> Iterator[dict]:
-    """Blocks of one CSV file's columns as text, followed by the lines with a wrong number of fields."""
+    """Blocks of one CSV file's columns as text, each followed by the lines with a wrong number of fields."""
     header = next(csv.reader([member.readline().decode("utf-8-sig")]), [])
     names = check_header(header, table, optional, where)
     broken = []
@@ -72,9 +74,18 @@ def _text_fields(member: io.BufferedIOBase, table: Table, optional: list[str], w
         typing = arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()))
         for block in arrow_csv.open_csv(member, reading, arrow_csv.ParseOptions(invalid_row_handler=set_aside), typing):
             yield dict(zip(names, block.columns, strict=True))
+            yield {RAW_LINE: pa.array([broken.pop() for _ in range(len(broken))], pa.string())}
     yield {RAW_LINE: pa.array(broken, pa.string())}
 
 
+def _data_members(archive: zipfile.ZipFile, file: str) -> list[zipfile.ZipInfo]:
+    """All files of an archive but the metadata that macOS packs along with them."""
+    members = [entry for entry in archive.infolist() if not (entry.is_dir() or MAC_METADATA.search(entry.filename))]
+    if not members:
+        raise ValueError(f"{file} holds no CSV file")
+    return members
+
+
 def read_zipped_csv(
     spark: SparkSession, table: Table, *paths: str, folder_by: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -88,10 +99,9 @@ def read_zipped_csv(
 
     def blocks(file: str, content: pa.Buffer) -> Iterator[dict]:
         with zipfile.ZipFile(pa.BufferReader(content)) as archive:
-            for entry in archive.infolist():
-                if not entry.is_dir() and not entry.filename.startswith(("_", ".")):
-                    with archive.open(entry) as member:
-                        yield from _text_fields(member, table, optional, f"{file}/{entry.filename}")
+            for entry in _data_members(archive, file):
+                with archive.open(entry) as member:
+                    yield from _text_fields(member, table, optional, f"{file}/{entry.filename}")
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, content in (row for batch in batches for row in zip(*batch.columns, strict=True)):

@@ -30,7 +30,8 @@ LINE_BREAKS, LINE_BREAK_SYMBOLS = "\n\r", "\N{SYMBOL FOR LINE FEED}\N{SYMBOL FOR
 
 def check_header(header: Sequence[str], table: Table, optional: Sequence[str], where: str) -> list[str]:
     """The declared columns that a header holds. It must list them in order, but may skip `optional` ones."""
-    found = [OTHER_HEADINGS.get(name, name) for name in (heading.strip().lower() for heading in header)]
+    declared = OTHER_HEADINGS | {name.lower(): name for name in table.columns}
+    found = [declared.get(name, name) for name in (heading.strip().lower() for heading in header)]
     expected = [name for name in table.columns if name in found or name not in optional]
     if found != expected:
         raise ValueError(f"the header of {where} is {','.join(header)}, but {table.name} needs {','.join(expected)}")

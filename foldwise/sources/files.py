@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import batched
 from typing import Any
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.runtime import fresh_folder, small_frame
+
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+NAMES_PER_BATCH = 10_000
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -48,7 +54,18 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def signature(spark: SparkSession, path: str) -> str:
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in shared storage that is removed, with all that the block put into it, when the block ends."""
+    folder = qualified(spark, fresh_folder(spark))
+    try:
+        yield folder
+    finally:
+        system, location = _resolve(spark, folder)
+        system.delete(location, True)
+
+
+def outline(spark: SparkSession, path: str) -> str:
     """A text that changes when files at or below `path` are added, removed or resized, or `path` is replaced."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
@@ -57,6 +74,34 @@ def signature(spark: SparkSession, path: str) -> str:
     return f"{content.getFileCount()}:{content.getLength()}:{system.getFileStatus(location).getModificationTime()}"
 
 
+def listing(spark: SparkSession, *folders: str) -> DataFrame:
+    """Every file directly in the folders, as (folder, file_name, length, modified), listed by a task per folder.
+
+    Unlike Spark's scans, this includes empty files and names that start with a dot or an underscore.
+    """
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (name for batch in batches for name in batch[0].to_pylist()):
+            for entries in batched(TaskFolder(folder).files(), NAMES_PER_BATCH):
+                columns = zip(*[(folder, e.base_name, e.size, e.mtime_ns or 0) for e in entries], strict=True)
+                yield pa.record_batch(list(columns), names=["folder", "file_name", "length", "modified"])
+
+    roots = small_frame(spark, "folder string", [(qualified(spark, folder),) for folder in folders])
+    return roots.mapInArrow(listed, "folder string, file_name string, length bigint, modified bigint")
+
+
+def signature(spark: SparkSession, path: str, with_hidden: bool = False) -> str:
+    """The `outline` of an input and, for a folder, a digest of each file's path, size and time of last change."""
+    system, location = _resolve(spark, path)
+    if not system.isDirectory(location):
+        return outline(spark, path)
+    if with_hidden:
+        entries = listing(spark, path)
+    else:
+        entries = spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+    return f"{outline(spark, path)}:{entries.selectExpr('bit_xor(xxhash64(*))').collect()[0][0]}"
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it is absent or the file system finds it corrupt."""
     system, location = _resolve(spark, path)
@@ -96,8 +141,29 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet", by: Sequ
     df.write.options(**options, partitionOverwriteMode="static").save(path, file_format, "overwrite", list(by))
 
 
+class OwnTables:
+    """Writes tables, and can later remove those whose folders it created, but nothing else."""
+
+    def __init__(self) -> None:
+        self._created: set[str] = set()
+
+    def write(self, df: DataFrame, path: str) -> None:
+        """See `write_table`."""
+        is_new = not exists(df.sparkSession, path)
+        write_table(df, path)
+        if is_new:
+            self._created.add(path)
+
+    def remove(self, spark: SparkSession, paths: Iterable[str]) -> None:
+        """Remove the paths that `write` created, and leave the others."""
+        for path in self._created.intersection(paths):
+            self._created.remove(path)
+            system, location = _resolve(spark, path)
+            system.delete(location, True)
+
+
 class TaskFolder:
-    """A folder, named by a `qualified` path, in which a task writes files that Spark has no writer for."""
+    """A folder, named by a `qualified` path, in which a task reads and writes files that Spark cannot."""
 
     def __init__(self, uri: str):
         scheme, rest = uri.split(":", 1)
@@ -106,6 +172,15 @@ class TaskFolder:
         else:
             self._system, self._root = arrow_fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
+    def files(self) -> Iterator[arrow_fs.FileInfo]:
+        """The files directly in the folder."""
+        return (entry for entry in self._system.get_file_info(arrow_fs.FileSelector(self._root)) if entry.is_file)
+
+    def read(self, name: str) -> bytes:
+        """The content of one file."""
+        with self._system.open_input_stream(posixpath.join(self._root, name), compression=None) as stream:
+            return stream.read()
+
     def write(self, name: str, content: bytes) -> None:
         """Write under a hidden name, then rename, so that a lost or repeated task leaves no partial file."""
         target = posixpath.join(self._root, name)

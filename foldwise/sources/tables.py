@@ -30,6 +30,8 @@ ACCEPTED_TYPES = {
     "int": WHOLE_NUMBERS,
     "bigint": WHOLE_NUMBERS,
     "double": (*WHOLE_NUMBERS, "float"),
+    "timestamp": ("date", "timestamp_ntz"),
+    "timestamp_ntz": ("date", "timestamp"),
     "array<float>": ("array<double>",),
     "array<double>": ("array<float>",),
 }
@@ -40,8 +42,8 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
     require_columns(df, list(table.columns), table.name)
     stored = {name.lower(): kind for name, kind in df.dtypes}
     for name, kind in table.columns.items():
-        if stored[name] not in (kind, "void", *ACCEPTED_TYPES.get(kind, ())):
-            raise ValueError(f"column {name} of {table.name} is {stored[name]}, but must be {kind}")
+        if stored[name.lower()] not in (kind, "void", *ACCEPTED_TYPES.get(kind, ())):
+            raise ValueError(f"column {name} of {table.name} is {stored[name.lower()]}, but must be {kind}")
     if df.dtypes == list(table.columns.items()):
         return df
     return df.selectExpr(*[f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()])
@@ -52,6 +54,16 @@ def _class_vectors(spark: SparkSession, path: str, default_network: str) -> Data
     return vectors.fillna({"network": default_network})
 
 
+def _format_sample(spark: SparkSession, path: str) -> str:
+    """A name whose suffix tells the format of what is stored at `path`."""
+    return path if path.endswith((".parquet", ".csv", ".zip")) else files.first_data_file(spark, path) or ""
+
+
+def is_photo_folder(spark: SparkSession, table: Table, path: str) -> bool:
+    """Whether `path` holds the photo files themselves and not a table of them."""
+    return table is PHOTO_FILES and not _format_sample(spark, path).endswith(".parquet")
+
+
 def read_table(spark: SparkSession, table: Table, *paths: str) -> tuple[DataFrame, DataFrame | None]:
     """Read a table from files or folders of one format. Returns its rows, and any lines that do not parse.
 
@@ -59,8 +71,7 @@ def read_table(spark: SparkSession, table: Table, *paths: str) -> tuple[DataFram
     photo files a folder of the files themselves, and class probabilities wide CSV, with a folder
     or else a path per network.
     """
-    named = paths[0].endswith((".parquet", ".csv", ".zip"))
-    name = paths[0] if named else files.first_data_file(spark, paths[0]) or ""
+    name = _format_sample(spark, paths[0])
     if name.endswith(".parquet"):
         return reduce(DataFrame.union, [conform(spark.read.parquet(path), table) for path in paths]), None
     if table is PHOTO_FILES:

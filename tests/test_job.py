@@ -41,6 +41,14 @@ def test_a_stage_is_rebuilt_only_when_it_is_stale_or_damaged(spark, tmp_path):
     assert run(3) == ([3, 6, 9], 4)
 
 
+def test_an_edit_of_equal_size_inside_a_folder_rebuilds_the_stage(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    for number in (41, 77):
+        (tmp_path / "numbers" / "a.csv").write_text(f"n\n{number}\n")
+        with Job(spark, tmp_path, tmp_path / "out") as job:
+            assert job.stage("copy", job.read(NUMBERS).distinct).collect() == [(number,)]
+
+
 def test_a_failed_side_output_fails_the_job(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), Job(spark, tmp_path, tmp_path) as job:
         job.meanwhile(lambda: 1 / 0)

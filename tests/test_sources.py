@@ -32,7 +32,8 @@ POINTS_REJECTED = {
 def test_gaps_become_null_and_broken_lines_are_set_aside(spark, tmp_path, name):
     (tmp_path / "points.csv").write_text(POINTS_CSV)
     with zipfile.ZipFile(tmp_path / "points.zip", "w") as archive:
-        archive.writestr("points.csv", POINTS_CSV)
+        archive.writestr("./_points.csv", POINTS_CSV)
+        archive.writestr("__MACOSX/._points.csv", b"\0\5")
         archive.writestr("only_header.csv", "id,x\n")
     rows, rejected = read_table(spark, POINTS, str(tmp_path / name))
     assert sorted(rows.collect()) == POINTS_READ
@@ -40,6 +41,13 @@ def test_gaps_become_null_and_broken_lines_are_set_aside(spark, tmp_path, name):
     assert dict(rejected.select("line", "reason").collect()) == POINTS_REJECTED
 
 
+def test_an_archive_without_data_is_refused(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "points.zip", "w") as archive:
+        archive.writestr("._points.csv", b"\0\5")
+    with pytest.raises(Exception, match="holds no CSV file"):
+        read_table(spark, POINTS, str(tmp_path / "points.zip"))
+
+
 def test_a_wrong_header_in_any_file_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(POINTS_CSV)
     (tmp_path / "b.csv").write_text("x,id\n1,2\n")
