@@ -32,10 +32,14 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], payload_bytes: int | str) -> Lookup:
         """Store and measure `table`. `payload_bytes` is a row's size beside its keys, as a number or SQL."""
-        stored = materialize(table)
+        return cls.measured(materialize(table), keys, payload_bytes)
+
+    @classmethod
+    def measured(cls, stored: DataFrame, keys: Sequence[str], payload_bytes: int | str) -> Lookup:
+        """Like `of`, for a table that is already stored and cheap to scan."""
         key_bytes = " + ".join(f"coalesce(octet_length(string(`{key}`)), 0)" for key in keys)
         size = stored.selectExpr(f"sum({ROW_OVERHEAD_BYTES}L + {key_bytes} + {payload_bytes})").collect()[0][0]
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         return cls(stored, tuple(keys), (size or 0) <= limit)
 
     def renamed(self, names: dict[str, str]) -> Lookup:
@@ -83,11 +87,17 @@ def unmatched_keys(left: DataFrame, right: DataFrame, key: str, only_left: str,
 
 
 def join_truth(
-    predictions: DataFrame, truth: DataFrame, key: str, flags: Sequence[str] = (), values: Sequence[str] = ()
+    predictions: DataFrame,
+    truth: DataFrame,
+    key: str,
+    flags: Sequence[str] = (),
+    values: Sequence[str] = (),
+    mark: str | None = None,
 ) -> DataFrame:
     """Add to wide predictions a column `true_<target>` per target, which is null unless the two make a pair.
 
-    A pair needs two finite numbers, and for the targets in `flags` a label of 0 or 1.
+    A pair needs two finite numbers, and for the targets in `flags` a label of 0 or 1. Predictions for keys that
+    `truth` lacks are dropped, unless `mark` names a column to be added that is false for them.
     """
     conditions = {name: f"`true_{name}` IN (0, 1)" for name in flags}
     conditions |= {name: sql.is_finite(f"`true_{name}`") for name in values}
@@ -96,9 +106,18 @@ def join_truth(
         f"true_{name}": f"IF({counts} AND {sql.is_finite(sql.quoted(name))}, `true_{name}`, NULL)"
         for name, counts in conditions.items()
     }
+    if mark:
+        marked = predictions.join(labels.withColumn(mark, F.lit(True)), key, "left").fillna({mark: False})
+        return replace_columns(marked, paired)
     return replace_columns(predictions.join(labels, key), paired)
 
 
+def to_pairs(joined: DataFrame, keys: Sequence[str], targets: Sequence[str]) -> DataFrame:
+    """The pairs in a result of `join_truth` as rows (`keys`, target, label, score)."""
+    pairs = to_long(joined, keys, targets, "target", label="`true_{}`", score="double(`{}`)")
+    return pairs.where("label IS NOT NULL")
+
+
 def align_predictions(
     predictions: DataFrame,
     truth: DataFrame,
@@ -108,9 +127,7 @@ def align_predictions(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The pairs of `join_truth` as rows (`by`, key, target, label, score)."""
-    joined = join_truth(predictions, truth, key, flags, values)
-    pairs = to_long(joined, [*by, key], [*flags, *values], "target", label="`true_{}`", score="double(`{}`)")
-    return pairs.where("label IS NOT NULL")
+    return to_pairs(join_truth(predictions, truth, key, flags, values), [*by, key], [*flags, *values])
 
 
 def assemble_predictions(long: DataFrame, keys: Sequence[str], targets: Sequence[str]) -> DataFrame:

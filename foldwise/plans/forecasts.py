@@ -15,17 +15,16 @@ from foldwise.functions import constant, sql
 from foldwise.models.calibration import calibrate
 from foldwise.operators import metrics, roc
 from foldwise.operators.columns import replace_columns, to_long
-from foldwise.operators.joins import align_predictions, join_truth
-from foldwise.operators.ordering import running_sums
+from foldwise.operators.joins import Lookup, align_predictions, join_truth, to_pairs
+from foldwise.operators.ordering import running_sums, with_position
 from foldwise.plans.job import Job, Source
-from foldwise.runtime import collect_at_most, materialize
+from foldwise.runtime import materialize
 from foldwise.sources.archives import read_zipped_csv, write_zipped_csv
 from foldwise.sources.files import write_table
 from foldwise.sources.schemas import FLAGS, LAB_FLAGS, PATIENT_FORECASTS, PATIENT_LABELS, SEPSIS, TARGETS, VITAL_TARGETS
 
 SUBMISSION = "submission_id"
 PER_TARGET = (SUBMISSION, "target")
-MAX_SUBMISSIONS = 100_000
 
 # The three equally weighted parts of a submission's score, and the targets that each one averages.
 SCORE_PARTS = {"lab_auc": LAB_FLAGS, "sepsis_auc": (SEPSIS,), "vitals_score": VITAL_TARGETS}
@@ -39,9 +38,14 @@ def _pairs(job: Job, flags: Sequence[str] = (), values: Sequence[str] = ()) -> D
     return align_predictions(*_forecasts_and_labels(job), "pid", flags, values, [SUBMISSION])
 
 
-def _target_scores(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
-    flags = align_predictions(forecasts, labels, "pid", flags=FLAGS, by=[SUBMISSION])
-    vitals = align_predictions(forecasts, labels, "pid", values=VITAL_TARGETS, by=[SUBMISSION])
+def _matched(delivered: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each distinct row once, stored with its number of `copies`, whether it is `labelled`, and its `join_truth`."""
+    distinct = delivered.groupBy(*delivered.columns).agg(F.count("*").alias("copies"))
+    return materialize(join_truth(distinct, labels, "pid", FLAGS, VITAL_TARGETS, mark="labelled"))
+
+
+def _target_scores(matched: DataFrame) -> DataFrame:
+    flags, vitals = (to_pairs(matched, [SUBMISSION, "pid"], targets) for targets in (FLAGS, VITAL_TARGETS))
     return metrics.target_scores(flags, vitals, [SUBMISSION])
 
 
@@ -53,42 +57,41 @@ def _three_part_score(scores: DataFrame) -> DataFrame:
     return metrics.composite_score(scores.withColumn("quality", rescaled), SCORE_PARTS, [SUBMISSION])
 
 
-def _coverage(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
+def _coverage(matched: DataFrame, labels: DataFrame) -> DataFrame:
     """Per submission: its rows, repeats, matched and unknown pids, and its unusable cells."""
     out_of_range = " + ".join(f"int({sql.is_finite(flag)} AND {flag} NOT BETWEEN 0 AND 1)" for flag in FLAGS)
-    per_pid = forecasts.groupBy(SUBMISSION, "pid").agg(
-        F.expr("count(*) AS copies"),
-        F.expr(f"max({sql.gap_count(TARGETS)}) AS gaps"),
-        F.expr(f"max({out_of_range}) AS out_of_range"),
-    )
     figures = (
         "sum(copies) AS n_rows",
         "sum(copies - 1) AS n_repeats",
-        "count(labelled) AS n_matched",
-        "count_if(labelled IS NULL) AS n_unknown",
-        "sum(gaps) AS n_gaps",
-        "sum(out_of_range) AS n_out_of_range",
+        "count_if(labelled) AS n_matched",
+        "count_if(NOT labelled) AS n_unknown",
+        f"{labels.count()} - count_if(labelled) AS n_missing",
+        f"sum({sql.gap_count(TARGETS)}) AS n_gaps",
+        f"sum({out_of_range}) AS n_out_of_range",
     )
-    matched = per_pid.join(labels.selectExpr("pid", "true AS labelled"), "pid", "left")
     return matched.groupBy(SUBMISSION).agg(*map(F.expr, figures))
 
 
-def _unmatched_pids(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows (submission_id, pid, reason) for the pids that are 'unknown' to the labels or 'missing' from it."""
-    submissions = collect_at_most(forecasts.select(SUBMISSION).distinct(), MAX_SUBMISSIONS, "submissions")
-    everyone = constant([row[0] for row in submissions], "array<bigint>")
-    mentions = forecasts.select("pid", SUBMISSION).unionByName(labels.select("pid"), allowMissingColumns=True)
-    per_pid = mentions.groupBy("pid").agg(
-        F.collect_set(SUBMISSION).alias("given"), F.bool_or(F.col(SUBMISSION).isNull()).alias("labelled")
-    )
-    at_fault = F.when(F.col("labelled"), F.array_except(everyone, "given")).otherwise(F.col("given"))
-    reason = F.expr("IF(labelled, 'missing', 'unknown') AS reason")
-    return per_pid.select(F.explode(at_fault).alias(SUBMISSION), "pid", reason)
+def _unmatched_pids(matched: DataFrame, coverage: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows (submission_id, pid, reason) for the pids that are 'unknown' to the labels or 'missing' from it.
+
+    Only the submissions whose counts show that they lack pids are held against the labels.
+    """
+    incomplete = materialize(coverage.where("n_missing > 0").select(SUBMISSION))
+    numbered = Lookup.of(with_position(incomplete, [SUBMISSION]).drop("group_size"), ["place"], 8)
+    places = f"explode(sequence(0L, {max(incomplete.count(), 1) - 1}L)) AS place"
+    expected = numbered.attach(labels.selectExpr("pid", places), ["pid"])
+    missing = expected.join(matched, [SUBMISSION, "pid"], "left_anti").selectExpr(SUBMISSION, "pid", "'missing'")
+    return matched.where("NOT labelled").selectExpr(SUBMISSION, "pid", "'unknown' AS reason").union(missing)
 
 
-def _report_unmatched(job: Job, forecasts: DataFrame, labels: DataFrame) -> None:
-    folder = job.path("reports", "unmatched_pids")
-    job.meanwhile(lambda: write_table(_unmatched_pids(forecasts, labels), folder))
+def _checked(job: Job) -> tuple[DataFrame, DataFrame]:
+    """The `_matched` rows and their `_coverage`. The pids on one side only are reported."""
+    labels = job.read(PATIENT_LABELS)
+    matched = _matched(job.read(PATIENT_FORECASTS), labels)
+    coverage, folder = _coverage(matched, labels), job.path("reports", "unmatched_pids")
+    job.meanwhile(lambda: write_table(_unmatched_pids(matched, coverage, labels), folder))
+    return matched, coverage
 
 
 def submission_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -98,9 +101,7 @@ def submission_validation(spark: SparkSession, source: Source, output: str | Non
     """
     faults = ("n_repeats", "n_unknown", "n_missing", "n_gaps", "n_out_of_range")
     with Job(spark, source, output) as job:
-        forecasts, labels = job.read(PATIENT_FORECASTS), job.read(PATIENT_LABELS)
-        _report_unmatched(job, forecasts, labels)
-        counted = _coverage(forecasts, labels).withColumn("n_missing", labels.count() - F.col("n_matched"))
+        _, counted = _checked(job)
         valid = f"greatest({', '.join(faults)}) = 0 AS valid"
         return counted.selectExpr(SUBMISSION, "n_rows", "n_repeats", "n_matched", *faults[1:], valid)
 
@@ -112,24 +113,37 @@ def submission_score(spark: SparkSession, source: Source, output: str | None = N
     target in it cannot be scored. Submissions and labels may be tables, CSV or zipped CSV.
     """
     with Job(spark, source, output) as job:
-        delivered, labels = job.read(PATIENT_FORECASTS), job.read(PATIENT_LABELS)
-        _report_unmatched(job, delivered, labels)
-        patients = _coverage(delivered, labels).selectExpr(SUBMISSION, "n_matched AS patients")
-        return patients.join(_three_part_score(_target_scores(delivered.distinct(), labels)), SUBMISSION, "left")
+        matched, coverage = _checked(job)
+        patients = coverage.selectExpr(SUBMISSION, "n_matched AS patients")
+        return patients.join(_three_part_score(_target_scores(matched)), SUBMISSION, "left")
 
 
 def submission_self_check(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Score each submission against itself, with its flags rounded to serve as the truth, which needs no labels.
+    """Name the faulty columns of each submission before it is handed in, which needs no labels.
 
-    Returns (submission_id, lab_auc, sepsis_auc, vitals_score, score). A sound submission scores 1. A null
-    shows, before it is handed in, that some column is empty, constant or never predicts one of the classes.
+    Returns (submission_id, target, n_rows, n_gaps, n_out_of_range, n_negative, n_positive, verdict); the last three
+    counts are null for vital targets. The verdict is the first that applies of 'empty', 'constant', 'one_sided'
+    for a flag that never predicts one of its classes, 'gaps', 'out_of_range' and 'ok'.
     """
+    per_flag = {"n_out_of_range": "score NOT BETWEEN 0 AND 1", "n_negative": "score <= 0.5", "n_positive": "score > 0.5"}
+    verdict = """CASE
+        WHEN n_gaps = n_rows THEN 'empty'
+        WHEN is_constant THEN 'constant'
+        WHEN least(n_negative, n_positive) = 0 THEN 'one_sided'
+        WHEN n_gaps > 0 THEN 'gaps'
+        WHEN n_out_of_range > 0 THEN 'out_of_range'
+        ELSE 'ok'
+    END AS verdict"""
     with Job(spark, source, output) as job:
-        forecasts = job.read(PATIENT_FORECASTS).distinct()
-        flags = to_long(forecasts, [SUBMISSION], FLAGS, "target", label="rint({})", score="{}")
-        vitals = to_long(forecasts, [SUBMISSION], VITAL_TARGETS, "target", label=sql.finite("{}"), score="{}")
-        scores = metrics.target_scores(flags.where("label IN (0, 1)"), vitals.dropna(), [SUBMISSION])
-        return forecasts.select(SUBMISSION).distinct().join(_three_part_score(scores), SUBMISSION, "left")
+        cells = to_long(job.read(PATIENT_FORECASTS).distinct(), [SUBMISSION], TARGETS, "target", score=sql.finite("{}"))
+        is_flag = F.col("target").isin(*FLAGS)
+        counted = cells.groupBy(*PER_TARGET).agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(score IS NULL) AS n_gaps"),
+            *[F.when(is_flag, F.count_if(F.expr(condition))).alias(name) for name, condition in per_flag.items()],
+            F.expr("min(score) = max(score) AS is_constant"),
+        )
+        return counted.selectExpr("*", verdict).drop("is_constant")
 
 
 def submission_zip_exchange(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -149,14 +163,14 @@ def best_forecast_assembly(spark: SparkSession, source: Source, output: str | No
     Returns (pid, the 15 targets, winners). Flags compete by ROC area and vital targets by R-squared.
     """
     with Job(spark, source, output) as job:
-        delivered, labels = job.read(PATIENT_FORECASTS), job.read(PATIENT_LABELS)
-        best = metrics.best_candidate(_target_scores(delivered.distinct(), labels), SUBMISSION, ["target"])
+        matched = _matched(job.read(PATIENT_FORECASTS), job.read(PATIENT_LABELS))
+        best = metrics.best_candidate(_target_scores(matched), SUBMISSION, ["target"])
         winners = dict(best.select("target", SUBMISSION).collect())
         picks = [
             F.expr(f"max(IF({SUBMISSION} = {winners.get(name, 'NULL')}, {sql.finite(name)}, NULL)) AS {name}")
             for name in TARGETS
         ]
-        assembled = delivered.groupBy("pid").agg(*picks)
+        assembled = matched.groupBy("pid").agg(*picks)
         return assembled.withColumn("winners", constant([winners.get(name) for name in TARGETS], "array<bigint>"))
 
 

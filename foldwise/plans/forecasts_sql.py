@@ -132,12 +132,17 @@ LEFT JOIN parts USING (submission_id)
 """
 
 SUBMISSION_SELF_CHECK = f"""
-WITH {_CELLS}, pairs AS (
-    SELECT *, if(target IN {FLAGS}, round_even(score, 0), score) AS label FROM cells WHERE isfinite(score)
-), flag_pairs AS (
-    FROM pairs WHERE target IN {FLAGS} AND label IN (0, 1)
-), {_PARTS}
-FROM (SELECT DISTINCT submission_id FROM cells) LEFT JOIN parts USING (submission_id)
+WITH {_CELLS}, usable AS (
+    SELECT * REPLACE (if(isfinite(score), score, NULL) AS score) FROM cells
+)
+SELECT submission_id, target, count(*) AS n_rows, count(*) - count(score) AS n_gaps,
+       if(target IN {FLAGS}, count(*) FILTER (score < 0 OR score > 1), NULL) AS n_out_of_range,
+       if(target IN {FLAGS}, count(*) FILTER (score <= 0.5), NULL) AS n_negative,
+       if(target IN {FLAGS}, count(*) FILTER (score > 0.5), NULL) AS n_positive,
+       CASE WHEN count(score) = 0 THEN 'empty' WHEN count(DISTINCT score) = 1 THEN 'constant'
+            WHEN n_negative * n_positive = 0 THEN 'one_sided' WHEN n_gaps > 0 THEN 'gaps'
+            WHEN n_out_of_range > 0 THEN 'out_of_range' ELSE 'ok' END AS verdict
+FROM usable GROUP BY submission_id, target
 """
 
 SUBMISSION_VALIDATION = f"""
