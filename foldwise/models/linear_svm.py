@@ -56,7 +56,7 @@ def _losses(state: tuple, shard: int, rows: np.ndarray) -> np.ndarray:
 
 
 def _minimize(shards: Shards, costs: np.ndarray) -> np.ndarray:
-    size = shards.width
+    size = shards.packing.own
     point, width, penalised = np.zeros(size), FIRST_WIDTH, np.arange(size) > 0
     for _ in range(MAX_STEPS):
         sums = shards.aggregate((point, width, costs), _derivatives, (2 + size + size**2,))

@@ -1,12 +1,13 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from foldwise.models import training
 from foldwise.models.layers import Stack, initial_weights
 from foldwise.models.linear import FitError
 from foldwise.models.networks import CrossEntropy, TripletObjective, fit_network, probability
-from foldwise.models.shards import SHARD_BYTES, shard_count
+from foldwise.models.shards import SHARD_BYTES, Packing, shard_count
 from foldwise.models.training import Schedule
 from foldwise.operators.triplets import TripletLoss
 from tests.helpers import to_pandas, to_spark
@@ -90,3 +91,30 @@ def test_weights_depend_neither_on_storage_nor_on_held_out_labels(spark, quadran
 def test_training_needs_rows(spark, quadrants):
     with pytest.raises(FitError):
         fit_network(to_spark(spark, quadrants).where("held_out"), ["index"], 2, "", Schedule(0.01, 32, 1))
+
+
+class BatchSizes(CrossEntropy):
+    """Reports the size of a row's batch as its loss, and pulls the logit up with a constant slope."""
+
+    def judge(self, rows, outputs):
+        return np.full(len(rows), len(rows)), outputs[:, 0] > 0, -np.ones_like(outputs)
+
+
+@pytest.mark.parametrize("n_rows", [30, 240, 247])
+def test_batches_have_the_stated_size_and_steps_in_sequence_grow_with_the_rows(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "1 AS label", "false AS held_out", "array(0F) AS features")
+    schedule = Schedule(1.0, 10, 2, "sgd", workers=3, sync_steps=3)
+    network, history = fit_network(rows, ["id"], 1, "", schedule, BatchSizes())
+    epochs, left_over = history.collect(), n_rows % 10
+    assert [epoch.loss for epoch in epochs] == [(10 * (n_rows - left_over) + left_over**2) / n_rows] * 2
+    assert epochs[0].seconds != epochs[1].seconds
+    # Every step raises the bias by one.
+    assert 2 * (n_rows // 30) <= network.weights[-1] <= 2 * -(-n_rows // 30)
+
+
+def test_a_shard_stores_an_item_once_however_many_rows_use_it():
+    items, packing = np.random.default_rng(0).normal(size=(4, 50)).astype(np.float32), Packing(1, 3, 150)
+    rows = np.column_stack([np.arange(99, dtype=np.float32), items[np.arange(297) % 4].reshape(99, -1)])
+    packed = packing.pack(["key"], pa.table({"shard": [7] * 99, "key": np.arange(99), "vector": list(rows)}))
+    ((shard, unpacked),) = packing.unpack(packed.to_batches()[0])
+    assert shard == 7 and (unpacked == rows).all() and packed.nbytes < rows.nbytes / 20
