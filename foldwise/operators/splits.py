@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions import random_bits, sql
+from foldwise.functions.hashing import scrambled
 from foldwise.operators.columns import to_long
 from foldwise.operators.joins import Lookup, assemble_predictions
 from foldwise.operators.ordering import key_as_json, with_key_interval, with_position
@@ -107,13 +108,6 @@ def fold_complement(folded: DataFrame, fold: int) -> DataFrame:
     return folded.where(~F.col("fold").eqNullSafe(fold))
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser (Steele, Lea and Flood, 2014)."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def shuffle_places(places: np.ndarray, n_rows: int, seed: int, shuffle_no: int | np.ndarray) -> np.ndarray:
     """Where each of the places 0 to n_rows - 1 lands in a seeded random permutation.
 
@@ -123,15 +117,15 @@ def shuffle_places(places: np.ndarray, n_rows: int, seed: int, shuffle_no: int |
     height = math.isqrt(n_rows) + 1
     width = -(-n_rows // height)
     result = places.astype(np.uint64)
-    start = _scramble(np.full(len(result), seed % 2**64, np.uint64))
-    keys = _scramble(start + np.asarray(shuffle_no).astype(np.uint64) + 1)
+    start = scrambled(np.full(len(result), seed % 2**64, np.uint64))
+    keys = scrambled(start + np.asarray(shuffle_no).astype(np.uint64) + 1)
     pending = np.arange(len(result))
     while len(pending):
         row, column = np.divmod(result[pending], width)
         key = keys[pending]
         for pair in range(FEISTEL_PAIRS):
-            row = (row + (_scramble(key + column + (2 * pair << 40)) >> 1)) % height
-            column = (column + (_scramble(key + row + (2 * pair + 1 << 40)) >> 1)) % width
+            row = (row + (scrambled(key + column + (2 * pair << 40)) >> 1)) % height
+            column = (column + (scrambled(key + row + (2 * pair + 1 << 40)) >> 1)) % width
         result[pending] = row * width + column
         pending = pending[result[pending] >= n_rows]
     return result.astype(np.int64)
@@ -199,15 +193,22 @@ def balanced_weights(df: DataFrame, key: str, label: str, by: Sequence[str] = ()
     return counted.selectExpr("*", f"(positives + negatives) / ({classes} * class_count) AS weight")
 
 
-def undersample(df: DataFrame, key: str, label: str, seed: int, by: Sequence[str] = ()) -> DataFrame:
+def undersample(
+    df: DataFrame, key: str, label: str, seed: int, by: Sequence[str] = (), keep_lone_class: bool = False
+) -> DataFrame:
     """Add `kept`, true for a random m rows of each class, where m is the size of the smaller class."""
     drawn = with_class_balance(df, key, label, by).withColumn("_draw", random_bits(seed, "undersample", *by, key))
     placed = with_position(drawn, ["_draw", key], [*by, label])
-    return placed.selectExpr(*map(sql.quoted, df.columns), "place < least(positives, negatives) AS kept")
+    kept = f"place < least(positives, negatives) OR {keep_lone_class} AND least(positives, negatives) = 0 AS kept"
+    return placed.selectExpr(*map(sql.quoted, df.columns), kept)
 
 
 def undersample_targets(labelled: DataFrame, key: str, flags: Sequence[str], seed: int) -> DataFrame:
-    """`undersample` several 0/1 columns, each on its own. A label that is not kept becomes null."""
+    """`undersample` several 0/1 columns, each on its own. A label that is not kept becomes null.
+
+    A column with only one class keeps all its labels, so that a model can still learn which class that is.
+    """
     labels = to_long(labelled, [key], flags, "target", label="`{}`").where("label IS NOT NULL")
-    kept = undersample(labels, key, "label", seed, ["target"]).where("kept").withColumnRenamed("label", "score")
+    sampled = undersample(labels, key, "label", seed, ["target"], keep_lone_class=True)
+    kept = sampled.where("kept").withColumnRenamed("label", "score")
     return labelled.drop(*flags).join(assemble_predictions(kept, [key], flags), key)

@@ -2,7 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.models import forest, search
+from foldwise.models import forest, kernel, search
+from foldwise.models.forest import Growth, fit_forest
 from foldwise.models.linear_svm import fit_linear_svm, margin_score
 from foldwise.models.scoring import predict
 from foldwise.models.search import Search
@@ -46,21 +47,41 @@ def test_kernel_classifiers_are_tuned_and_calibrated(spark, train, unseen):
     assert (set(scored.always), set(scored.none)) == ({1.0}, {0.0})
 
 
-def test_with_every_row_a_landmark_the_regressor_meets_the_exact_optimality_conditions(spark):
-    untuned = Search("index", NAMES, ["wave"], [{"cost": 2.0, "gamma": 0.5}], 2, 0)
-    found = search.search_kernel_regressors(to_spark(spark, rings(120, seed=2)), untuned)
-    model = found["wave"].model
-    errors = model.predict(model.landmarks) - (3 * np.sin(2 * model.landmarks[:, 0]) + 50)
-    kernel = np.exp(-0.5 * ((model.landmarks[:, None] - model.landmarks) ** 2).sum(axis=2))
-    energy = model.weights @ kernel @ model.weights / 2
-    primal = energy + 2.0 * (np.abs(errors) - 0.1).clip(0).sum()
+@pytest.mark.parametrize(("height", "cost"), [(3, 2.0), (21, 300.0)])
+def test_with_every_row_a_landmark_the_regressor_meets_the_exact_optimality_conditions(spark, height, cost):
+    table = rings(120, seed=2).assign(wave=lambda rows: height * np.sin(2 * rows.u) + 50)
+    untuned = Search("index", NAMES, ["wave"], [{"cost": cost, "gamma": 0.5}], 2, 0)
+    model = search.search_kernel_regressors(to_spark(spark, table), untuned)["wave"].model
+    labels = height * np.sin(2 * model.landmarks[:, 0]) + 50
+    gram = np.exp(-0.5 * ((model.landmarks[:, None] - model.landmarks) ** 2).sum(axis=2))
+    energy = model.weights @ gram @ model.weights / 2
+    primal = energy + cost * (np.abs(model.predict(model.landmarks) - labels) - 0.1).clip(0).sum()
 
     # Any weights within the cost that sum to zero give a lower bound on the primal minimum.
-    labels_at = model.predict(model.landmarks) - errors
-    duals = brute_force.dual_maximum(kernel, labels_at - labels_at.mean(), np.full(120, -2.0), np.full(120, 2.0), 0.1)
+    duals = brute_force.dual_maximum(gram, labels - labels.mean(), np.full(120, -cost), np.full(120, cost), 0.1)
     assert primal < 1.03 * duals
 
 
+def test_fits_that_do_not_converge_are_counted_and_score_zero(train, monkeypatch, caplog):
+    monkeypatch.setattr(kernel, "MAX_PASSES", 2)
+    wanted = Search("index", NAMES, ["label"], [{"cost": 100.0, "gamma": 0.5}], 3, 0)
+    found = search.search_kernel_classifiers(train, wanted)["label"]
+    assert (found.scores, found.failures) == ([0], [3]) and "not converged" in caplog.text
+
+
+def test_only_a_balanced_classifier_weighs_the_rare_class_up():
+    rows = np.array([[0, 1, 0], [0, 0, 0], [0, 0, 1], [0, 0, 1]], np.float32)
+    one, balanced = np.ones(1), np.array([True, False])
+    problem = kernel.Problem(np.zeros((1, 1)), np.ones(2), np.ones(2), balanced, 2, 4 * one, one / 4, one, None)
+    slopes = problem.losses((np.arange(2), np.full(2, 2), np.zeros((2, 2)), one / 10), 0, rows)[:, 1]
+    assert slopes == pytest.approx([0, 2])
+
+
+def test_a_space_mixes_distributions_and_lists():
+    drawn = pd.DataFrame(search.draw_candidates(400, 0, {"cost": search.exponential(5), "weighting": ["a", "b"]}))
+    assert (drawn.cost.mean(), (drawn.weighting == "a").mean()) == pytest.approx((5, 0.5), rel=0.15)
+
+
 def test_the_linear_boundary_is_within_a_percent_of_the_best(spark, train):
     table = rings(300, seed=3).assign(label=lambda rows: rows.line)
     for labelled in (table, table.assign(label=(table.u > 1).astype(float))):
@@ -78,19 +99,33 @@ def test_without_both_classes_there_is_no_boundary(train):
     assert margin_score(train, boundary).select("margin", "distance", "score").distinct().collect() == [(None,) * 3]
 
 
-def test_a_forest_finds_the_disc_however_rows_are_stored(train, unseen, monkeypatch):
-    monkeypatch.setattr(forest, "COUNTS_PER_PASS", 1 << 17)
-    first, second = (forest.fit_forest(rows, "index", NAMES, 50, 6, seed=0) for rows in (train, train.repartition(5)))
-    scores = first.predict(unseen[NAMES].to_numpy())
-    assert len(first.leaves) == len(np.unique(first.leaves, axis=0)) == 50
+def forest_scores(model, rows, names=NAMES) -> np.ndarray:
+    return to_pandas(model.score(rows, "index", names, "score"), "index").score.to_numpy()
+
+
+def test_a_forest_is_the_same_however_rows_are_stored_and_wherever_its_crown_ends(spark, train, unseen, monkeypatch):
+    in_tasks = fit_forest(train, "index", NAMES, Growth(trees=50))
+    for name, value in {"TASK_ROWS": 1100, "GROVE_ROWS": 5000, "VISITS_AT_ONCE": 9000, "NODES_AT_ONCE": 16}.items():
+        monkeypatch.setattr(forest, name, value)
+    with_crown = fit_forest(train.repartition(5), "index", NAMES, Growth(trees=50))
+    assert len(in_tasks.crown.nodes) == 50 and len(with_crown.crown.nodes) >= 150 and with_crown.groves.count() > 5
+    scores = forest_scores(in_tasks, to_spark(spark, unseen))
     assert brute_force.auc(unseen.label, scores) > 0.98
-    np.testing.assert_array_equal(scores, second.predict(unseen[NAMES].to_numpy()))
+    np.testing.assert_array_equal(scores, forest_scores(with_crown, to_spark(spark, unseen)))
+
+
+def test_trees_grow_until_their_leaves_are_pure(spark):
+    table = pd.DataFrame({"x": np.arange(6000) % 100.0, "flat": 1.0}).reset_index()
+    stripes, names = to_spark(spark, table.assign(label=table.x % 2)), ["x", "flat"]
+    full, coarse = (fit_forest(stripes, "index", names, Growth(3, bins=256, min_leaf=least)) for least in (1, 500))
+    np.testing.assert_array_equal(forest_scores(full, stripes, names), table.x % 2)
+    assert np.abs(forest_scores(coarse, stripes, names) - 0.5).max() < 0.2
 
 
 def test_a_forest_gives_both_classes_equal_weight(train):
-    uninformed = forest.fit_forest(train, "index", ["flat"], 200, 2, seed=0)
-    assert uninformed.predict(np.ones((1, 1)))[0] == pytest.approx(0.5, abs=0.01)
-    assert forest.fit_forest(train.where("label = 1"), "index", ["flat"], 5, 2, 0).predict(np.ones((1, 1)))[0] == 1
+    uninformed = fit_forest(train, "index", ["flat"], Growth(trees=200))
+    assert forest_scores(uninformed, train, ["flat"]) == pytest.approx(0.5, abs=0.01)
+    assert set(forest_scores(fit_forest(train.where("label = 1"), "index", NAMES, Growth()), train)) == {1}
 
 
 def test_bootstrap_weights_have_the_moments_of_a_poisson_draw():
