@@ -31,14 +31,14 @@ from foldwise.sources.schemas import (
     RIDGE_SAMPLES,
     VITAL_TARGETS,
 )
-from foldwise.streaming.tables import BatchTable, arrivals, drain, without_repeats
+from foldwise.streaming.tables import BatchTable, arrivals, drain
 
 WEIGHTS_SCHEMA = "alpha_no int, term_no int, alpha double, weight double, n_rows bigint"
 
 
-def _keep_current(job: Job, changes: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+def _keep_current(job: Job, changes: DataFrame, name: str, keys: Sequence[str], on_disk: bool = False) -> DataFrame:
     table = BatchTable(job.spark, job.path(name), changes.schema, keys)
-    drain(job, changes, "update", table.write)
+    drain(job, changes, "update", table.write, on_disk)
     return table.read()
 
 
@@ -77,10 +77,11 @@ def stream_forecast_monitor(
 ) -> DataFrame:
     """Keep the error and accuracy of every submission and target current, ignoring rows delivered twice.
 
-    Returns (submission_id, target, n_pairs, mse, accuracy); `accuracy` is null for vital targets.
+    Returns (submission_id, target, n_pairs, mse, accuracy); `accuracy` is null for vital targets. A copy may come
+    at any time, so the keys of all rows are remembered, on disk.
     """
     with Job(spark, source, output) as job:
-        forecasts = without_repeats(arrivals(job, PATIENT_FORECASTS, files_per_batch), [SUBMISSION, "pid"])
+        forecasts = arrivals(job, PATIENT_FORECASTS, files_per_batch).dropDuplicates([SUBMISSION, "pid"])
         pairs = align_predictions(forecasts, job.read(PATIENT_LABELS), "pid", FLAGS, VITAL_TARGETS, [SUBMISSION])
         is_right = (to_label(F.col("score")) == F.col("label")).cast("int")
         figures = pairs.groupBy(*PER_TARGET).agg(
@@ -88,7 +89,7 @@ def stream_forecast_monitor(
             F.expr("avg((score - label) * (score - label)) AS mse"),
             F.when(F.col("target").isin(*FLAGS), F.avg(is_right)).alias("accuracy"),
         )
-        return _keep_current(job, figures, "figures", PER_TARGET)
+        return _keep_current(job, figures, "figures", PER_TARGET, on_disk=True)
 
 
 def stream_ridge_refit(

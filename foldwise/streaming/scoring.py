@@ -12,23 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.functions import triplet_verdict
+from foldwise.functions import item_id, triplet_verdict
+from foldwise.models.backbone import Backbone, FrozenModel
 from foldwise.models.linear import LinearModel, fit_elastic_nets
 from foldwise.operators import triplets
 from foldwise.operators.columns import gaps_to_null
+from foldwise.operators.images import PHOTOS_PER_CALL
 from foldwise.operators.joins import Lookup
 from foldwise.operators.scaling import Chain
 from foldwise.plans.class_vectors import FIRST_NETWORK, sound_vectors
 from foldwise.plans.cohort import labelled_patients
-from foldwise.plans.job import Job, Source
+from foldwise.plans.job import Job, Source, locate
 from foldwise.plans.outcomes import VITALS_ALPHA, VITALS_RATIO
 from foldwise.plans.patient_features import summarize_patients, summary_scaling
+from foldwise.plans.photos import classify
 from foldwise.plans.readings import readings
 from foldwise.runtime import materialize, spread
+from foldwise.sources import files
 from foldwise.sources.model_store import IncompleteModel, load_model
-from foldwise.sources.schemas import N_CLASSES, PATIENT_HOURS, SIGNALS, TRIPLET_LINES, VITAL_TARGETS
+from foldwise.sources.photos import Decoder, decode_photos, with_contents
+from foldwise.sources.schemas import (
+    BACKBONE_UNITS,
+    N_CLASSES,
+    PATIENT_HOURS,
+    PHOTO_FILES,
+    SIGNALS,
+    TRIPLET_LINES,
+    VITAL_TARGETS,
+)
+from foldwise.sources.tables import is_photo_folder
 from foldwise.streaming.tables import BatchTable, arrivals, drain
 
+PID_BUCKETS = 4096
+PHOTO_CLASS_SCHEMA = "photo_id string, decoded boolean, probs array<float>, class_no int, class_name string"
+
 
 def _saved_vitals_models(job: Job) -> tuple[Chain, dict[str, LinearModel]]:
     """The feature scaling and an elastic net per vital target. They are fitted once; later rows never change them."""
@@ -48,24 +65,25 @@ def stream_vitals_forecast(
     """Keep the vital-sign forecasts of test patients current as their readings arrive.
 
     Returns (pid, n_rows, the four vital targets). A late reading changes how earlier gaps are filled, so no
-    state of fixed size will do. Readings are appended to a table, and each batch recomputes only the
-    patients that it touches.
+    state of fixed size will do. Readings are appended to a table that is clustered by buckets of pids, and each
+    batch reads only the buckets, and recomputes only the patients, that it touches.
     """
     with Job(spark, source, output) as job:
         scaling, models = _saved_vitals_models(job)
         arriving = gaps_to_null(arrivals(job, PATIENT_HOURS, files_per_batch).where("split = 'test'"), SIGNALS)
-        history = BatchTable(spark, job.path("readings"), arriving.schema)
+        arriving = arriving.selectExpr("*", f"pmod(hash(pid), {PID_BUCKETS}) AS bucket")
+        history = BatchTable(spark, job.path("readings"), arriving.schema, clustered_by=["bucket", "line_no"])
         schema = ", ".join(["pid bigint", "n_rows bigint", *[f"{target} double" for target in VITAL_TARGETS]])
         forecasts = BatchTable(spark, job.path("forecasts"), StructType.fromDDL(schema), ["pid"])
         predictions = {t: models[t].prediction() if t in models else F.lit(None).cast("double") for t in VITAL_TARGETS}
 
         def update(rows: DataFrame, batch: int) -> None:
-            history.write(rows.sortWithinPartitions("pid"), batch)
-            touched = history.read(since=batch).select("pid")
-            ((low, high),) = touched.agg(F.min("pid"), F.max("pid")).collect()
-            # The range lets the scan skip old files by their statistics, and the join then picks the patients.
-            stays = history.read().where(F.col("pid").between(low, high))
-            changed = Lookup.of(touched.distinct(), ["pid"], payload_bytes=0).attach(stays, salt_by=["line_no"])
+            history.write(rows, batch)
+            touched = Lookup.of(history.read(since=batch).select("bucket", "pid").distinct(), ["bucket", "pid"], 0)
+            buckets = [str(bucket) for (bucket,) in touched.table.select("bucket").distinct().collect()]
+            # The list is pushed into the scan, which skips the other buckets, and the join then picks the patients.
+            stays = history.read().where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
+            changed = touched.attach(stays, salt_by=["line_no"])
             forecasts.write(scaling.transform(summarize_patients(changed)).withColumns(predictions), batch)
 
         drain(job, arriving, "append", update)
@@ -92,3 +110,43 @@ def stream_triplet_verdicts(
 
         drain(job, arrivals(job, TRIPLET_LINES, files_per_batch).where("split = 'test'"), "append", answer)
         return verdicts.read()
+
+
+def stream_photo_classes(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    decoder: Decoder | None = None,
+    model: FrozenModel | None = None,
+    side: int = 224,
+    photos_per_call: int = PHOTOS_PER_CALL,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Decode and classify every arriving '.jpg' file once, and append its class probabilities to a table.
+
+    Returns (photo_id, decoded, probs, class_no, class_name); files that do not decode have nulls and are also set
+    aside. The input is a growing table of files or a folder of the files themselves. Spark's file stream passes over
+    empty files and names such as _DSC0001.jpg, so from a folder each run takes whatever the table still lacks.
+    """
+    with Job(spark, source, output) as job:
+        backbone = Backbone.of(job.read(BACKBONE_UNITS))
+        classes = BatchTable(spark, job.path("classes"), StructType.fromDDL(PHOTO_CLASS_SCHEMA))
+
+        def append(photo_files: DataFrame, batch: int) -> None:
+            photos = materialize(decode_photos(photo_files, decoder))
+            classified = classify(spread(photos.where("decoded")), backbone, model, side, photos_per_call)
+            undecoded = photos.where("NOT decoded").select("photo_id", "decoded")
+            classes.write(classified.withColumn("decoded", F.lit(True)).unionByName(undecoded, True), batch)
+
+        paths = locate(spark, source, PHOTO_FILES)
+        if is_photo_folder(spark, PHOTO_FILES, paths[0]):
+            listed = files.listing(spark, *paths).withColumn("photo_id", item_id(F.col("file_name")))
+            new = materialize(listed.dropna(subset="photo_id").join(classes.read(), "photo_id", "left_anti"))
+            if not new.isEmpty():
+                append(with_contents(new), classes.n_batches())
+        else:
+            drain(job, arrivals(job, PHOTO_FILES, files_per_batch), "append", append)
+        table = classes.read()
+        job.set_aside("photo_files", table.where("NOT decoded").selectExpr("photo_id", "'no JPEG picture' AS reason"))
+        return table

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,7 +18,12 @@ from foldwise.sources.schemas import Table
 from foldwise.sources.tables import conform
 
 BATCH = "_batch"
-BATCHES_PER_SNAPSHOT = 32
+# So many batches are merged into a run, and so many runs into a longer one.
+FAN_IN = 32
+# A lower bound on the number of complete batches, which spares readers a listing of all folders.
+PROGRESS_FILE = "_batches"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # By default Spark ignores a file that is a week older than the newest one.
 NO_AGE_LIMIT = "36500d"
 
@@ -44,69 +48,101 @@ def arrivals(job: Job, table: Table, files_per_batch: int | None) -> DataFrame:
     return reduce(DataFrame.union, [_file_stream(job.spark, path, table, files_per_batch) for path in paths])
 
 
-def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's first row, however late its copies come.
-
-    Spark shuffles every row for this, so copies are thinned out beforehand in the batches they arrive in.
-    """
-
-    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(keys))
-
-
-def drain(job: Job, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> None:
+def drain(
+    job: Job, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], state_on_disk: bool = False
+) -> None:
     """Hand everything that has arrived since the job last ran to `handle`, batch by batch, and stop.
 
     Progress and state are kept below the job's output. After a crash, the last batch is handed over again
-    with the same number, so `handle` must be idempotent.
+    with the same number, so `handle` must be idempotent. With `state_on_disk`, state is held by RocksDB and not on
+    the executors' heaps, unless the session has chosen a store.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", job.path("progress"))
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    chooses_store = state_on_disk and job.spark.conf.get(STATE_STORE_SETTING, None) is None
+    if chooses_store:
+        job.spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
+    try:
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    finally:
+        if chooses_store:
+            job.spark.conf.unset(STATE_STORE_SETTING)
+    query.awaitTermination()
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table with one folder per batch. With `keys`, a later row replaces earlier ones of the same key.
+    """A table to which batches are added in order. With `keys`, a later row replaces earlier ones of the same key.
 
-    A batch counts once its folder is complete, and is never written twice. A batch costs only what it
-    changes; from time to time a keyed table is merged into a snapshot, from which readers then start.
+    A batch counts once its folder is complete, and is never written twice. Batches are merged into ever longer runs,
+    so a reader opens a number of folders, and a row is rewritten a number of times, that grow with the logarithm of
+    the batches. Runs are sorted by `clustered_by`, so that a filter on it skips most of their bytes. Merged folders
+    are removed if this very table object wrote them, and otherwise just never read again.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str] = ()
+    clustered_by: Sequence[str] = ()
+    _made: files.OwnTables = field(default_factory=files.OwnTables)
+
+    def _path(self, batches: range) -> str:
+        return f"{self.folder}/batch-{batches[0]}" + f"-to-{batches[-1]}" * (len(batches) > 1)
+
+    def _is_complete(self, batches: range) -> bool:
+        return files.exists(self.spark, f"{self._path(batches)}/_SUCCESS")
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, f"{self.folder}/{kind}-*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
+    def _stored(self, batches: range) -> list[range]:
+        """The complete folders that cover a run: its own, or else those of its parts."""
+        if len(batches) == 1 or self._is_complete(batches):
+            return [batches]
+        size = 1
+        while size * FAN_IN < len(batches):
+            size *= FAN_IN
+        return [run for first in range(0, len(batches), size) for run in self._stored(batches[first : first + size])]
 
-    def _current(self) -> DataFrame:
-        snapshot = self._complete("snapshot")[-1:]
-        later = [batch for batch in self._complete("batch") if batch > max(snapshot, default=-1)]
-        paths = [f"{self.folder}/snapshot-{n}" for n in snapshot] + [f"{self.folder}/batch-{n}" for n in later]
+    def _merged(self, runs: Sequence[range]) -> DataFrame:
         schema = StructType([*self.schema, *StructType.fromDDL(f"{BATCH} bigint")])
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, schema, [])
-        if not self.keys or len(paths) < 2:
+        if not runs:
+            return small_frame(self.spark, schema, [])
+        rows = self.spark.read.schema(schema).parquet(*map(self._path, runs))
+        if not self.keys or len(runs) < 2:
             return rows
-        return first_per_group(rows.selectExpr("*", f"-{BATCH} AS _age"), self.keys, ["_age"], 1, "_rank")
+        aged = rows.selectExpr("*", f"-{BATCH} AS _age")
+        return first_per_group(aged, self.keys, ["_age"], 1, "_rank").select(*schema.names)
+
+    def _store(self, rows: DataFrame, batches: range) -> None:
+        self._made.write(rows.sortWithinPartitions(*self.clustered_by) if self.clustered_by else rows, self._path(batches))
+
+    def n_batches(self) -> int:
+        """How many batches are complete, which is also the number of the next one."""
+        count = int(files.read_text(self.spark, f"{self.folder}/{PROGRESS_FILE}") or 0)
+        if not count:
+            markers = files.matching(self.spark, f"{self.folder}/batch-*/_SUCCESS")
+            return max((int(marker.split("/")[-2].split("-")[-1]) + 1 for marker in markers), default=0)
+        while self._is_complete(range(count, count + 1)):
+            count += 1
+        return count
 
     def read(self, since: int = 0) -> DataFrame:
         """The table as of the last complete batch, or only its rows that batch `since` or a later one wrote."""
-        return self._current().where(f"{BATCH} >= {since}").select(*self.schema.names)
+        count = self.n_batches()
+        runs = [run for run in (self._stored(range(count)) if count else ()) if run.stop > since]
+        return self._merged(runs).where(f"{BATCH} >= {since}").select(*self.schema.names)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Append or upsert the rows of one batch, unless that has been done."""
-        path = f"{self.folder}/batch-{batch}"
-        if files.exists(self.spark, f"{path}/_SUCCESS"):
+        """Append or upsert the rows of one batch, unless that has been done, and merge the runs that it completes."""
+        if batch < self.n_batches():
             # A repeated batch must still be computed, because that is what advances the stream's state.
             rows.write.format("noop").mode("append").save()
         else:
-            files.write_table(rows.selectExpr(*self.schema.names, f"{batch}L AS {BATCH}"), path)
-        snapshot = f"{self.folder}/snapshot-{batch}"
-        is_due = self.keys and (batch + 1) % BATCHES_PER_SNAPSHOT == 0
-        if is_due and not files.exists(self.spark, f"{snapshot}/_SUCCESS"):
-            files.write_table(self._current().select(*self.schema.names, BATCH), snapshot)
+            self._store(rows.selectExpr(*self.schema.names, f"{batch}L AS {BATCH}"), range(batch, batch + 1))
+        files.write_text(self.spark, f"{self.folder}/{PROGRESS_FILE}", str(self.n_batches()))
+        size = FAN_IN
+        while (batch + 1) % size == 0:
+            run = range(batch + 1 - size, batch + 1)
+            if (parts := self._stored(run)) != [run]:
+                merged = self._merged(parts)
+                self._store(merged.repartitionByRange(*self.clustered_by) if self.clustered_by else merged, run)
+                self._made.remove(self.spark, map(self._path, parts))
+            size *= FAN_IN

@@ -1,13 +1,13 @@
 import shutil
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from foldwise.plans.outcomes import vitals_elastic_net_weights
 from foldwise.plans.patient_features_sql import PATIENT_SUMMARY_FEATURES
+from foldwise.plans.photos import photo_class_probabilities, photo_folder_ingest
 from foldwise.runtime import small_frame
 from foldwise.sources.schemas import RIDGE_FEATURES
 from foldwise.streaming import final_state_sql, monitors, scoring, tables
@@ -52,8 +52,10 @@ def in_instalments(spark, restored, tmp_path, monkeypatch):
     ],
     ids=["patients", "forecasts", "triplets"],
 )
-def test_the_final_state_agrees_with_its_sql(in_instalments, restored, job, table, statement):
+def test_the_final_state_agrees_with_its_sql(in_instalments, restored, tmp_path, job, table, statement):
     assert_same_table(in_instalments(job, table).toArrow(), run_sql(statement, restored))
+    settings = (tmp_path / "out" / "progress" / "offsets" / "0").read_text()
+    assert (tables.STATE_ON_DISK in settings) == (job is monitors.stream_forecast_monitor)
 
 
 def test_refitted_weights_equal_one_fit_on_all_rows(in_instalments, restored):
@@ -80,13 +82,25 @@ def test_forecasts_equal_those_from_the_whole_table(spark, in_instalments, resto
         np.testing.assert_allclose(found[target], features @ model.weight.to_numpy() + model.intercept.iloc[0])
 
 
-def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
-    batches = [[(1, "old"), (2, "old")], [(2, "new"), (3, "old")], [(3, "new")]]
-    table, expected = tables.BatchTable(spark, str(tmp_path), StructType.fromDDL("k int, v string"), ["k"]), {}
-    assert table.read().count() == 0
-    for number, rows in enumerate(batches):
+def test_arriving_photos_get_the_classes_of_the_batch_jobs(spark, in_instalments, restored, tmp_path):
+    found = to_pandas(in_instalments(scoring.stream_photo_classes, "photo_files"), "photo_id")
+    ingested = photo_folder_ingest(spark, restored)
+    assert found[["photo_id", "decoded"]].equals(to_pandas(ingested.select("photo_id", "decoded"), "photo_id"))
+    ingested.selectExpr("*", "3 AS channels").write.parquet(f"{tmp_path}/pixels")
+    source = {"photo_pixels": tmp_path / "pixels", "backbone_units": restored / "backbone_units.parquet"}
+    expected = to_pandas(photo_class_probabilities(spark, source), "photo_id")
+    np.testing.assert_array_equal(np.stack(found.probs.dropna()), np.stack(expected.probs))
+
+
+def test_batches_are_merged_and_only_folders_of_the_same_run_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 2)
+    earlier, later = (tables.BatchTable(spark, str(tmp_path), StructType.fromDDL("k int, v int"), ["k"]) for _ in "12")
+    expected = {}
+    assert earlier.read().count() == 0
+    for number, table in enumerate([earlier, *[later] * 6]):
+        rows = [(number, number), (number + 1, number)]
         table.write(small_frame(spark, table.schema, rows), number)
         expected.update(rows)
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(pd.read_parquet(tmp_path / "snapshot-1")) == 3
+    assert sorted(later.read(since=6).collect()) == rows
+    assert {path.name for path in tmp_path.glob("batch-*")} == {"batch-0", "batch-0-to-3", "batch-4-to-5", "batch-6"}
