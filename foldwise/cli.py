@@ -15,6 +15,7 @@ from foldwise.plans import (
     forecasts,
     mean_regression,
     outcomes,
+    panels,
     patient_features,
     photos,
     proteins,
@@ -36,6 +37,7 @@ JOB_MODULES = (
     sampling,
     readings,
     patient_features,
+    panels,
     outcomes,
     forecasts,
     proteins,
@@ -54,9 +56,12 @@ OPTION_KINDS = {
     "int | None": {"type": int},
     "float": {"type": float},
     "str": {"type": str},
+    "str | None": {"type": str},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Sequence[float]": {"type": float, "nargs": "+"},
     "Sequence[int]": {"type": int, "nargs": "+"},
+    "Sequence[str]": {"nargs": "*"},
+    "Sequence[str] | None": {"nargs": "*"},
 }
 
 

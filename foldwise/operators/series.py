@@ -162,10 +162,36 @@ def entity_mean(df: DataFrame, keys: Sequence[str], names: Sequence[str]) -> Dat
     return df.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *[F.expr(f"avg(`{n}`) AS `{n}`") for n in names])
 
 
-def entity_gradient(df: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Per entity, after filling forward and then backward: each mean, and `gradient_<name>`.
+def entity_gradient(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], fill: bool = True
+) -> DataFrame:
+    """Per entity: each mean, and `gradient_<name>`, the mean change from row to row.
+
+    With `fill`, gaps are first filled forward and then backward. Without, a change counts only between two
+    neighbouring rows that both have the value. Rows that tie in `order` must be equal in `names`.
+    """
+    if fill:
+        return _filled_gradient(df, keys, order, names)
+    copies = {f"gradient_{name}": sql.quoted(name) for name in names}
+    needed = df.selectExpr(*map(sql.quoted, dict.fromkeys([*keys, *order, *names])))
+    changes = difference(replace_columns(needed, copies), keys, order, list(copies))
+    return entity_mean(changes, keys, [*names, *copies]).drop("n_rows")
+
+
+def summarize_entities(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], trended: Sequence[str], fill: bool
+) -> DataFrame:
+    """Per entity: `n_rows`, the mean of all `names` and the `entity_gradient` of the `trended` ones.
+
+    Only the trended signals need their rows in order. The others are averaged before the shuffle.
+    """
+    plain = entity_mean(df, keys, [name for name in names if name not in trended])
+    return plain.join(entity_gradient(df, keys, order, trended, fill), list(keys)) if trended else plain
+
+
+def _filled_gradient(df: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The changes of a filled series telescope to (last - first) / (rows - 1).
 
-    The gradient is the mean change from row to row, which telescopes to (last - first) / (rows - 1).
     Each block sums what it can fill by itself; its leading gaps are settled among the block totals.
     """
     rows = f"PARTITION BY {sql.listed([*keys, BLOCK])} ORDER BY {sql.listed(order)}"

@@ -28,7 +28,7 @@ from foldwise.sources.text import write_numbers
 TERM_SQL = basis_terms(BASIS_FEATURES)
 TERMS = numbered("term", len(TERM_SQL))
 
-# The penalties that each search tries, as (least, greatest, how many evenly spaced).
+# The `grid` of penalties that each search tries by default, as (least, greatest, how many evenly spaced).
 RIDGE_GRID = (0.01, 100.0, 1000)
 LEAVE_ONE_OUT_GRID = (0.01, 50.0, 1000)
 NESTED_GRID = (0.001, 0.1, 10_000)
@@ -37,6 +37,12 @@ LASSO_GRID = (0.001, 0.01, 100)
 RATIOS = (0.001, 0.01, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9, 0.99, 0.999)
 
 
+def _penalties(grid: Sequence[float]) -> np.ndarray:
+    if len(grid) != 3 or not 0 <= grid[0] <= grid[1] or grid[2] < 1:
+        raise ValueError(f"a grid is (least penalty, greatest penalty, how many), not {grid}")
+    return np.linspace(grid[0], grid[1], int(grid[2]))
+
+
 def _usable_rows(job: Job) -> DataFrame:
     """The rows whose target and terms are all finite, still as five features so that shuffles stay narrow."""
     complete, incomplete = split_complete(job.read(BASIS_SAMPLES), ["y", *BASIS_FEATURES])
@@ -68,35 +74,46 @@ def basis_expansion(spark: SparkSession, source: Source, output: str | None = No
         return expanded.selectExpr("*", "y IS NOT NULL AND forall(terms, term -> term IS NOT NULL) AS complete")
 
 
-def basis_ridge_weights(spark: SparkSession, source: Source, output: str | None = None, *, folds: int = 5) -> DataFrame:
+def basis_ridge_weights(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    grid: Sequence[float] = RIDGE_GRID,
+    folds: int = 5,
+) -> DataFrame:
     """Choose the ridge penalty by the mean R-squared over consecutive folds, refit, and write the weights.
 
     Returns (term_no, weight, alpha, cv_r2).
     """
     with Job(spark, source, output) as job:
         folded = _with_terms(kfold(_usable_rows(job), ["id"], folds))
-        tuned = tune_ridge(folded, TERMS, "y", np.linspace(*RIDGE_GRID), folds)
+        tuned = tune_ridge(folded, TERMS, "y", _penalties(grid), folds)
         return _deliver(job, tuned.model, alpha=tuned.alpha, cv_r2=tuned.score)
 
 
-def basis_ridge_loo_weights(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def basis_ridge_loo_weights(
+    spark: SparkSession, source: Source, output: str | None = None, *, grid: Sequence[float] = LEAVE_ONE_OUT_GRID
+) -> DataFrame:
     """Choose the ridge penalty by leave-one-out error, refit, and write the weights and each row's error.
 
     Returns (term_no, weight, alpha, loo_mse).
     """
     with Job(spark, source, output) as job:
         rows = _with_terms(_usable_rows(job))
-        tuned, row_error = tune_ridge_loo(rows, TERMS, "y", np.linspace(*LEAVE_ONE_OUT_GRID))
+        tuned, row_error = tune_ridge_loo(rows, TERMS, "y", _penalties(grid))
         job.report("left_out_errors", rows.select("id", row_error.alias("squared_error")))
         return _deliver(job, tuned.model, alpha=tuned.alpha, loo_mse=tuned.score)
 
 
-def basis_loo_penalty_curve(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def basis_loo_penalty_curve(
+    spark: SparkSession, source: Source, output: str | None = None, *, grid: Sequence[float] = LEAVE_ONE_OUT_GRID
+) -> DataFrame:
     """How training error, weight size and leave-one-out error change with the ridge penalty.
 
     Returns (alpha_no, alpha, train_mse, weight_norm, loo_mse).
     """
-    alphas = np.linspace(*LEAVE_ONE_OUT_GRID)
+    alphas = _penalties(grid)
     with Job(spark, source, output) as job:
         rows = _with_terms(_usable_rows(job))
         factor = table_factor(rows, TERMS, "y")
@@ -112,6 +129,7 @@ def basis_nested_cv_report(
     source: Source,
     output: str | None = None,
     *,
+    grid: Sequence[float] = NESTED_GRID,
     folds: int = 10,
     repeats: int = 10,
     seed: int = 42,
@@ -123,7 +141,7 @@ def basis_nested_cv_report(
     """
     with Job(spark, source, output) as job:
         placed = _with_terms(materialize(with_position(_usable_rows(job), ["id"])))
-        outer = nested_cv_rmse(placed, TERMS, "y", np.linspace(*NESTED_GRID), folds, repeats, seed)
+        outer = nested_cv_rmse(placed, TERMS, "y", _penalties(grid), folds, repeats, seed)
         report = [
             (scheme, *fold, np.mean([rmse for *_, rmse in members]))
             for scheme, members in {"single": outer[:folds], "repeated": outer}.items()
@@ -155,14 +173,21 @@ def basis_least_squares_report(
         return _deliver(job, model.result(), cv_rmse=cv_rmse)
 
 
-def basis_lasso_weights(spark: SparkSession, source: Source, output: str | None = None, *, folds: int = 2) -> DataFrame:
+def basis_lasso_weights(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    grid: Sequence[float] = LASSO_GRID,
+    folds: int = 2,
+) -> DataFrame:
     """Choose a lasso penalty by cross-validation, and write the sparse weights and every candidate's error.
 
     Returns (term_no, weight, alpha, cv_mse).
     """
     with Job(spark, source, output) as job:
         folded = _with_terms(kfold(_usable_rows(job), ["id"], folds))
-        tuned = tune_lasso(folded, TERMS, "y", np.linspace(*LASSO_GRID), folds)
+        tuned = tune_lasso(folded, TERMS, "y", _penalties(grid), folds)
         candidates = zip(tuned.alphas, tuned.scores, strict=True)
         job.report("candidates", small_frame(spark, "alpha double, cv_mse double", candidates))
         return _deliver(job, tuned.model, alpha=tuned.alpha, cv_mse=tuned.score)

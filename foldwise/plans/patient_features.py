@@ -18,7 +18,7 @@ from foldwise.operators.columns import numbered, to_long
 from foldwise.operators.neighbours import impute_knn, nearest_donors
 from foldwise.operators.profile import filter_by_availability
 from foldwise.operators.scaling import Chain, Standardizer, impute_and_standardize, standardize
-from foldwise.operators.series import entity_gradient, entity_mean, unstack_steps
+from foldwise.operators.series import summarize_entities, unstack_steps
 from foldwise.plans.job import Job, Source
 from foldwise.plans.readings import PATIENT, TIME, TRENDED, patient_means, readings
 from foldwise.runtime import materialize
@@ -44,7 +44,7 @@ class Features:
 
 
 def _keeping_raw(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.selectExpr(*PATIENT, *names, *[f"{name} AS raw_{name}" for name in names])
+    return df.selectExpr(*PATIENT, *map(sql.quoted, names), *[f"`{name}` AS `raw_{name}`" for name in names])
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -52,12 +52,8 @@ def _train(df: DataFrame) -> DataFrame:
 
 
 def summarize_patients(hours: DataFrame) -> DataFrame:
-    """Per patient: `n_rows` and the SUMMARY_FEATURES before imputing.
-
-    Only the five trended signals need their rows in order. The others are averaged before the shuffle.
-    """
-    plain = entity_mean(hours, PATIENT, [name for name in SIGNALS if name not in TRENDED])
-    return plain.join(entity_gradient(hours, PATIENT, TIME, TRENDED), list(PATIENT))
+    """Per patient: `n_rows` and the SUMMARY_FEATURES before imputing."""
+    return summarize_entities(hours, PATIENT, TIME, SIGNALS, TRENDED, fill=True)
 
 
 def summary_scaling(train_summary: DataFrame) -> Chain:
@@ -65,11 +61,18 @@ def summary_scaling(train_summary: DataFrame) -> Chain:
     return impute_and_standardize(train_summary, SUMMARY_FEATURES)
 
 
-def summary_features(job: Job) -> Features:
-    """Signal means and vital-sign gradients, imputed with the mean and then scaled."""
-    hours = readings(job)
-    summary = cache(lambda: materialize(summarize_patients(hours)))
-    scaling = job.fitted("summary_scaling", lambda: summary_scaling(_train(summary())))
+def summary_features(
+    job: Job, signals: Sequence[str] = SIGNALS, trended: Sequence[str] = TRENDED, fill: bool = True
+) -> Features:
+    """Signal means and the gradients of those that are `trended`, imputed with the mean and then scaled."""
+    hours, trended = readings(job, signals), [name for name in trended if name in signals]
+    offered = [*signals, *[f"gradient_{name}" for name in trended]]
+    summary = cache(lambda: materialize(summarize_entities(hours, PATIENT, TIME, signals, trended, fill)))
+
+    def fit() -> Chain:
+        return impute_and_standardize(_train(summary()), offered)
+
+    scaling = job.fitted("summary_scaling", fit, offered=offered, fill=fill)
     names = scaling.stages[-1].columns
     table = job.stage("summary_features", lambda: scaling.transform(_keeping_raw(summary(), names)), by=["split"])
     return Features(table, names)
@@ -117,13 +120,22 @@ def wide_features(job: Job) -> Features:
     return Features(job.stage("wide_features", completed, by=["split"]), list(cells))
 
 
-def patient_summary_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def patient_summary_features(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    signals: Sequence[str] = SIGNALS,
+    trended: Sequence[str] = TRENDED,
+    fill: bool = True,
+) -> DataFrame:
     """Each patient's signal means and vital-sign gradients, imputed and scaled.
 
-    Returns (split, pid, feature, raw, value), where `raw` is the figure before imputing.
+    Returns (split, pid, feature, raw, value), where `raw` is the figure before imputing. The input has to hold
+    the `signals`. With `fill`, those that are `trended` are carried over their gaps first.
     """
     with Job(spark, source, output) as job:
-        features = summary_features(job)
+        features = summary_features(job, signals, trended, fill)
         long = to_long(features.table, PATIENT, features.names, "feature", raw="`raw_{}`", value="`{}`")
         return long.selectExpr(*PATIENT, "feature", "double(raw)", "double(value)")
 

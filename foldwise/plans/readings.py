@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from foldwise.operators.scaling import impute_median
 from foldwise.plans.job import Job, Source
 from foldwise.runtime import materialize, small_frame
 from foldwise.sources.delimited import write_csv
-from foldwise.sources.schemas import PATIENT_HOURS, PATIENT_LABELS, SIGNALS, TARGETS, VITALS
+from foldwise.sources.schemas import PATIENT_HOURS, PATIENT_LABELS, SIGNALS, TARGETS, VITALS, patient_hours
 
 # The same pid in both splits is two patients. A patient's rows run by hour, and then by arrival.
 PATIENT = ("split", "pid")
@@ -25,9 +27,9 @@ TRENDED = ("rrate", "heartrate", "abpm", "abpd", "spo2")
 MEDIAN_RANK_ERROR = 0.0002
 
 
-def readings(job: Job) -> DataFrame:
-    """The hourly readings, with every kind of gap as null."""
-    return gaps_to_null(job.read(PATIENT_HOURS), SIGNALS)
+def readings(job: Job, signals: Sequence[str] = SIGNALS) -> DataFrame:
+    """The hourly readings of these signals, with every kind of gap as null."""
+    return gaps_to_null(job.read(patient_hours(signals)), signals)
 
 
 def patient_means(hours: DataFrame) -> DataFrame:
@@ -174,13 +176,14 @@ def feature_screening(
         shares, variances = ({row.feature: row[figure] for row in stats} for figure in ("availability", "variance"))
         common = [name for name in SIGNALS if shares.get(name, 0) > least_share]
         partners = profile.redundant_columns(train, common, most_correlation)
+        varied = profile.filter_by_variance(train, common, least_variance)
 
         def verdict(name: str) -> str:
             if name not in common:
                 return "rare"
             if name in partners:
                 return "correlated"
-            return "flat" if variances[name] is None or variances[name] <= least_variance else "kept"
+            return "kept" if name in varied else "flat"
 
         job.write(means.select(*PATIENT, *[name for name in SIGNALS if verdict(name) == "kept"]), "screened_means")
         rows = [(name, shares.get(name), variances.get(name), verdict(name), partners.get(name)) for name in SIGNALS]

@@ -56,16 +56,18 @@ def _doubles(names: Iterable[str]) -> dict[str, str]:
     return dict.fromkeys(names, "double")
 
 
+def patient_hours(signals: Iterable[str]) -> Table:
+    """Hourly readings of any signals."""
+    keys = {"line_no": "bigint", "split": "string", "pid": "bigint", "hour_no": "int"}
+    return Table("patient_hours", keys | _doubles(signals), tuple(keys))
+
+
 MEAN_SAMPLES = Table(
     "mean_samples", {"id": "bigint", "split": "string", **_doubles(["y", *MEAN_FEATURES])}, ("id", "split"), ("y",)
 )
 RIDGE_SAMPLES = Table("ridge_samples", {"line_no": "bigint", **_doubles(["y", *RIDGE_FEATURES])}, ("line_no",))
 BASIS_SAMPLES = Table("basis_samples", {"id": "bigint", **_doubles(["y", *BASIS_FEATURES])}, ("id",))
-PATIENT_HOURS = Table(
-    "patient_hours",
-    {"line_no": "bigint", "split": "string", "pid": "bigint", "hour_no": "int", **_doubles(SIGNALS)},
-    ("line_no", "split", "pid", "hour_no"),
-)
+PATIENT_HOURS = patient_hours(SIGNALS)
 PATIENT_LABELS = Table("patient_labels", {"pid": "bigint", **_doubles(TARGETS)}, ("pid",))
 PATIENT_FORECASTS = Table(
     "patient_forecasts", {"submission_id": "bigint", "pid": "bigint", **_doubles(TARGETS)}, ("submission_id", "pid")

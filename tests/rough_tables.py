@@ -30,6 +30,11 @@ ODD_ROWS = {
         {"line_no": 2**62, "split": "test", "pid": -5, "hour_no": 1},
         {"line_no": -1, "split": "train", "pid": 2**62, "hour_no": 7, "age": 50.0},
     ],
+    "lineitem": [
+        {"l_orderkey": 1, "l_quantity": 3.0},
+        {"l_orderkey": 1, "l_partkey": -1},
+        *[{"l_orderkey": at % 7, "l_partkey": 5, "l_quantity": at % 5 or None, "l_tax": at % 3} for at in range(3000)],
+    ],
     "patient_forecasts": [{"submission_id": -(2**40), "pid": -99}],
     "patient_labels": [{"pid": 2**62, "label_ast": -1.5, "label_sepsis": 1e30}],
     "basis_samples": [{"id": -1, "y": 1.0, "x1": 800.0, "x2": 0.0, "x3": 0.0, "x4": 0.0, "x5": -1e200}],
@@ -54,7 +59,7 @@ def _roughened(name: str, table: pa.Table) -> pa.Table:
 
 
 def write_rough_tables(source: Path, target: Path, n_files: int) -> Path:
-    for name in (table.name for table in TABLES):
+    for name in ["lineitem", *[table.name for table in TABLES]]:
         table = _roughened(name, pq.read_table(source / f"{name}.parquet"))
         (target / f"{name}.parquet").mkdir()
         order = np.random.default_rng(n_files).permutation(len(table))

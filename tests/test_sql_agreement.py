@@ -8,6 +8,7 @@ from foldwise.cli import jobs
 from foldwise.plans import (
     class_vectors_sql,
     forecasts_sql,
+    panels_sql,
     patient_features_sql,
     proteins_sql,
     readings_sql,
@@ -22,6 +23,7 @@ MODULES = (
     sampling_sql,
     readings_sql,
     patient_features_sql,
+    panels_sql,
     forecasts_sql,
     class_vectors_sql,
     triplets_sql,
