@@ -3,10 +3,11 @@
 1. Equal texts collapse into one node before anything is paired.
 2. Nodes that agree in a band of their signatures share a bucket. A bucket is never expanded into all its pairs:
    its members are compared with a few pivots, the pivots leave, and the bucket is settled as soon as the rest are
-   all in one class. A group of near copies of any size usually settles in a pass or two.
-3. Buckets that stay open are crowded with texts that share a passage but little else. Their members are dealt anew
-   by their rarest shingles, which two texts above the threshold are certain to share (prefix filtering, Bayardo and
-   others, 2007), and the passes go on with ever more pivots until every bucket is settled.
+   all in one class. One such pass settles most buckets, however large.
+3. Buckets that stay open hold texts that share a passage, or copies that have drifted too far. Their members are
+   dealt anew by their rarest shingles, which two texts above the threshold are certain to share, and those that have
+   too little left to share drop out (prefix and positional filtering, Xiao and others, 2008). The passes then go on
+   with ever more pivots until every bucket is settled.
 
 So the classes are those that verifying every pair of every bucket would give; nothing is capped.
 """
@@ -33,13 +34,14 @@ from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import first_per_group
 from foldwise.runtime import parallelism
 
-# The pivots that a band bucket expects in each pass beside its first, and their growth from pass to pass after that.
-BAND_PIVOTS = (0, 8)
-PIVOT_GROWTH = 8
+# A bucket with at most so many members outside its largest class takes them all as pivots, and settles at once.
+FEW_OUTSIDERS = 3
+PIVOT_GROWTH = 16
 TILE_SHINGLES = 4_000_000
 MIN_TILE_PAIRS = 200
 # A similarity of exactly the threshold must pass however its sum is rounded.
 ROUNDING_SLACK = 1e-9
+SKETCH = "struct<size: long, peak: double, buckets: array<long>>"
 
 
 @dataclass(frozen=True)
@@ -64,13 +66,13 @@ def _digest(text: Column) -> Column:
 def _sketch(similarity: Similarity, chunk: list[str]) -> pa.Array:
     shingles = Shingles.of(chunk, similarity.shingle_words)
     keys = band_keys(shingles, similarity.bands, similarity.rows, similarity.seed)
-    return pa.StructArray.from_arrays([np.diff(shingles.offsets), to_lists(keys, pa.int64())], ["size", "buckets"])
+    figures = [np.diff(shingles.offsets), np.maximum.reduceat(shingles.shares(), shingles.offsets[:-1])]
+    return pa.StructArray.from_arrays([*figures, to_lists(keys, pa.int64())], ["size", "peak", "buckets"])
 
 
 def _weighted_shingles(similarity: Similarity, chunk: list[str]) -> pa.Array:
     shingles = Shingles.of(chunk, similarity.shingle_words)
-    shares = shingles.counts / np.add.reduceat(shingles.counts, shingles.offsets[:-1])[shingles.owners()]
-    entries = pa.StructArray.from_arrays([shingles.hashes.view(np.int64), shares], ["bucket", "share"])
+    entries = pa.StructArray.from_arrays([shingles.hashes.view(np.int64), shingles.shares()], ["bucket", "share"])
     return pa.ListArray.from_arrays(shingles.offsets.astype(np.int32), entries)
 
 
@@ -99,8 +101,9 @@ def _verify_tile(similarity: Similarity, pairs: pa.Table, contents: pa.Table) ->
 class _Linker:
     """The classes found so far among the nodes whose stored `contents` (node, size, draw, text) it is given.
 
-    A bucket member is a row (bucket, node, size, draw, rest). `draw` is a fixed random number below 1, and `rest` is
-    the most of its weight that the node can share with another member.
+    A bucket member is a row (bucket, node, size, draw, n_rest, rest, peak). `draw` is a fixed random number below 1.
+    The node can share at most `n_rest` shingles with another member. Together they have the share `rest` of its
+    weight, and none of them more than `peak`.
     """
 
     def __init__(self, contents: DataFrame, similarity: Similarity, store: Store):
@@ -109,6 +112,7 @@ class _Linker:
         self.roots = contents.selectExpr("node", "node AS root").limit(0)
 
     def _may_link(self, rest: str, other_rest: str) -> str:
+        """Whether two texts that have at most these shares of their weights in common can reach the threshold."""
         return f"1 / (1 / {rest} + 1 / {other_rest} - 1) >= {self._least}"
 
     def _unsettled(self, members: DataFrame, pivots: int) -> DataFrame:
@@ -118,24 +122,26 @@ class _Linker:
         """
         labelled = members.join(self.roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
         labelled = labelled.withColumn("priority", F.expr(f"rest + {number(ROUNDING_SLACK)} * draw"))
-        classes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"), *[F.max(name).alias(name) for name in ("draw", "priority")])
+        highest = [F.max(name).alias(name) for name in ("draw", "priority", "peak")]
+        classes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"), *highest)
         buckets = classes.groupBy("bucket").agg(
             F.expr("max_by(label, n + draw) AS largest"),
             F.expr("sum(n) - max(n) AS outsiders"),
             F.expr("max(priority) AS top_priority"),
+            F.expr("max(peak) AS top_peak"),
         )
-        mixed = Lookup.of(buckets.where("outsiders > 0"), ["bucket"], 24).attach(labelled, ["node"], counted_in=members)
-        is_pivot = f"priority = top_priority OR label != largest AND (1 - draw) * outsiders <= {pivots} AS is_pivot"
-        hopeful = mixed.where(self._may_link("rest", "top_priority"))
+        mixed = Lookup.of(buckets.where("outsiders > 0"), ["bucket"], 32).attach(labelled, ["node"], counted_in=members)
+        is_drawn = f"outsiders <= {FEW_OUTSIDERS} OR (1 - draw) * outsiders <= {pivots}"
+        is_pivot = f"priority = top_priority OR label != largest AND ({is_drawn}) AS is_pivot"
+        hopeful = mixed.where(self._may_link("rest", "least(top_priority, n_rest * top_peak)"))
         return self._store(hopeful.selectExpr(*members.columns, "label", is_pivot))
 
     def _pairs(self, members: DataFrame) -> DataFrame:
-        pivots = members.where("is_pivot").selectExpr(
-            "bucket", "node AS pivot", "label AS pivot_label", "size AS pivot_size", "rest AS pivot_rest"
-        )
-        met = Lookup.of(pivots, ["bucket"], 32).attach(members, ["node"])
+        figures = [f"{name} AS pivot_{name}" for name in ("label", "size", "n_rest", "rest", "peak")]
+        pivots = members.where("is_pivot").selectExpr("bucket", "node AS pivot", *figures)
+        met = Lookup.of(pivots, ["bucket"], 48).attach(members, ["node"])
         wanted = met.where("label != pivot_label AND NOT (is_pivot AND node < pivot)")
-        hopeful = wanted.where(self._may_link("rest", "pivot_rest"))
+        hopeful = wanted.where(self._may_link("least(rest, pivot_n_rest * peak)", "least(pivot_rest, n_rest * pivot_peak)"))
         pairs = hopeful.selectExpr("node", "pivot", "label", "pivot_label", "size + pivot_size AS shingles")
         return self._store(pairs.distinct())
 
@@ -148,7 +154,8 @@ class _Linker:
         contents = Lookup.of(needs, ["node"], 8).attach(self._contents.select("node", "text"), ["node"])
         similarity = self._similarity
         together = tiled.groupBy("tile").cogroup(contents.groupBy("needed_in"))
-        return self._store(together.applyInArrow(lambda own, given: _verify_tile(similarity, own, given), "node long, parent long"))
+        links = together.applyInArrow(lambda own, given: _verify_tile(similarity, own, given), "node long, parent long")
+        return self._store(links)
 
     def _merge(self, links: DataFrame) -> None:
         merged = connected_components(links, self._store)
@@ -179,28 +186,29 @@ class _Linker:
         weighted = texts.map_texts(F.col("text"), lambda: partial(_weighted_shingles, similarity), entries)
         shingles = crowded.select("node", "size", "draw", F.inline(weighted))
         shared = Lookup.of(shingles.groupBy("bucket").count().where("count > 1"), ["bucket"], 8)
-        rest = "sum(share) OVER (PARTITION BY node ORDER BY count DESC, bucket ROWS UNBOUNDED PRECEDING) AS rest"
-        ranked = shared.attach(shingles, ["node"]).selectExpr("bucket", "node", "size", "draw", rest)
+        commoner = "OVER (PARTITION BY node ORDER BY count DESC, bucket ROWS UNBOUNDED PRECEDING)"
+        rest = [f"count(*) {commoner} AS n_rest", f"sum(share) {commoner} AS rest", f"max(share) {commoner} AS peak"]
+        ranked = shared.attach(shingles, ["node"]).selectExpr("bucket", "node", "size", "draw", *rest)
         return self._store(ranked.where(f"rest >= {self._least}"))
 
 
 def _classes(work: DataFrame, similarity: Similarity) -> Lookup:
     """From the `digest` of each text that has a copy or a link, to its `class_id` and whether it `leads` that class."""
-    sketch = texts.map_texts(work.text, lambda: partial(_sketch, similarity), "struct<size: long, buckets: array<long>>")
+    sketch = texts.map_texts(work.text, lambda: partial(_sketch, similarity), SKETCH)
     distinct = work.select("digest", "id", sketch.alias("sketch")).groupBy("digest")
     distinct = distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
     draw = f"pmod(xxhash64(digest), {1 << 20}) / {1 << 20} AS draw"
     with scratch_tables(work.sparkSession) as store:
-        nodes = store(distinct.selectExpr("monotonically_increasing_id() AS node", "digest", "id", "copies", draw, "sketch.*"))
-        banded = nodes.selectExpr("explode(buckets) AS bucket", "node", "size", "draw", "1d AS rest")
+        nodes = store(distinct.selectExpr("monotonically_increasing_id() AS node", "*", draw, "sketch.*").drop("sketch"))
+        banded = nodes.selectExpr("explode(buckets) AS bucket", "node", "size", "draw", "size AS n_rest", "1d AS rest", "peak")
         shared = Lookup.of(banded.groupBy("bucket").count().where("count > 1").select("bucket"), ["bucket"], 0)
         members = store(shared.attach(banded, ["node"]))
 
         candidates = nodes.select("digest", "node", "size", "draw").join(members.select("node").distinct(), "node")
         found = Lookup.of(candidates, ["digest"], 24).attach(work.select("digest", "id", "text"), ["id"])
         linker = _Linker(store(found.select("node", "size", "draw", "text").distinct()), similarity, store)
-        if (crowded := linker.settle(members, BAND_PIVOTS)) is not None:
-            linker.settle(linker.by_rare_shingles(crowded), (PIVOT_GROWTH**power for power in count(1)))
+        if (crowded := linker.settle(members, [0])) is not None:
+            linker.settle(linker.by_rare_shingles(crowded), (PIVOT_GROWTH**power - 1 for power in count()))
 
         roots = linker.roots.unionByName(linker.roots.selectExpr("root AS node", "root").distinct())
         classed = nodes.join(roots, "node", "left").where("root IS NOT NULL OR copies > 1")

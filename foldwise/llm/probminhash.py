@@ -49,6 +49,10 @@ class Shingles:
         """The text that each shingle belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
 
+    def shares(self) -> np.ndarray:
+        """Each shingle's share of its text's weight."""
+        return self.counts / np.add.reduceat(self.counts, self.offsets[:-1])[self.owners()]
+
     def bags(self) -> list[Bag]:
         """The hashes and counts of each text."""
         return list(zip(*(np.split(values, self.offsets[1:-1]) for values in (self.hashes, self.counts)), strict=True))
