@@ -125,7 +125,7 @@ def submission_self_check(spark: SparkSession, source: Source, output: str | Non
     counts are null for vital targets. The verdict is the first that applies of 'empty', 'constant', 'one_sided'
     for a flag that never predicts one of its classes, 'gaps', 'out_of_range' and 'ok'.
     """
-    per_flag = {"n_out_of_range": "score NOT BETWEEN 0 AND 1", "n_negative": "score <= 0.5", "n_positive": "score > 0.5"}
+    per_flag = {"n_out_of_range": "score < 0 OR score > 1", "n_negative": "score <= 0.5", "n_positive": "score > 0.5"}
     verdict = """CASE
         WHEN n_gaps = n_rows THEN 'empty'
         WHEN is_constant THEN 'constant'

@@ -112,7 +112,8 @@ class BatchTable:
         return first_per_group(aged, self.keys, ["_age"], 1, "_rank").select(*schema.names)
 
     def _store(self, rows: DataFrame, batches: range) -> None:
-        self._made.write(rows.sortWithinPartitions(*self.clustered_by) if self.clustered_by else rows, self._path(batches))
+        ordered = rows.sortWithinPartitions(*self.clustered_by) if self.clustered_by else rows
+        self._made.write(ordered, self._path(batches))
 
     def n_batches(self) -> int:
         """How many batches are complete, which is also the number of the next one."""
