@@ -64,8 +64,8 @@ def _cells(bins: Sequence[np.ndarray], term: Term) -> np.ndarray:
 def _histogram(cells: np.ndarray, term: Term, labels: np.ndarray, logits: np.ndarray) -> np.ndarray:
     """The sums of the residuals and of the curvatures of the log loss in each cell."""
     predicted, (height, width) = _sigmoid(logits), _shape(term)
-    sums = [np.bincount(cells, amounts, height * width) for amounts in (labels - predicted, predicted * (1 - predicted))]
-    return np.reshape(sums, (2, height, width))
+    amounts = (labels - predicted, predicted * (1 - predicted))
+    return np.reshape([np.bincount(cells, amount, height * width) for amount in amounts], (2, height, width))
 
 
 def _merit(sums: np.ndarray) -> np.ndarray:

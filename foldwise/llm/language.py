@@ -7,7 +7,7 @@ letter n-grams. Viterbi decoding then picks a language per word, paying a penalt
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrow import runs_of
+from foldwise.functions.hashing import scrambled
 from foldwise.llm import expressions, texts
 from foldwise.llm.frames import hand_back, named, set_aside, text_of
 from foldwise.llm.texts import Joined
@@ -115,7 +116,7 @@ class _Words:
 
 
 def _bucket(features: np.ndarray) -> np.ndarray:
-    return (texts.scrambled(features) & (BUCKETS - 1)).astype(np.intp)
+    return (scrambled(features) & (BUCKETS - 1)).astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for language, rows in runs_of(batch["language"].to_numpy()):
             own, tally = batch["text"].take(rows), counts.setdefault(language, np.zeros(BUCKETS + N_SCRIPTS))
-            for chunk in texts.chunks_by_length(own):
+            for chunk in texts.in_chunks(own):
                 words = _Words(own.take(chunk).to_pylist(), alphabet)
                 uses = np.bincount(words.entries)
                 tally[BUCKETS:] += np.bincount(words.scripts, uses, N_SCRIPTS)
@@ -238,12 +239,14 @@ def identify_language(
     of equal ones, the first by name. `score` is its share of the letters times its probability on those words.
     A text that is null or has no letter gets 'und' and 0, and so does every text if the model knows no language.
     """
+
+    def prepare() -> Callable[[list[str]], pa.Array]:
+        return partial(_identify, model, switch_penalty, _Alphabet.build())
+
     work = set_aside(docs, text=text_of(text))
     if model.languages:
         chunk_bytes = 8 * texts.CHUNK_BYTES // max(len(model.languages), 4)
-        found = texts.map_texts(
-            work.text, lambda: partial(_identify, model, switch_penalty, _Alphabet.build()), RESULT, chunk_bytes
-        )
+        found = texts.map_texts(work.text, prepare, RESULT, chunk_bytes, by_length=True)
     else:
         found = F.expr(f"cast(('{UNDETERMINED}', 0d, array()) AS {RESULT})")
     return hand_back(work.withColumn("found", found).select("*", "found.*"), "lang_pred", "score", "spans")

@@ -179,6 +179,7 @@ def mix_sources(
     work = set_aside(docs, id=named(key), text=text_of(text), source=named(source).cast("string"))
     others = [named(working) for working, name in given_columns(work).items() if name.lower() != text.lower()]
     work = work.withColumn("row_key", F.md5(F.to_json(F.struct(F.lit(seed), F.xxhash64("text"), *others))))
+    # This key is never null, and sorts the null source last.
     source_key = "IF(source IS NULL, '1', '0' || source) AS source_key"
     sized = work.selectExpr("row_key", "id", source_key, f"bigint(size({split_words('text')})) AS size")
     runs = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"), F.sum("size").alias("words")))
@@ -188,9 +189,8 @@ def mix_sources(
     placed = materialize(packed.selectExpr("row_key", "copy", "id", "source_key", "size", start))
 
     totals = materialize(runs.groupBy("source_key").agg(F.sum("words").alias("source_size")))
-    ranked = with_position(totals, ["source_key"]).selectExpr(
-        "source_key", "IF(source_key = '1', NULL, substring(source_key, 2)) AS source", "place AS source_no", "source_size"
-    )
+    name = "IF(source_key = '1', NULL, substring(source_key, 2)) AS source"
+    ranked = with_position(totals, ["source_key"]).selectExpr("source_key", name, "place AS source_no", "source_size")
     weighted = materialize(ranked.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
     targets = _with_targets(weighted, budget, max_epochs).selectExpr(
         "*", "bigint(round(target)) AS wanted", f"(source_size + {block_words - 1}) DIV {block_words} AS n_blocks"

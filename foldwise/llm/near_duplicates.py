@@ -79,7 +79,7 @@ def _weighted_shingles(similarity: Similarity, chunk: list[str]) -> pa.Array:
 def _verify_tile(similarity: Similarity, pairs: pa.Table, contents: pa.Table) -> pa.Table:
     """Links (node, parent) between the classes of one tile's similar pairs. Pairs already joined are passed over."""
     nodes, all_texts, bags = contents["node"].to_numpy(), contents["text"].combine_chunks(), {}
-    for chunk in texts.chunks_by_length(all_texts):
+    for chunk in texts.in_chunks(all_texts):
         shingles = Shingles.of(all_texts.take(chunk).to_pylist(), similarity.shingle_words)
         bags.update(zip(nodes[chunk].tolist(), shingles.bags(), strict=True))
     parents: dict[int, int] = {}

@@ -50,9 +50,10 @@ def _bounding_factors(queries: np.ndarray, candidates: np.ndarray, metric: str)
     """Per resolution, two matrices whose rows' inner product is a lower bound on the cost of that pair."""
     keep = (metric == "euclidean") - ROUNDING_SLACK
     cross = -2 if metric == "euclidean" else -1
-    query_norms, norms = (keep * np.square(side).sum(axis=1) for side in (queries, candidates))
+    our_norms = np.column_stack([keep * np.square(queries).sum(axis=1), np.ones(len(queries))])
+    their_norms = np.column_stack([np.ones(len(candidates)), keep * np.square(candidates).sum(axis=1)])
     return [
-        (np.column_stack([cross * ours, query_norms, np.ones(len(ours))]), np.column_stack([theirs, np.ones(len(theirs)), norms]))
+        (np.hstack([cross * ours, our_norms]), np.hstack([theirs, their_norms]))
         for ours, theirs in zip(segment_statistics(queries), segment_statistics(candidates), strict=True)
     ]
 
@@ -92,7 +93,8 @@ def search_block(
     for first in range(0, len(queries), QUERIES_PER_TILE):
         asking, tile = slice(first, first + QUERIES_PER_TILE), slice(0, k + 1)
         while tile.start < len(candidates):
-            rows, columns = _survivors([(ours[asking], theirs[tile]) for ours, theirs in factors], best_costs[asking, -1])
+            in_tile = [(ours[asking], theirs[tile]) for ours, theirs in factors]
+            rows, columns = _survivors(in_tile, best_costs[asking, -1])
             rows, columns = rows + first, columns + tile.start
             costs = _costs(queries, candidates, rows, columns, metric)
             better = (costs < best_costs[rows, -1]) & (columns != own[rows])
@@ -165,7 +167,8 @@ def top_k(
             own = np.where(np.isin(query_ids, ids) & exclude_own, np.searchsorted(ids, query_ids), -1)
             costs, best = search_block(_padded(ours["vector"], width), _padded(theirs["vector"], width), own, k, metric)
         found = best >= 0
-        return pa.table({"query_id": query_ids[found.nonzero()[0]], "neighbour_id": ids[best[found]], "cost": costs[found]})
+        askers = query_ids[found.nonzero()[0]]
+        return pa.table({"query_id": askers, "neighbour_id": ids[best[found]], "cost": costs[found]})
 
     query_tiles = dealt(asking, f"pmod(xxhash64(id), {query_blocks}) * {candidate_blocks}", candidate_blocks, 1)
     candidate_tiles = dealt(offered, f"pmod(xxhash64(id), {candidate_blocks})", query_blocks, candidate_blocks)

@@ -137,7 +137,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
     Both list (kind, start, end) in code points, by the order of KINDS and then by start, and take the place of
     columns with their names. Null and empty texts have no spans. Nothing is shuffled.
     """
-    found = texts.map_texts(text_of(text), lambda: partial(_find, tagger), f"struct<base_spans: {SPANS}, spans: {SPANS}>")
+    result = f"struct<base_spans: {SPANS}, spans: {SPANS}>"
+    found = texts.map_texts(text_of(text), lambda: partial(_find, tagger), result)
     return hand_back(set_aside(docs, found=found).select("*", "found.*"), "base_spans", "spans")
 
 

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from foldwise.functions.hashing import scrambled
 from foldwise.llm import texts
-from foldwise.llm.texts import GOLDEN_RATIO, Joined, scrambled
+from foldwise.llm.texts import GOLDEN_RATIO, Joined
 
 Bag = tuple[np.ndarray, np.ndarray]
 

@@ -15,7 +15,16 @@ from foldwise.llm.tagger import Span
 
 # In a template, # is a digit, % a number up to 255, ^ a hexadecimal digit, ~ a word and & a top-level domain.
 TEMPLATES = {
-    "email": ("~@~.&", "~.~@~.&", "~##@~.~.&", "~_~@~-~.&", "~[at]~[dot]&", "~.~ [at] ~ [dot] &", "~(at)~.&", "~ @ ~.&"),
+    "email": (
+        "~@~.&",
+        "~.~@~.&",
+        "~##@~.~.&",
+        "~_~@~-~.&",
+        "~[at]~[dot]&",
+        "~.~ [at] ~ [dot] &",
+        "~(at)~.&",
+        "~ @ ~.&",
+    ),
     "ip": ("%.%.%.%", "%[.]%[.]%[.]%"),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####", "###############"),
     "phone": (

@@ -196,8 +196,9 @@ class Tagger:
         positions, tags = self.tags(joined)
         opening = np.flatnonzero((tags % 2 == 1) | (np.diff(positions, prepend=-2) > 1))
         found: list[list[Span]] = [[] for _ in chunk]
-        for owner, first, own in zip(joined.owners(positions[opening]), opening, np.split(tags, opening)[1:], strict=True):
-            start = int(positions[first] - joined.offsets[owner])
+        firsts = positions[opening]
+        for owner, first, own in zip(joined.owners(firsts), firsts, np.split(tags, opening)[1:], strict=True):
+            start = int(first - joined.offsets[owner])
             found[owner].append((self.kinds[np.bincount((own - 1) // 2).argmax()], start, start + len(own)))
         return found
 

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldwise.functions.hashing import scrambled
+
 N_CODE_POINTS = 0x110000
 CHUNK_BYTES = 1 << 20
 # What a text counts for beside its bytes, which also bounds the number of texts in a chunk.
@@ -16,29 +18,36 @@ TEXT_OVERHEAD_BYTES = 256
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
-def chunks_by_length(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[np.ndarray]:
-    """Positions of texts of similar length, in groups of about `chunk_bytes`. No text is split."""
+def in_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES, by_length: bool = False) -> list[np.ndarray]:
+    """The positions of texts in groups of about `chunk_bytes`, in order or `by_length`. No text is split."""
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + TEXT_OVERHEAD_BYTES
-    order = np.argsort(sizes, kind="stable")
+    order = np.argsort(sizes, kind="stable") if by_length else np.arange(len(sizes))
     return np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // chunk_bytes)) + 1)
 
 
 def map_texts(
-    text: Column, prepare: Callable[[], Callable[[list[str]], pa.Array]], result: str, chunk_bytes: int = CHUNK_BYTES
+    text: Column,
+    prepare: Callable[[], Callable[[list[str]], pa.Array]],
+    result: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    by_length: bool = False,
 ) -> Column:
     """A function of a list of texts as a column of type `result`. `text` must not be null.
 
     `prepare` is called once per task and returns that function. It gets one chunk at a time, which bounds its
-    working memory by `chunk_bytes` plus the longest text.
+    working memory by `chunk_bytes` plus the longest text. Results leave chunk by chunk, unless `by_length` asks for
+    chunks of similar texts, whose results have to be put back in order.
     """
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = None
         for texts in batches:
-            apply = apply or prepare()
-            chunks = chunks_by_length(texts, chunk_bytes)
-            results = pa.concat_arrays([apply(texts.take(chunk).to_pylist()) for chunk in chunks])
-            yield results.take(np.argsort(np.concatenate(chunks)))
+            apply, chunks = apply or prepare(), in_chunks(texts, chunk_bytes, by_length)
+            results = (apply(texts.take(chunk).to_pylist()) for chunk in chunks)
+            if by_length:
+                results = [pa.concat_arrays(list(results)).take(np.argsort(np.concatenate(chunks)))]
+            yield from results
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(mapped, result)(text)
 
@@ -48,13 +57,6 @@ def all_characters() -> np.ndarray:
     return np.arange(N_CODE_POINTS, dtype=np.uint32).view("U1")
 
 
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a bijection of unsigned 64-bit integers whose output looks random."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def hash_stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each `values[start:end]` that depends on its content alone."""
     powers = np.full(len(values) + 1, GOLDEN_RATIO, np.uint64).cumprod()

@@ -115,8 +115,9 @@ def _descend(routes: DataFrame, level: int, settings: TreeSettings, store: Store
     differs = f"pow(bad / labelled - anchor.bad / anchor.labelled, 2) > {number(settings.merge_z**2)} * {variance}"
     # Without labels nothing shows that a branch is like its siblings, so it stays apart.
     merges = f"IF(branch = anchor.branch OR labelled = 0, false, NOT ({differs})) AS merges"
-    both_sides = anchors.attach(branches, ["branch"]).selectExpr(*parent, merges, "explode(array(branch, anchor.branch))")
-    merged = both_sides.groupBy(*parent, F.col("col").alias("branch")).agg(F.bool_or("merges").alias("merges"))
+    compared = anchors.attach(branches, ["branch"])
+    both_sides = compared.selectExpr(*parent, merges, "explode(array(branch, anchor.branch)) AS side")
+    merged = both_sides.groupBy(*parent, F.col("side").alias("branch")).agg(F.bool_or("merges").alias("merges"))
     renamed = merged.selectExpr(*parent, "branch", "IF(merges, '*', branch) AS name")
     names = Lookup.of(renamed, [*parent, "branch"], "octet_length(name)")
 
