@@ -51,8 +51,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. The new columns take the place of any with their names.
     """
-    vocabulary = bpe.Vocabulary.read(jobs.VOCABULARY_FILE)
-    decoded = bpe.decode(bpe.encode(spread(docs), vocabulary), vocabulary)
+    decoded = bpe.round_trip(spread(docs), bpe.Vocabulary.read(jobs.VOCABULARY_FILE))
     checks = {"n_tokens": "bigint(size(token_ids))", "round_trips": "decoded = binary(coalesce(text, ''))"}
     return decoded.withColumns({name: F.expr(value) for name, value in checks.items()}).drop("text", "decoded")
 

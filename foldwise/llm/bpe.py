@@ -8,9 +8,12 @@ position is reached twice and the time is linear in the text.
 
 import base64
 import os
+import sys
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import ahocorasick
@@ -18,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm import texts
@@ -72,18 +75,21 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = vocabulary.ranks
         self._split = regex.compile(vocabulary.pattern).findall
+        self._reach = max(map(len, self._ranks))
+        # Every state of the automaton holds the longest token on the way to it.
         self._matcher = ahocorasick.Automaton()
         for token in self._ranks:
-            self._matcher.add_word(token, token)
-        self._matcher.make_automaton()
-        self._shorter = {token: self._longest_prefix(token[:-1]) for token in self._ranks}
-        self._compatible = _Memo(self._stay_apart)
+            longest = token[0]
+            for path in accumulate(token):
+                longest = path if path in self._ranks else longest
+                self._matcher.add_word(path, sys.intern(longest))
+        self._shorter = {token: self._longest_match(token[:-1]) for token in self._ranks}
+        self._compatible = _Memo(self._longest_compatible)
         self._packed_ids = _Memo(self._encode_piece)
 
-    def _longest_prefix(self, letters: str) -> str:
-        while letters and letters not in self._ranks:
-            letters = letters[:-1]
-        return letters
+    def _longest_match(self, letters: str) -> str:
+        """The longest token that `letters` start with; none if they are empty."""
+        return letters and self._matcher.get(letters[: self._matcher.longest_prefix(letters)])
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether merging the bytes of two tokens, lowest rank and leftmost first, ends in these two tokens."""
@@ -100,22 +106,24 @@ class Encoder:
                 ranks[at] = rank_of(parts[at] + parts[at + 1], never)
         return tuple(parts) == pair
 
+    def _longest_compatible(self, pair: tuple[str, str]) -> str:
+        """The second token, or its longest prefix that may follow the first. No first token means the start."""
+        before, token = pair
+        if not (before and token) or self._stay_apart(pair):
+            return token
+        return self._compatible[before, self._shorter[token]]
+
     def _tokens(self, piece: str) -> list[str]:
-        longest = [""] * (len(piece) + 1)
-        for last, token in self._matcher.iter(piece):
-            longest[last + 1 - len(token)] = token
-        tokens, at, candidate = [], 0, longest[0]
+        tokens, at, match = [""], 0, self._longest_match(piece[: self._reach])
         while at < len(piece):
-            if not candidate:
-                at -= len(tokens[-1])
-                candidate = self._shorter[tokens.pop()]
-            elif self._compatible[tokens[-1], candidate] if tokens else True:
-                tokens.append(candidate)
-                at += len(candidate)
-                candidate = longest[at]
+            if token := self._compatible[tokens[-1], match]:
+                tokens.append(token)
+                at += len(token)
+                match = self._longest_match(piece[at : at + self._reach])
             else:
-                candidate = self._shorter[candidate]
-        return tokens
+                at -= len(tokens[-1])
+                match = self._shorter[tokens.pop()]
+        return tokens[1:]
 
     def _encode_piece(self, piece: str) -> bytes:
         return array("i", [self._ranks[token] for token in self._tokens(piece.encode().decode("latin-1"))]).tobytes()
@@ -128,20 +136,39 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add `token_ids` to every row, in place of a column with that name. Nothing is shuffled.
+class Decoder:
+    """Turns lists of token ids into bytes."""
 
-    There are no special tokens. A null or empty text has no ids, and a piece that is a token as a whole is that token.
-    """
-    # A worker process keeps a broadcast value between tasks, and with it the encoder and what that has memoised.
-    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": (vocabulary.ranks, vocabulary.pattern)})
+    def __init__(self, vocabulary: Vocabulary):
+        by_id = {rank: token.encode("latin-1") for token, rank in vocabulary.ranks.items()}
+        # The first entry stands for all ids below the vocabulary, and the last one for all above it.
+        self._table = pa.array([by_id.get(rank) for rank in range(-1, max(by_id) + 2)], pa.binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list; null if it is null, or holds a null or an id outside the vocabulary."""
+        tokens = self._table.take(lists.flatten().fill_null(-1).to_numpy().clip(-1, len(self._table) - 2) + 1)
+        offsets = texts.offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
-    def worker_encoder() -> Encoder:
+
+def _worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A worker process keeps a broadcast value between tasks, and with it the encoder and what that has memoised."""
+    shared = spark.sparkContext.broadcast({"vocabulary": (vocabulary.ranks, vocabulary.pattern)})
+
+    def encoder() -> Encoder:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
         return shared.value["encoder"]
 
-    token_ids = texts.map_texts(text_of(text), worker_encoder, "array<int>")
+    return encoder
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add `token_ids` to every row, in place of a column with that name. Nothing is shuffled.
+
+    There are no special tokens. A null or empty text has no ids, and a piece that is a token as a whole is that token.
+    """
+    token_ids = texts.map_texts(text_of(text), _worker_encoder(docs.sparkSession, vocabulary), "array<int>")
     return hand_back(set_aside(docs, token_ids=token_ids), "token_ids")
 
 
@@ -151,17 +178,23 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     The result is binary because a cut through a list of ids can fall inside a character. It is null if the list is
     null, or holds a null or an id outside the vocabulary.
     """
-    by_id = {rank: token.encode("latin-1") for token, rank in vocabulary.ranks.items()}
-    # Entry 0 stands for all ids below the vocabulary, and the last one for all above it.
-    table = pa.array([by_id.get(rank) for rank in range(-1, max(by_id) + 2)], pa.binary())
-
-    def joined(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy().clip(-1, len(table) - 2)
-        offsets = texts.offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, table.take(ids + 1), mask=lists.is_null()), b"")
+    decoder = Decoder(vocabulary)
 
     def decoded(lists: pa.Array) -> pa.Array:
         firsts = range(0, len(lists), ROWS_PER_DECODE)
-        return pa.concat_arrays([joined(lists.slice(first, ROWS_PER_DECODE)) for first in firsts])
+        return pa.concat_arrays([decoder(lists.slice(first, ROWS_PER_DECODE)) for first in firsts])
 
     return hand_back(set_aside(docs, decoded=F.arrow_udf(decoded, "binary")(named(token_ids))), "decoded")
+
+
+def _there_and_back(encoder: Encoder, decoder: Decoder, chunk: Sequence[str]) -> pa.Array:
+    token_ids = encoder(chunk)
+    return pa.StructArray.from_arrays([token_ids, decoder(token_ids)], ["token_ids", "decoded"])
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode` and then `decode` in one Python stage, which needs half the worker processes of the two in a row."""
+    encoder, decoder = _worker_encoder(docs.sparkSession, vocabulary), Decoder(vocabulary)
+    result = "struct<token_ids: array<int>, decoded: binary>"
+    both = texts.map_texts(text_of(text), lambda: partial(_there_and_back, encoder(), decoder), result)
+    return hand_back(set_aside(docs, both=both).select("*", "both.*"), "token_ids", "decoded")

@@ -63,9 +63,8 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_report(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of every document, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
-    encoded = bpe.encode(_read(spark, folder, "documents", "doc_id", "text"), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    docs = _read(spark, folder, "documents", "doc_id", "text")
+    return bpe.round_trip(docs, bpe.Vocabulary.read(VOCABULARY_FILE)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(',', cast(token_ids AS array<string>)), 256) AS ids_sha256",
@@ -82,8 +81,8 @@ def quality_score_report(spark: SparkSession, folder: str) -> DataFrame:
     """The learned quality of every document. The labels of a fifth are never seen, so they can measure accuracy."""
     docs, held_out = _read(spark, folder, "documents", "doc_id", "text"), _in_fold(0, 5)
     model = fit_quality_model(docs, _read(spark, folder, "labels", "doc_id", "quality").where(~held_out))
-    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
