@@ -123,17 +123,12 @@ def batch_summary(batched: DataFrame, leading: int, by: Sequence[str] = ()) -> D
 
     The pairs need a `batch_no`, from 0. `leading_f1` is the same mean over the first `leading` batches only.
     """
-    batches = f1_score(batched, [*by, "batch_no"]).selectExpr("*", "tp + fp + fn + tn AS n")
-    early = f"FILTER (WHERE batch_no < {leading})"
-    totals = _aggregate(
-        batches,
-        by,
-        "sum(n) AS n_pairs",
-        "count(*) AS n_batches",
-        "sum(f1 * n) / sum(n) AS batch_f1",
-        f"sum(f1 * n) {early} / sum(n) {early} AS leading_f1",
-        *[f"sum({cell}) AS {cell}" for cell in CELLS],
-    )
+    sized = f1_score(batched, [*by, "batch_no"]).selectExpr("*", "tp + fp + fn + tn AS n")
+    figures = {"batch_f1": "f1", "leading_f1": f"IF(batch_no < {leading}, f1, NULL)"}
+    figures |= {f"{cell}_share": f"{cell} / n" for cell in CELLS}
+    batches = sized.selectExpr("*", *[f"{figure} AS {name}" for name, figure in figures.items()])
+    cells = [f"round({cell}_share * n_rows) AS {cell}" for cell in CELLS]
+    totals = epoch_summary(batches, list(figures), "n", by).selectExpr("*", "n_rows AS n_pairs", *cells)
     return with_f1(totals).select(*by, "n_pairs", "n_batches", "batch_f1", "leading_f1", F.col("f1").alias("whole_f1"))
 
 

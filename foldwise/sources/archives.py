@@ -24,6 +24,8 @@ from foldwise.sources.schemas import Table
 from foldwise.sources.text import FILE, folder_value
 
 ROWS_PER_ARCHIVE = 500_000
+# Spark hands over an archive of up to this size as one value. A task streams a larger one from its file.
+LOADED_BYTES = 128 << 20
 MAC_METADATA = re.compile(r"(^|/)(__MACOSX/|\._[^/]*$|\.DS_Store$)")
 
 
@@ -97,8 +99,10 @@ def read_zipped_csv(
     optional = [folder_by] if folder_by else []
     names = [*table.columns, RAW_LINE]
 
-    def blocks(file: str, content: pa.Buffer) -> Iterator[dict]:
-        with zipfile.ZipFile(pa.BufferReader(content)) as archive:
+    def blocks(file: str, content: pa.Buffer | None) -> Iterator[dict]:
+        folder, _, name = file.rpartition("/")
+        stream = files.TaskFolder(folder).open(name) if content is None else pa.BufferReader(content)
+        with stream, zipfile.ZipFile(stream) as archive:
             for entry in _data_members(archive, file):
                 with archive.open(entry) as member:
                     yield from _text_fields(member, table, optional, f"{file}/{entry.filename}")
@@ -111,7 +115,9 @@ def read_zipped_csv(
 
     def fields_at(path: str, number: int) -> DataFrame:
         archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-        text = archives.select("path", "content").mapInArrow(unpack, schema)
+        loaded = archives.where(f"length <= {LOADED_BYTES}").select("path", "content")
+        streamed = archives.where(f"length > {LOADED_BYTES}").select("path")
+        text = loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(unpack, schema)
         filled = {name: F.coalesce(name, folder_value(F.col(FILE), name), F.lit(str(number))) for name in optional}
         return text.withColumns(filled)
 

@@ -74,6 +74,11 @@ def outline(spark: SparkSession, path: str) -> str:
     return f"{content.getFileCount()}:{content.getLength()}:{system.getFileStatus(location).getModificationTime()}"
 
 
+def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The summed size of some files."""
+    return sum(system.getFileStatus(location).getLen() for system, location in (_resolve(spark, p) for p in paths))
+
+
 def listing(spark: SparkSession, *folders: str) -> DataFrame:
     """Every file directly in the folders, as (folder, file_name, length, modified), listed by a task per folder.
 
@@ -176,9 +181,13 @@ class TaskFolder:
         """The files directly in the folder."""
         return (entry for entry in self._system.get_file_info(arrow_fs.FileSelector(self._root)) if entry.is_file)
 
+    def open(self, name: str) -> pa.NativeFile:
+        """One file, for reading in any order."""
+        return self._system.open_input_file(posixpath.join(self._root, name))
+
     def read(self, name: str) -> bytes:
         """The content of one file."""
-        with self._system.open_input_stream(posixpath.join(self._root, name), compression=None) as stream:
+        with self.open(name) as stream:
             return stream.read()
 
     def write(self, name: str, content: bytes) -> None:

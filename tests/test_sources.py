@@ -41,6 +41,13 @@ def test_gaps_become_null_and_broken_lines_are_set_aside(spark, tmp_path, name):
     assert dict(rejected.select("line", "reason").collect()) == POINTS_REJECTED
 
 
+def test_a_large_archive_is_streamed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "LOADED_BYTES", 10)
+    with zipfile.ZipFile(tmp_path / "many points.zip", "w") as archive:
+        archive.writestr("points.csv", POINTS_CSV)
+    assert sorted(read_table(spark, POINTS, str(tmp_path / "many points.zip"))[0].collect()) == POINTS_READ
+
+
 def test_an_archive_without_data_is_refused(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "points.zip", "w") as archive:
         archive.writestr("._points.csv", b"\0\5")
