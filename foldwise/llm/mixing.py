@@ -119,7 +119,7 @@ class Mix:
         joined = self.placed.where("size > 0").selectExpr("*", blocks).join(self.slots, ["source_key", "block"])
         low, high = f"greatest(start, block * {size})", f"least(start + size, block * {size} + length)"
         cut = [f"{low} - block * {size} AS offset", f"{low} - start AS first_word", f"{high} - {low} AS n_words"]
-        return joined.selectExpr("shard", "slot", "id", "row_key", "copy", "epoch", *cut).where("n_words > 0")
+        return joined.selectExpr("shard", "slot", "id", "row_key", "copy", "size", "epoch", *cut).where("n_words > 0")
 
     def usage(self) -> DataFrame:
         """For every input row (id, source, size, source_size, target, taken), in words, with repeats counted."""
@@ -133,7 +133,8 @@ class Mix:
         A document that is taken whole keeps its text exactly, and a part keeps the white space after its words.
         """
         part = "struct(epoch, first_word, first_word + n_words AS end_word)"
-        parts = self.pieces().groupBy("row_key", "copy").agg(F.expr(f"sort_array(collect_list({part})) AS parts"))
+        in_order = F.expr(f"sort_array(collect_list({part})) AS parts")
+        parts = self.pieces().groupBy("row_key", "copy", "size").agg(in_order)
 
         def unjoined(edge: str, neighbour: str, its_edge: str) -> str:
             touches = f"part.epoch <=> {neighbour}.epoch AND part.{edge} <=> {neighbour}.{its_edge}"
@@ -141,18 +142,16 @@ class Mix:
 
         firsts = unjoined("first_word", "get(parts, place - 1)", "end_word")
         ends = unjoined("end_word", "get(parts, place + 1)", "first_word")
-        excerpts = parts.selectExpr("row_key", f"inline(arrays_zip({firsts}, {ends})) AS (first_word, end_word)")
+        excerpts = parts.selectExpr("row_key", "size", f"inline(arrays_zip({firsts}, {ends})) AS (first_word, end_word)")
 
         rows = self.rows
+        # Each copy of a repeated row has excerpts of its own, so only one of them may meet the excerpts of all.
         if self.placed.where("copy > 0").isEmpty():
-            joined = Lookup.of(excerpts, ["row_key"], 16).attach(rows, ["row_key"], counted_in=self.placed)
+            joined = Lookup.of(excerpts, ["row_key"], 24).attach(rows, ["row_key"], counted_in=self.placed)
         else:
             joined = materialize(first_per_group(rows, ["row_key"], ["row_key"], 1, "rank")).join(excerpts, "row_key")
-        excerpt = let(
-            "IF(end_word - first_word = size(words), text, "
-            "array_join(slice(words, int(first_word + 1), int(end_word - first_word)), ''))",
-            words=f"regexp_extract_all(text, r'{WORD}[{BLANKS}]*', 0)",
-        )
+        words, n_words = f"regexp_extract_all(text, r'{WORD}[{BLANKS}]*', 0)", "int(end_word - first_word)"
+        excerpt = f"IF({n_words} = size, text, array_join(slice({words}, int(first_word + 1), {n_words}), ''))"
         return hand_back(computed(joined, excerpt=excerpt), replacing={self.text: F.col("excerpt")})
 
 
