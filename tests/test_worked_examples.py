@@ -2,10 +2,11 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.plans import forecasts
+from foldwise.plans import forecasts, triplet_files
 from foldwise.plans.basis import basis_loo_penalty_curve
 from foldwise.plans.readings import feature_screening
 from foldwise.sources.schemas import FLAGS, SEPSIS, SIGNALS, TARGETS, VITAL_TARGETS
@@ -75,5 +76,20 @@ def test_screening_gives_the_first_verdict_that_applies(spark, tmp_path):
     assert [found[name] for name in SIGNALS[:5]] == expected
 
 
+def test_triplet_losses(spark, tmp_path):
+    corners = {"00001": [1, 0], "00002": [0.5, 0], "00003": [0, 0.2]}
+    probs = [np.float32(corner + [0] * 998) for corner in corners.values()]
+    vectors = pd.DataFrame({"photo_id": list(corners), "network": "net_a", "probs": probs})
+    vectors.to_parquet(tmp_path / "photo_classes.parquet")
+    lines = pd.DataFrame({"line_no": [1, 2], "split": "train", "line": ["00001 00002 00003", "00001 00003 00002"]})
+    lines.to_parquet(tmp_path / "triplet_lines.parquet")
+    # At unit length the first two photos coincide, and the third is the root of 2 away.
+    for row in triplet_files.triplet_loss_report(spark, tmp_path).collect():
+        loss = triplet_files.LOSSES[row.kind]
+        excess = loss.margin + np.array([-1, 1]) * (2 if loss.squared else 2**0.5)
+        expected = excess.clip(0) if loss.kind == "hinge" else np.log1p(np.exp(excess))
+        assert row[2:] == pytest.approx((2, expected.mean(), 0.5))
+
+
 def test_a_penalty_grid_of_the_callers(spark, tiny):
     assert [row.alpha for row in basis_loo_penalty_curve(spark, tiny, grid=(1, 3, 3)).collect()] == [1, 2, 3]
