@@ -14,6 +14,7 @@ from foldwise.llm import texts
 from foldwise.llm.additive import AdditiveModel, fit_additive
 from foldwise.llm.frames import hand_back, named, set_aside, text_of
 from foldwise.llm.texts import Joined
+from foldwise.operators.ordering import hash_sample
 
 CHARACTER_CLASSES = ("symbol", "letter", "capital", "digit", "blank", "stop", "pause", "exclamation")
 FEATURES = (
@@ -120,9 +121,9 @@ def fit_quality_model(
     than 0 and 1, and keys whose labels disagree teach nothing; repeated rows count once.
     """
     valid = labels.select(named(key).alias("key"), named(label).cast("double").alias("label"))
-    agreed = valid.where("key IS NOT NULL AND label IN (0, 1)").groupBy("key").agg(F.avg("label").alias("label"))
-    draw = F.xxhash64("key", F.lit(seed))
-    sample = agreed.where("label IN (0, 1)").orderBy(draw, "key").limit(max_rows)
+    per_key = valid.where("key IS NOT NULL AND label IN (0, 1)").groupBy("key").agg(F.avg("label").alias("label"))
+    agreed, draw = per_key.where("label IN (0, 1)"), F.xxhash64("key", F.lit(seed))
+    sample = hash_sample(agreed, ["key"], 2 * max_rows, agreed.count()).orderBy(draw, "key").limit(max_rows)
     rows = docs.select(named(key).alias("key"), named(text).alias("text")).join(F.broadcast(sample), "key")
     features = _of_features(text_of("text"), lambda matrix: to_lists(matrix, pa.float64()), "array<double>")
     measured = rows.select("key", "label", features.alias("features")).distinct()
