@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import quoted
-from foldwise.runtime import fresh_folder
+from foldwise.sources.files import scratch_folder
 
 GIVEN = "given "
 
@@ -77,15 +77,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     Unlike a checkpoint, a written table has true size statistics, which keeps planning cheap in loops. The folder
     is removed on exit, so results that outlive the block must be materialized inside it.
     """
-    folder, numbers = fresh_folder(spark), count()
+    with scratch_folder(spark) as folder:
+        paths = (f"{folder}/{number}" for number in count())
 
-    def store(df: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        df.write.parquet(path, compression="zstd")
-        return spark.read.schema(df.schema).parquet(path)
+        def store(df: DataFrame) -> DataFrame:
+            path = next(paths)
+            df.write.parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
 
-    try:
         yield store
-    finally:
-        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

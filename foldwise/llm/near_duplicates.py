@@ -21,14 +21,14 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrow import to_lists
 from foldwise.functions.sql import number
 from foldwise.llm import texts
 from foldwise.llm.components import connected_components
-from foldwise.llm.frames import Store, given_columns, hand_back, named, scratch_tables, set_aside, text_of
+from foldwise.llm.frames import Store, digest_of, hand_back, hash_of_given, named, scratch_tables, set_aside, text_of
 from foldwise.llm.probminhash import Shingles, band_keys, probability_jaccard
 from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import first_per_group
@@ -37,7 +37,7 @@ from foldwise.runtime import parallelism
 # A bucket with at most so many members outside its largest class takes them all as pivots, and settles at once.
 FEW_OUTSIDERS = 3
 PIVOT_GROWTH = 16
-TILE_SHINGLES = 4_000_000
+TILE_SHINGLES = 1_000_000
 MIN_TILE_PAIRS = 200
 # A similarity of exactly the threshold must pass however its sum is rounded.
 ROUNDING_SLACK = 1e-9
@@ -59,10 +59,6 @@ class Similarity:
     seed: int = 0
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256)).substr(1, 16)
-
-
 def _sketch(similarity: Similarity, chunk: list[str]) -> pa.Array:
     shingles = Shingles.of(chunk, similarity.shingle_words)
     keys = band_keys(shingles, similarity.bands, similarity.rows, similarity.seed)
@@ -141,7 +137,8 @@ class _Linker:
         pivots = members.where("is_pivot").selectExpr("bucket", "node AS pivot", *figures)
         met = Lookup.of(pivots, ["bucket"], 48).attach(members, ["node"])
         wanted = met.where("label != pivot_label AND NOT (is_pivot AND node < pivot)")
-        hopeful = wanted.where(self._may_link("least(rest, pivot_n_rest * peak)", "least(pivot_rest, n_rest * pivot_peak)"))
+        shareable = "least(rest, pivot_n_rest * peak)", "least(pivot_rest, n_rest * pivot_peak)"
+        hopeful = wanted.where(self._may_link(*shareable))
         pairs = hopeful.selectExpr("node", "pivot", "label", "pivot_label", "size + pivot_size AS shingles")
         return self._store(pairs.distinct())
 
@@ -199,8 +196,9 @@ def _classes(work: DataFrame, similarity: Similarity) -> Lookup:
     distinct = distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
     draw = f"pmod(xxhash64(digest), {1 << 20}) / {1 << 20} AS draw"
     with scratch_tables(work.sparkSession) as store:
-        nodes = store(distinct.selectExpr("monotonically_increasing_id() AS node", "*", draw, "sketch.*").drop("sketch"))
-        banded = nodes.selectExpr("explode(buckets) AS bucket", "node", "size", "draw", "size AS n_rest", "1d AS rest", "peak")
+        numbered = distinct.selectExpr("monotonically_increasing_id() AS node", "*", draw, "sketch.*")
+        nodes, everything = store(numbered.drop("sketch")), ("size AS n_rest", "1d AS rest", "peak")
+        banded = nodes.selectExpr("explode(buckets) AS bucket", "node", "size", "draw", *everything)
         shared = Lookup.of(banded.groupBy("bucket").count().where("count > 1").select("bucket"), ["bucket"], 0)
         members = store(shared.attach(banded, ["node"]))
 
@@ -214,12 +212,12 @@ def _classes(work: DataFrame, similarity: Similarity) -> Lookup:
         classed = nodes.join(roots, "node", "left").where("root IS NOT NULL OR copies > 1")
         classed = classed.selectExpr("digest", "coalesce(root, node) AS root", "(id IS NULL, id, digest) AS seniority")
         leaders = Lookup.of(classed.groupBy("root").agg(F.min("seniority").alias("leader")), ["root"], 64)
-        led = leaders.attach(classed, ["digest"])
-        return Lookup.of(led.selectExpr("digest", "leader.id AS class_id", "digest = leader.digest AS leads"), ["digest"], 16)
+        roles = ("digest", "leader.id AS class_id", "digest = leader.digest AS leads")
+        return Lookup.of(leaders.attach(classed, ["digest"]).selectExpr(*roles), ["digest"], 16)
 
 
 def _with_classes(docs: DataFrame, key: str, text: str, similarity: Similarity) -> DataFrame:
-    work = set_aside(docs, id=named(key), text=text_of(text), digest=_digest(text_of(text)))
+    work = set_aside(docs, id=named(key), text=text_of(text), digest=digest_of(text))
     return _classes(work, similarity).attach(work.drop("text"), ["id"], "left")
 
 
@@ -241,7 +239,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of `label_near_duplicates`: the one with the least key, ties broken by content."""
     classed = _with_classes(docs, key, text, similarity)
-    content = F.xxhash64(F.to_json(F.struct(*map(named, given_columns(classed)))))
-    leading = classed.where("leads AND id <=> class_id").withColumn("content", content)
+    leading = classed.where("leads AND id <=> class_id").withColumn("content", hash_of_given(classed))
     one_each = first_per_group(leading, ["digest"], ["content"], 1, "rank")
     return hand_back(classed.where("leads IS NULL")).union(hand_back(one_each))
