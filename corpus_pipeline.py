@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm import bpe, jobs
+from foldwise.llm.frames import spread_files
 from foldwise.llm.near_duplicates import drop_near_duplicates
 from foldwise.llm.quality_rules import keep_quality
 from foldwise.llm.secret_scan import fit_levels, mask_secrets
-from foldwise.runtime import SESSION_SETTINGS, fresh_folder, spread
+from foldwise.runtime import SESSION_SETTINGS, fresh_folder
 from foldwise.sources.files import write_table
 
 
@@ -27,23 +28,23 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, repetitive, or unlike every language of the corpus."""
-    return keep_quality(spread(docs))
+    return keep_quality(spread_files(docs))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least doc_id from each group of exact and near copies; of repeated rows, one."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(spread_files(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of every credential. No document is dropped, and other texts stay as they are."""
-    docs = spread(docs)
+    docs = spread_files(docs)
     return _recounted(mask_secrets(docs, fit_levels(docs)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each time that the mix takes a document or a part of it. Documents without words are never taken."""
-    return _recounted(jobs.production_mix(spread(docs)).documents())
+    return _recounted(jobs.production_mix(spread_files(docs)).documents())
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. The new columns take the place of any with their names.
     """
-    decoded = bpe.round_trip(spread(docs), bpe.Vocabulary.read(jobs.VOCABULARY_FILE))
+    decoded = bpe.round_trip(spread_files(docs), bpe.Vocabulary.read(jobs.VOCABULARY_FILE))
     checks = {"n_tokens": "bigint(size(token_ids))", "round_trips": "decoded = binary(coalesce(text, ''))"}
     return decoded.withColumns({name: F.expr(value) for name, value in checks.items()}).drop("text", "decoded")
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import quoted
-from foldwise.sources.files import scratch_folder
+from foldwise.sources.files import scratch_folder, total_bytes
 
 GIVEN = "given "
+SMALL_SPLIT_BYTES = 8 << 20
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -32,6 +34,14 @@ def digest_of(name: str) -> Column:
     return F.unhex(F.sha2(text_of(name), 256)).substr(1, 16)
 
 
+def spread_files(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a table that is too small for Spark to split. Others are returned as they are."""
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < len(paths) < cores and total_bytes(spark, map(unquote, paths)) <= cores * SMALL_SPLIT_BYTES
+    return scan.repartition(cores) if is_small else scan
+
+
 def set_aside(df: DataFrame, **inputs: Column) -> DataFrame:
     """Add `inputs` and rename all columns of `df` out of the way, so that any working name is free."""
     names = [f"{GIVEN}{place}:{name}" for place, name in enumerate(df.columns)]

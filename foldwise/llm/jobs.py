@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm import bpe, mixing, personal_data, secret_scan
+from foldwise.llm.frames import spread_files
 from foldwise.llm.language import fit_language_model, identify_language
 from foldwise.llm.near_duplicates import label_near_duplicates
 from foldwise.llm.nearest import top_k
 from foldwise.llm.quality_classifier import fit_quality_model, score_quality
 from foldwise.llm.quality_rules import judge_quality
 from foldwise.llm.urls import Rule, judge_urls, looks_like_junk
-from foldwise.runtime import spread
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 QUALITY_THRESHOLD = 0.3
@@ -37,7 +37,7 @@ URL_RULES = (
 
 
 def _read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(*columns))
+    return spread_files(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(*columns))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
