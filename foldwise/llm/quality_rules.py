@@ -56,17 +56,17 @@ class Limits:
     The base rules reject fewer than `min_words` words, and more than `max_repeat_percent` of words in repeated
     windows. A histogram is judged only from `class_min_chars` characters or `word_min_words` words on. Its largest
     distance is widened by `class_noise` or `word_noise` times the divergence that chance alone causes in a text of so
-    many words. Classes need more room, as one long number brings many digits at once.
+    many words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     class_min_chars: int = 100
-    max_class_distance: float = 0.15
-    class_noise: float = 4.0
+    max_class_distance: float = 0.12
+    class_noise: float = 1.5
     word_min_words: int = 30
     max_word_distance: float = 0.22
-    word_noise: float = 1.0
+    word_noise: float = 2.0
 
 
 def jensen_shannon_distance(counts: str, shares: str) -> str:
@@ -78,9 +78,14 @@ def jensen_shannon_distance(counts: str, shares: str) -> str:
 
 
 def _class_counts() -> str:
-    marks = ", ".join(f"length(marks) - length(regexp_replace(marks, r'{kind}+', ''))" for kind in MARK_CLASSES)
+    """A number counts as one digit, or a single phone number would outweigh the rest of a short text."""
+    classed = ", ".join(f"length(signs) - length(regexp_replace(signs, r'{kind}+', ''))" for kind in MARK_CLASSES)
     plain = "array(n_chars - word_chars, word_chars - length(marks))"
-    return let(f"concat({plain}, classed, array(length(marks) - {total('classed')}))", classed=f"array({marks})")
+    return let(
+        f"concat({plain}, classed, array(length(signs) - {total('classed')}))",
+        signs=r"regexp_replace(marks, r'\p{N}[\p{N}.,-]*', '0')",
+        classed=f"array({classed})",
+    )
 
 
 def _word_uses(vocabulary: Iterable[str]) -> str:
@@ -100,20 +105,14 @@ def _word_counts(common: str) -> str:
     return let(f"concat(tallies, array(profile.n_words - bigint({total('tallies')})))", tallies=tallies)
 
 
-def _neighbours(array: str, distance: int, combined: str) -> str:
-    """`combined` of each entry `a` and the one `b` that is `distance` further on, or null near the end."""
-    return f"zip_with({array}, slice({array}, {distance + 1}, size({array})), (a, b) -> {combined})"
-
-
 def _window_keys() -> str:
-    """For every window of five words, a number with its hash above its start. Hashes are built from 2 and 4 words."""
-    n_windows = f"greatest(size(words) - {WINDOW_WORDS - 1}, 0)"
-    return let(
-        f"slice(transform(fives, (code, start) -> shiftleft(code, 32) | start), 1, {n_windows})",
-        twos=_neighbours("words", 1, "xxhash64(a, b)"),
-        fours=_neighbours("twos", 2, "shiftrightunsigned(a, 7) ^ b"),
-        fives=_neighbours("fours", 1, "coalesce(shiftrightunsigned(a, 17) ^ b, 0L)"),
-    )
+    """For every word, a number with the hash of the window that starts there above its position.
+
+    Three pairs of words cover a window. The last four words start none, and get hashes of their own.
+    """
+    window = "pair ^ shiftright(get(pairs, start + 2), 11) ^ shiftright(get(pairs, start + 3), 23)"
+    keys = f"transform(pairs, (pair, start) -> shiftleft(coalesce({window}, start), 32) | start)"
+    return let(keys, pairs="transform(words, (word, start) -> xxhash64(word, get(words, start + 1)))")
 
 
 def _repeat_words() -> str:
@@ -123,27 +122,36 @@ def _repeat_words() -> str:
     them differ are all such windows spelled out and sorted again.
     """
     low_half, offsets = (1 << 32) - 1, range(WINDOW_WORDS)
-    twin = f"IF(shiftright(a ^ b, 32) = 0, array(int(a & {low_half}), int(b & {low_half})), array())"
+    twin = f"IF(shiftright(a ^ b, 32) = 0, shiftleft(a, 32) | b & {low_half}, -1L)"
+    twins = f"zip_with(sorted_keys, next_keys, (a, b) -> {twin})"
+    both_starts = f"twin -> array(int(shiftright(twin, 32)), int(twin & {low_half}))"
     same_words = " AND ".join(f"get(words, start + {at}) = get(words, get(starts, place + 1) + {at})" for at in offsets)
-    phrase = f"concat_ws(' ', {', '.join(f'words[start + {at}]' for at in offsets)})"
+    phrase = f"concat_ws(' ', {', '.join(f'get(words, start + {at})' for at in offsets)})"
     is_repeat = "entry.phrase IN (get(spelled, place - 1).phrase, get(spelled, place + 1).phrase)"
     sorted_out = let(
         f"filter(spelled, (entry, place) -> {is_repeat}).at",
         spelled=f"sort_array(transform(array_distinct(starts), start -> ({phrase} AS phrase, start AS at)))",
     )
+    covered = f"transform(repeats, (start, place) -> least({WINDOW_WORDS}, get(repeats, place + 1) - start))"
     return let(
-        f"bigint({total(_neighbours('repeats', 1, f'least({WINDOW_WORDS}, b - a)'))})",
-        starts=f"flatten({_neighbours('sorted_keys', 1, twin)})",
-        mistaken=f"filter(starts, (start, place) -> place & 1 = 0 AND NOT ({same_words}))",
+        f"bigint({total(covered)})",
+        starts=f"flatten(transform(array_remove({twins}, -1L), {both_starts}))",
+        mistaken=f"filter(starts, (start, place) -> place & 1 = 0 AND ({same_words}) IS NOT TRUE)",
         repeats=f"sort_array(IF(size(mistaken) = 0, starts, {sorted_out}))",
     )
 
 
-def find_common_words(docs: DataFrame, text: str = "text", lang: str = "lang", count: int = 16) -> dict[str, list[str]]:
-    """Per language, the words that most documents use. Counting uses instead would let one stuffed text choose them."""
+def find_common_words(
+    docs: DataFrame, text: str = "text", lang: str = "lang", *, count: int = 16, max_letters: int = 5
+) -> dict[str, list[str]]:
+    """Per language, its function words: those of up to `max_letters` characters that most documents use.
+
+    Longer frequent words belong to a topic. Counting uses and not documents would let one stuffed text choose them.
+    """
     labelled = docs.select(text_of(text).alias("text"), named(lang).cast("string").alias("lang")).dropna(subset="lang")
     words = labelled.selectExpr("lang", f"explode(array_distinct({split_words('lower(text)')})) AS word")
-    rarities = words.groupBy("lang", "word").agg((-F.count("*")).alias("rarity"))
+    short = words.where(f"length(word) <= {max_letters}")
+    rarities = short.groupBy("lang", "word").agg((-F.count("*")).alias("rarity"))
     ranked = first_per_group(rarities, ["lang"], ["rarity", "word"], count, "rank").select("lang", "rank", "word")
     common: dict[str, list[str]] = {}
     for language, _, word in sorted(collect_at_most(ranked, count * MAX_LANGUAGES, "common words")):
@@ -157,7 +165,8 @@ def profile_texts(docs: DataFrame, common: Mapping[str, Sequence[str]], text: st
     work = computed(set_aside(docs, text=text_of(text)), words=split_words("text"), marks=MARKS, n_chars="length(text)")
     work = computed(work, window_keys=_window_keys())
     work = computed(work, sorted_keys="sort_array(window_keys)", word_chars="bigint(length(concat_ws('', words)))")
-    lines = f"filter(split(text, r'\\n'), line -> line RLIKE r'{WORD}')"
+    work = computed(work, next_keys="slice(sorted_keys, 2, size(sorted_keys))")
+    lines = f"filter(split(text, chr(10)), line -> line RLIKE r'{WORD}')"
     measures = {
         "n_chars": "n_chars",
         "n_words": "bigint(size(words))",
@@ -192,12 +201,13 @@ def fit_references(
     labelled = profiled.select(named(lang).cast("string").alias("lang"), "profile")
     telling = labelled.where(f"{language_no} >= 0 AND profile.n_words >= {max(min_words, 1)}")
     tallies = _word_counts(f"get(array({', '.join(map(strings, common.values()))}), {language_no})")
-    histograms = telling.selectExpr("lang", "profile.n_chars", "profile.n_words", "profile.classes", f"{tallies} AS tallies")
+    counted = telling.selectExpr("lang", "profile.*", f"{tallies} AS tallies")
+    histograms = counted.select("lang", "n_chars", "n_words", "classes", "tallies").distinct()
     # Shares are rounded to whole numbers: the exact median then has bounded state, and sums do not depend on order.
     medians = ", ".join(f"median(round(1000 * classes[{place}] / n_chars))" for place in range(N_CLASSES))
     places = range(max(map(len, common.values())) + 1)
     sums = ", ".join(f"sum(1000000 * get(tallies, {place}) DIV n_words)" for place in places)
-    typical = histograms.distinct().groupBy("lang").agg(F.count("*"), *[F.expr(f"array({own})") for own in (medians, sums)])
+    typical = histograms.groupBy("lang").agg(F.count("*"), *[F.expr(f"array({own})") for own in (medians, sums)])
     return {
         language: Reference(_shares(classes), tuple(common[language]), _shares(words[: len(common[language]) + 1]))
         for language, n_documents, classes, words in sorted(typical.collect())
