@@ -106,7 +106,7 @@ def fit_tagger(
     spans: str = "spans",
     *,
     max_windows: int = 4_000,
-    updates: int = 300,
+    updates: int = 500,
     seed: int = 0,
 ) -> Tagger:
     """Train on texts with (kind, start, end) spans of the KINDS; other kinds and null spans are ignored.

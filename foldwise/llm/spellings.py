@@ -60,6 +60,7 @@ HARMLESS = (
 DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io")
 MOST_INSERTIONS = 5
 HARMLESS_SHARE = 0.35
+FOLLOWER_SHARE = 0.3
 
 
 def _filled(template: str, words: Sequence[str], draw: random.Random) -> str:
@@ -79,15 +80,19 @@ def _filled(template: str, words: Sequence[str], draw: random.Random) -> str:
 
 
 def _with_insertion(text: str, spans: list[Span], words: Sequence[str], draw: random.Random) -> tuple[str, list[Span]]:
-    """Put one value between two words that no span touches."""
+    """Put a value, or a list of several as in a contact line, between two words that no span touches."""
     at = text.find(" ", draw.randrange(len(text) + 1)) + 1
     if any(start <= at <= end + 1 for _, start, end in spans) or re.search(r"\d", text[max(at - 2, 0) : at + 1]):
         return text, spans
-    kind = None if draw.random() < HARMLESS_SHARE else draw.choice(list(TEMPLATES))
-    value = _filled(draw.choice(TEMPLATES[kind] if kind else HARMLESS), words, draw)
-    inserted = value + draw.choice((" ", " ", " ", ", ", ". ", "\n"))
+    inserted, added = "", []
+    while not inserted or draw.random() < FOLLOWER_SHARE:
+        kind = None if draw.random() < HARMLESS_SHARE else draw.choice(list(TEMPLATES))
+        value = _filled(draw.choice(TEMPLATES[kind] if kind else HARMLESS), words, draw)
+        if kind:
+            added.append((kind, at + len(inserted), at + len(inserted) + len(value)))
+        inserted += value + draw.choice((" ", " ", " ", ", ", ". ", "\n"))
     moved = [(own, *(edge + len(inserted) * (start > at) for edge in (start, end))) for own, start, end in spans]
-    return text[:at] + inserted + text[at:], moved + ([(kind, at, at + len(value))] if kind else [])
+    return text[:at] + inserted + text[at:], moved + added
 
 
 def augmented(windows: Sequence[tuple[str, Sequence[Span]]], seed: int) -> Iterator[tuple[str, list[Span]]]:

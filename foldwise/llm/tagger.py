@@ -219,7 +219,7 @@ def train_tagger(
     kinds: Sequence[str],
     *,
     hidden: int = 12,
-    updates: int = 300,
+    updates: int = 500,
     batch_size: int = 16,
     learning_rate: float = 0.03,
     seed: int = 0,
