@@ -142,7 +142,8 @@ class Mix:
 
         firsts = unjoined("first_word", "get(parts, place - 1)", "end_word")
         ends = unjoined("end_word", "get(parts, place + 1)", "first_word")
-        excerpts = parts.selectExpr("row_key", "size", f"inline(arrays_zip({firsts}, {ends})) AS (first_word, end_word)")
+        unbroken = f"inline(arrays_zip({firsts}, {ends})) AS (first_word, end_word)"
+        excerpts = parts.selectExpr("row_key", "size", unbroken)
 
         rows = self.rows
         # Each copy of a repeated row has excerpts of its own, so only one of them may meet the excerpts of all.

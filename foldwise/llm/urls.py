@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.sql import number
 from foldwise.llm.expressions import BLANKS, let, string
-from foldwise.llm.frames import Store, computed, hand_back, named, scratch_tables, set_aside, text_of
+from foldwise.llm.frames import Store, computed, hand_back, scratch_tables, set_aside, text_of
 from foldwise.operators.joins import Lookup
 
 VERDICTS = ("allow", "block")
