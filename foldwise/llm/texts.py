@@ -6,13 +6,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import scrambled
 
 N_CODE_POINTS = 0x110000
 CHUNK_BYTES = 1 << 20
+# Each task holds several copies of a batch outside the heap, so texts travel in smaller batches than Spark's default.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
 # What a text counts for beside its bytes, which also bounds the number of texts in a chunk.
 TEXT_OVERHEAD_BYTES = 256
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -36,8 +39,12 @@ def map_texts(
 
     `prepare` is called once per task and returns that function. It gets one chunk at a time, which bounds its
     working memory by `chunk_bytes` plus the longest text. Results leave chunk by chunk, unless `by_length` asks for
-    chunks of similar texts, whose results have to be put back in order.
+    chunks of similar texts, whose results have to be put back in order. Unless the session has chosen a value for
+    BATCH_BYTES_SETTING, it is given BATCH_BYTES.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = None
