@@ -27,15 +27,18 @@ from foldwise.runtime import collect_at_most, materialize
 MAX_LANGUAGES = 1_000
 WINDOW_WORDS = 5
 SYMBOLS = "[#*$%&|<>]"
+DIGIT = r"\p{N}"
 # Character classes besides white space, lower-case letters and a last class for all that is left.
 MARK_CLASSES = (
     r"[\p{Lo}\p{Lm}\p{M}]",
     r"[\p{Lu}\p{Lt}]",
-    r"\p{N}",
+    DIGIT,
     r"[.,;:?\x22\x27()\p{Pd}\p{Pi}\p{Pf}、。，]",
 )
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 N_CLASSES = len(MARK_CLASSES) + 3
+# Room for the few long numbers that plain prose may hold, such as a phone number, an account number and a checksum.
+SPARE_DIGITS = 64
 # The few characters that are neither white space nor lower-case, so that the other classes are counted on little.
 MARKS = rf"regexp_replace(regexp_replace(text, r'[{ascii_lowercase}{BLANKS}]+', ''), r'\p{{Ll}}+', '')"
 
@@ -78,12 +81,17 @@ def jensen_shannon_distance(counts: str, shares: str) -> str:
 
 
 def _class_counts() -> str:
-    """A number counts as one digit, or a single phone number would outweigh the rest of a short text."""
-    classed = ", ".join(f"length(signs) - length(regexp_replace(signs, r'{kind}+', ''))" for kind in MARK_CLASSES)
+    """The histogram of all characters of a text.
+
+    Up to SPARE_DIGITS digits are excused, or a single phone number would outweigh the rest of a short text. The first
+    digit of a number never is.
+    """
+    classed = ", ".join(f"length(marks) - length(regexp_replace(marks, r'{kind}+', ''))" for kind in MARK_CLASSES)
+    digits = f"greatest(tally - {SPARE_DIGITS}, regexp_count(text, r'{DIGIT}+'))"
+    charged = f"(tally, place) -> IF(place = {MARK_CLASSES.index(DIGIT)} AND tally > 0, {digits}, tally)"
     plain = "array(n_chars - word_chars, word_chars - length(marks))"
     return let(
-        f"concat({plain}, classed, array(length(signs) - {total('classed')}))",
-        signs=r"regexp_replace(marks, r'\p{N}[\p{N}.,-]*', '0')",
+        f"concat({plain}, transform(classed, {charged}), array(length(marks) - {total('classed')}))",
         classed=f"array({classed})",
     )
 

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -89,6 +90,20 @@ def test_junk_goes_but_a_wrong_language_or_a_short_text_does_not(spark, referenc
     assert (judged[3].class_distance, judged[3].word_distance) == (None, None)
 
 
+def test_prose_goes_with_a_table_of_numbers_but_stays_with_a_few(spark, references, german):
+    # All numbers are made up for this test.
+    draw = random.Random(0)
+
+    def table(n_rows: int, n_columns: int, n_digits: int) -> str:
+        rows = (["".join(draw.choices("0123456789", k=n_digits)) for _ in range(n_columns)] for _ in range(n_rows))
+        return "\n".join(map(",".join, rows))
+
+    texts = [f"{german[:3000]}\n{table(*shape)}" for shape in ((100, 12, 4), (40, 60, 3), (250, 1, 12), (1, 1, 3000))]
+    texts.append(f"{' '.join(words_of(german)[:40])} +1 (202) 555-0143 4000123412341234")
+    judged = in_order(judged_by(corpus(spark, [(text, "de") for text in texts]), references))
+    assert [(row.base_failed, row.kept) for row in judged] == [(False, False)] * 4 + [(False, True)]
+
+
 def test_odd_texts(spark, references):
     at_the_limit = f"a b c d e {prose(40, 1)} a b c d e"
     # Among this many windows, some share a hash by chance.
