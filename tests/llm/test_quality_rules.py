@@ -104,6 +104,18 @@ def test_prose_goes_with_a_table_of_numbers_but_stays_with_a_few(spark, referenc
     assert [(row.base_failed, row.kept) for row in judged] == [(False, False)] * 4 + [(False, True)]
 
 
+def test_short_keyword_lists_go(spark, small, german):
+    sample = spark.read.parquet(f"{small}/documents.parquet")
+    by_language = find_common_words(sample)
+    references = fit_references(profile_texts(sample, by_language), by_language)
+    # Lists made up for this test: prose without the common words of any language.
+    common = {word for usual in references.values() for word in usual.common_words}
+    keywords = [word for word in words_of(german) if word.lower() not in common]
+    docs = corpus(spark, [(" ".join(keywords[:length]), "de") for length in (60, 80, 100)])
+    judged = in_order(judged_by(docs, references))
+    assert [(row.n_words, row.base_failed, row.kept) for row in judged] == [(n, False, False) for n in (60, 80, 100)]
+
+
 def test_odd_texts(spark, references):
     at_the_limit = f"a b c d e {prose(40, 1)} a b c d e"
     # Among this many windows, some share a hash by chance.
