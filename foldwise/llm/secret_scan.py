@@ -24,7 +24,9 @@ ASSIGNMENT = r"(?i)(password|passwd|secret|token|api_?key)[\x22\x27]?\x20*[:=]\x
 MIN_ASSIGNED_LENGTH = 6
 PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 KINDS = (*PATTERNS, "random")
-TOKEN = "[A-Za-z0-9+/_-]{20,}"
+TOKEN = "[A-Za-z0-9+/_-]{16,}"
+# A path or prefix would hide the key that is joined to it, so a token's path segments and their parts are tested too.
+PARTS = ("[A-Za-z0-9+_-]{16,}", "[A-Za-z0-9+]{16,}")
 # The letters that make up about two thirds of text in western European languages.
 FREQUENT_LETTERS = "aeinorst"
 
@@ -144,12 +146,14 @@ def least_level(reaching: Sequence[int], decoys: Sequence[int], false_discovery_
 
 
 def fit_levels(docs: DataFrame, text: str = "text", *, false_discovery_rate: float = 0.05) -> dict[str, float]:
-    """The p-value that a token must reach in each stratum, from all distinct tokens of `docs`.
+    """The p-value that a token must reach in each stratum, from all distinct tokens of `docs` and their PARTS.
 
     The tests are only asymptotic, so each token brings DECOYS truly random ones of its length and alphabet to show
     what p-values those really get.
     """
-    tokens = docs.select(F.explode(F.regexp_extract_all(text_of(text), F.lit(TOKEN), 0)).alias("token")).distinct()
+    wholes = docs.select(F.explode(F.regexp_extract_all(text_of(text), F.lit(TOKEN), 0)).alias("whole"))
+    parts = ", ".join(f"regexp_extract_all(whole, r'{pattern}', 0)" for pattern in PARTS)
+    tokens = wholes.selectExpr(f"explode(concat(array(whole), {parts})) AS token").distinct()
     letter = "substring(alphabet, pmod(hash(draw, place), length(alphabet)) + 1, 1)"
     generated = let(
         f"array_join(transform(sequence(1, length(token)), place -> {letter}), '')",
@@ -168,6 +172,15 @@ def fit_levels(docs: DataFrame, text: str = "text", *, false_discovery_rate: flo
     return {stratum: least_level(*sides, false_discovery_rate) for stratum, *sides in sorted(counts.collect())}
 
 
+def _candidates() -> str:
+    """SQL for the (start, end, value) of every token in `text` and of its PARTS, each once."""
+    parts = ", ".join(matches("whole.value", pattern) for pattern in PARTS)
+    placed = "part -> (whole.start + part.start AS start, whole.start + part.end AS end, part.value AS value)"
+    with_parts = f"array_union(array(whole), transform(concat({parts}), {placed}))"
+    pieces = f"IF(whole.value RLIKE '[/_-]', {with_parts}, array(whole))"
+    return f"flatten(transform({matches('text', TOKEN)}, whole -> {pieces}))"
+
+
 def _ranked(kind: str, hits: str) -> str:
     return f"transform({hits}, hit -> (hit.start AS start, {KINDS.index(kind)} AS kind_no, hit.end AS end))"
 
@@ -180,9 +193,9 @@ def find_secrets(docs: DataFrame, levels: Mapping[str, float], text: str = "text
     """Add `base_spans`, the matches of PATTERNS, and `spans`, those with the random tokens, to every row.
 
     Both list (kind, start, end) in code points, by start and then by the order of KINDS, and take the place of columns
-    with their names. An assignment needs a value of six characters. A random token is left out if a match already
-    covers it, and a stratum that `levels` lacks has the lowest level. Null and empty texts have no spans. Each row is
-    scanned on its own, and nothing is shuffled.
+    with their names. An assignment needs a value of six characters. A random token or part is left out if a match or
+    a longer one covers it, and a stratum that `levels` lacks has the lowest level. Null and empty texts have no spans.
+    Each row is scanned on its own, and nothing is shuffled.
     """
     hits = {kind: matches("text", pattern) for kind, pattern in PATTERNS.items()}
     long_enough = f"length(regexp_extract(hit.value, r'{ASSIGNMENT}', 2)) >= {MIN_ASSIGNED_LENGTH}"
@@ -192,9 +205,10 @@ def find_secrets(docs: DataFrame, levels: Mapping[str, float], text: str = "text
     found = computed(
         set_aside(docs, text=text_of(text)),
         matched=f"sort_array(concat({', '.join(_ranked(kind, own) for kind, own in hits.items())}))",
-        tested=_ranked("random", f"filter({matches('text', TOKEN)}, hit -> {is_random})"),
+        tested=_ranked("random", f"filter({_candidates()}, hit -> {is_random})"),
     )
-    is_news = f"span.kind_no < {len(PATTERNS)} OR span.end > coalesce(get(reach, span_no - 1), 0)"
+    is_longest = "NOT span.start <=> get(ordered, span_no + 1).start"
+    is_news = f"span.kind_no < {len(PATTERNS)} OR ({is_longest} AND span.end > coalesce(get(reach, span_no - 1), 0))"
     merged = let(
         f"filter(ordered, (span, span_no) -> {is_news})",
         ordered="sort_array(concat(matched, tested))",
