@@ -150,16 +150,12 @@ def _repeat_words() -> str:
 
 
 def find_common_words(
-    docs: DataFrame, text: str = "text", lang: str = "lang", *, count: int = 16, max_letters: int = 5
+    docs: DataFrame, text: str = "text", lang: str = "lang", *, count: int = 16
 ) -> dict[str, list[str]]:
-    """Per language, its function words: those of up to `max_letters` characters that most documents use.
-
-    Longer frequent words belong to a topic. Counting uses and not documents would let one stuffed text choose them.
-    """
+    """Per language, the words that most documents use. Counting uses instead would let one stuffed text choose them."""
     labelled = docs.select(text_of(text).alias("text"), named(lang).cast("string").alias("lang")).dropna(subset="lang")
     words = labelled.selectExpr("lang", f"explode(array_distinct({split_words('lower(text)')})) AS word")
-    short = words.where(f"length(word) <= {max_letters}")
-    rarities = short.groupBy("lang", "word").agg((-F.count("*")).alias("rarity"))
+    rarities = words.groupBy("lang", "word").agg((-F.count("*")).alias("rarity"))
     ranked = first_per_group(rarities, ["lang"], ["rarity", "word"], count, "rank").select("lang", "rank", "word")
     common: dict[str, list[str]] = {}
     for language, _, word in sorted(collect_at_most(ranked, count * MAX_LANGUAGES, "common words")):

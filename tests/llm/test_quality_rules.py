@@ -116,6 +116,15 @@ def test_short_keyword_lists_go(spark, small, german):
     assert [(row.n_words, row.base_failed, row.kept) for row in judged] == [(n, False, False) for n in (60, 80, 100)]
 
 
+def test_a_language_of_long_words_gets_its_own_reference(spark):
+    # A language made up for this test, with no word of under six letters.
+    texts = [" ".join(f"{word}nen" for word in words_of(prose(40 + seed, seed))) + " kuitenkin" for seed in range(8)]
+    docs = corpus(spark, [(text, "xx") for text in texts])
+    common = find_common_words(docs, count=1)
+    assert common == {"xx": ["kuitenkin"]}
+    assert list(fit_references(profile_texts(docs, common), common)) == ["xx"]
+
+
 def test_odd_texts(spark, references):
     at_the_limit = f"a b c d e {prose(40, 1)} a b c d e"
     # Among this many windows, some share a hash by chance.
