@@ -7,19 +7,21 @@ root, a level at a time:
 - Segments that look generated become `<number>` or `<id>`, and those with few pages are pooled as `<rare>`.
 - Sibling branches whose share of bad labels cannot be told from that of the best-labelled one merge into `*`, and
   their subtrees are pooled from there on.
+- Deep in the tree, a branch ends in `**` once it has few pages or its labels agree. Others go on to any depth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import number
-from foldwise.llm.expressions import BLANKS, let, string
+from foldwise.llm.expressions import BLANKS, string
 from foldwise.llm.frames import Store, computed, hand_back, scratch_tables, set_aside, text_of
 from foldwise.operators.joins import Lookup
 
@@ -28,6 +30,7 @@ HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 GENERATED_ID = r"^(?=.*[0-9])(?=.*[A-Za-z])([0-9a-fA-F-]{8,}|[0-9A-Za-z]{16,})$"
 # Words that mark gambling, pharmacy and adult sites when they stand on their own in a host name.
 SPAM_WORDS = ("adult", "bet", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "viagra", "xxx")
+SEGMENTS = "array_remove(split(shape, '/'), '')"
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,10 @@ class TreeSettings:
     """How templates are formed and judged.
 
     A segment needs `min_pages` pages to stay apart from `<rare>`. Branches merge unless a test of two proportions
-    separates them by more than `merge_z`. Segments below `depth` levels are folded into a final `**`. A template's
-    purity is its share of bad labels after adding `prior_labels` imagined ones at the rate `prior_rate`, and from
-    `reject_purity` on it is blocked.
+    separates them by more than `merge_z`. Below `depth` levels, a branch goes on as long as it has `min_pages` pages
+    and both good and bad labels; otherwise its segments are folded into a final `**`. A template's purity is its share
+    of bad labels after adding `prior_labels` imagined ones at the rate `prior_rate`, and from `reject_purity` on it is
+    blocked.
     """
 
     min_pages: int = 3
@@ -75,14 +79,12 @@ def looks_like_junk(url: str = "url", html: str = "html", spam_words: Sequence[s
     return F.when(is_spam, True).when(visible.rlike(f"[^{BLANKS}]"), signs * 10 > F.length(visible))
 
 
-def _shape(depth: int) -> str:
+def _shape() -> str:
     """SQL for `path` with its generated-looking segments replaced, and without empty segments."""
     general = f"IF(segment RLIKE r'{GENERATED_ID}', '<id>', regexp_replace(segment, '[0-9]+', '<number>'))"
     # Marks that a path itself holds are escaped as in a URL, so that they cannot pass for wildcards.
     escaped = "replace(replace(path, '<', '%3C'), '*', '%2A')"
-    upper, deeper = f"slice(segments, 1, {depth})", f"IF(size(segments) > {depth}, '**', NULL)"
-    shape = f"concat_ws('/', transform({upper}, segment -> {general}), {deeper})"
-    return let(shape, segments=f"array_remove(split({escaped}, '/'), '')")
+    return f"concat_ws('/', transform(array_remove(split({escaped}, '/'), ''), segment -> {general}))"
 
 
 def _best_rule(rules: Sequence[Rule]) -> str:
@@ -99,12 +101,12 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("pages", "labelled", "bad")]
 
 
-def _descend(routes: DataFrame, level: int, settings: TreeSettings, store: Store) -> DataFrame:
-    """Extend the `template` of every route by what becomes of its segment at `level`."""
+def _descend(routes: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
+    """Extend the `template` of every route by what becomes of the segment at its `level`, and go one level down."""
     parent = ["host", "template"]
-    routes = routes.withColumn("segment", F.expr(f"nullif(get(split(shape, '/'), {level}), '')"))
+    routes = routes.withColumn("segment", F.expr(f"get({SEGMENTS}, level)"))
     segments = routes.where("segment IS NOT NULL").groupBy(*parent, "segment").agg(*_sums())
-    is_rare = f"pages < {settings.min_pages} AND NOT segment RLIKE r'^(<\\w+>|\\*\\*)$'"
+    is_rare = f"pages < {settings.min_pages} AND NOT segment RLIKE r'^<\\w+>$'"
     segments = store(segments.withColumn("branch", F.expr(f"IF({is_rare}, '<rare>', segment)")))
 
     branches = segments.groupBy(*parent, "branch").agg(*_sums())
@@ -126,16 +128,44 @@ def _descend(routes: DataFrame, level: int, settings: TreeSettings, store: Store
     pool = own.withColumn("branch", F.expr("IF(segment IS NOT NULL AND name IS NULL, '<rare>', NULL)"))
     extended = names.renamed({"name": "pool_name"}).attach(pool, ["shape"], "left")
     template = F.expr("concat_ws('/', template, coalesce(name, pool_name))")
-    return store(extended.withColumn("template", template).drop("segment", "branch", "name", "pool_name"))
+    lowered = extended.withColumns({"template": template, "level": F.col("level") + 1})
+    return store(lowered.drop("segment", "branch", "name", "pool_name"))
+
+
+def _forks(routes: DataFrame, settings: TreeSettings) -> Lookup:
+    """For each branch with enough pages and mixed labels, the level `fork` where its paths next differ or all end."""
+    parent = ["host", "template"]
+    ahead = routes.selectExpr("*", f"posexplode({SEGMENTS}) AS (place, segment)").where("place >= level")
+    places = ahead.groupBy(*parent, "place").agg(*_sums(), F.expr("min(segment) != max(segment) AS differs"))
+    is_open = F.expr(f"bool_or(pages >= {settings.min_pages} AND bad > 0 AND bad < labelled) AS is_open")
+    fork = F.expr("coalesce(min(IF(differs, place, NULL)), max(place) + 1) AS fork")
+    return Lookup.of(places.groupBy(*parent).agg(is_open, fork).where("is_open").drop("is_open"), parent, 4)
+
+
+def _descend_while_mixed(routes: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
+    """Complete every `template`. Segments that a whole branch shares take one step, however many they are."""
+    shared = f"slice({SEGMENTS}, level + 1, fork - level)"
+    folded = f"IF(fork IS NULL AND size({SEGMENTS}) > level, '**', NULL)"
+    moves = {"template": F.expr(f"concat_ws('/', template, {shared}, {folded})"), "level": F.col("fork")}
+    goes_on, complete = F.expr(f"coalesce(level < size({SEGMENTS}), false)"), []
+    while True:
+        moved = store(_forks(routes, settings).attach(routes, ["shape"], "left").withColumns(moves).drop("fork"))
+        complete.append(moved.where(~goes_on))
+        if moved.where(goes_on).isEmpty():
+            return reduce(DataFrame.unionByName, complete)
+        routes = _descend(moved.where(goes_on), settings, store)
 
 
 def _templates(work: DataFrame, settings: TreeSettings) -> Lookup:
     """From each (host, shape) to its `template` and that one's `purity`."""
     counts = [F.expr("count(*) AS pages"), F.expr("count(is_bad) AS labelled"), F.expr("count_if(is_bad) AS bad")]
     with scratch_tables(work.sparkSession) as store:
-        routes = store(work.groupBy("host", "shape").agg(*counts).withColumn("template", F.lit("")))
-        for level in range(routes.selectExpr("coalesce(max(size(split(shape, '/'))), 0)").first()[0]):
-            routes = _descend(routes, level, settings, store)
+        routes = store(work.groupBy("host", "shape").agg(*counts).selectExpr("*", "'' AS template", "0 AS level"))
+        n_levels = routes.selectExpr(f"coalesce(max(size({SEGMENTS})), 0)").first()[0]
+        for _ in range(min(n_levels, settings.depth)):
+            routes = _descend(routes, settings, store)
+        if n_levels > settings.depth:
+            routes = _descend_while_mixed(routes, settings, store)
         prior = settings.prior_labels
         purity = f"try_divide(bad + {number(prior * settings.prior_rate)}, labelled + {number(prior)}) AS purity"
         judged = routes.groupBy("host", "template").agg(*_sums()).selectExpr("host", "template", purity)
@@ -164,7 +194,7 @@ def judge_urls(
         host=f"translate(regexp_extract(url, r'{HOST_AND_PATH}', 1), '{ascii_uppercase}', '{ascii_lowercase}')",
         path=f"regexp_extract(url, r'{HOST_AND_PATH}', 2)",
     )
-    shaped = computed(parsed, shape=_shape(settings.depth), fit=_best_rule(rules))
+    shaped = computed(parsed, shape=_shape(), fit=_best_rule(rules))
     templates = _templates(computed(shaped, is_bad="label"), settings)
     judged = templates.attach(shaped.drop("label"), ["url"]).selectExpr(
         "*",

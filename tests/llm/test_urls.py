@@ -59,6 +59,26 @@ def test_labels_spread_over_the_templates_of_their_host(spark):
     ]
 
 
+def test_pages_that_differ_only_deep_in_their_paths_get_their_own_verdicts(spark):
+    # Made-up URLs, each with its label.
+    stem, long_stem = "/a" * 8, "/a" * 2_000
+    labels = {
+        f"http://ninth.io{stem}/tag": True,
+        f"http://ninth.io{stem}/news": False,
+        f"http://far.io{long_stem}/en/b/tag/c": True,
+        f"http://far.io{long_stem}/en/b/news/c": False,
+        f"http://far.io{long_stem}/de/b/tag/c": True,
+        f"http://far.io{long_stem}/de/b/news/c": False,
+        f"http://longer.io{stem}": True,
+        f"http://longer.io{stem}/b": False,
+        f"http://longer.io{stem}/b/b": True,
+        "http://longer.io/": False,
+    }
+    judged = in_order(judge_urls(pages_of(spark, [*labels.items()] * 20), F.col("bad")))
+    assert [row.verdict == "block" for row in judged] == [*labels.values()] * 20
+    assert [row.template for row in judged[:3]] == [f"{stem}/tag", f"{stem}/news", f"{long_stem}/*/b/tag/**"]
+
+
 def test_weak_labels(spark):
     rows = [
         ("http://free-casino.io/", None),
