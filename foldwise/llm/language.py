@@ -151,12 +151,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the languages that occur in column `lang`. Rows whose language is null or text is empty teach nothing.
 
-    A language with more than `documents_per_language` rows is sampled down to about that many by a hash of the text,
-    and copies count once. The executors count the features; the model is one column of BUCKETS numbers for each of at
-    most MAX_LANGUAGES.
+    Copies count once, and a language with more than `documents_per_language` distinct texts is sampled down to about
+    that many by a hash of the text. The executors count the features; the model is one column of BUCKETS numbers for
+    each of at most MAX_LANGUAGES.
     """
     labelled = docs.select(text_of(text).alias("text"), named(lang).cast("string").alias("lang")).dropna()
-    sizes = dict(sorted(collect_at_most(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")))
+    n_texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = dict(sorted(collect_at_most(n_texts, MAX_LANGUAGES, "languages")))
     rates = expressions.numbers(documents_per_language / size for size in sizes.values())
     sample = labelled.selectExpr("text", f"int(array_position({expressions.strings(sizes)}, lang)) - 1 AS language")
     sample = sample.where(f"pmod(xxhash64(text, {seed}), {1 << 40}) < get({rates}, language) * {1 << 40}").distinct()

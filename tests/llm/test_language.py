@@ -8,7 +8,7 @@ from foldwise.llm.jobs import language_report
 from foldwise.llm.language import best_labels, fit_language_model, identify_language
 from foldwise.runtime import small_frame
 from tests.helpers import to_pandas
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, in_order, table_of, with_clashes
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, in_order, prose, table_of, with_clashes
 
 # Sentences made up for these tests.
 ENGLISH = "the weather was warm and they walked through the old town with their children"
@@ -41,6 +41,17 @@ def test_held_out_documents_get_their_language(spark, small, documents):
     assert found.score.between(0, 1).all()
 
 
+@pytest.mark.parametrize("limit", [20, 50])
+def test_copies_do_not_shrink_the_training_sample(spark, limit):
+    rows = [(GERMAN, "de"), *[(prose(20, seed), "xx") for seed in range(40)]]
+    plain, flooded = (
+        fit_language_model(small_frame(spark, "text string, lang string", own), documents_per_language=limit)
+        for own in (rows, rows + rows[-1:] * 2_000)
+    )
+    assert plain.languages == flooded.languages == ("de", "xx")
+    np.testing.assert_array_equal(flooded.weights, plain.weights)
+
+
 def test_mixed_texts_are_cut_into_spans(spark, model):
     texts = [f"{ENGLISH}. {GERMAN.upper()}. {ENGLISH}", f"{ENGLISH} und {ENGLISH}", f"{ENGLISH} и {ENGLISH}"]
     mixed, loanword, other_script = in_order(identify_language(table_of(spark, texts), model))
