@@ -30,17 +30,20 @@ class Lookup:
     fits_broadcast: bool
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], payload_bytes: int | str) -> Lookup:
-        """Store and measure `table`. `payload_bytes` is a row's size beside its keys, as a number or SQL."""
-        return cls.measured(materialize(table), keys, payload_bytes)
+    def of(cls, table: DataFrame, keys: Sequence[str], payload_bytes: int | str, one_of: int = 1) -> Lookup:
+        """Store and measure `table`. `payload_bytes` is a row's size beside its keys, as a number or SQL.
+
+        A lookup that is `one_of` so many, as in a loop, may take only its share of the limit on broadcasts.
+        """
+        return cls.measured(materialize(table), keys, payload_bytes, one_of)
 
     @classmethod
-    def measured(cls, stored: DataFrame, keys: Sequence[str], payload_bytes: int | str) -> Lookup:
+    def measured(cls, stored: DataFrame, keys: Sequence[str], payload_bytes: int | str, one_of: int = 1) -> Lookup:
         """Like `of`, for a table that is already stored and cheap to scan."""
         key_bytes = " + ".join(f"coalesce(octet_length(string(`{key}`)), 0)" for key in keys)
         size = stored.selectExpr(f"sum({ROW_OVERHEAD_BYTES}L + {key_bytes} + {payload_bytes})").collect()[0][0]
         limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return cls(stored, tuple(keys), (size or 0) <= limit)
+        return cls(stored, tuple(keys), (size or 0) * one_of <= limit)
 
     def renamed(self, names: dict[str, str]) -> Lookup:
         """The same lookup under other column names, for joining it more than once."""
