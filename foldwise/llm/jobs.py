@@ -1,7 +1,7 @@
 """Each operator at its production settings over a folder of Parquet tables, reported in a form that is easy to audit.
 
-The folder holds `documents`, `labels`, `embeddings` and `pages`. Bulky results, such as token ids, are summed up as
-counts and SHA-256 digests; call the operators themselves to get them.
+The folder holds `documents`, `labels`, `embeddings`, `pages` and `conversations`. Bulky results, such as token ids,
+are summed up as counts and SHA-256 digests; call the operators themselves to get them.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm import bpe, mixing, personal_data, secret_scan
+from foldwise.llm.conversations import repair_conversations
 from foldwise.llm.frames import spread_files
 from foldwise.llm.language import fit_language_model, identify_language
+from foldwise.llm.lines import drop_repeated_lines
 from foldwise.llm.near_duplicates import label_near_duplicates
 from foldwise.llm.nearest import top_k
 from foldwise.llm.quality_classifier import fit_quality_model, score_quality
 from foldwise.llm.quality_rules import judge_quality
 from foldwise.llm.urls import Rule, judge_urls, looks_like_junk
+from foldwise.llm.variants import explode_words, group_variants
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 QUALITY_THRESHOLD = 0.3
@@ -28,6 +31,8 @@ NEIGHBOURS = 20
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+BOILERPLATE_DOCUMENTS = 10
+VARIANT_LENGTH = 6
 URL_RULES = (
     Rule("block", "net"),
     Rule("allow", "example.net", "/en/"),
@@ -36,7 +41,8 @@ URL_RULES = (
 )
 
 
-def _read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+    """Some columns of one of the folder's tables, with a share for every core."""
     return spread_files(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(*columns))
 
 
@@ -56,14 +62,14 @@ def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of them so that the rest can measure accuracy."""
-    docs = _read(spark, folder, "documents", "doc_id", "text", "lang").withColumn("held_out", _in_fold(2, 4))
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang").withColumn("held_out", _in_fold(2, 4))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
 def token_report(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of every document, with digests of its ids and of the bytes that they decode to."""
-    docs = _read(spark, folder, "documents", "doc_id", "text")
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
     return bpe.round_trip(docs, bpe.Vocabulary.read(VOCABULARY_FILE)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
@@ -74,13 +80,13 @@ def token_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """The measures of every document, and whether it is close enough to what is usual in the corpus to be kept."""
-    return judge_quality(_read(spark, folder, "documents", "doc_id", "text", "lang")).drop("lang")
+    return judge_quality(read_table(spark, folder, "documents", "doc_id", "text", "lang")).drop("lang")
 
 
 def quality_score_report(spark: SparkSession, folder: str) -> DataFrame:
     """The learned quality of every document. The labels of a fifth are never seen, so they can measure accuracy."""
-    docs, held_out = _read(spark, folder, "documents", "doc_id", "text"), _in_fold(0, 5)
-    model = fit_quality_model(docs, _read(spark, folder, "labels", "doc_id", "quality").where(~held_out))
+    docs, held_out = read_table(spark, folder, "documents", "doc_id", "text"), _in_fold(0, 5)
+    model = fit_quality_model(docs, read_table(spark, folder, "labels", "doc_id", "quality").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
@@ -88,7 +94,7 @@ def quality_score_report(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product after quantising to integers."""
     steps = f"IF(abs(x) < double('inf'), floor({QUANTISATION_STEPS} * double(x)), NULL)"
-    vectors = _read(spark, folder, "embeddings", "vec_id", "embedding")
+    vectors = read_table(spark, folder, "embeddings", "vec_id", "embedding")
     vectors = vectors.selectExpr("vec_id", f"transform(embedding, x -> {steps}) AS embedding")
     found = top_k(vectors.where(f"vec_id % {QUERY_STRIDE} = 0"), vectors, NEIGHBOURS)
     return found.selectExpr("query_id", "rank", "neighbour_id AS vec_id", "try_cast(score AS bigint) AS score")
@@ -96,19 +102,19 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, by patterns and by a tagger trained on the corpus itself."""
-    docs = _read(spark, folder, "documents", "doc_id", "text")
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
     tagger = personal_data.fit_tagger(personal_data.label_by_patterns(docs))
     return _span_report(personal_data.find_personal_data(docs, tagger), personal_data.KINDS)
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the least doc_id among its exact and near copies."""
-    return label_near_duplicates(_read(spark, folder, "documents", "doc_id", "text")).drop("text")
+    return label_near_duplicates(read_table(spark, folder, "documents", "doc_id", "text")).drop("text")
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds credentials or other tokens that look randomly generated."""
-    docs = _read(spark, folder, "documents", "doc_id", "text")
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
     return _span_report(secret_scan.find_secrets(docs, secret_scan.fit_levels(docs)), secret_scan.PATTERNS)
 
 
@@ -119,11 +125,29 @@ def production_mix(docs: DataFrame) -> mixing.Mix:
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the production mix takes from every document, beside the size and target of its source."""
-    usage = production_mix(_read(spark, folder, "documents", "doc_id", "text", "source")).usage()
+    usage = production_mix(read_table(spark, folder, "documents", "doc_id", "text", "source")).usage()
     return usage.selectExpr("id AS doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def url_report(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every page's URL: that of the standing rules, or else that of its template."""
-    judged = judge_urls(_read(spark, folder, "pages", "page_id", "url", "html"), looks_like_junk(), URL_RULES)
+    judged = judge_urls(read_table(spark, folder, "pages", "page_id", "url", "html"), looks_like_junk(), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document loses because ten or more documents hold them, and a digest of what it keeps."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    cleaned = drop_repeated_lines(docs, min_documents=BOILERPLATE_DOCUMENTS, keep_first=False)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
+
+
+def conversation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The faults of every conversation, and the cheapest edits that repair it."""
+    return repair_conversations(spark.read.parquet(f"{folder.rstrip('/')}/conversations.parquet")).report()
+
+
+def variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For every long word that recurs, the far more common word of which it may be a misspelling."""
+    words = explode_words(read_table(spark, folder, "documents", "text"), min_length=VARIANT_LENGTH)
+    return group_variants(words, min_length=VARIANT_LENGTH)

@@ -14,3 +14,54 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 20
 """
+
+LINE_REPORT = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), numbered AS (
+    SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split
+), keyed AS MATERIALIZED (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM numbered
+), judged AS (
+    SELECT key, key != '' AND count(DISTINCT row_no) >= 10 AS goes FROM keyed GROUP BY key
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '')) AS kept_sha256
+FROM keyed JOIN judged USING (key)
+GROUP BY row_no, doc_id
+"""
+
+
+def variants_of(occurrences: str) -> str:
+    """The variant report of a statement that gives a `word` per occurrence. Near words share a one-letter deletion."""
+    return f"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM ({occurrences}) WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+), cuts AS MATERIALIZED (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)
+), near AS (
+    SELECT a.word, b.word AS other FROM cuts a JOIN cuts b USING (place, rest) WHERE a.word != b.word
+    UNION SELECT cuts.word, words.word FROM cuts JOIN words ON rest = words.word
+    UNION SELECT words.word, cuts.word FROM cuts JOIN words ON rest = words.word
+), forms AS MATERIALIZED (
+    SELECT w.word, w.n, count(o.word) AS n_near, max(o.n) FILTER (o.n >= 5 * w.n) AS form_n,
+           first(o.word ORDER BY o.n DESC, o.word) FILTER (o.n >= 5 * w.n) AS form
+    FROM words w LEFT JOIN near ON near.word = w.word LEFT JOIN words o ON o.word = near.other
+    GROUP BY w.word, w.n
+), trails AS (
+    SELECT word, word AS root, form AS next FROM forms
+    UNION ALL SELECT trails.word, forms.word, forms.form FROM trails JOIN forms ON forms.word = trails.next
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN trails USING (word) WHERE next IS NULL
+"""
+
+
+WORD_OCCURRENCES = """
+SELECT doc_id, translate(unnest(regexp_extract_all(text, '[A-Za-z\u00c0-\u00ff]+')),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+FROM documents
+"""
+VARIANT_REPORT = variants_of(WORD_OCCURRENCES)
