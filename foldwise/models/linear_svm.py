@@ -56,16 +56,16 @@ def _losses(state: tuple, shard: int, rows: np.ndarray) -> np.ndarray:
 
 
 def _minimize(shards: Shards, costs: np.ndarray) -> np.ndarray:
-    size = shards.packing.own
+    size = shards.width
     point, width, penalised = np.zeros(size), FIRST_WIDTH, np.arange(size) > 0
     for _ in range(MAX_STEPS):
-        sums = shards.aggregate((point, width, costs), _derivatives, (2 + size + size**2,))
+        sums = shards.aggregate((point, width, costs), _derivatives)
         value, gap = sums[0] + point**2 @ penalised / 2, sums[1]
         gradient = sums[2 : 2 + size] + point * penalised
         step = -np.linalg.solve(sums[2 + size :].reshape(size, size) + np.eye(size), gradient)
         if -gradient @ step > RELATIVE_GAP**2 * value:
             trials = point + STEP_LENGTHS[:, None] * step
-            values = shards.aggregate((trials, width, costs), _losses, STEP_LENGTHS.shape) + trials**2 @ penalised / 2
+            values = shards.aggregate((trials, width, costs), _losses) + trials**2 @ penalised / 2
             point = trials[values.argmin()]
         elif gap > RELATIVE_GAP * value:
             width /= NARROWING

@@ -2,11 +2,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.models import forest, kernel, search
-from foldwise.models.forest import Growth, fit_forest
+from foldwise.models import forest, kernel, search, trees
+from foldwise.models.forest import Forest, fit_forest
+from foldwise.models.landmarks import Accuracy
 from foldwise.models.linear_svm import fit_linear_svm, margin_score
 from foldwise.models.scoring import predict
 from foldwise.models.search import Search
+from foldwise.models.trees import Growth
 from tests import brute_force
 from tests.helpers import to_pandas, to_spark
 
@@ -62,6 +64,14 @@ def test_with_every_row_a_landmark_the_regressor_meets_the_exact_optimality_cond
     assert primal < 1.03 * duals
 
 
+def test_the_kernel_error_drives_the_landmarks_of_a_search(train):
+    candidates = [{"cost": 1.0, "gamma": gamma} for gamma in (0.1, 2.0)]
+    searches = (Search("index", NAMES, ["label"], candidates, 2, 0, Accuracy(error, 16)) for error in (0.05, 0.005))
+    rough, fine = (search.search_kernel_classifiers(train, wanted)["label"] for wanted in searches)
+    assert rough.kernel_error <= 0.05 and fine.kernel_error <= 0.005
+    assert 2 * rough.landmarks < fine.landmarks == len(fine.model.landmarks)
+
+
 def test_fits_that_do_not_converge_are_counted_and_score_zero(train, monkeypatch, caplog):
     monkeypatch.setattr(kernel, "MAX_PASSES", 2)
     wanted = Search("index", NAMES, ["label"], [{"cost": 100.0, "gamma": 0.5}], 3, 0)
@@ -103,17 +113,47 @@ def forest_scores(model, rows, names=NAMES) -> np.ndarray:
     return to_pandas(model.score(rows, "index", names, "score"), "index").score.to_numpy()
 
 
+def crown_sizes(model) -> list[int]:
+    return [len(row.nodes) // trees.NODE.itemsize for row in model.crowns.collect()]
+
+
 def test_a_forest_is_the_same_however_rows_are_stored_and_wherever_its_crown_ends(spark, train, unseen, monkeypatch):
     in_tasks = fit_forest(train, "index", NAMES, Growth(trees=50))
-    for name, value in {"TASK_ROWS": 1100, "GROVE_ROWS": 5000, "VISITS_AT_ONCE": 9000, "NODES_AT_ONCE": 16}.items():
+    scores = forest_scores(in_tasks, to_spark(spark, unseen))
+    for name, value in {"TASK_ROWS": 400, "VISITS_AT_ONCE": 9000, "STANDS_PER_BAND": 16}.items():
         monkeypatch.setattr(forest, name, value)
+    monkeypatch.setattr(trees, "NODES_AT_ONCE", 16)
     with_crown = fit_forest(train.repartition(5), "index", NAMES, Growth(trees=50))
-    assert len(in_tasks.crown.nodes) == 50 and len(with_crown.crown.nodes) >= 150 and with_crown.groves.count() > 5
-    scores = forest_scores(in_tasks, to_spark(spark, unseen))
+    assert set(crown_sizes(in_tasks)) == {1} and min(crown_sizes(with_crown)) >= 3 and with_crown.groves.count() > 50
     assert brute_force.auc(unseen.label, scores) > 0.98
     np.testing.assert_array_equal(scores, forest_scores(with_crown, to_spark(spark, unseen)))
 
 
+def test_crowns_take_a_pass_per_level_and_need_no_broadcast(spark, monkeypatch, tmp_path, without_broadcast):
+    table = pd.DataFrame({"x": np.arange(4096.0)}).reset_index()
+    rows = to_spark(spark, table.assign(label=(table.x * 37 % 128 < table.x // 128 * 4 + 2).astype(float)))
+    expected = forest_scores(fit_forest(rows, "index", ["x"], Growth(5)), rows, ["x"])
+    passes, write = [], forest.OwnTables.write
+    monkeypatch.setattr(forest, "TASK_ROWS", 600)
+    monkeypatch.setattr(forest.OwnTables, "write", lambda *arguments: passes.append(1) or write(*arguments))
+    fit_forest(rows, "index", ["x"], Growth(5)).save(str(tmp_path))
+    loaded = Forest.load(spark, str(tmp_path))
+
+    def depth(nodes, at=0):
+        return 0 if nodes["child"][at] == at else 1 + max(depth(nodes, nodes["child"][at] + side) for side in (0, 1))
+
+    assert len(passes) == max(depth(np.frombuffer(row.nodes, trees.NODE)) for row in loaded.crowns.collect()) >= 3
+    np.testing.assert_array_equal(forest_scores(loaded, rows, ["x"]), expected)
+
+
+def test_trees_that_share_a_crown_still_differ_below_it(spark, train, unseen, monkeypatch):
+    monkeypatch.setattr(forest, "TASK_ROWS", 1100)
+    shared = fit_forest(train, "index", NAMES, Growth(trees=45, trees_per_crown=20))
+    scores = forest_scores(shared, to_spark(spark, unseen))
+    assert len(crown_sizes(shared)) == 3 and len(set(scores)) > 30 and 0 <= min(scores) <= max(scores) <= 1
+    assert brute_force.auc(unseen.label, scores) > 0.98
+
+
 def test_trees_grow_until_their_leaves_are_pure(spark):
     table = pd.DataFrame({"x": np.arange(6000) % 100.0, "flat": 1.0}).reset_index()
     stripes, names = to_spark(spark, table.assign(label=table.x % 2)), ["x", "flat"]
@@ -129,7 +169,7 @@ def test_a_forest_gives_both_classes_equal_weight(train):
 
 
 def test_bootstrap_weights_have_the_moments_of_a_poisson_draw():
-    assert (forest.BOOTSTRAP_WEIGHTS.mean(), forest.BOOTSTRAP_WEIGHTS.var()) == pytest.approx((1, 1), abs=0.02)
+    assert (trees.BOOTSTRAP_WEIGHTS.mean(), trees.BOOTSTRAP_WEIGHTS.var()) == pytest.approx((1, 1), abs=0.02)
 
 
 def test_failed_fits_score_zero_and_do_not_stop_the_search(train):

@@ -1,14 +1,16 @@
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from foldwise.models import training
+from foldwise.models import dealing, training
 from foldwise.models.layers import Stack, initial_weights
 from foldwise.models.linear import FitError
+from foldwise.models.merging import merge_in_order
 from foldwise.models.networks import CrossEntropy, TripletObjective, fit_network, probability
-from foldwise.models.shards import SHARD_BYTES, Packing, shard_count
+from foldwise.models.shards import SHARD_BYTES, shard_count
 from foldwise.models.training import Schedule
+from foldwise.operators.splits import assign_batches
 from foldwise.operators.triplets import TripletLoss
 from tests.helpers import to_pandas, to_spark
 
@@ -112,9 +114,32 @@ def test_batches_have_the_stated_size_and_steps_in_sequence_grow_with_the_rows(s
     assert 2 * (n_rows // 30) <= network.weights[-1] <= 2 * -(-n_rows // 30)
 
 
-def test_a_shard_stores_an_item_once_however_many_rows_use_it():
-    items, packing = np.random.default_rng(0).normal(size=(4, 50)).astype(np.float32), Packing(1, 3, 150)
-    rows = np.column_stack([np.arange(99, dtype=np.float32), items[np.arange(297) % 4].reshape(99, -1)])
-    packed = packing.pack(["key"], pa.table({"shard": [7] * 99, "key": np.arange(99), "vector": list(rows)}))
-    ((shard, unpacked),) = packing.unpack(packed.to_batches()[0])
-    assert shard == 7 and (unpacked == rows).all() and packed.nbytes < rows.nbytes / 20
+@pytest.mark.parametrize("workers", [4, 11])
+def test_weights_are_equal_bit_for_bit_however_many_tasks_hold_the_rows(spark, quadrants, monkeypatch, workers):
+    schedule, layers = Schedule(0.02, 16, 2, workers=workers, sync_steps=8), "dense 8, relu, batch_norm"
+    first, history = fit_network(to_spark(spark, quadrants, 1), ["index"], 2, layers, schedule)
+    monkeypatch.setattr("foldwise.operators.ordering.tasks_for", lambda *_: 3)
+    monkeypatch.setattr(dealing, "DEAL_BYTES", 1)
+    second, again = fit_network(to_spark(spark, quadrants[::-1], 5), ["index"], 2, layers, schedule)
+    assert first.weights.tobytes() == second.weights.tobytes()
+    assert history.drop("seconds").collect() == again.drop("seconds").collect()
+
+
+@pytest.mark.parametrize("tasks", [2, 3, 4])
+def test_the_merge_tree_follows_from_the_numbers_alone(spark, tasks):
+    numbers = np.random.default_rng(tasks).permutation([0, 1, 2, 4, 5, 9, 10]).tolist()
+    results = spark.sparkContext.parallelize([(number, str(number)) for number in numbers], tasks)
+    assert merge_in_order(results, 11, "({} {})".format, fan_in=3) == "((((0 1) 2) (4 5)) (9 10))"
+
+
+def test_every_epoch_deals_all_rows_anew_in_the_order_of_assign_batches(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "DEAL_SHARDS", 12)
+    rows, shard_of = spark.range(0, 1000, 2), []
+    expected = to_pandas(assign_batches(rows, "id", 10, epochs=3, seed=5), "epoch", "place")
+    with dealing.deck_of(rows, ["id"], F.array("id"), 1, 500) as deck:
+        for epoch, rounds in enumerate(deck.epochs(dealing.Rounds(10, 3, 9), 5, range(1, 4)), 1):
+            shards = [dealing.in_order(parcels)[:, 0] for part in rounds for parcels in part.glom().collect()]
+            by_shard = expected[expected.epoch == epoch].groupby(expected.batch_no % 6).id
+            assert [shard.tolist() for shard in shards] == by_shard.agg(list).tolist()
+            shard_of.append({row: number % 3 for number, shard in enumerate(shards) for row in shard})
+    assert np.mean([shard_of[0][row] != shard_of[1][row] for row in shard_of[0]]) == pytest.approx(2 / 3, abs=0.07)
