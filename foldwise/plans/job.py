@@ -24,7 +24,7 @@ from foldwise.runtime import fresh_folder
 from foldwise.sources import files
 from foldwise.sources.model_store import load_model, save_model
 from foldwise.sources.schemas import Table
-from foldwise.sources.tables import is_photo_folder, read_table
+from foldwise.sources.tables import read_table, reads_hidden_files
 
 # A folder that holds the tables under their names, or the path or paths of each table by its name.
 Source = str | os.PathLike | Mapping[str, str | Sequence[str]]
@@ -90,7 +90,7 @@ class Job:
     def read(self, table: Table) -> DataFrame:
         """An input table, checked against its declared schema. Lines that do not parse are set aside."""
         paths = locate(self.spark, self.source, table)
-        self._inputs += [(path, is_photo_folder(self.spark, table, path)) for path in paths]
+        self._inputs += [(path, reads_hidden_files(self.spark, table, path)) for path in paths]
         rows, unparsed = read_table(self.spark, table, *paths)
         if unparsed is not None:
             self.set_aside(f"{table.name}_lines", unparsed)

@@ -1,4 +1,4 @@
-"""CSV files inside zip archives. Spark has no zip codec, so each task packs or unpacks its own archives."""
+"""CSV files inside zip archives. Spark has no zip codec, so tasks pack archives and unpack members themselves."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import sql
+from foldwise.operators.batches import most_tasks
+from foldwise.operators.parcels import Rows, map_parcels
+from foldwise.runtime import materialize
 from foldwise.sources import files
 from foldwise.sources.delimited import RAW_LINE, check_header, formatted, parse_fields
 from foldwise.sources.schemas import Table
 from foldwise.sources.text import FILE, folder_value
 
 ROWS_PER_ARCHIVE = 500_000
-# Spark hands over an archive of up to this size as one value. A task streams a larger one from its file.
-LOADED_BYTES = 128 << 20
+# The unpacked size of the members that a task reads in one go. A single member cannot be split.
+PORTION_BYTES = 32 << 20
 MAC_METADATA = re.compile(r"(^|/)(__MACOSX/|\._[^/]*$|\.DS_Store$)")
 
 
@@ -88,38 +91,60 @@ def _data_members(archive: zipfile.ZipFile, file: str) -> list[zipfile.ZipInfo]:
     return members
 
 
+def _portions(archive: dict) -> Rows:
+    """Cut an archive's members into runs of about PORTION_BYTES. Only its directory is read."""
+    with files.TaskFolder(archive["folder"]).open(archive["file_name"]) as stream, zipfile.ZipFile(stream) as opened:
+        sizes = [entry.file_size for entry in _data_members(opened, archive["file_name"])]
+    starts = list(accumulate(sizes, initial=0))
+    for _, run in groupby(range(len(sizes)), lambda member: starts[member] // PORTION_BYTES):
+        yield {**archive, "members": list(run)}
+
+
+def _planned_portions(spark: SparkSession, path: str) -> DataFrame:
+    """The (folder, file_name, members) of every archive at or below a path or glob, spread over tasks."""
+    if not (matches := files.matching(spark, path)):
+        raise FileNotFoundError(f"{path} does not exist")
+    listed = files.listing(spark, *matches, recursive=True)
+    archives = listed.where(F.col("file_name").endswith(".zip") & ~F.col("file_name").rlike(MAC_METADATA.pattern))
+    schema = "folder string, file_name string, members array<int>"
+    portions = materialize(map_parcels(_in_turn(archives), _portions, schema))
+    return _in_turn(portions)
+
+
+def _in_turn(stored: DataFrame) -> DataFrame:
+    """Deal out rows that each stand for much work: to a task of their own, while there are tasks enough."""
+    tasks = min(max(stored.count(), 1), most_tasks(stored.sparkSession))
+    return stored.repartitionByRange(tasks, *stored.columns)
+
+
 def read_zipped_csv(
     spark: SparkSession, table: Table, *paths: str, folder_by: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Read every archive at or below the paths. Returns the rows and the lines that do not parse.
+    """Read every archive at or below the paths, whatever its name. Returns the rows and the lines that do not parse.
 
     Headers must match the declared columns, except that `folder_by` may come from the folder name. Failing
-    that too, it is the number of the path, from 1.
+    that too, it is the number of the path, from 1. Members are streamed, and those of one archive by many tasks.
     """
     optional = [folder_by] if folder_by else []
     names = [*table.columns, RAW_LINE]
 
-    def blocks(file: str, content: pa.Buffer | None) -> Iterator[dict]:
-        folder, _, name = file.rpartition("/")
-        stream = files.TaskFolder(folder).open(name) if content is None else pa.BufferReader(content)
-        with stream, zipfile.ZipFile(stream) as archive:
-            for entry in _data_members(archive, file):
+    def blocks(folder: str, file_name: str, members: list[int]) -> Iterator[dict]:
+        with files.TaskFolder(folder).open(file_name) as stream, zipfile.ZipFile(stream) as archive:
+            entries = _data_members(archive, file_name)
+            for entry in (entries[number] for number in members):
                 with archive.open(entry) as member:
-                    yield from _text_fields(member, table, optional, f"{file}/{entry.filename}")
+                    yield from _text_fields(member, table, optional, f"{folder}/{file_name}/{entry.filename}")
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, content in (row for batch in batches for row in zip(*batch.columns, strict=True)):
-            for block in blocks(file.as_py(), content.as_buffer()):
+        for portion in (row for batch in batches for row in batch.to_pylist()):
+            file = f"{portion['folder']}/{portion['file_name']}"
+            for block in blocks(**portion):
                 blank = pa.nulls(len(next(iter(block.values()))), pa.string())
                 yield pa.record_batch({**{n: block.get(n, blank) for n in names}, FILE: pa.repeat(file, len(blank))})
 
     def fields_at(path: str, number: int) -> DataFrame:
-        archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-        loaded = archives.where(f"length <= {LOADED_BYTES}").select("path", "content")
-        streamed = archives.where(f"length > {LOADED_BYTES}").select("path")
-        text = loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(unpack, schema)
         filled = {name: F.coalesce(name, folder_value(F.col(FILE), name), F.lit(str(number))) for name in optional}
-        return text.withColumns(filled)
+        return _planned_portions(spark, path).mapInArrow(unpack, schema).withColumns(filled)
 
     schema = ", ".join(f"{sql.quoted(name)} string" for name in (*names, FILE))
     fields = reduce(DataFrame.union, [fields_at(path, number) for number, path in enumerate(paths, 1)])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,17 @@ from foldwise.runtime import fresh_folder, small_frame
 
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-NAMES_PER_BATCH = 10_000
+NAMES_PER_PAGE = 100_000
+LISTING_SCHEMA = "folder string, file_name string, length bigint, modified bigint"
+
+
+class Entry(NamedTuple):
+    """A file: its `qualified` folder, its name and size, and a number that changes whenever it is written."""
+
+    folder: str
+    file_name: str
+    length: int
+    modified: int
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -43,15 +54,37 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one file at or below `path` that is neither hidden nor a marker."""
+def _local_files(path: str, recursive: bool) -> Iterator[Entry]:
+    if not os.path.isdir(path):
+        status = os.stat(path)
+        yield Entry(f"file:{os.path.dirname(path)}", os.path.basename(path), status.st_size, status.st_mtime_ns)
+        return
+    with os.scandir(path) as entries:
+        for entry in entries:
+            if entry.is_file() or (recursive and entry.is_dir()):
+                yield from _local_files(entry.path, recursive)
+
+
+def _remote_files(spark: SparkSession, path: str, recursive: bool) -> Iterator[Entry]:
     system, location = _resolve(spark, path)
-    listing = system.listFiles(location, True)
-    while listing.hasNext():
-        name = listing.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
-    return None
+    pages = system.listFiles(location, recursive)
+    while pages.hasNext():
+        status = pages.next()
+        yield Entry(*status.getPath().toString().rsplit("/", 1), status.getLen(), status.getModificationTime())
+
+
+def each_file(spark: SparkSession, path: str, recursive: bool = True) -> Iterator[Entry]:
+    """The files at or below `path`, hidden ones included, as the file system hands them out page by page."""
+    uri = qualified(spark, path)
+    # Hadoop would read a local folder whole.
+    is_local = uri.startswith("file:")
+    return _local_files(uri.removeprefix("file:"), recursive) if is_local else _remote_files(spark, uri, recursive)
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one file at or below `path` that is an archive, or else neither hidden nor a marker."""
+    names = (entry.file_name for entry in each_file(spark, path))
+    return next((name for name in names if name.endswith(".zip") or not name.startswith(("_", "."))), None)
 
 
 @contextmanager
@@ -79,32 +112,28 @@ def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     return sum(system.getFileStatus(location).getLen() for system, location in (_resolve(spark, p) for p in paths))
 
 
-def listing(spark: SparkSession, *folders: str) -> DataFrame:
-    """Every file directly in the folders, as (folder, file_name, length, modified), listed by a task per folder.
+def listing(spark: SparkSession, *paths: str, recursive: bool = False) -> DataFrame:
+    """A stored table with the `Entry` of `each_file`. Only NAMES_PER_PAGE of them are in memory at a time.
 
     Unlike Spark's scans, this includes empty files and names that start with a dot or an underscore.
     """
-
-    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (name for batch in batches for name in batch[0].to_pylist()):
-            for entries in batched(TaskFolder(folder).files(), NAMES_PER_BATCH):
-                columns = zip(*[(folder, e.base_name, e.size, e.mtime_ns or 0) for e in entries], strict=True)
-                yield pa.record_batch(list(columns), names=["folder", "file_name", "length", "modified"])
-
-    roots = small_frame(spark, "folder string", [(qualified(spark, folder),) for folder in folders])
-    return roots.mapInArrow(listed, "folder string, file_name string, length bigint, modified bigint")
+    entries, folder = (entry for path in paths for entry in each_file(spark, path, recursive)), fresh_folder(spark)
+    for page in batched(entries, NAMES_PER_PAGE):
+        small_frame(spark, LISTING_SCHEMA, page).coalesce(1).write.parquet(folder, "append")
+    is_empty = not exists(spark, folder)
+    return small_frame(spark, LISTING_SCHEMA, []) if is_empty else spark.read.schema(LISTING_SCHEMA).parquet(folder)
 
 
 def signature(spark: SparkSession, path: str, with_hidden: bool = False) -> str:
-    """The `outline` of an input and, for a folder, a digest of each file's path, size and time of last change."""
+    """The `outline` of a file; for a folder, a digest of each file's path, size and time of last change."""
     system, location = _resolve(spark, path)
     if not system.isDirectory(location):
         return outline(spark, path)
     if with_hidden:
-        entries = listing(spark, path)
+        entries = listing(spark, path, recursive=True)
     else:
         entries = spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
-    return f"{outline(spark, path)}:{entries.selectExpr('bit_xor(xxhash64(*))').collect()[0][0]}"
+    return entries.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(*)))").collect()[0][0]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -177,9 +206,9 @@ class TaskFolder:
         else:
             self._system, self._root = arrow_fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
-    def files(self) -> Iterator[arrow_fs.FileInfo]:
-        """The files directly in the folder."""
-        return (entry for entry in self._system.get_file_info(arrow_fs.FileSelector(self._root)) if entry.is_file)
+    def names(self) -> list[str]:
+        """All names in the folder, which must be few."""
+        return [entry.base_name for entry in self._system.get_file_info(arrow_fs.FileSelector(self._root))]
 
     def open(self, name: str) -> pa.NativeFile:
         """One file, for reading in any order."""

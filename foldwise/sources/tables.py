@@ -12,7 +12,7 @@ from foldwise.operators.columns import require_columns
 from foldwise.sources import files
 from foldwise.sources.archives import read_zipped_csv
 from foldwise.sources.delimited import read_csv, read_item_vectors
-from foldwise.sources.photos import read_files
+from foldwise.sources.file_lists import read_files
 from foldwise.sources.schemas import (
     CLASS_COLUMNS,
     NETWORKS,
@@ -24,6 +24,8 @@ from foldwise.sources.schemas import (
 )
 from foldwise.sources.text import read_lines
 
+# A folder of archives may hold a list of them too.
+ARCHIVE_SUFFIXES = (".zip", ".json")
 # For each declared type, the other stored types that are accepted in its place.
 WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 ACCEPTED_TYPES = {
@@ -64,6 +66,11 @@ def is_photo_folder(spark: SparkSession, table: Table, path: str) -> bool:
     return table is PHOTO_FILES and not _format_sample(spark, path).endswith(".parquet")
 
 
+def reads_hidden_files(spark: SparkSession, table: Table, path: str) -> bool:
+    """Whether files count as part of the table even if their names start with a dot or an underscore."""
+    return is_photo_folder(spark, table, path) or _format_sample(spark, path).endswith(ARCHIVE_SUFFIXES)
+
+
 def read_table(spark: SparkSession, table: Table, *paths: str) -> tuple[DataFrame, DataFrame | None]:
     """Read a table from files or folders of one format. Returns its rows, and any lines that do not parse.
 
@@ -83,6 +90,6 @@ def read_table(spark: SparkSession, table: Table, *paths: str) -> tuple[DataFram
         lines = read_lines(spark, *paths)
         strays = lines.where("split IS NULL").select("line", F.lit("the file belongs to no split").alias("reason"))
         return lines.where("split IS NOT NULL"), strays
-    if name.endswith((".zip", ".json")):
+    if name.endswith(ARCHIVE_SUFFIXES):
         return read_zipped_csv(spark, table, *paths, folder_by="submission_id" if table is PATIENT_FORECASTS else None)
     return read_csv(spark, table, *paths)

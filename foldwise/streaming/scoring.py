@@ -18,7 +18,6 @@ from foldwise.models.linear import LinearModel, fit_elastic_nets
 from foldwise.operators import triplets
 from foldwise.operators.columns import gaps_to_null
 from foldwise.operators.images import PHOTOS_PER_CALL
-from foldwise.operators.joins import Lookup
 from foldwise.operators.scaling import Chain
 from foldwise.plans.class_vectors import FIRST_NETWORK, sound_vectors
 from foldwise.plans.cohort import labelled_patients
@@ -26,11 +25,12 @@ from foldwise.plans.job import Job, Source, locate
 from foldwise.plans.outcomes import VITALS_ALPHA, VITALS_RATIO
 from foldwise.plans.patient_features import summarize_patients, summary_scaling
 from foldwise.plans.photos import classify
-from foldwise.plans.readings import readings
+from foldwise.plans.readings import TIME, TRENDED, readings
 from foldwise.runtime import materialize, spread
 from foldwise.sources import files
+from foldwise.sources.file_lists import Ledger
 from foldwise.sources.model_store import IncompleteModel, load_model
-from foldwise.sources.photos import Decoder, decode_photos, with_contents
+from foldwise.sources.photos import Decoder, decode_photos
 from foldwise.sources.schemas import (
     BACKBONE_UNITS,
     N_CLASSES,
@@ -41,9 +41,9 @@ from foldwise.sources.schemas import (
     VITAL_TARGETS,
 )
 from foldwise.sources.tables import is_photo_folder
+from foldwise.streaming.series import SERIAL_SPAN, drain_summaries
 from foldwise.streaming.tables import BatchTable, arrivals, drain
 
-PID_BUCKETS = 4096
 PHOTO_CLASS_SCHEMA = "photo_id string, decoded boolean, probs array<float>, class_no int, class_name string"
 
 
@@ -60,33 +60,31 @@ def _saved_vitals_models(job: Job) -> tuple[Chain, dict[str, LinearModel]]:
 
 
 def stream_vitals_forecast(
-    spark: SparkSession, source: Source, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    line_span: int = SERIAL_SPAN,
 ) -> DataFrame:
     """Keep the vital-sign forecasts of test patients current as their readings arrive.
 
-    Returns (pid, n_rows, the four vital targets). A late reading changes how earlier gaps are filled, so no
-    state of fixed size will do. Readings are appended to a table that is clustered by buckets of pids, and each
-    batch reads only the buckets, and recomputes only the patients, that it touches.
+    Returns (pid, n_rows, the four vital targets). Readings are held in the state store by patient, hour and
+    `line_span` line numbers, so a batch costs in proportion to the patients that it touches; see `streaming.series`.
+    The first run on an output folder fixes that span.
     """
     with Job(spark, source, output) as job:
+        span = job.fitted("line_span", lambda: line_span)
         scaling, models = _saved_vitals_models(job)
         arriving = gaps_to_null(arrivals(job, PATIENT_HOURS, files_per_batch).where("split = 'test'"), SIGNALS)
-        arriving = arriving.selectExpr("*", f"pmod(hash(pid), {PID_BUCKETS}) AS bucket")
-        history = BatchTable(spark, job.path("readings"), arriving.schema, clustered_by=["bucket", "line_no"])
         schema = ", ".join(["pid bigint", "n_rows bigint", *[f"{target} double" for target in VITAL_TARGETS]])
         forecasts = BatchTable(spark, job.path("forecasts"), StructType.fromDDL(schema), ["pid"])
         predictions = {t: models[t].prediction() if t in models else F.lit(None).cast("double") for t in VITAL_TARGETS}
 
-        def update(rows: DataFrame, batch: int) -> None:
-            history.write(rows, batch)
-            touched = Lookup.of(history.read(since=batch).select("bucket", "pid").distinct(), ["bucket", "pid"], 0)
-            buckets = [str(bucket) for (bucket,) in touched.table.select("bucket").distinct().collect()]
-            # The list is pushed into the scan, which skips the other buckets, and the join then picks the patients.
-            stays = history.read().where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
-            changed = touched.attach(stays, salt_by=["line_no"])
-            forecasts.write(scaling.transform(summarize_patients(changed)).withColumns(predictions), batch)
+        def update(patients: DataFrame, batch: int) -> None:
+            forecasts.write(scaling.transform(patients).withColumns(predictions), batch)
 
-        drain(job, arriving, "append", update)
+        drain_summaries(job, arriving, "pid", TIME, SIGNALS, TRENDED, update, span)
         return forecasts.read()
 
 
@@ -127,7 +125,7 @@ def stream_photo_classes(
 
     Returns (photo_id, decoded, probs, class_no, class_name); files that do not decode have nulls and are also set
     aside. The input is a growing table of files or a folder of the files themselves. Spark's file stream passes over
-    empty files and names such as _DSC0001.jpg, so from a folder each run takes whatever the table still lacks.
+    empty files and names such as _DSC0001.jpg, so a folder's new files are entered in a ledger and read from that.
     """
     with Job(spark, source, output) as job:
         backbone = Backbone.of(job.read(BACKBONE_UNITS))
@@ -141,10 +139,10 @@ def stream_photo_classes(
 
         paths = locate(spark, source, PHOTO_FILES)
         if is_photo_folder(spark, PHOTO_FILES, paths[0]):
-            listed = files.listing(spark, *paths).withColumn("photo_id", item_id(F.col("file_name")))
-            new = materialize(listed.dropna(subset="photo_id").join(classes.read(), "photo_id", "left_anti"))
-            if not new.isEmpty():
-                append(with_contents(new), classes.n_batches())
+            ledger = Ledger(spark, job.path("arrivals"))
+            ledger.enter(files.listing(spark, *paths).where(item_id(F.col("file_name")).isNotNull()))
+            while (done := classes.n_batches()) < ledger.n_arrivals():
+                drain(job, ledger.stream(done + 1), "append", append)
         else:
             drain(job, arrivals(job, PHOTO_FILES, files_per_batch), "append", append)
         table = classes.read()

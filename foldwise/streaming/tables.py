@@ -49,15 +49,20 @@ def arrivals(job: Job, table: Table, files_per_batch: int | None) -> DataFrame:
 
 
 def drain(
-    job: Job, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], state_on_disk: bool = False
+    job: Job,
+    stream: DataFrame,
+    mode: str,
+    handle: Callable[[DataFrame, int], None],
+    state_on_disk: bool = False,
+    name: str = "progress",
 ) -> None:
     """Hand everything that has arrived since the job last ran to `handle`, batch by batch, and stop.
 
-    Progress and state are kept below the job's output. After a crash, the last batch is handed over again
+    Progress and state are kept under `name` in the job's output. After a crash, the last batch is handed over again
     with the same number, so `handle` must be idempotent. With `state_on_disk`, state is held by RocksDB and not on
     the executors' heaps, unless the session has chosen a store.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", job.path("progress"))
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", job.path(name))
     chooses_store = state_on_disk and job.spark.conf.get(STATE_STORE_SETTING, None) is None
     if chooses_store:
         job.spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)

@@ -9,8 +9,9 @@ from foldwise.plans.forecasts import submission_score, submission_zip_exchange
 from foldwise.plans.forecasts_sql import SUBMISSION_SCORE
 from foldwise.plans.readings import export_readings_csv, ingest_readings
 from foldwise.runtime import small_frame
-from foldwise.sources import archives
+from foldwise.sources import archives, files
 from foldwise.sources.delimited import read_item_vectors, read_undeclared_csv, write_item_vectors
+from foldwise.sources.file_lists import COUNT_FILE, Ledger
 from foldwise.sources.schemas import PROTEIN_VARIANTS, TRIPLET_LINES, Table
 from foldwise.sources.tables import read_table
 from foldwise.sources.text import read_triplets, write_values
@@ -41,11 +42,51 @@ def test_gaps_become_null_and_broken_lines_are_set_aside(spark, tmp_path, name):
     assert dict(rejected.select("line", "reason").collect()) == POINTS_REJECTED
 
 
-def test_a_large_archive_is_streamed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "LOADED_BYTES", 10)
+def test_the_members_of_a_large_archive_are_streamed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "PORTION_BYTES", 2 * len(POINTS_CSV))
     with zipfile.ZipFile(tmp_path / "many points.zip", "w") as archive:
-        archive.writestr("points.csv", POINTS_CSV)
-    assert sorted(read_table(spark, POINTS, str(tmp_path / "many points.zip"))[0].collect()) == POINTS_READ
+        for number in range(12):
+            archive.writestr(f"points-{number}.csv", POINTS_CSV)
+    rows, _ = read_table(spark, POINTS, str(tmp_path / "many points.zip"))
+    assert sorted(rows.collect(), key=lambda row: row.id) == [row for row in POINTS_READ for _ in range(12)]
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 6
+
+
+@pytest.mark.parametrize("names", [["a.zip", "_b.zip", ".c.zip", "_late/d.zip"], ["_b.zip"]])
+def test_archives_are_read_whatever_their_names_start_with(spark, tmp_path, names):
+    (tmp_path / "_late").mkdir()
+    (tmp_path / "._a.zip").write_bytes(b"\0\5")
+    for number, name in enumerate(names):
+        with zipfile.ZipFile(tmp_path / name, "w") as archive:
+            archive.writestr("points.csv", f"id,x\n{number},1\n")
+    assert sorted(row.id for row in read_table(spark, POINTS, str(tmp_path))[0].collect()) == list(range(len(names)))
+
+
+def test_a_folder_is_listed_page_by_page_and_alike_through_hadoop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "NAMES_PER_PAGE", 4)
+    (tmp_path / "below").mkdir()
+    names = [*(f"{number}.txt" for number in range(7)), "_a b%20", ".hidden", "below/deep"]
+    for name in names:
+        (tmp_path / name).write_text(name)
+    listed = files.listing(spark, str(tmp_path), recursive=True)
+    expected = sorted((*f"file:{tmp_path}/{name}".rsplit("/", 1), len(name)) for name in names)
+    assert sorted(row[:3] for row in listed.collect()) == expected and len(listed.inputFiles()) == 3
+    assert sorted(entry[:3] for entry in files._remote_files(spark, str(tmp_path), True)) == expected
+    assert files.listing(spark, str(tmp_path)).count() == 9
+
+
+def test_a_ledger_takes_each_name_once_and_ignores_a_broken_arrival(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    assert ledger.read().collect() == []
+    for name in ("a", "b", "c"):
+        (tmp_path / "inbox" / name).write_text(name * (name != "c"))
+        ledger.enter(files.listing(spark, str(tmp_path / "inbox")))
+        if name == "b":
+            (tmp_path / "ledger" / "arrival=1" / "_SUCCESS").unlink()
+            files.write_text(spark, f"{tmp_path}/ledger/{COUNT_FILE}", "1")
+    assert ledger.n_arrivals() == 2
+    assert sorted(row[1:] for row in ledger.read().collect()) == [("a", b"a"), ("b", b"b"), ("c", None)]
 
 
 def test_an_archive_without_data_is_refused(spark, tmp_path):

@@ -1,18 +1,22 @@
 import shutil
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from foldwise.operators.series import summarize_entities
+from foldwise.plans.job import Job
 from foldwise.plans.outcomes import vitals_elastic_net_weights
 from foldwise.plans.patient_features_sql import PATIENT_SUMMARY_FEATURES
 from foldwise.plans.photos import photo_class_probabilities, photo_folder_ingest
 from foldwise.runtime import small_frame
 from foldwise.sources.schemas import RIDGE_FEATURES
 from foldwise.streaming import final_state_sql, monitors, scoring, tables
+from foldwise.streaming.series import drain_summaries
 from tests import brute_force
-from tests.helpers import assert_same_table, load, run_sql, to_pandas
+from tests.helpers import assert_same_table, load, run_sql, to_pandas, to_spark
 
 
 @pytest.fixture
@@ -82,6 +86,28 @@ def test_forecasts_equal_those_from_the_whole_table(spark, in_instalments, resto
         np.testing.assert_allclose(found[target], features @ model.weight.to_numpy() + model.intercept.iloc[0])
 
 
+def test_summaries_follow_late_rows_and_a_batch_touches_only_its_own_entities(spark, tmp_path):
+    rng, names, trended = np.random.default_rng(0), ["a", "b", "c"], ["b", "c"]
+    table = pd.DataFrame(rng.normal(size=(900, 3)), columns=names).mask(rng.random((900, 3)) < [0.5, 0.4, 0.95])
+    ids = np.where(np.arange(900) % 3, rng.integers(1, 200, 900), 0)
+    table = table.assign(id=ids, hour=rng.integers(-2, 4, 900), line=rng.permutation(900) - 50)
+    (tmp_path / "inbox").mkdir()
+    schema, batches = "a double, b double, c double, id bigint, hour bigint, line bigint", []
+    for number, part in enumerate((table[:897], table[897:])):
+        part.to_parquet(tmp_path / "inbox" / f"{number}.parquet", index=False)
+        with Job(spark, {}, tmp_path / "out") as job:
+            rows = spark.readStream.schema(schema).parquet(str(tmp_path / "inbox"))
+            columns = "id", ["hour", "line"], names, trended
+            drain_summaries(job, rows, *columns, lambda changed, _: batches.append(changed.toPandas()), span=256)
+
+    assert set(batches[1].id) == set(table.id[897:]) and 0 in set(batches[1].id)
+    n_segments = table[:897].groupby(["id", "hour", table.line // 256]).ngroups
+    assert len(pd.read_parquet(tmp_path / "out" / "segments")) == n_segments + 3
+    found = pd.concat(batches).drop_duplicates("id", keep="last").sort_values("id", ignore_index=True)
+    expected = summarize_entities(to_spark(spark, table), ["id"], ["hour", "line"], names, trended, fill=True)
+    pd.testing.assert_frame_equal(found, to_pandas(expected, "id"), rtol=1e-9)
+
+
 def test_arriving_photos_get_the_classes_of_the_batch_jobs(spark, in_instalments, restored, tmp_path):
     found = to_pandas(in_instalments(scoring.stream_photo_classes, "photo_files"), "photo_id")
     ingested = photo_folder_ingest(spark, restored)
