@@ -13,6 +13,7 @@ from foldwise.plans import (
     basis,
     class_vectors,
     forecasts,
+    kernels,
     mean_regression,
     outcomes,
     panels,
@@ -39,6 +40,7 @@ JOB_MODULES = (
     patient_features,
     panels,
     outcomes,
+    kernels,
     forecasts,
     proteins,
     photos,
@@ -55,6 +57,7 @@ OPTION_KINDS = {
     "int": {"type": int},
     "int | None": {"type": int},
     "float": {"type": float},
+    "float | None": {"type": float},
     "str": {"type": str},
     "str | None": {"type": str},
     "bool": {"action": argparse.BooleanOptionalAction},
