@@ -33,7 +33,7 @@ from foldwise.operators.scaling import SMALLEST_DEVIATION
 SPARE_DIRECTIONS = (0.5, 16)
 MAX_PASSES = 100
 # Variances below this share of the largest are lost in single precision, and need not settle.
-NEGLIGIBLE_SHARE = 1e-6
+NEGLIGIBLE_SHARE = 1e-8
 VECTORS_AT_ONCE = 256
 # A task's result is as large as a few hundred vectors, so it gets many rows, and only a few results meet at a time.
 ROWS_PER_TASK = (512, 8192)
@@ -103,7 +103,7 @@ def _settled_directions(stretch: Callable[..., np.ndarray], start: np.ndarray, w
     """Directions whose span holds nearly all variance of the `wanted` leading axes.
 
     The variances within a span, and the factors by which the covariance stretches it, both approach the eigenvalues
-    from below. Their gap is about as large as the error that is left after the next pass.
+    from below. Their gap is about as large as the error that is left, and has to fall to a quarter of the allowed.
     """
     directions = start
     for number in range(MAX_PASSES):
@@ -111,7 +111,7 @@ def _settled_directions(stretch: Callable[..., np.ndarray], start: np.ndarray, w
         variances = np.linalg.eigvalsh(directions.T @ stretched)[::-1][:wanted]
         orthonormal, triangle = np.linalg.qr(stretched)
         directions, factors = orthonormal.astype(np.float32), np.linalg.svdvals(triangle)[:wanted]
-        if number and (factors - variances <= error / 2 * factors + NEGLIGIBLE_SHARE * factors[0]).all():
+        if number and (factors - variances <= error / 4 * factors + NEGLIGIBLE_SHARE * factors[0]).all():
             log.info("the variances have settled after %d passes", number + 1)
             return directions
     raise FitError(f"the variances did not settle within {error} in {MAX_PASSES} passes")
