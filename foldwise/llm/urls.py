@@ -5,9 +5,9 @@ search results. So labels on some pages of a template can stand for all of it. P
 root, a level at a time:
 
 - Segments that look generated become `<number>` or `<id>`, and those with few pages are pooled as `<rare>`.
-- Sibling branches whose share of bad labels cannot be told from that of the best-labelled one merge into `*`, and
-  their subtrees are pooled from there on.
-- Deep in the tree, a branch ends in `**` once it has few pages or its labels agree. Others go on to any depth.
+- Sibling branches are sorted by their share of bad labels, and neighbours that a test cannot tell apart merge into
+  `*`, `*2`, `*3` and so on, from the cleanest group upward. Their subtrees are pooled from there on.
+- A branch ends in `**` where too few of its pages go on. Others are followed to any depth, by the same rules.
 """
 
 from __future__ import annotations
@@ -21,15 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import number
-from foldwise.llm.expressions import BLANKS, string
+from foldwise.llm.expressions import BLANKS, let, string
 from foldwise.llm.frames import Store, computed, hand_back, scratch_tables, set_aside, text_of
 from foldwise.operators.joins import Lookup
 
 VERDICTS = ("allow", "block")
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 GENERATED_ID = r"^(?=.*[0-9])(?=.*[A-Za-z])([0-9a-fA-F-]{8,}|[0-9A-Za-z]{16,})$"
-# Words that mark gambling, pharmacy and adult sites when they stand on their own in a host name.
-SPAM_WORDS = ("adult", "bet", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "viagra", "xxx")
+PARENT = ("host", "template")
 SEGMENTS = "array_remove(split(shape, '/'), '')"
 
 
@@ -50,33 +49,29 @@ class Rule:
 class TreeSettings:
     """How templates are formed and judged.
 
-    A segment needs `min_pages` pages to stay apart from `<rare>`. Branches merge unless a test of two proportions
-    separates them by more than `merge_z`. Below `depth` levels, a branch goes on as long as it has `min_pages` pages
-    and both good and bad labels; otherwise its segments are folded into a final `**`. A template's purity is its share
-    of bad labels after adding `prior_labels` imagined ones at the rate `prior_rate`, and from `reject_purity` on it is
-    blocked.
+    A segment needs `min_pages` pages to stay apart from `<rare>`. So does a branch to go on. The siblings with the same
+    whole percentage of bad labels join the group before them unless a test of two proportions separates them from it
+    by more than `merge_z`. A template's purity is its share of bad labels after adding `prior_labels` imagined ones at
+    the rate `prior_rate`, and from `reject_purity` on it is blocked.
     """
 
     min_pages: int = 3
     merge_z: float = 1.96
-    depth: int = 8
     prior_rate: float = 0.5
     prior_labels: float = 4.0
     reject_purity: float = 0.8
 
 
-def looks_like_junk(url: str = "url", html: str = "html", spam_words: Sequence[str] = SPAM_WORDS) -> Column:
-    """A weak label for crawls without hand labels: a spam word in the host, or visible text that is mostly not prose.
+def looks_like_junk(html: str = "html") -> Column:
+    """A weak label for crawls without hand labels: visible text of which over a tenth is signs that prose lacks.
 
-    It is null, which means unlabelled, for a page with a plain host and no visible text.
+    It is null, which means unlabelled, for a page without visible text.
     """
-    host = F.lower(F.regexp_extract(text_of(url), HOST_AND_PATH, 1))
-    is_spam = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(list(spam_words)).cast("array<string>"))
     markup = r"(?is)<(script|style)\b.*?(</\1>|\z)|<[^<>]*>|&\w+;"
     visible = F.regexp_replace(text_of(html), markup, " ")
     marks = F.regexp_replace(visible, f"[{ascii_lowercase}{BLANKS}]+", "")
     signs = F.length(F.regexp_replace(marks, r"[\p{L}\p{M}\p{N}.,]+", ""))
-    return F.when(is_spam, True).when(visible.rlike(f"[^{BLANKS}]"), signs * 10 > F.length(visible))
+    return F.when(visible.rlike(f"[^{BLANKS}]"), signs * 10 > F.length(visible))
 
 
 def _shape() -> str:
@@ -101,27 +96,40 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("pages", "labelled", "bad")]
 
 
+def _group_names(branches: DataFrame, settings: TreeSettings) -> Lookup:
+    """From (host, template, percent) to the `wildcard` of the siblings there, if they merge with any.
+
+    Siblings are first pooled by their percentage, so a parent has at most 101 entries however many branches it has.
+    """
+    pools = branches.dropna(subset="percent").groupBy(*PARENT, "percent").agg(*_sums(), F.count("*").alias("size"))
+    ordered = F.expr("sort_array(collect_list(struct(array(percent) AS percents, labelled, bad, size))) AS pools")
+    rate = "(last.bad + pool.bad) / (last.labelled + pool.labelled)"
+    variance = f"{rate} * (1 - {rate}) * (1 / last.labelled + 1 / pool.labelled)"
+    gap = "pow(last.bad / last.labelled - pool.bad / pool.labelled, 2)"
+    sums = ", ".join(f"last.{name} + pool.{name} AS {name}" for name in ("labelled", "bad", "size"))
+    joined = f"slice(groups, 1, size(groups) - 1) || array(struct(last.percents || pool.percents AS percents, {sums}))"
+    step = f"IF({gap} <= {number(settings.merge_z**2)} * {variance}, {joined}, groups || array(pool))"
+    groups = f"aggregate(pools, slice(pools, 1, 0), (groups, pool) -> {let(step, last='try_element_at(groups, -1)')})"
+    numbered = f"posexplode(filter({groups}, merged -> merged.size > 1)) AS (group_no, merged)"
+    wildcard = "IF(group_no = 0, '*', '*' || string(group_no + 1)) AS wildcard"
+    merged = pools.groupBy(*PARENT).agg(ordered).selectExpr(*PARENT, numbered)
+    names = merged.selectExpr(*PARENT, "explode(merged.percents) AS percent", wildcard)
+    return Lookup.of(names, [*PARENT, "percent"], 8)
+
+
 def _descend(routes: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
     """Extend the `template` of every route by what becomes of the segment at its `level`, and go one level down."""
-    parent = ["host", "template"]
     routes = routes.withColumn("segment", F.expr(f"get({SEGMENTS}, level)"))
-    segments = routes.where("segment IS NOT NULL").groupBy(*parent, "segment").agg(*_sums())
+    segments = routes.where("segment IS NOT NULL").groupBy(*PARENT, "segment").agg(*_sums())
     is_rare = f"pages < {settings.min_pages} AND NOT segment RLIKE r'^<\\w+>$'"
     segments = store(segments.withColumn("branch", F.expr(f"IF({is_rare}, '<rare>', segment)")))
 
-    branches = segments.groupBy(*parent, "branch").agg(*_sums())
-    anchor = F.expr("max(struct(labelled, pages, branch, bad)) AS anchor")
-    anchors = Lookup.of(branches.groupBy(*parent).agg(anchor), parent, "32 + octet_length(anchor.branch)")
-    pooled = "(bad + anchor.bad) / (labelled + anchor.labelled)"
-    variance = f"{pooled} * (1 - {pooled}) * (1 / labelled + 1 / anchor.labelled)"
-    differs = f"pow(bad / labelled - anchor.bad / anchor.labelled, 2) > {number(settings.merge_z**2)} * {variance}"
-    # Without labels nothing shows that a branch is like its siblings, so it stays apart.
-    merges = f"IF(branch = anchor.branch OR labelled = 0, false, NOT ({differs})) AS merges"
-    compared = anchors.attach(branches, ["branch"])
-    both_sides = compared.selectExpr(*parent, merges, "explode(array(branch, anchor.branch)) AS side")
-    merged = both_sides.groupBy(*parent, F.col("side").alias("branch")).agg(F.bool_or("merges").alias("merges"))
-    renamed = merged.selectExpr(*parent, "branch", "IF(merges, '*', branch) AS name")
-    names = Lookup.of(renamed, [*parent, "branch"], "octet_length(name)")
+    # Without labels nothing shows that a branch is like its siblings, so it has no percentage and stays apart.
+    percent = "100 * bad DIV nullif(labelled, 0) AS percent"
+    branches = segments.groupBy(*PARENT, "branch").agg(*_sums()).selectExpr("*", percent)
+    grouped = _group_names(branches, settings).attach(branches, ["branch"], "left")
+    renamed = grouped.selectExpr(*PARENT, "branch", "coalesce(wildcard, branch) AS name")
+    names = Lookup.of(renamed, [*PARENT, "branch"], "octet_length(name)")
 
     # A segment that is no branch of its own is in the pool of rare ones.
     own = names.renamed({"branch": "segment"}).attach(routes, ["shape"], "left")
@@ -133,23 +141,24 @@ def _descend(routes: DataFrame, settings: TreeSettings, store: Store) -> DataFra
 
 
 def _forks(routes: DataFrame, settings: TreeSettings) -> Lookup:
-    """For each branch with enough pages and mixed labels, the level `fork` where its paths next differ or all end."""
-    parent = ["host", "template"]
+    """For each branch, the level `fork` where its paths next differ or all end, or where it `fades` to few pages."""
     ahead = routes.selectExpr("*", f"posexplode({SEGMENTS}) AS (place, segment)").where("place >= level")
-    places = ahead.groupBy(*parent, "place").agg(*_sums(), F.expr("min(segment) != max(segment) AS differs"))
-    is_open = F.expr(f"bool_or(pages >= {settings.min_pages} AND bad > 0 AND bad < labelled) AS is_open")
-    fork = F.expr("coalesce(min(IF(differs, place, NULL)), max(place) + 1) AS fork")
-    return Lookup.of(places.groupBy(*parent).agg(is_open, fork).where("is_open").drop("is_open"), parent, 4)
+    is_thin = F.expr(f"sum(pages) < {settings.min_pages} AS is_thin")
+    places = ahead.groupBy(*PARENT, "place").agg(is_thin, F.expr("min(segment) != max(segment) AS differs"))
+    fork = "coalesce(min(IF(differs OR is_thin, place, NULL)), max(place) + 1)"
+    figures = F.expr(f"{fork} AS fork"), F.expr(f"{fork} <=> min(IF(is_thin, place, NULL)) AS fades")
+    return Lookup.of(places.groupBy(*PARENT).agg(*figures), PARENT, 8)
 
 
-def _descend_while_mixed(routes: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
+def _completed(routes: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
     """Complete every `template`. Segments that a whole branch shares take one step, however many they are."""
     shared = f"slice({SEGMENTS}, level + 1, fork - level)"
-    folded = f"IF(fork IS NULL AND size({SEGMENTS}) > level, '**', NULL)"
-    moves = {"template": F.expr(f"concat_ws('/', template, {shared}, {folded})"), "level": F.col("fork")}
+    template = f"concat_ws('/', template, {shared}, IF(fades AND size({SEGMENTS}) > fork, '**', NULL))"
+    moves = {"template": F.expr(template), "level": F.expr("IF(fades, NULL, fork)")}
     goes_on, complete = F.expr(f"coalesce(level < size({SEGMENTS}), false)"), []
     while True:
-        moved = store(_forks(routes, settings).attach(routes, ["shape"], "left").withColumns(moves).drop("fork"))
+        forked = _forks(routes, settings).attach(routes, ["shape"], "left")
+        moved = store(forked.withColumns(moves).drop("fork", "fades"))
         complete.append(moved.where(~goes_on))
         if moved.where(goes_on).isEmpty():
             return reduce(DataFrame.unionByName, complete)
@@ -161,11 +170,7 @@ def _templates(work: DataFrame, settings: TreeSettings) -> Lookup:
     counts = [F.expr("count(*) AS pages"), F.expr("count(is_bad) AS labelled"), F.expr("count_if(is_bad) AS bad")]
     with scratch_tables(work.sparkSession) as store:
         routes = store(work.groupBy("host", "shape").agg(*counts).selectExpr("*", "'' AS template", "0 AS level"))
-        n_levels = routes.selectExpr(f"coalesce(max(size({SEGMENTS})), 0)").first()[0]
-        for _ in range(min(n_levels, settings.depth)):
-            routes = _descend(routes, settings, store)
-        if n_levels > settings.depth:
-            routes = _descend_while_mixed(routes, settings, store)
+        routes = _completed(routes, settings, store)
         prior = settings.prior_labels
         purity = f"try_divide(bad + {number(prior * settings.prior_rate)}, labelled + {number(prior)}) AS purity"
         judged = routes.groupBy("host", "template").agg(*_sums()).selectExpr("host", "template", purity)
@@ -187,7 +192,8 @@ def judge_urls(
     `is_bad` labels the pages and is null where nothing is known; every row counts, repeated ones too. The host is what
     follows the first '://', with A to Z in lower case. A URL that is null or has no '://' has an empty host and path,
     and all of those share one template. The verdict is that of the longest rule that fits, or else the template's.
-    Pages are counted by host and shape before any shuffle, so a huge host costs no more than its variety of paths.
+    Pages are counted by host and shape before any shuffle, so a huge host costs no more than its variety of paths. A
+    very long path takes no more steps than it has forks, and an empty table stays empty.
     """
     parsed = computed(
         set_aside(pages, url=text_of(url), label=is_bad.cast("boolean")),

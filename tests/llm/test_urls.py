@@ -1,9 +1,12 @@
+import random
+from collections import Counter, defaultdict
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from foldwise.llm.jobs import URL_RULES, url_report
-from foldwise.llm.urls import Rule, TreeSettings, judge_urls, looks_like_junk
+from foldwise.llm.urls import Rule, judge_urls, looks_like_junk
 from foldwise.runtime import small_frame
 from tests.helpers import to_pandas
 from tests.llm.corpus import assert_clashes_survive, assert_native, in_order, with_clashes
@@ -34,9 +37,9 @@ def pages_of(spark, rows):
 def test_the_longest_rule_decides(spark):
     pages = with_clashes(pages_of(spark, [(url, None) for url in [*PARSED, *PARSED]]), "host", "verdict")
     rules = (*URL_RULES, Rule("allow", "tie.io"), Rule("block", "tie.io"))
-    rows = in_order(judge_urls(pages, F.col("bad"), rules, settings=TreeSettings(depth=1)))
+    rows = in_order(judge_urls(pages, F.col("bad"), rules))
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == 2 * list(PARSED.values())
-    assert rows[-1].template == "/<rare>/**"
+    assert rows[-1].template == "/**"
     assert_clashes_survive(rows, "host", "verdict")
 
 
@@ -45,6 +48,7 @@ def test_labels_spread_over_the_templates_of_their_host(spark):
     rows = [
         *[(f"http://shop.io/{lang}/{n}.html", n == 0) for lang in ("en", "de", "fr") for n in range(30)],
         *[(f"http://shop.io/tag/{tag}", True) for tag in tags],
+        ("http://other.io/1", None),
         ("http://shop.io/de/777.html", None),
         ("http://shop.io/tag/unseen", None),
         ("http://other.io/tag/unseen", True),
@@ -54,7 +58,7 @@ def test_labels_spread_over_the_templates_of_their_host(spark):
     assert [(row.template, row.verdict, row.purity) for row in judged[-4:]] == [
         ("/*/<number>.html", "allow", pytest.approx(5 / 94)),
         ("/tag/<rare>", "block", pytest.approx(27 / 29)),
-        ("/<rare>/<rare>", "allow", pytest.approx(3 / 5)),
+        ("/<rare>/**", "allow", pytest.approx(3 / 5)),
         ("/<id>", "allow", 0.5),
     ]
 
@@ -76,7 +80,56 @@ def test_pages_that_differ_only_deep_in_their_paths_get_their_own_verdicts(spark
     }
     judged = in_order(judge_urls(pages_of(spark, [*labels.items()] * 20), F.col("bad")))
     assert [row.verdict == "block" for row in judged] == [*labels.values()] * 20
-    assert [row.template for row in judged[:3]] == [f"{stem}/tag", f"{stem}/news", f"{long_stem}/*/b/tag/**"]
+    assert [row.template for row in judged[:3]] == [f"{stem}/tag", f"{stem}/news", f"{long_stem}/*/b/tag/c"]
+
+
+def test_small_junk_branches_beside_a_good_one_merge_and_are_blocked_at_any_depth(spark):
+    names = [first + second for first in "abcdefgh" for second in "vwxyz"]
+    ends = [*[("news", False)] * 200, *[(name, True) for name in names for _ in range(5)], *[("new", None)] * 5]
+    rows = [(f"http://site{depth}.io{'/a' * depth}/{end}/1", bad) for depth in (1, 10) for end, bad in ends]
+    judged = in_order(judge_urls(pages_of(spark, rows), F.col("bad")))
+    assert [row.verdict == "block" for row in judged] == [bool(bad) for _, bad in rows]
+    assert {row.template for row in judged[: len(ends)]} == {"/a/news/<number>", "/a/*/<number>", "/a/new/<number>"}
+
+
+def plain_templates(pages, template=""):
+    """The (page number, template) of pages (number, segments, label) below one node, a level at a time."""
+    going = [page for page in pages if page[1]]
+    yield from ((number, template or "/") for number, segments, _ in pages if not segments)
+    if len(going) < 3:
+        yield from ((number, f"{template}/**") for number, _, _ in going)
+        return
+    sizes, branches, pools, groups = Counter(page[1][0] for page in going), defaultdict(list), defaultdict(list), []
+    for number, (first, *rest), label in going:
+        branches[first if sizes[first] >= 3 else "<rare>"].append((number, rest, label))
+
+    def labels(names):
+        return [label for name in names for _, _, label in branches[name] if label is not None]
+
+    def alike(one, other):
+        rate = sum(one + other) / len(one + other)
+        gap = sum(one) / len(one) - sum(other) / len(other)
+        return gap**2 <= 1.96**2 * rate * (1 - rate) * (1 / len(one) + 1 / len(other))
+
+    for name in branches:
+        if own := labels([name]):
+            pools[100 * sum(own) // len(own)].append(name)
+    for _, pool in sorted(pools.items()):
+        groups.append(groups.pop() + pool if groups and alike(labels(groups[-1]), labels(pool)) else pool)
+    for group_no, group in enumerate((group for group in groups if len(group) > 1), 1):
+        branches[f"*{group_no}".removesuffix("1")] = [page for name in group for page in branches.pop(name)]
+    for name, below in branches.items():
+        yield from plain_templates(below, f"{template}/{name}")
+
+
+def test_the_tree_matches_a_plain_one_on_random_urls(spark):
+    draw, rates, pages = random.Random(0), {"a": 0, "b": 0.05, "c": 0.5, "d": 0.95, "e": 1, "f": 0.5, "g": 1}, []
+    for number in range(1500):
+        segments = ["shop", *draw.choices(list(rates), [9, 9, 9, 9, 9, 2, 1], k=draw.randrange(4))]
+        pages.append((number, segments, draw.choice([None, *[draw.random() < rates.get(segments[-1], 0)] * 3])))
+    rows = [(f"http://random.io/{'/'.join(segments)}", label) for _, segments, label in pages]
+    found = [(row.page_id, row.template) for row in in_order(judge_urls(pages_of(spark, rows), F.col("bad")))]
+    assert found == sorted(plain_templates(pages)) and any("*2" in template for _, template in found)
 
 
 def test_weak_labels(spark):
@@ -87,7 +140,7 @@ def test_weak_labels(spark):
         (None, "<p> </p>"),
     ]
     labels = small_frame(spark, "url string, html string", rows).select(looks_like_junk()).collect()
-    assert [label for (label,) in labels] == [True, False, True, None]
+    assert [label for (label,) in labels] == [None, False, True, None]
 
 
 def test_the_report_judges_every_page(spark, small, without_broadcast):
