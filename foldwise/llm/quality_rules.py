@@ -45,11 +45,15 @@ MARKS = rf"regexp_replace(regexp_replace(text, r'[{ascii_lowercase}{BLANKS}]+',
 
 @dataclass(frozen=True)
 class Reference:
-    """What is usual in one language. `word_shares` has one more entry than `common_words`, for all other words."""
+    """What is usual in one language. `word_shares` has one more entry than `common_words`, for all other words.
+
+    `support` is the language's share of the documents from which all references were made.
+    """
 
     class_shares: tuple[float, ...]
     common_words: tuple[str, ...]
     word_shares: tuple[float, ...]
+    support: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class Limits:
     The base rules reject fewer than `min_words` words, and more than `max_repeat_percent` of words in repeated
     windows. A histogram is judged only from `class_min_chars` characters or `word_min_words` words on. Its largest
     distance is widened by `class_noise` or `word_noise` times the divergence that chance alone causes in a text of so
-    many words.
+    many words. A text may fall back on another language's reference only if that has `min_support`, or the most of any.
     """
 
     min_words: int = 10
@@ -70,6 +74,7 @@ class Limits:
     word_min_words: int = 30
     max_word_distance: float = 0.22
     word_noise: float = 1.0
+    min_support: float = 0.05
 
 
 def jensen_shannon_distance(counts: str, shares: str) -> str:
@@ -212,10 +217,10 @@ def fit_references(
     places = range(max(map(len, common.values())) + 1)
     sums = ", ".join(f"sum(1000000 * get(tallies, {place}) DIV n_words)" for place in places)
     typical = histograms.groupBy("lang").agg(F.count("*"), *[F.expr(f"array({own})") for own in (medians, sums)])
+    found = sorted(row for row in typical.collect() if row[1] >= min_documents)
     return {
-        language: Reference(_shares(classes), tuple(common[language]), _shares(words[: len(common[language]) + 1]))
-        for language, n_documents, classes, words in sorted(typical.collect())
-        if n_documents >= min_documents
+        name: Reference(_shares(classes), tuple(common[name]), _shares(words[: len(common[name]) + 1]), support)
+        for (name, _, classes, words), support in zip(found, _shares([row[1] for row in found]), strict=True)
     }
 
 
@@ -246,7 +251,7 @@ def _comparison(limits: Limits) -> str:
 
 
 def _best_comparison(references: Mapping[str, Reference], limits: Limits) -> str:
-    """The comparison with the stated language if that passes, or else with the language that fits best."""
+    """The comparison with the stated language if that passes, or else with the well-supported one that fits best."""
     entries = ", ".join(
         f"({string(language)}, {numbers(own.class_shares)}, {strings(own.common_words)}, {numbers(own.word_shares)})"
         for language, own in references.items()
@@ -257,7 +262,9 @@ def _best_comparison(references: Mapping[str, Reference], limits: Limits) -> str
     def best_of(condition: str) -> str:
         return f"array_min(transform(filter({known}, usual -> {condition}), usual -> {_comparison(limits)}))"
 
-    fallback = f"least(stated, {best_of('NOT usual.lang <=> lang')})"
+    least_support = min(limits.min_support, max((own.support for own in references.values()), default=0))
+    supported = strings(language for language, own in references.items() if own.support >= least_support)
+    fallback = f"least(stated, {best_of(f'NOT usual.lang <=> lang AND array_contains({supported}, usual.lang)')})"
     return let(f"IF(stated.excess <= 1, stated, {fallback})", stated=best_of("usual.lang = lang"))
 
 
@@ -271,13 +278,16 @@ def judge_profiles(
     - `base_failed`: too few words, or too many repeated ones. Null and empty texts have no words and fail here.
     - `class_distance` and `word_distance` from the reference of `reference_lang`; null for a text too short to tell.
 
-    A document is kept if it passes the base rules and is within the limits of any one reference, the limit itself
-    included, so a wrong or null `lang` does it no harm. With no references, only the base rules apply.
+    A document is kept if it passes the base rules and is within the limits, the limit itself included, of its own
+    reference or of any well-supported one; of two that fit equally, the first by name is reported. So a wrong or null
+    `lang` does it no harm, and a few junk documents under a label of their own excuse no others. Only the base rules
+    apply to a language that is too rare to have a reference, and to all documents if there is none.
     """
     work = set_aside(profiled, profile=F.col("profile"), lang=named(lang).cast("string"))
     base_failed = f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
     compared = computed(work, compared=_best_comparison(references, limits)).select("*", "profile.*", "compared.*")
-    kept = f"NOT ({base_failed}) AND coalesce(excess <= 1, true) AS kept"
+    is_rare = f"lang IS NOT NULL AND NOT array_contains({strings(references)}, lang)"
+    kept = f"NOT ({base_failed}) AND (coalesce(excess <= 1, true) OR {is_rare}) AS kept"
     judged = compared.selectExpr("*", f"{base_failed} AS base_failed", kept)
     return hand_back(judged, *COUNTS, "base_failed", "kept", "reference_lang", "class_distance", "word_distance")
 
@@ -285,7 +295,9 @@ def judge_profiles(
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", *, limits: Limits = Limits()) -> DataFrame:
     """Replace the text of every row by the columns of `judge_profiles`, with references from `docs` themselves.
 
-    Repeated rows are judged alike, and an empty table gives an empty result.
+    Repeated rows are judged alike, an empty table gives an empty result, and a text of n words takes time n log n. A
+    column named `profile` is dropped. References are compiled into the plan, so more than about MAX_LANGUAGES values
+    of `lang` are refused with an error; judge such a corpus in groups of languages.
     """
     common = find_common_words(docs, text, lang)
     profiled = materialize(profile_texts(docs, common, text).drop(text))

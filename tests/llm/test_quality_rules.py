@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 
 from foldwise.llm.jobs import quality_rule_report
-from foldwise.llm.quality_rules import find_common_words, fit_references, judge_profiles, keep_quality, profile_texts
+from foldwise.llm.quality_rules import (
+    find_common_words,
+    fit_references,
+    judge_profiles,
+    judge_quality,
+    keep_quality,
+    profile_texts,
+)
 from foldwise.runtime import small_frame
 from tests.helpers import physical_plan, to_pandas
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, assert_native, in_order, prose, with_clashes, words_of
@@ -125,6 +132,24 @@ def test_a_language_of_long_words_gets_its_own_reference(spark):
     assert list(fit_references(profile_texts(docs, common), common)) == ["xx"]
 
 
+def test_a_junk_language_excuses_no_other_text_and_a_rare_one_is_kept(spark, documents):
+    rows = list(documents[["text", "lang"]].itertuples(index=False))
+    before = in_order(judge_quality(corpus(spark, rows)))
+    rejected = [rows[row.doc_id].text for row in before if not (row.kept or row.base_failed) and row.n_words > 100]
+    # Made up for this test: junk under a label of its own, and three texts in a script that no other language has.
+    junk = [(text, "xx") for text in rejected if "###" in text][:5]
+    rare = [("".join(chr(0x900 + ord(c) % 32 + 20) if c != " " else c for c in prose(200, n)), "yy") for n in range(3)]
+    after = in_order(judge_quality(corpus(spark, rows + junk + rare)))
+    assert [row.kept for row in after[: len(rows)]] == [row.kept for row in before]
+    assert "xx" in {row.reference_lang for row in after[-8:-3]} and all(row.kept for row in after[-3:])
+
+
+def test_of_two_equal_references_the_first_by_name_is_reported(spark, references, german):
+    twins = dict.fromkeys(["gsw", "de"], references["de"])
+    judged = in_order(judged_by(corpus(spark, [(german, None), (german, "gsw")]), twins))
+    assert [row.reference_lang for row in judged] == ["de", "gsw"]
+
+
 def test_odd_texts(spark, references):
     at_the_limit = f"a b c d e {prose(40, 1)} a b c d e"
     # Among this many windows, some share a hash by chance.
