@@ -124,9 +124,9 @@ def production_mix(docs: DataFrame) -> mixing.Mix:
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the production mix takes from every document, beside the size and target of its source."""
+    """How many words the production mix takes from each document, into which shards, and its source's target."""
     usage = production_mix(read_table(spark, folder, "documents", "doc_id", "text", "source")).usage()
-    return usage.selectExpr("id AS doc_id", "size", "source_size", "target", "taken", "source")
+    return usage.selectExpr("id AS doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
 def url_report(spark: SparkSession, folder: str) -> DataFrame:

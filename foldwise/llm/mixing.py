@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.sql import number
 from foldwise.llm.expressions import BLANKS, WORD, let, numbers, split_words, strings
 from foldwise.llm.frames import computed, given_columns, hand_back, named, set_aside, text_of
+from foldwise.operators.batches import most_tasks
 from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import first_per_group, running_sums, with_position
 from foldwise.runtime import materialize
@@ -122,38 +123,55 @@ class Mix:
         return joined.selectExpr("shard", "slot", "id", "row_key", "copy", "size", "epoch", *cut).where("n_words > 0")
 
     def usage(self) -> DataFrame:
-        """For every input row (id, source, size, source_size, target, taken), in words, with repeats counted."""
-        taken = self.pieces().groupBy("row_key", "copy").agg(F.sum("n_words").alias("taken"))
-        rows = self.sources.attach(self.placed, ["start", "row_key"]).join(taken, ["row_key", "copy"], "left")
-        return rows.selectExpr("id", "source", "size", "source_size", "target", "coalesce(taken, 0L) AS taken")
-
-    def documents(self) -> DataFrame:
-        """The mix as rows of the input table: one for each time that a document, or an unbroken part of it, is taken.
+        """For every input row (id, source, size, source_size, target, taken, shards).
 
-        A document that is taken whole keeps its text exactly, and a part keeps the white space after its words.
+        Sizes are in words, with repeats counted. `shards` lists the output shards that hold any of the row's words.
         """
-        part = "struct(epoch, first_word, first_word + n_words AS end_word)"
+        sums = F.sum("n_words").alias("taken"), F.expr("sort_array(collect_set(shard)) AS shards")
+        taken = self.pieces().groupBy("row_key", "copy").agg(*sums)
+        rows = self.sources.attach(self.placed, ["start", "row_key"]).join(taken, ["row_key", "copy"], "left")
+        filled = "coalesce(taken, 0L) AS taken", "coalesce(shards, array()) AS shards"
+        return rows.selectExpr("id", "source", "size", "source_size", "target", *filled)
+
+    def _excerpts(self) -> DataFrame:
+        """Per document that is taken, its unbroken `excerpts`, each with the place at which it starts in the mix."""
+        part = "struct(epoch, first_word, first_word + n_words AS end_word, shard, slot, offset)"
         in_order = F.expr(f"sort_array(collect_list({part})) AS parts")
         parts = self.pieces().groupBy("row_key", "copy", "size").agg(in_order)
 
         def unjoined(edge: str, neighbour: str, its_edge: str) -> str:
             touches = f"part.epoch <=> {neighbour}.epoch AND part.{edge} <=> {neighbour}.{its_edge}"
-            return f"filter(parts, (part, place) -> NOT ({touches})).{edge}"
+            return f"filter(parts, (part, place) -> NOT ({touches}))"
 
         firsts = unjoined("first_word", "get(parts, place - 1)", "end_word")
-        ends = unjoined("end_word", "get(parts, place + 1)", "first_word")
-        unbroken = f"inline(arrays_zip({firsts}, {ends})) AS (first_word, end_word)"
-        excerpts = parts.selectExpr("row_key", "size", unbroken)
+        lasts = unjoined("end_word", "get(parts, place + 1)", "first_word")
+        excerpt = "(head, tail) -> struct(head.shard, head.slot, head.offset, head.first_word, tail.end_word)"
+        return parts.selectExpr("row_key", "size", f"zip_with({firsts}, {lasts}, {excerpt}) AS excerpts")
 
-        rows = self.rows
+    def documents(self, with_places: bool = True) -> DataFrame:
+        """The mix as rows of the input table: one for each time that a document, or an unbroken part of it, is taken.
+
+        A document that is taken whole keeps its text exactly, and a part keeps the white space after its words. A row
+        belongs to the `shard` and `slot` where it starts. Every shard lies in one partition, in the order of its slots.
+        `with_places` adds those two columns, in place of any with their names.
+        """
+        rows, excerpts = self.rows, self._excerpts()
         # Each copy of a repeated row has excerpts of its own, so only one of them may meet the excerpts of all.
         if self.placed.where("copy > 0").isEmpty():
-            joined = Lookup.of(excerpts, ["row_key"], 24).attach(rows, ["row_key"], counted_in=self.placed)
+            lookup = Lookup.of(excerpts, ["row_key"], "56 * size(excerpts)")
+            joined = lookup.attach(rows, ["row_key"], counted_in=self.placed)
         else:
             joined = materialize(first_per_group(rows, ["row_key"], ["row_key"], 1, "rank")).join(excerpts, "row_key")
-        words, n_words = f"regexp_extract_all(text, r'{WORD}[{BLANKS}]*', 0)", "int(end_word - first_word)"
-        excerpt = f"IF({n_words} = size, text, array_join(slice({words}, int(first_word + 1), {n_words}), ''))"
-        return hand_back(computed(joined, excerpt=excerpt), replacing={self.text: F.col("excerpt")})
+        is_whole = "own.end_word - own.first_word = size"
+        words = f"IF(forall(excerpts, own -> {is_whole}), NULL, regexp_extract_all(text, r'{WORD}[{BLANKS}]*', 0))"
+        part = "array_join(transform(sequence(own.first_word, own.end_word - 1), place -> words[place]), '')"
+        cut = f"struct(own.shard, own.slot, own.offset, IF({is_whole}, text, {part}) AS excerpt)"
+        taken = joined.selectExpr("*", f"inline({let(f'transform(excerpts, own -> {cut})', words=words)})")
+
+        n_shards = self.slots.selectExpr("coalesce(max(shard), 0) + 1").first()[0]
+        tasks, needed = min(n_shards, most_tasks(rows.sparkSession)), taken.drop("text", "excerpts", "row_key")
+        ordered = needed.repartitionById(tasks, F.expr("int(shard)")).sortWithinPartitions("shard", "slot", "offset")
+        return hand_back(ordered, *["shard", "slot"] * with_places, replacing={self.text: F.col("excerpt")})
 
 
 def mix_sources(
@@ -174,7 +192,8 @@ def mix_sources(
     `weight` is an expression of `source`, `source_no` and `source_size`, such as `weights_by_name`; null or negative
     counts as 0. No word is taken more than `max_epochs` times, and each source supplies its target rounded to a word.
     Null is a source like any other, null and empty texts have no words, and repeated rows are separate documents.
-    The plan depends only on the rows and the seed, not on how they are stored.
+    The plan depends only on the rows and the seed, not on how they are stored. Other columns may have any name, an
+    empty table gives an empty mix, and a very long text is split into words once, however many parts of it are taken.
     """
     work = set_aside(docs, id=named(key), text=text_of(text), source=named(source).cast("string"))
     others = [named(working) for working, name in given_columns(work).items() if name.lower() != text.lower()]

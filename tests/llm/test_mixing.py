@@ -81,10 +81,22 @@ def test_the_documents_hold_exactly_the_planned_words(mix, rows):
     assert_clashes_survive(delivered)
 
 
+def test_documents_come_shard_by_shard_and_usage_counts_their_words(mix):
+    delivered = mix.documents().selectExpr("doc_id", "text", "shard", "slot", "spark_partition_id() AS task").toPandas()
+    shards = delivered.groupby("shard")
+    assert shards.ngroups > 10 and set(shards.task.nunique()) == {1} and shards.slot.is_monotonic_increasing.all()
+    assert (delivered.shard.diff() != 0).sum() == shards.ngroups
+    short = delivered[delivered.doc_id > 0]
+    assert short.doc_id.duplicated().sum() > 20 > 4 * (short.doc_id.diff() == 0).sum()
+    for row in mix.usage().where("id IS NOT NULL").collect():
+        own = delivered[delivered.doc_id == row.id]
+        assert row.taken == len(words_of(" ".join(own.text))) and set(own.shard) <= set(row.shards)
+
+
 def test_the_plan_does_not_depend_on_storage(spark, mix, rows, without_broadcast):
     stored_otherwise = with_clashes(small_frame(spark, SCHEMA, rows[::-1]).repartition(3))
     again = mix_sources(stored_otherwise, weights_by_name(WEIGHTS), **SETTINGS).usage().collect()
-    assert Counter(again) == Counter(mix.usage().collect()) and len(again) == len(rows)
+    assert Counter(map(str, again)) == Counter(map(str, mix.usage().collect())) and len(again) == len(rows)
     assert [row.taken for row in again if row.id in (900, 901)] == [0, 0]
 
 
