@@ -43,8 +43,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time that the mix takes a document or a part of it. Documents without words are never taken."""
-    return _recounted(jobs.production_mix(spread_files(docs)).documents())
+    """A row for each time that the mix takes a document or a part of it. Documents without words are never taken.
+
+    Rows are written shard by shard in the order of their slots, so every stretch of a file follows the weights.
+    """
+    return _recounted(jobs.production_mix(spread_files(docs)).documents(with_places=False))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
