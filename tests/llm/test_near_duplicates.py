@@ -2,11 +2,13 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from foldwise.llm import near_duplicates
 from foldwise.llm.components import connected_components
 from foldwise.llm.frames import scratch_tables
+from foldwise.llm.jobs import duplicate_classes
 from foldwise.llm.near_duplicates import drop_near_duplicates, label_near_duplicates
 from foldwise.llm.probminhash import Shingles, probability_jaccard, signatures
 from foldwise.runtime import small_frame
@@ -86,5 +88,11 @@ def test_one_row_of_each_class_stays_whatever_its_key(spark, without_broadcast):
     assert sorted(kept, key=str) == sorted([(7, first), (7, second), (None, third), (2, None)], key=str)
 
 
+def test_the_report_equals_a_comparison_of_all_pairs(spark, tiny):
+    documents = pd.read_parquet(tiny / "documents.parquet").sort_values("doc_id")
+    expected = documents.doc_id.to_numpy()[classes_of(documents.text.tolist())]
+    assert [row.class_id for row in in_order(duplicate_classes(spark, str(tiny)))] == expected.tolist()
+
+
 def test_empty_tables(spark):
     assert label_near_duplicates(table_of(spark, [])).collect() == []

@@ -60,6 +60,7 @@ def test_the_mix_is_delivered_and_tokenised(stages):
     before, mixed, tokens = (stages[name] for name in ("secret_scan", "source_mix", "byte_pair_encoding"))
     n_words = [len(words_of(" ".join(table.text))) for table in (before, mixed)]
     assert n_words[1] == pytest.approx(1.5 * n_words[0], abs=11)
+    assert (mixed.doc_id.diff() == 0).sum() < 0.05 * mixed.doc_id.duplicated().sum()
     assert sorted(tokens.doc_id) == sorted(mixed.doc_id) and tokens.round_trips.all()
     assert (tokens.n_tokens == tokens.token_ids.map(len)).all()
 
