@@ -10,6 +10,7 @@ from foldwise.functions.sql import number
 BLANKS = r"\x20\t\n\x0B\f\r"
 WORD = f"[^{BLANKS}]+"
 SPANS = "array<struct<kind: string, start: int, end: int>>"
+CHUNK = 256
 
 
 def string(value: str) -> str:
@@ -71,12 +72,21 @@ def matches(text: str, pattern: str) -> str:
 
 
 def masked(text: str, spans: str, mask: str) -> str:
-    """`text` with `mask` in place of each stretch that `spans` cover. Spans may overlap and come in any order."""
+    """`text` with `mask` in place of each stretch that `spans` cover. Spans may overlap and come in any order.
+
+    A substring takes time in proportion to where it starts, so it is cut from the few chunks that hold it.
+    """
+
+    def between(start: str, end: str) -> str:
+        chunks = f"transform(sequence({start} DIV {CHUNK}, {end} DIV {CHUNK}), chunk_no -> get(chunks, int(chunk_no)))"
+        return f"substring(array_join({chunks}, ''), {start} % {CHUNK} + 1, {end} - {start})"
+
     kept_from = "coalesce(get(reach, span_no - 1), 0)"
-    before = f"substring({text}, {kept_from} + 1, span.start - {kept_from})"
-    piece = f"IF(span_no = 0 OR span.start > {kept_from}, {before} || {string(mask)}, '')"
+    piece = f"IF(span_no = 0 OR span.start > {kept_from}, {between(kept_from, 'span.start')} || {string(mask)}, '')"
+    rest = between("array_max(reach)", f"({CHUNK} * size(chunks))")
     rewritten = let(
-        f"array_join(transform(ordered, (span, span_no) -> {piece}), '') || substring({text}, array_max(reach) + 1)",
+        f"array_join(transform(ordered, (span, span_no) -> {piece}), '') || {rest}",
+        chunks=f"regexp_extract_all({text}, '(?s).{{1,{CHUNK}}}', 0)",
         ordered=f"sort_array(transform({spans}, span -> named_struct('start', span.start, 'end', span.end)))",
         reach=prefix_scan("ordered.end", "greatest({}, {})"),
     )
