@@ -103,15 +103,18 @@ def _settled_directions(stretch: Callable[..., np.ndarray], start: np.ndarray, w
     """Directions whose span holds nearly all variance of the `wanted` leading axes.
 
     The variances within a span, and the factors by which the covariance stretches it, both approach the eigenvalues
-    from below. Their gap is about as large as the error that is left, and has to fall to a quarter of the allowed.
+    from below. The error that is left is about twice their gap, divided by how far an eigenvalue stands out from
+    the least one in the span (Kato and Temple's bound), and has to fall to half of the allowed one.
     """
     directions = start
     for number in range(MAX_PASSES):
         stretched = stretch(directions).astype(float)
         variances = np.linalg.eigvalsh(directions.T @ stretched)[::-1][:wanted]
         orthonormal, triangle = np.linalg.qr(stretched)
-        directions, factors = orthonormal.astype(np.float32), np.linalg.svdvals(triangle)[:wanted]
-        if number and (factors - variances <= error / 4 * factors + NEGLIGIBLE_SHARE * factors[0]).all():
+        directions, singular_values = orthonormal.astype(np.float32), np.linalg.svdvals(triangle)
+        factors, least = singular_values[:wanted], singular_values[-1]
+        lead = np.maximum(factors - least, error / 2 * factors)
+        if number and (2 * (factors - variances) <= error / 2 * lead + NEGLIGIBLE_SHARE * factors[0]).all():
             log.info("the variances have settled after %d passes", number + 1)
             return directions
     raise FitError(f"the variances did not settle within {error} in {MAX_PASSES} passes")
