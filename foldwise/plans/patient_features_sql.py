@@ -3,12 +3,15 @@
 from foldwise.plans.readings import TRENDED
 from foldwise.plans.readings_sql import FILLED, READINGS
 
-PATIENT_SUMMARY_FEATURES = f"""
-WITH {READINGS}, {FILLED}, raws AS (
+# Each patient's summary features before imputing.
+RAWS = f"""{READINGS}, {FILLED}, raws AS (
     SELECT split, pid, signal AS feature, value AS raw FROM means WHERE signal NOT IN {TRENDED}
     UNION ALL SELECT split, pid, signal, avg(filled) FROM filled GROUP BY ALL
     UNION ALL SELECT split, pid, 'gradient_' || signal, avg(change) FROM filled GROUP BY ALL
-), centred AS (
+)"""
+
+PATIENT_SUMMARY_FEATURES = f"""
+WITH {RAWS}, centred AS (
     SELECT *, avg(raw) FILTER (split = 'train') OVER (PARTITION BY feature) AS mean, coalesce(raw - mean, 0) AS excess
     FROM raws
 ), spread AS (

@@ -1,8 +1,10 @@
 """What the streams hold once all rows have arrived, stated as plain DuckDB SQL for the tests to compare with."""
 
 from foldwise.plans.forecasts_sql import PAIRS
+from foldwise.plans.patient_features import SUMMARY_FEATURES
+from foldwise.plans.patient_features_sql import RAWS
 from foldwise.plans.readings import TRENDED
-from foldwise.plans.readings_sql import READINGS
+from foldwise.plans.readings_sql import READINGS, each
 from foldwise.plans.triplets_sql import AT_UNIT_LENGTH
 from foldwise.sources.schemas import FLAGS
 
@@ -14,6 +16,13 @@ SELECT split, pid, signal, count(*) AS n_rows, count(value) AS n_present, avg(va
 FROM cells WHERE signal IN {TRENDED} GROUP BY split, pid, signal
 """
 
+PATIENT_FEATURES = f"""
+WITH {RAWS}
+SELECT split, pid, n_rows, {each("max(raw) FILTER (feature = '{0}') AS {0}", SUMMARY_FEATURES)}
+FROM raws JOIN (SELECT split, pid, count(*) AS n_rows FROM hours GROUP BY ALL) USING (split, pid)
+GROUP BY split, pid, n_rows
+"""
+
 FORECAST_MONITOR = f"""
 WITH {PAIRS}
 SELECT submission_id, target, count(*) AS n_pairs, avg((score - label) ** 2) AS mse,

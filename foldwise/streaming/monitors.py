@@ -1,4 +1,4 @@
-"""Streams whose state is a running aggregate of fixed size per key.
+"""Streams that keep figures per key current from state in Spark's state store.
 
 Each job takes in the files that have arrived since it last ran on the same output folder, and returns its
 table. No row is ever too late, and the result does not depend on arrival order, batch cuts or restarts.
@@ -19,7 +19,8 @@ from foldwise.operators.columns import gaps_to_null, to_long
 from foldwise.operators.joins import align_predictions
 from foldwise.plans.forecasts import PER_TARGET, SUBMISSION
 from foldwise.plans.job import Job, Source
-from foldwise.plans.readings import PATIENT, TRENDED
+from foldwise.plans.patient_features import SUMMARY_FEATURES
+from foldwise.plans.readings import PATIENT, TIME, TRENDED
 from foldwise.plans.ridge import ALPHAS
 from foldwise.runtime import small_frame
 from foldwise.sources.schemas import (
@@ -29,8 +30,10 @@ from foldwise.sources.schemas import (
     PATIENT_LABELS,
     RIDGE_FEATURES,
     RIDGE_SAMPLES,
+    SIGNALS,
     VITAL_TARGETS,
 )
+from foldwise.streaming.series import SERIAL_SPAN, drain_summaries
 from foldwise.streaming.tables import BatchTable, arrivals, drain
 
 WEIGHTS_SCHEMA = "alpha_no int, term_no int, alpha double, weight double, n_rows bigint"
@@ -72,6 +75,27 @@ def stream_patient_summary(
         return _keep_current(job, summary, "summary", [*PATIENT, "signal"])
 
 
+def stream_patient_features(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    line_span: int = SERIAL_SPAN,
+) -> DataFrame:
+    """Keep each patient's raw summary features current as readings arrive, for any saved model to score.
+
+    Returns (split, pid, n_rows, the SUMMARY_FEATURES). Unlike in `stream_patient_summary`, vital signs are carried
+    over their gaps, so a late reading also changes how the rows after it are filled; see `streaming.series`.
+    """
+    with Job(spark, source, output) as job:
+        hours = gaps_to_null(arrivals(job, PATIENT_HOURS, files_per_batch), SIGNALS)
+        schema = ", ".join(["split string, pid bigint, n_rows bigint", *[f"{own} double" for own in SUMMARY_FEATURES]])
+        table = BatchTable(spark, job.path("features"), StructType.fromDDL(schema), PATIENT)
+        drain_summaries(job, hours, PATIENT, TIME, SIGNALS, TRENDED, table.write, line_span)
+        return table.read()
+
+
 def stream_forecast_monitor(
     spark: SparkSession, source: Source, output: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -71,10 +71,8 @@ def stream_vitals_forecast(
 
     Returns (pid, n_rows, the four vital targets). Readings are held in the state store by patient, hour and
     `line_span` line numbers, so a batch costs in proportion to the patients that it touches; see `streaming.series`.
-    The first run on an output folder fixes that span.
     """
     with Job(spark, source, output) as job:
-        span = job.fitted("line_span", lambda: line_span)
         scaling, models = _saved_vitals_models(job)
         arriving = gaps_to_null(arrivals(job, PATIENT_HOURS, files_per_batch).where("split = 'test'"), SIGNALS)
         schema = ", ".join(["pid bigint", "n_rows bigint", *[f"{target} double" for target in VITAL_TARGETS]])
@@ -84,7 +82,7 @@ def stream_vitals_forecast(
         def update(patients: DataFrame, batch: int) -> None:
             forecasts.write(scaling.transform(patients).withColumns(predictions), batch)
 
-        drain_summaries(job, arriving, "pid", TIME, SIGNALS, TRENDED, update, span)
+        drain_summaries(job, arriving, ["pid"], TIME, SIGNALS, TRENDED, update, line_span)
         return forecasts.read()
 
 

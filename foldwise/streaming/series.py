@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from foldwise.functions import sql
 from foldwise.plans.job import Job
 from foldwise.sources import files
+from foldwise.sources.model_store import load_model
 from foldwise.streaming.tables import NO_AGE_LIMIT, drain
 
 # A segment holds at most so many rows. The root of the table's rows times its distinct times is the best choice.
@@ -53,11 +54,11 @@ def _summary_type(n_plain: int, n_trended: int) -> np.dtype:
 
 
 def _segments(
-    rows: DataFrame, key: str, time: str, serial: str, plain: Sequence[str], trended: Sequence[str], span: int
+    rows: DataFrame, keys: Sequence[str], time: str, serial: str, plain: Sequence[str], trended: Sequence[str], span: int
 ) -> DataFrame:
     totals = ", ".join(f"coalesce(sum(`{name}`), 0), count(`{name}`)" for name in plain)
     span_no = f"(`{serial}` - pmod(`{serial}`, {span})) DIV {span} AS span"
-    held = rows.groupBy(key, F.expr(f"bigint(`{time}`) AS time"), F.expr(span_no)).agg(
+    held = rows.groupBy(*keys, F.expr(f"bigint(`{time}`) AS time"), F.expr(span_no)).agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"cast(array({totals}) AS array<double>) AS plain"),
         F.expr(f"sort_array(collect_list(struct({sql.listed([serial, *trended])}))) AS readings"),
@@ -87,7 +88,9 @@ def _figures(segments: np.ndarray) -> np.ndarray:
         return np.concatenate([means, filled / n_rows, (carried[-1] - first) / (n_rows - 1)])
 
 
-def _updated(dtype: np.dtype, key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _updated(
+    dtype: np.dtype, columns: list[str], key: tuple, parts: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     segments = np.frombuffer(state.get[0] if state.exists else b"", dtype)
     for arrived in filter(len, parts):
         fresh = np.zeros(len(arrived), dtype)
@@ -95,13 +98,13 @@ def _updated(dtype: np.dtype, key: tuple, parts: Iterable[pd.DataFrame], state:
             fresh[name] = np.array(arrived[name].tolist()).reshape(fresh[name].shape)
         segments = _latest(np.append(segments, fresh))
     state.update((segments.tobytes(),))
-    yield pd.DataFrame({"key": key, "n_rows": [segments["n_rows"].sum()], "figures": [_figures(segments)]})
+    yield pd.DataFrame([(*key, segments["n_rows"].sum(), _figures(segments))], columns=columns)
 
 
 def drain_summaries(
     job: Job,
     rows: DataFrame,
-    key: str,
+    keys: Sequence[str],
     order: Sequence[str],
     names: Sequence[str],
     trended: Sequence[str],
@@ -111,19 +114,28 @@ def drain_summaries(
     """Take in the stream's new rows, and `drain` what `series.summarize_entities` gives for the entities they touch.
 
     `order` names two columns of whole numbers: a time, and a serial number that is unique within it. Gaps must be null.
+    The first run on an output folder fixes the `span`.
     """
     plain, folder = [name for name in names if name not in trended], job.path("segments")
-    segments = _segments(rows, key, *order, plain, trended, span)
-    drain(job, segments, "update", lambda changed, _: changed.write.parquet(folder, "append"), True, "segment_progress")
+    if not files.exists(job.spark, job.path("segment_progress")):
+        job.save_model("segment_span", span)
+    span = load_model(job.spark, job.path("models", "segment_span"))
+    segments = _segments(rows, keys, *order, plain, trended, span)
+
+    def pass_on(changed: DataFrame, batch: int) -> None:
+        changed.write.parquet(folder, "append")
+
+    drain(job, segments, "update", pass_on, state_on_disk=True, name="segment_progress")
     if not files.exists(job.spark, folder):
         return
 
     changes = job.spark.readStream.schema(segments.schema).option("maxFileAge", NO_AGE_LIMIT).parquet(folder)
-    schema = StructType.fromDDL(f"key {rows.schema[key].dataType.simpleString()}, n_rows bigint, figures array<double>")
-    update = partial(_updated, _summary_type(len(plain), len(trended)))
-    entities = changes.groupBy(key).applyInPandasWithState(
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL("n_rows bigint, _figures array<double>")])
+    update = partial(_updated, _summary_type(len(plain), len(trended)), schema.names)
+    entities = changes.groupBy(*keys).applyInPandasWithState(
         lambda *group: update(*group), schema, "segments binary", "update", GroupStateTimeout.NoTimeout
     )
     columns = [*plain, *trended, *[f"gradient_{name}" for name in trended]]
-    figures = [f"nanvl(figures[{at}], NULL) AS `{name}`" for at, name in enumerate(columns)]
-    drain(job, entities.selectExpr(f"key AS `{key}`", "n_rows", *figures), "update", handle, True, "entity_progress")
+    figures = [f"nanvl(_figures[{at}], NULL) AS `{name}`" for at, name in enumerate(columns)]
+    summaries = entities.selectExpr("*", *figures).drop("_figures")
+    drain(job, summaries, "update", handle, state_on_disk=True, name="entity_progress")

@@ -51,15 +51,16 @@ def in_instalments(spark, restored, tmp_path, monkeypatch):
     ("job", "table", "statement"),
     [
         (monitors.stream_patient_summary, "patient_hours", final_state_sql.PATIENT_SUMMARY),
+        (monitors.stream_patient_features, "patient_hours", final_state_sql.PATIENT_FEATURES),
         (monitors.stream_forecast_monitor, "patient_forecasts", final_state_sql.FORECAST_MONITOR),
         (scoring.stream_triplet_verdicts, "triplet_lines", final_state_sql.TRIPLET_VERDICTS),
     ],
-    ids=["patients", "forecasts", "triplets"],
+    ids=["patients", "features", "forecasts", "triplets"],
 )
 def test_the_final_state_agrees_with_its_sql(in_instalments, restored, tmp_path, job, table, statement):
     assert_same_table(in_instalments(job, table).toArrow(), run_sql(statement, restored))
-    settings = (tmp_path / "out" / "progress" / "offsets" / "0").read_text()
-    assert (tables.STATE_ON_DISK in settings) == (job is monitors.stream_forecast_monitor)
+    on_disk = {tables.STATE_ON_DISK in path.read_text() for path in tmp_path.glob("out/*progress/offsets/0")}
+    assert on_disk == {job in (monitors.stream_patient_features, monitors.stream_forecast_monitor)}
 
 
 def test_refitted_weights_equal_one_fit_on_all_rows(in_instalments, restored):
@@ -97,7 +98,7 @@ def test_summaries_follow_late_rows_and_a_batch_touches_only_its_own_entities(sp
         part.to_parquet(tmp_path / "inbox" / f"{number}.parquet", index=False)
         with Job(spark, {}, tmp_path / "out") as job:
             rows = spark.readStream.schema(schema).parquet(str(tmp_path / "inbox"))
-            columns = "id", ["hour", "line"], names, trended
+            columns = ["id"], ["hour", "line"], names, trended
             drain_summaries(job, rows, *columns, lambda changed, _: batches.append(changed.toPandas()), span=256)
 
     assert set(batches[1].id) == set(table.id[897:]) and 0 in set(batches[1].id)
