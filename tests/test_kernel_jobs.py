@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from foldwise.plans import kernels
+from foldwise.plans.kernels_sql import CHAIN_INPUTS
 from foldwise.plans.patient_features import SUMMARY_FEATURES
 from foldwise.plans.patient_features_sql import PATIENT_SUMMARY_FEATURES
 from foldwise.sources.model_store import load_model
@@ -73,4 +74,5 @@ def test_every_fold_is_scored_by_stages_fitted_without_it(spark, rough, restored
     scored = loaded.transform(to_spark(spark, raw.loc[held.pid].reset_index()))
     np.testing.assert_allclose(to_pandas(scored, "pid").margin, held.margin, atol=1e-9)
     assert len(pd.read_parquet(tmp_path / "reports" / "fold_auc")) == 50
+    assert_same_table(result.drop("margin", "fold_auc").toArrow(), run_sql(CHAIN_INPUTS, rough))
     assert_same_table(kernels.flag_chain_cross_validation(spark, restored).toArrow(), result.toArrow())
