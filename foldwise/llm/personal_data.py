@@ -51,7 +51,7 @@ def _is_valid(kind: str, value: str, strict: bool) -> bool:
         parts = [part.lstrip("0") for part in re.findall("[0-9]+", value)]
         return len(parts) == 4 and value.count(".") == 3 and all((len(part), part) <= (3, "255") for part in parts)
     digits = _digits(value)
-    if re.search(r"[^0-9 ().+-]", value):
+    if re.search(r"[^0-9 ()./+-]", value):
         return False
     if kind == "card":
         return (16 if strict else 13) <= len(digits) <= 19 and _passes_luhn(digits)
@@ -94,8 +94,9 @@ def _find(tagger: Tagger, chunk: list[str]) -> pa.Array:
 
 
 def label_by_patterns(docs: DataFrame, text: str = "text", *, max_documents: int = 20_000) -> DataFrame:
-    """Training rows (text, spans) for a corpus without hand labels: about `max_documents` texts, chosen by hash."""
-    sample = hash_sample(docs.select(text_of(text).alias("text")), ["text"], max_documents, docs.count())
+    """Training rows (text, spans) for a corpus without hand labels: about `max_documents` distinct texts."""
+    plain = docs.select(text_of(text).alias("text"))
+    sample = hash_sample(plain, ["text"], max_documents, plain.select(F.xxhash64("text")).distinct().count()).distinct()
     spans = texts.map_texts(sample.text, lambda: lambda chunk: pa.array(map(pattern_spans, chunk), SPAN_TYPE), SPANS)
     return sample.withColumn("spans", spans)
 
@@ -135,7 +136,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
     """Add `base_spans`, what the patterns find, and `spans`, those with what the tagger adds, to every row.
 
     Both list (kind, start, end) in code points, by the order of KINDS and then by start, and take the place of
-    columns with their names. Null and empty texts have no spans. Nothing is shuffled.
+    columns with their names. Null and empty texts have no spans, repeated rows get equal ones, and an empty table
+    stays empty. Time is linear in a text's length, and nothing is shuffled.
     """
     result = f"struct<base_spans: {SPANS}, spans: {SPANS}>"
     found = texts.map_texts(text_of(text), lambda: partial(_find, tagger), result)

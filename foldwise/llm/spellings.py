@@ -61,6 +61,28 @@ DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io")
 MOST_INSERTIONS = 5
 HARMLESS_SHARE = 0.35
 FOLLOWER_SHARE = 0.3
+# So many of the e-mail addresses, cards and phone numbers get a template that is itself drawn at random.
+IMPROVISED_SHARE = 0.5
+AT_SIGNS = ("@", " @ ", "[at]", " [at] ", "(at)", " (at) ")
+DOTS = (".", "[dot]", " [dot] ", "(dot)", " (dot) ")
+
+
+def _groups(n_digits: int, sizes: Sequence[int], separators: Sequence[str], draw: random.Random) -> str:
+    """A template of at least `n_digits` digits in groups. The first separator may differ from the others."""
+    groups = ["#" * draw.choice(sizes)]
+    while sum(map(len, groups)) < n_digits:
+        groups.append("#" * min(draw.choice(sizes), max(n_digits - sum(map(len, groups)), 2)))
+    return groups[0] + draw.choice(separators) + draw.choice(separators).join(groups[1:])
+
+
+def _template(kind: str | None, draw: random.Random) -> str:
+    if kind in (None, "ip") or draw.random() >= IMPROVISED_SHARE:
+        return draw.choice(TEMPLATES[kind] if kind else HARMLESS)
+    if kind == "email":
+        return f"{draw.choice(('~', '~.~', '~##'))}{draw.choice(AT_SIGNS)}~{draw.choice(DOTS)}&"
+    if kind == "card":
+        return _groups(draw.randint(15, 18), (4, 4, 5, 6, 8), draw.choice(" -."), draw)
+    return draw.choice(("", "", "0", "+")) + _groups(draw.randint(9, 11), (2, 3, 3, 4, 4, 5, 7), "  -./", draw)
 
 
 def _filled(template: str, words: Sequence[str], draw: random.Random) -> str:
@@ -87,7 +109,7 @@ def _with_insertion(text: str, spans: list[Span], words: Sequence[str], draw: ra
     inserted, added = "", []
     while not inserted or draw.random() < FOLLOWER_SHARE:
         kind = None if draw.random() < HARMLESS_SHARE else draw.choice(list(TEMPLATES))
-        value = _filled(draw.choice(TEMPLATES[kind] if kind else HARMLESS), words, draw)
+        value = _filled(_template(kind, draw), words, draw)
         if kind:
             added.append((kind, at + len(inserted), at + len(inserted) + len(value)))
         inserted += value + draw.choice((" ", " ", " ", ", ", ". ", "\n"))
