@@ -167,6 +167,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     """Add `token_ids` to every row, in place of a column with that name. Nothing is shuffled.
 
     There are no special tokens. A null or empty text has no ids, and a piece that is a token as a whole is that token.
+    Repeated rows get equal ids, an empty table stays empty, and time and memory are linear in a text's length.
     """
     token_ids = texts.map_texts(text_of(text), _worker_encoder(docs.sparkSession, vocabulary), "array<int>")
     return hand_back(set_aside(docs, token_ids=token_ids), "token_ids")

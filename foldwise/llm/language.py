@@ -153,7 +153,7 @@ def fit_language_model(
 
     Copies count once, and a language with more than `documents_per_language` distinct texts is sampled down to about
     that many by a hash of the text. The executors count the features; the model is one column of BUCKETS numbers for
-    each of at most MAX_LANGUAGES.
+    each language. As every task holds it, more than MAX_LANGUAGES values of `lang` are refused with an error.
     """
     labelled = docs.select(text_of(text).alias("text"), named(lang).cast("string").alias("lang")).dropna()
     n_texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
@@ -240,6 +240,7 @@ def identify_language(
     `spans` lists (lang, start, end) in code points. `lang_pred` is the language that most letters are labelled with;
     of equal ones, the first by name. `score` is its share of the letters times its probability on those words.
     A text that is null or has no letter gets 'und' and 0, and so does every text if the model knows no language.
+    Repeated rows get equal results, an empty table stays empty, and time and memory are linear in a text's length.
     """
 
     def prepare() -> Callable[[list[str]], pa.Array]:

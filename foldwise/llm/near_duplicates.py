@@ -228,7 +228,8 @@ def label_near_duplicates(
 
     A class is all that is connected by links, and a document without any is its own class. Null counts as the empty
     text, and all texts without words form one class. Rows are classed by their texts alone, so keys may repeat or be
-    null; `class_id` is null only if the whole class has no key.
+    null; `class_id` is null only if the whole class has no key. An empty table stays empty, and a very long text is
+    signed and compared whole.
     """
     classed = _with_classes(docs, key, text, similarity)
     return hand_back(classed.withColumn("class_id", F.coalesce("class_id", "id")), "class_id")

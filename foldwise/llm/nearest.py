@@ -138,7 +138,8 @@ def top_k(
     `score` is the inner product, highest first, or the Euclidean distance, lowest first. Ties go to the smaller key,
     and with `exclude_own` no query gets the candidate with its own key. Rows whose key is null, or whose vector is
     null or holds a null or non-finite value, take no part. A repeated key counts once, with the least of its
-    vectors. Shorter vectors are filled up with zeros. Other columns are ignored.
+    vectors. Shorter vectors are filled up with zeros, so one very long vector makes all as costly as itself. Other
+    columns are ignored, and an empty table on either side gives an empty result.
 
     Both sides are dealt into blocks of bounded size by a hash of the key, so copies of one vector spread evenly.
     Each pair of blocks is one task's work and passes on k rows per query.

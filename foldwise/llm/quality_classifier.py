@@ -135,7 +135,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
     """Add `score`, the probability of label 1, to every row, in place of a column with that name.
 
-    A null text is scored as an empty one, and equal texts get equal scores. Nothing is shuffled.
+    A null text is scored as an empty one, and equal texts get equal scores. An empty table stays empty, a text of n
+    words takes time n log n, and nothing is shuffled.
     """
     score = _of_features(text_of(text), lambda matrix: pa.array(model.probabilities(matrix)), "double")
     return hand_back(set_aside(docs, score=score), "score")

@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import product
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 
 from foldwise.llm.jobs import language_report
-from foldwise.llm.language import best_labels, fit_language_model, identify_language
+from foldwise.llm.language import _Alphabet, _word_scores, _Words, best_labels, fit_language_model, identify_language
 from foldwise.runtime import small_frame
 from tests.helpers import to_pandas
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, in_order, prose, table_of, with_clashes
@@ -62,6 +63,25 @@ def test_mixed_texts_are_cut_into_spans(spark, model):
     assert [span.lang for span in other_script.spans] == ["en", "ru", "en"]
 
 
+def test_scores_follow_from_the_best_of_all_labellings(spark, model):
+    draw, pool = random.Random(0), f"{ENGLISH} {GERMAN} {RUSSIAN}".split()
+    distinct = _Words(pool, _Alphabet.build())
+    scores = dict(zip(pool, _word_scores(distinct, model, 3)[distinct.entries], strict=True))
+    texts = [" ".join(draw.choices(pool, k=5)) for _ in range(30)]
+    for row in identify_language(table_of(spark, texts), model, switch_penalty=3).collect():
+        words = row.text.split()
+        totals = {
+            path: sum(float(scores[word][label]) for word, label in zip(words, path, strict=True))
+            - 3 * np.count_nonzero(np.diff(path))
+            for path in product(range(4), repeat=5)
+        }
+        best = max(totals, key=totals.get)
+        letters = np.bincount(best, list(map(len, words)), 4)
+        odds = np.exp(sum(scores[word] for word, label in zip(words, best, strict=True) if label == letters.argmax()))
+        assert row.lang_pred == model.languages[letters.argmax()]
+        assert row.score == pytest.approx(odds[letters.argmax()] / odds.sum() * letters.max() / letters.sum(), rel=1e-5)
+
+
 def test_odd_texts(spark, model):
     very_long = f"{ENGLISH} " * 2_000 + f"{GERMAN} " * 3_000
     texts = [*ODD_TEXTS, RUSSIAN, RUSSIAN, very_long]

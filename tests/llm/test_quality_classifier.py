@@ -1,13 +1,23 @@
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
 from foldwise.llm.additive import fit_additive
 from foldwise.llm.jobs import quality_score_report
-from foldwise.llm.quality_classifier import FEATURES, class_table, fit_quality_model, measure, score_quality
+from foldwise.llm.quality_classifier import (
+    CHARACTER_CLASSES,
+    FEATURES,
+    class_table,
+    fit_quality_model,
+    measure,
+    score_quality,
+)
 from foldwise.runtime import small_frame
 from tests import brute_force
 from tests.helpers import to_pandas
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, in_order, prose, table_of, with_clashes
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, in_order, prose, table_of, with_clashes, words_of
 
 
 def test_a_pair_table_learns_what_no_single_feature_shows():
@@ -49,6 +59,36 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, small, documents
     assert to_pandas(quality_score_report(spark, str(tmp_path)), "doc_id").equals(found)
 
 
+def plain_features(text: str) -> list[float]:
+    tests = {"blank": str.isspace, "digit": str.isdigit, "capital": str.isupper, "letter": str.isalpha}
+    tests |= {"stop": ".?。".__contains__, "pause": ",;:'\"()-、，".__contains__, "exclamation": "!".__eq__}
+    kinds = Counter(next((name for name, fits in tests.items() if fits(mark)), "symbol") for mark in text)
+    words, lines = words_of(text), list(filter(None, text.split("\n")))
+    per_word = (
+        sum(map(len, words)),
+        sum(len(word) <= 3 for word in words),
+        sum(word[0].isupper() for word in words),
+        len(set(words)),
+        len(set(zip(words, words[1:], words[2:], strict=False))) + min(len(words), 2),
+        sum(one == other for one, other in pairwise(words)),
+    )
+    per_line = len(words), len(set(lines)), sum(line[-1] in ".?。" for line in lines)
+    shares = [kinds[name] / len(text) for name in CHARACTER_CLASSES]
+    return [*shares, len(words), *(n / len(words) for n in per_word), *(n / len(lines) for n in per_line)]
+
+
+def test_scores_match_plain_features_and_table_lookups(spark, small, documents):
+    docs, labels = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_quality_model(docs, labels)
+    for row in score_quality(table_of(spark, documents.text[:200]), model).collect():
+        bins = [sum(edges < value) for edges, value in zip(model.edges, plain_features(row.text), strict=True)]
+        logit = model.intercept + sum(
+            table.flat[bins[first] if not second else bins[first] // 4 * 16 + bins[second[0]] // 4]
+            for (first, *second), table in model.tables.items()
+        )
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 def test_odd_texts_and_labels(spark):
     docs = with_clashes(table_of(spark, [*ODD_TEXTS, prose(200_000, 0)]), "score")
     rows = [(0, 1), (0, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, -1), (None, 0), (99, 0), (7, 1)]
