@@ -53,7 +53,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by `token_ids` and `n_tokens`, and tell in `round_trips` that the ids decode to the text.
 
-    A null text counts as empty. The new columns take the place of any with their names.
+    A null text counts as empty. The new columns take the place of any with their names, and of one named
+    `decoded`.
     """
     decoded = bpe.round_trip(spread_files(docs), bpe.Vocabulary.read(jobs.VOCABULARY_FILE))
     checks = {"n_tokens": "bigint(size(token_ids))", "round_trips": "decoded = binary(coalesce(text, ''))"}
