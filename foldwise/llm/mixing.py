@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.sql import number
 from foldwise.llm.expressions import BLANKS, WORD, let, numbers, split_words, strings
-from foldwise.llm.frames import computed, given_columns, hand_back, named, set_aside, text_of
+from foldwise.llm.frames import given_columns, hand_back, named, set_aside, text_of
 from foldwise.operators.batches import most_tasks
 from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import first_per_group, running_sums, with_position
