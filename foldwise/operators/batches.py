@@ -30,13 +30,11 @@ def aggregate_batches(
     summarize: Callable[[pa.RecordBatch], np.ndarray],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
     dtype: DTypeLike = np.float64,
-    partitions: int | None = None,
 ) -> np.ndarray:
     """Merge the summaries of all batches into one array of `shape`; zeros if there are no rows.
 
     Each task merges its own batches. If the tasks' results are too large to collect together,
-    further stages merge them as a tree, so what is collected never grows with the data. A caller that
-    knows how many `partitions` there are can say so, and may spare those stages.
+    further stages merge them as a tree, so what is collected never grows with the data.
     """
 
     def merged(summaries: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +48,8 @@ def aggregate_batches(
         return (np.frombuffer(state.as_buffer(), dtype).reshape(shape) for state in states)
 
     schema = "task bigint, state binary"
-    tasks = partitions or most_tasks(df.sparkSession)
-    bounded = df if partitions else df.coalesce(tasks)
+    tasks = most_tasks(df.sparkSession)
+    bounded = df.coalesce(tasks)
     partials = bounded.mapInArrow(lambda batches: merged(map(summarize, filter(len, batches))), schema)
     affordable = max(1, COLLECTED_BYTES // max(1, int(np.prod(shape)) * np.dtype(dtype).itemsize))
     while tasks > affordable:

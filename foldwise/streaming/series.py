@@ -54,8 +54,9 @@ def _summary_type(n_plain: int, n_trended: int) -> np.dtype:
 
 
 def _segments(
-    rows: DataFrame, keys: Sequence[str], time: str, serial: str, plain: Sequence[str], trended: Sequence[str], span: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], plain: Sequence[str], trended: Sequence[str], span: int
 ) -> DataFrame:
+    time, serial = order
     totals = ", ".join(f"coalesce(sum(`{name}`), 0), count(`{name}`)" for name in plain)
     span_no = f"(`{serial}` - pmod(`{serial}`, {span})) DIV {span} AS span"
     held = rows.groupBy(*keys, F.expr(f"bigint(`{time}`) AS time"), F.expr(span_no)).agg(
@@ -120,7 +121,7 @@ def drain_summaries(
     if not files.exists(job.spark, job.path("segment_progress")):
         job.save_model("segment_span", span)
     span = load_model(job.spark, job.path("models", "segment_span"))
-    segments = _segments(rows, keys, *order, plain, trended, span)
+    segments = _segments(rows, keys, order, plain, trended, span)
 
     def pass_on(changed: DataFrame, batch: int) -> None:
         changed.write.parquet(folder, "append")

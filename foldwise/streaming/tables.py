@@ -80,15 +80,13 @@ class BatchTable:
 
     A batch counts once its folder is complete, and is never written twice. Batches are merged into ever longer runs,
     so a reader opens a number of folders, and a row is rewritten a number of times, that grow with the logarithm of
-    the batches. Runs are sorted by `clustered_by`, so that a filter on it skips most of their bytes. Merged folders
-    are removed if this very table object wrote them, and otherwise just never read again.
+    the batches. Merged folders are removed if this very table object wrote them, and otherwise never read again.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str] = ()
-    clustered_by: Sequence[str] = ()
     _made: files.OwnTables = field(default_factory=files.OwnTables)
 
     def _path(self, batches: range) -> str:
@@ -117,8 +115,7 @@ class BatchTable:
         return first_per_group(aged, self.keys, ["_age"], 1, "_rank").select(*schema.names)
 
     def _store(self, rows: DataFrame, batches: range) -> None:
-        ordered = rows.sortWithinPartitions(*self.clustered_by) if self.clustered_by else rows
-        self._made.write(ordered, self._path(batches))
+        self._made.write(rows, self._path(batches))
 
     def n_batches(self) -> int:
         """How many batches are complete, which is also the number of the next one."""
@@ -148,7 +145,6 @@ class BatchTable:
         while (batch + 1) % size == 0:
             run = range(batch + 1 - size, batch + 1)
             if (parts := self._stored(run)) != [run]:
-                merged = self._merged(parts)
-                self._store(merged.repartitionByRange(*self.clustered_by) if self.clustered_by else merged, run)
+                self._store(self._merged(parts), run)
                 self._made.remove(self.spark, map(self._path, parts))
             size *= FAN_IN
