@@ -24,9 +24,11 @@ ASSIGNMENT = r"(?i)(password|passwd|secret|token|api_?key)[\x22\x27]?\x20*[:=]\x
 MIN_ASSIGNED_LENGTH = 6
 PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 KINDS = (*PATTERNS, "random")
-TOKEN = "[A-Za-z0-9+/_-]{16,}"
+TOKEN = "[A-Za-z0-9+/_-]"
 # A path or prefix would hide the key that is joined to it, so a token's path segments and their parts are tested too.
-PARTS = ("[A-Za-z0-9+_-]{16,}", "[A-Za-z0-9+]{16,}")
+PARTS = ("[A-Za-z0-9+_-]", "[A-Za-z0-9+]")
+# Below this length most tokens are plain words, which are costly to test and of which some pass for random.
+MIN_TOKEN_LENGTH = 16
 # The letters that make up about two thirds of text in western European languages.
 FREQUENT_LETTERS = "aeinorst"
 
@@ -97,7 +99,7 @@ def _inferred() -> str:
 
 
 def randomness(token: str) -> str:
-    """SQL for (stratum, p_uniform, p_runs, p_serial, p_value) of a match of TOKEN.
+    """SQL for (stratum, p_uniform, p_runs, p_serial, p_value) of a run of TOKEN.
 
     The tests are chi-squared for equal use of the alphabet, the number of runs of digits, capitals, small letters and
     signs, and the correlation of neighbouring characters. Chi-squared is split into its parts between and within groups
@@ -145,14 +147,22 @@ def least_level(reaching: Sequence[int], decoys: Sequence[int], false_discovery_
     return LEVELS[-1]
 
 
-def fit_levels(docs: DataFrame, text: str = "text", *, false_discovery_rate: float = 0.05) -> dict[str, float]:
+def _runs(min_length: int) -> list[str]:
+    """The patterns of a token and of its PARTS."""
+    return [f"{characters}{{{min_length},}}" for characters in (TOKEN, *PARTS)]
+
+
+def fit_levels(
+    docs: DataFrame, text: str = "text", *, false_discovery_rate: float = 0.05, min_length: int = MIN_TOKEN_LENGTH
+) -> dict[str, float]:
     """The p-value that a token must reach in each stratum, from all distinct tokens of `docs` and their PARTS.
 
     The tests are only asymptotic, so each token brings DECOYS truly random ones of its length and alphabet to show
-    what p-values those really get.
+    what p-values those really get. Only tokens of `min_length` characters count; scan with the same value.
     """
-    wholes = docs.select(F.explode(F.regexp_extract_all(text_of(text), F.lit(TOKEN), 0)).alias("whole"))
-    parts = ", ".join(f"regexp_extract_all(whole, r'{pattern}', 0)" for pattern in PARTS)
+    token, *inner = _runs(min_length)
+    wholes = docs.select(F.explode(F.regexp_extract_all(text_of(text), F.lit(token), 0)).alias("whole"))
+    parts = ", ".join(f"regexp_extract_all(whole, r'{pattern}', 0)" for pattern in inner)
     tokens = wholes.selectExpr(f"explode(concat(array(whole), {parts})) AS token").distinct()
     letter = "substring(alphabet, pmod(hash(draw, place), length(alphabet)) + 1, 1)"
     generated = let(
@@ -172,13 +182,14 @@ def fit_levels(docs: DataFrame, text: str = "text", *, false_discovery_rate: flo
     return {stratum: least_level(*sides, false_discovery_rate) for stratum, *sides in sorted(counts.collect())}
 
 
-def _candidates() -> str:
+def _candidates(min_length: int) -> str:
     """SQL for the (start, end, value) of every token in `text` and of its PARTS, each once."""
-    parts = ", ".join(matches("whole.value", pattern) for pattern in PARTS)
+    token, *inner = _runs(min_length)
+    parts = ", ".join(matches("whole.value", pattern) for pattern in inner)
     placed = "part -> (whole.start + part.start AS start, whole.start + part.end AS end, part.value AS value)"
     with_parts = f"array_union(array(whole), transform(concat({parts}), {placed}))"
     pieces = f"IF(whole.value RLIKE '[/_-]', {with_parts}, array(whole))"
-    return f"flatten(transform({matches('text', TOKEN)}, whole -> {pieces}))"
+    return f"flatten(transform({matches('text', token)}, whole -> {pieces}))"
 
 
 def _ranked(kind: str, hits: str) -> str:
@@ -189,13 +200,16 @@ def _as_spans(ranked: str) -> str:
     return f"cast(transform({ranked}, span -> ({strings(KINDS)}[span.kind_no], span.start, span.end)) AS {SPANS})"
 
 
-def find_secrets(docs: DataFrame, levels: Mapping[str, float], text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, levels: Mapping[str, float], text: str = "text", *, min_length: int = MIN_TOKEN_LENGTH
+) -> DataFrame:
     """Add `base_spans`, the matches of PATTERNS, and `spans`, those with the random tokens, to every row.
 
     Both list (kind, start, end) in code points, by start and then by the order of KINDS, and take the place of columns
     with their names. An assignment needs a value of six characters. A random token or part is left out if a match or
     a longer one covers it, and a stratum that `levels` lacks has the lowest level. Null and empty texts have no spans.
-    Each row is scanned on its own, and nothing is shuffled.
+    Tokens are tested from `min_length` characters on. Each row is scanned on its own, in time about linear in its
+    length, so repeated rows get equal spans, an empty table stays empty, and nothing is shuffled.
     """
     hits = {kind: matches("text", pattern) for kind, pattern in PATTERNS.items()}
     long_enough = f"length(regexp_extract(hit.value, r'{ASSIGNMENT}', 2)) >= {MIN_ASSIGNED_LENGTH}"
@@ -205,7 +219,7 @@ def find_secrets(docs: DataFrame, levels: Mapping[str, float], text: str = "text
     found = computed(
         set_aside(docs, text=text_of(text)),
         matched=f"sort_array(concat({', '.join(_ranked(kind, own) for kind, own in hits.items())}))",
-        tested=_ranked("random", f"filter({_candidates()}, hit -> {is_random})"),
+        tested=_ranked("random", f"filter({_candidates(min_length)}, hit -> {is_random})"),
     )
     is_longest = "NOT span.start <=> get(ordered, span_no + 1).start"
     is_news = f"span.kind_no < {len(PATTERNS)} OR ({is_longest} AND span.end > coalesce(get(reach, span_no - 1), 0))"
@@ -218,8 +232,13 @@ def find_secrets(docs: DataFrame, levels: Mapping[str, float], text: str = "text
 
 
 def mask_secrets(
-    docs: DataFrame, levels: Mapping[str, float], text: str = "text", *, mask: str = "[REDACTED]"
+    docs: DataFrame,
+    levels: Mapping[str, float],
+    text: str = "text",
+    *,
+    mask: str = "[REDACTED]",
+    min_length: int = MIN_TOKEN_LENGTH,
 ) -> DataFrame:
     """The same rows with `mask` in place of all that `find_secrets` finds. Other texts, null too, stay as they are."""
-    found = find_secrets(set_aside(docs, text=named(text).cast("string")), levels)
+    found = find_secrets(set_aside(docs, text=named(text).cast("string")), levels, min_length=min_length)
     return hand_back(computed(found, masked=masked("text", "spans", mask)), replacing={text: F.col("masked")})
