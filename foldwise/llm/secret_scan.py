@@ -170,8 +170,9 @@ def fit_levels(
         alphabet=f"({_inferred()}).alphabet",
         draw="xxhash64(token, decoy)",
     )
-    # Tokens are small beside the work that they cause, so Spark would deal them to too few tasks.
-    dealt = tokens.repartition(parallelism(docs.sparkSession), "token")
+    # Tokens are small beside the work that they cause, so Spark would deal them to too few tasks. It would also
+    # skip a repartition by the token itself, by which they have just been shuffled.
+    dealt = tokens.repartition(parallelism(docs.sparkSession), F.xxhash64("token"))
     copies = dealt.selectExpr("token", f"explode(sequence(0, {DECOYS})) AS decoy")
     values = copies.selectExpr("decoy > 0 AS is_decoy", f"IF(decoy > 0, {generated}, token) AS value")
     reaching = [
