@@ -48,8 +48,9 @@ SKETCH = "struct<size: long, peak: double, buckets: array<long>>"
 class Similarity:
     """Texts are linked if the probability Jaccard of their shingles, weighted by count, reaches `threshold`.
 
-    Words are what stands between ASCII white space, as written. Banding misses a pair of similarity s with
-    probability (1 - s ** rows) ** bands: by default 6 in 100,000 at 0.8, and 3 in 10 million at 0.85.
+    Words are what stands between ASCII white space, whatever its case. In scripts without blanks, such as Chinese,
+    Japanese and Thai, each character is a word. Banding misses a pair of similarity s with probability
+    (1 - s ** rows) ** bands: by default 6 in 100,000 at 0.8, and 3 in 10 million at 0.85.
     """
 
     threshold: float = 0.8

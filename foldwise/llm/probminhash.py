@@ -17,6 +17,28 @@ from foldwise.llm.texts import GOLDEN_RATIO, Joined
 
 Bag = tuple[np.ndarray, np.ndarray]
 
+# The Unicode blocks of scripts that put no blanks between words, in ascending order and with exclusive ends.
+UNSPACED_BLOCKS = {
+    "Thai, Lao, Tibetan and Myanmar": (0x0E00, 0x10A0),
+    "Khmer": (0x1780, 0x1800),
+    "CJK punctuation and kana": (0x3000, 0x3100),
+    "Han": (0x3400, 0xA000),
+    "Han for compatibility": (0xF900, 0xFB00),
+    "half-width kana": (0xFF61, 0xFFA0),
+    "rare Han": (0x20000, 0x40000),
+}
+
+
+def _words(joined: Joined) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words, where each character of the UNSPACED_BLOCKS is a word of its own."""
+    (starts, ends), bounds = joined.words(), np.ravel(list(UNSPACED_BLOCKS.values())).astype(np.uint32)
+    high = np.flatnonzero(joined.codes >= bounds[0])
+    alone = high[np.searchsorted(bounds, joined.codes[high], "right") % 2 == 1]
+    if not len(alone):
+        return starts, ends
+    cuts = np.setdiff1d(np.append(alone, alone + 1), np.append(starts, ends))
+    return np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -28,9 +50,9 @@ class Shingles:
 
     @classmethod
     def of(cls, chunk: Sequence[str], width: int) -> Shingles:
-        """All runs of `width` words. A text with fewer words, even none, has one shingle of all that it has."""
-        joined = Joined.of(chunk)
-        starts, ends = joined.words()
+        """All runs of `width` case-folded words. A text with fewer, even none, has one shingle of all that it has."""
+        joined = Joined.of([text.casefold() for text in chunk])
+        starts, ends = _words(joined)
         words, n_words = texts.hash_stretches(joined.codes, starts, ends), joined.counts(starts)
         n_shingles = np.maximum(n_words - width + 1, 1)
         firsts = texts.ranges(texts.offsets_of(n_words)[:-1], n_shingles)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def assert_native(df: DataFrame) -> None:
 
 
 def shingles_of(text: str | None) -> Counter:
-    words = words_of(text)
+    words = words_of(regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}。]", r" \g<0> ", text or "").casefold())
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
 
 

@@ -41,6 +41,26 @@ def test_similarity_follows_its_definition():
         assert probability_jaccard(x, y) == pytest.approx(similarity_of(shingles_of(first), shingles_of(second)))
 
 
+def test_words_are_cut_alike_where_scripts_meet():
+    texts = ["".join(random.Random(seed).choices("aA 漢かก𠀀。😀", k=3000)) for seed in range(4)] + ["漢", "a漢", "漢a"]
+    for (first, x), (second, y) in combinations(zip(texts, Shingles.of(texts, 5).bags(), strict=True), 2):
+        assert sorted(x[1]) == sorted(shingles_of(first).values())
+        assert probability_jaccard(x, y) == pytest.approx(similarity_of(shingles_of(first), shingles_of(second)))
+
+
+def test_copies_are_found_whatever_their_case_and_without_blanks(spark):
+    # Random characters, made up to stand for Chinese and Thai texts.
+    han, other_han, thai, other_thai = (
+        "".join(map(chr, random.Random(seed).choices(range(first, first + 40), k=2000)))
+        for seed, first in enumerate((0x4E00, 0x4E00, 0x0E01, 0x0E01))
+    )
+    latin = f"Straße {prose(6, 0)}"
+    edited = [f"{text[:1000]}?{text[1001:]}" for text in (han, thai)]
+    texts = [han, thai, latin, *edited, latin.upper(), other_han, other_thai]
+    rows = in_order(label_near_duplicates(table_of(spark, texts)))
+    assert [row.class_id for row in rows] == [0, 1, 2, 0, 1, 2, 6, 7]
+
+
 def test_signatures_estimate_the_weighted_similarity():
     signed = signatures(Shingles.of(REPETITIVE, 5), 4096)
     for (first, x), (second, y) in combinations(zip(REPETITIVE, signed, strict=True), 2):
