@@ -8,6 +8,7 @@ columns that they are given. Empty tables pass through every stage, and no stage
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from foldwise.llm.frames import spread_files
 from foldwise.llm.near_duplicates import drop_near_duplicates
 from foldwise.llm.quality_rules import keep_quality
 from foldwise.llm.secret_scan import fit_levels, mask_secrets
+from foldwise.plans.job import Job
 from foldwise.runtime import SESSION_SETTINGS, fresh_folder
-from foldwise.sources.files import write_table
+from foldwise.sources.files import OwnTables, signature, write_table
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -70,16 +72,36 @@ STAGES = [
 ]
 
 
+def _documents_path(sf_dir: str) -> str:
+    return f"{sf_dir.rstrip('/')}/documents.parquet"
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all STAGES to the table `documents` in `sf_dir`.
 
     Each stage's result is written as Parquet to a new folder below `spark.checkpoint.dir` and read back, so a lost
-    executor costs at most part of one stage.
+    executor costs at most part of one stage. It is removed once the next is complete, so at most two exist at a time.
+    """
+    docs, folder, own = spark.read.parquet(_documents_path(sf_dir)), fresh_folder(spark), OwnTables()
+    paths = [f"{folder}/{name}" for name, _ in STAGES]
+    for at, (_, stage) in enumerate(STAGES):
+        own.write(stage(spark, docs, sf_dir), paths[at])
+        own.remove(spark, paths[:at])
+        docs = spark.read.parquet(paths[at])
+    return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like `run`, but keep each result in `<work>/stages/<name>`, so that a restart skips the stages that are complete.
+
+    All stages run again if the documents or the path of the vocabulary have changed.
     """
-    docs, folder = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet"), fresh_folder(spark)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    path = _documents_path(sf_dir)
+    docs = spark.read.parquet(path)
+    inputs = {"documents": f"{path}@{signature(spark, path)}", "vocabulary": str(jobs.VOCABULARY_FILE)}
+    with Job(spark, sf_dir, work) as job:
+        for name, stage in STAGES:
+            docs = job.stage(name, partial(stage, spark, docs, sf_dir), **inputs)
     return docs
 
 
@@ -87,6 +109,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="where the token table is written")
+    parser.add_argument("--work", help="a folder that keeps the result of every stage, from which a restart goes on")
     arguments = parser.parse_args()
     session = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_SETTINGS).getOrCreate()
-    write_table(run(session, arguments.tables), arguments.output)
+    runner = partial(run_resumably, work=arguments.work) if arguments.work else run
+    write_table(runner(session, arguments.tables), arguments.output)
