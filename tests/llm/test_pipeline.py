@@ -1,4 +1,5 @@
 import re
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -25,10 +26,8 @@ def raw(labelled) -> pd.DataFrame:
 def stages(spark, raw, tmp_path_factory) -> dict[str, pd.DataFrame]:
     folder = tmp_path_factory.mktemp("pipeline")
     raw.to_parquet(folder / "documents.parquet")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "fresh_folder", lambda session: folder)
-        corpus_pipeline.run(spark, str(folder))
-    return {name: pd.read_parquet(folder / name) for name, _ in corpus_pipeline.STAGES}
+    corpus_pipeline.run_resumably(spark, str(folder), str(folder))
+    return {name: pd.read_parquet(folder / "stages" / name) for name, _ in corpus_pipeline.STAGES}
 
 
 def test_all_stages_but_the_last_keep_the_columns(raw, stages):
@@ -65,6 +64,38 @@ def test_the_mix_is_delivered_and_tokenised(stages):
     assert (tokens.n_tokens == tokens.token_ids.map(len)).all()
 
 
+@pytest.fixture
+def calls(tmp_path, monkeypatch) -> list[str]:
+    """Puts one document into `tmp_path`, and records the calls of three stages that append their names to its text."""
+    called = []
+
+    def stage(name, spark, docs, sf_dir):
+        called.append(name)
+        return docs.selectExpr(f"text || '{name}' AS text")
+
+    pd.DataFrame({"text": ["-"]}).to_parquet(tmp_path / "documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+    return called
+
+
+def test_a_run_leaves_only_its_input_and_its_last_result(spark, calls, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "fresh_folder", lambda session: tmp_path)
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == [("-abc",)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["c", "documents.parquet"]
+
+
+def test_a_restart_skips_complete_stages_until_the_documents_change(spark, calls, tmp_path, monkeypatch):
+    resume = partial(corpus_pipeline.run_resumably, spark, str(tmp_path), str(tmp_path / "work"))
+    failing = ("b", lambda spark, docs, sf_dir: docs.selectExpr("string(raise_error('lost')) AS text"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], failing])
+        resume()
+    assert resume().collect() == resume().collect() == [("-abc",)] and calls == list("abc")
+
+    pd.DataFrame({"text": ["new "]}).to_parquet(tmp_path / "documents.parquet")
+    assert resume().collect() == [("new abc",)] and calls == list("abcabc")
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(
         f"{tmp_path}/documents.parquet"
