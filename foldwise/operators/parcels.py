@@ -9,7 +9,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,23 @@ from pyspark.sql.types import StructType
 
 Rows = Iterator[dict]
 
+SIZE_BYTES = 4
+
+
+def squeezed(records: np.ndarray) -> bytes:
+    """A flat array, compressed with the first bytes of all records together, then their second bytes, and so on.
+
+    Spark's default shuffle codec only finds repeats, so it would spend a whole byte on a value of a few bits.
+    """
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
+    return planes.size.to_bytes(SIZE_BYTES) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueezed(packed: bytes, dtype: DTypeLike) -> np.ndarray:
+    """The records that were `squeezed`."""
+    planes = np.frombuffer(pa.decompress(packed[SIZE_BYTES:], int.from_bytes(packed[:SIZE_BYTES]), "zstd"), np.uint8)
+    return np.frombuffer(planes.reshape(np.dtype(dtype).itemsize, -1).T.tobytes(), dtype)
+
 
 def _streamed(df: DataFrame, apply: Callable[[Rows], Iterable[dict]], schema: str | StructType) -> DataFrame:
     struct = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()

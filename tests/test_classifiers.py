@@ -8,6 +8,7 @@ from foldwise.models.landmarks import Accuracy
 from foldwise.models.linear_svm import fit_linear_svm, margin_score
 from foldwise.models.scoring import predict
 from foldwise.models.search import Search
+from foldwise.models.shards import row_draws
 from foldwise.models.trees import Growth
 from tests import brute_force
 from tests.helpers import to_pandas, to_spark
@@ -146,6 +147,21 @@ def test_crowns_take_a_pass_per_level_and_need_no_broadcast(spark, monkeypatch,
     np.testing.assert_array_equal(forest_scores(loaded, rows, ["x"]), expected)
 
 
+@pytest.mark.parametrize("stand_size", [1, 4])
+def test_rows_reach_their_grove_unchanged_in_little_more_than_the_bits_of_their_bins(stand_size):
+    rng, n_rows, width = np.random.default_rng(0), 100_000, 29
+    grower = trees.Grower(Growth(4), np.zeros((width, 31)), np.full(2, n_rows / 2), stand_size)
+    rows, draws = np.zeros(n_rows, grower.record), row_draws(7, n_rows)
+    rows["label"], rows["bins"] = rng.integers(2, size=n_rows), rng.integers(32, size=(n_rows, width))
+    tile = {"shard": 7, "rows": rows.tobytes(), "crowns": [forest.Crown.root(grower, 0).as_row()]}
+    (parcel,) = forest._sent(grower, tile)
+
+    needed = grower.bootstrap(grower.roots(0), draws)[1] if stand_size == 1 else np.arange(n_rows)
+    for found, wanted in zip(forest._received(grower, [parcel]), (rows[needed], draws[needed], 0), strict=True):
+        np.testing.assert_array_equal(found, wanted)
+    assert sum(len(parcel[name]) for name in ("rows", "gaps", "stems")) < 1.1 * len(needed) * width * 5 / 8
+
+
 def test_trees_that_share_a_crown_still_differ_below_it(spark, train, unseen, monkeypatch):
     monkeypatch.setattr(forest, "TASK_ROWS", 1100)
     shared = fit_forest(train, "index", NAMES, Growth(trees=45, trees_per_crown=20))
