@@ -114,6 +114,29 @@ def test_batches_have_the_stated_size_and_steps_in_sequence_grow_with_the_rows(s
     assert 2 * (n_rows // 30) <= network.weights[-1] <= 2 * -(-n_rows // 30)
 
 
+def test_block_momentum_carries_each_change_on_but_leaves_running_statistics_alone(spark):
+    rows = spark.range(480).selectExpr("id", "1 AS label", "false AS held_out", "array(2F) AS features")
+    schedule = Schedule(1.0, 10, 1, "sgd", workers=16, sync_steps=1, block_momentum=0.5)
+    network, _ = fit_network(rows, ["id"], 1, "batch_norm", schedule, BatchSizes())
+    # Each of three rounds raises the bias by one and by half of the change before.
+    assert network.weights[-1] == pytest.approx(1 + 1.5 + 1.75)
+    assert network.weights[2] == pytest.approx(2 * (1 - 0.9**3))
+
+
+def test_block_momentum_makes_up_for_the_few_steps_of_many_workers(spark, quadrants):
+    def last_loss(momentum):
+        schedule = Schedule(0.01, 32, 6, workers=16, block_momentum=momentum)
+        _, history = fit_network(to_spark(spark, quadrants), ["index"], 2, "dense 16, relu", schedule)
+        return history.where("side = 'holdout' AND epoch = 6").first().loss
+
+    assert last_loss(1 - 4 / 16) < 0.8 * last_loss(0.0)
+
+
+def test_block_momentum_stays_below_one():
+    with pytest.raises(ValueError, match="cannot train"):
+        Schedule(0.1, 1, 1, block_momentum=1.0)
+
+
 @pytest.mark.parametrize("workers", [4, 11])
 def test_weights_are_equal_bit_for_bit_however_many_tasks_hold_the_rows(spark, quadrants, monkeypatch, workers):
     schedule, layers = Schedule(0.02, 16, 2, workers=workers, sync_steps=8), "dense 8, relu, batch_norm"
