@@ -142,7 +142,7 @@ def top_k(
     columns are ignored, and an empty table on either side gives an empty result.
 
     Both sides are dealt into blocks of bounded size by a hash of the key, so copies of one vector spread evenly.
-    Each pair of blocks is one task's work and passes on k rows per query.
+    The pairs of blocks go to the tasks in turn, and each passes on k rows per query.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"k must be positive and the metric one of {METRICS}")
@@ -157,8 +157,8 @@ def top_k(
     n_tiles = query_blocks * candidate_blocks
 
     def dealt(side: DataFrame, first: str, count: int, step: int) -> DataFrame:
-        tiles = f"explode(sequence({first}, {first} + {(count - 1) * step}L, {step}L)) AS tile"
-        return side.selectExpr("id", "vector", tiles).repartition(min(n_tiles, 4 * max(tasks, 1)), "tile")
+        tiles = f"explode(sequence(int({first}), int({first} + {(count - 1) * step}), {step})) AS tile"
+        return side.selectExpr("id", "vector", tiles).repartitionById(min(n_tiles, 4 * max(tasks, 1)), "tile")
 
     def search(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         theirs = theirs.sort_by("id")

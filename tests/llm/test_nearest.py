@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from foldwise.llm import nearest
 from foldwise.llm.jobs import embedding_neighbours
@@ -47,6 +48,17 @@ def test_ties_go_to_the_smaller_key_across_blocks(spark, metric, monkeypatch):
     assert [row.neighbour_id for row in found] == costs.argsort(axis=1, kind="stable")[:, :7].ravel().tolist()
 
 
+def test_every_task_gets_a_pair_of_blocks(spark, monkeypatch):
+    def scored_by_task(queries, candidates, own, k, metric):
+        return np.full((len(queries), k), -float(TaskContext.get().partitionId())), np.zeros((len(queries), k), int)
+
+    monkeypatch.setattr(nearest, "search_block", scored_by_task)
+    monkeypatch.setattr(nearest, "parallelism", lambda session: 12)
+    monkeypatch.setattr(nearest, "TASK_PAIRS", 1)
+    rows = spark.range(300).selectExpr("id AS vec_id", "array(1D) AS embedding")
+    assert {row.score for row in nearest.top_k(rows, rows, 1).collect()} == set(range(12))
+
+
 def test_odd_rows(spark):
     unusable = [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("inf"), 1.0]), (None, [9.0, 9.0])]
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (2, [8.0]), (3, [])]
