@@ -13,7 +13,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from itertools import batched
+from itertools import batched, groupby
 from typing import Any
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.functions import random_bits
-from foldwise.functions.arrow import from_lists
+from foldwise.functions.arrow import from_lists, runs_of
 from foldwise.models.linear import FitError
 from foldwise.models.merging import Merge, merge_in_order
 from foldwise.operators.reduction import RANK_TOLERANCE, Projection
@@ -35,9 +35,10 @@ MAX_PASSES = 100
 # Variances below this share of the largest are lost in single precision, and need not settle.
 NEGLIGIBLE_SHARE = 1e-8
 VECTORS_AT_ONCE = 256
-# A task's result is as large as a few hundred vectors, so it gets many rows, and only a few results meet at a time.
+# A shard's result is as large as a few hundred vectors, so it gets many rows, and only a few results meet at a time.
 ROWS_PER_TASK = (512, 8192)
 FAN_IN = 4
+MOST_TASKS_PER_CORE = 2
 
 Vectors = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
@@ -46,26 +47,39 @@ log = logging.getLogger(__name__)
 
 @contextmanager
 def _passes(train: DataFrame, key: str, n_rows: int, vectors_of: Vectors) -> Iterator[Callable[..., np.ndarray]]:
-    """A function that merges `summarize(state, vectors)` over all rows, in an order that their keys alone fix."""
-    tasks = max(min(math.ceil(n_rows / ROWS_PER_TASK[0]), FAN_IN), n_rows // ROWS_PER_TASK[1], 2)
-    task = F.pmod(random_bits(0, "shard", key), F.lit(tasks)).cast("int")
+    """A function that merges `summarize(state, vectors)` over all rows, in an order that their keys alone fix.
+
+    Each task merges a whole branch of the tree of shards, so the results that a pass shuffles are bounded by the cores.
+    """
+    shards = max(min(math.ceil(n_rows / ROWS_PER_TASK[0]), FAN_IN), n_rows // ROWS_PER_TASK[1], 2)
+    per_task, most_tasks = 1, MOST_TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism
+    while (tasks := math.ceil(shards / per_task)) > max(most_tasks, FAN_IN):
+        per_task *= FAN_IN
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"rows": [pickle.dumps(batch)]}) for batch in batches)
+        for batch in batches:
+            for shard, run in runs_of(batch["_shard"].to_numpy()):
+                rows = batch.drop_columns("_shard").take(run)
+                yield pa.record_batch({"shard": [shard], "rows": [pickle.dumps(rows)]})
 
-    packed = train.repartitionById(tasks, task).sortWithinPartitions(key).mapInArrow(pack, "rows binary").rdd
+    sharded = train.withColumn("_shard", F.pmod(random_bits(0, "shard", key), F.lit(shards)))
+    dealt = sharded.repartitionById(tasks, F.expr(f"int(_shard DIV {per_task})")).sortWithinPartitions("_shard", key)
+    packed = dealt.mapInArrow(pack, "shard bigint, rows binary").rdd
 
     def one_pass(state: Any, summarize: Callable[[Any, np.ndarray], np.ndarray], merge: Merge = np.add) -> np.ndarray:
         shared = packed.context.broadcast(state)
 
-        def of_task(number: int, rows: Iterable[Row]) -> list:
-            vectors = (vector for row in rows for vector in vectors_of(pickle.loads(row.rows)))
-            parts = (summarize(shared.value, np.stack(some)) for some in batched(vectors, VECTORS_AT_ONCE))
-            first = next(parts, None)
-            return [] if first is None else [(number, reduce(merge, parts, first))]
+        def branches(rows: Iterable[Row], size: int = per_task) -> Iterator[tuple[int, np.ndarray]]:
+            for number, own in groupby(rows, key=lambda row: row.shard // size):
+                if size > 1:
+                    parts = (part for _, part in branches(own, size // FAN_IN))
+                else:
+                    vectors = (vector for row in own for vector in vectors_of(pickle.loads(row.rows)))
+                    parts = (summarize(shared.value, np.stack(some)) for some in batched(vectors, VECTORS_AT_ONCE))
+                yield number, reduce(merge, parts)
 
         try:
-            return merge_in_order(packed.mapPartitionsWithIndex(of_task), tasks, merge, FAN_IN)
+            return merge_in_order(packed.mapPartitions(branches), tasks, merge, FAN_IN)
         finally:
             shared.destroy()
 
