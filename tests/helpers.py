@@ -1,5 +1,7 @@
 """Building, reading and comparing small tables."""
 
+import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -62,3 +64,19 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
             np.testing.assert_allclose(*(v.to_numpy(False) for v in (found, wanted)), slack, tolerance, err_msg=name)
         else:
             assert found.equals(wanted), name
+
+
+@contextmanager
+def dropping_its_shuffle_files(spark):
+    """Fails unless the shuffle files that appear in the block are gone soon after it."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    yield
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
