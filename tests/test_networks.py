@@ -1,6 +1,9 @@
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD, cloudpickle
 from pyspark.sql import functions as F
 
 from foldwise.models import dealing, training
@@ -12,7 +15,7 @@ from foldwise.models.shards import SHARD_BYTES, shard_count
 from foldwise.models.training import Schedule
 from foldwise.operators.splits import assign_batches
 from foldwise.operators.triplets import TripletLoss
-from tests.helpers import to_pandas, to_spark
+from tests.helpers import dropping_its_shuffle_files, to_pandas, to_spark
 
 
 @pytest.mark.parametrize(
@@ -166,3 +169,36 @@ def test_every_epoch_deals_all_rows_anew_in_the_order_of_assign_batches(spark, m
             assert [shard.tolist() for shard in shards] == by_shard.agg(list).tolist()
             shard_of.append({row: number % 3 for number, shard in enumerate(shards) for row in shard})
     assert np.mean([shard_of[0][row] != shard_of[1][row] for row in shard_of[0]]) == pytest.approx(2 / 3, abs=0.07)
+
+
+@pytest.mark.parametrize("workers", [3, 9])
+def test_the_rounds_of_an_epoch_hand_on_their_results_without_the_driver(spark, quadrants, monkeypatch, workers):
+    rows, collect, collected = to_spark(spark, quadrants).where("NOT held_out"), RDD.collect, []
+    schedule = Schedule(0.02, 72 // workers, 2, workers=workers, sync_steps=12, block_momentum=0.5)
+
+    def noted(rdd):
+        found = collect(rdd)
+        collected.extend(found[:1] if found and isinstance(found[0], tuple) else [])
+        return found
+
+    def fit():
+        network, history = fit_network(rows, ["index"], 2, "dense 8, relu, batch_norm, dropout 0.1", schedule)
+        return network.weights.tobytes(), history.drop("seconds").collect()
+
+    monkeypatch.setattr(RDD, "collect", noted)
+    relayed = fit()
+    assert len(collected) == 2
+    monkeypatch.setattr(training, "ROUNDS_PER_JOB", 1)
+    assert fit() == relayed and len(collected) == 2 + 2 * 3
+
+
+def test_rounds_drop_the_results_that_they_handed_on(spark):
+    schedule, start = Schedule(1.0, 10, 1, "sgd", workers=3, sync_steps=2), np.zeros((3, 2), np.float32)
+    learn, advance = training._Worker("dense 1", 1, BatchSizes(), schedule).learn, training._advanced
+    steps = cloudpickle.dumps((learn, partial(advance, schedule, "dense 1", 1)))
+    shared = spark.sparkContext.broadcast((start, start[0], 0, 0))
+    with dealing.deck_of(spark.range(180), ["id"], F.expr("array(1, 0)"), 2, 180) as deck:
+        for rounds in map(list, deck.epochs(schedule.rounds, 0, range(1, 2))):
+            with dropping_its_shuffle_files(spark):
+                results = [training._relayed(rounds, steps, None, shared, 1) for _ in range(2)]
+    assert [advance(schedule, "dense 1", 1, own)[1][-1] for own in results] == pytest.approx([6, 6])
