@@ -16,12 +16,14 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from foldwise.functions import sql
+from foldwise.functions.arrow import from_lists
 from foldwise.plans.job import Job
 from foldwise.sources import files
 from foldwise.sources.model_store import load_model
@@ -71,8 +73,8 @@ def _segments(
 def _latest(summaries: np.ndarray) -> np.ndarray:
     """The segments in order, each in its version with the most rows. So a summary may come late or twice."""
     ordered = summaries[np.lexsort([summaries[name] for name in ("n_rows", "span", "time")])]
-    places = ordered[["time", "span"]]
-    return ordered[np.append(places[1:] != places[:-1], True)]
+    times, spans = ordered["time"], ordered["span"]
+    return ordered[np.append((times[1:] != times[:-1]) | (spans[1:] != spans[:-1]), True)]
 
 
 def _figures(segments: np.ndarray) -> np.ndarray:
@@ -89,17 +91,28 @@ def _figures(segments: np.ndarray) -> np.ndarray:
         return np.concatenate([means, filled / n_rows, (carried[-1] - first) / (n_rows - 1)])
 
 
+def _packed(dtype: np.dtype) -> Column:
+    """A segment's summary as bytes. Spark converts each column anew for every entity, and arrays are slow at that."""
+
+    def pack(*fields: pa.Array) -> pa.Array:
+        summaries = np.zeros(len(fields[0]), dtype)
+        for name, field in zip(dtype.names, fields, strict=True):
+            values = from_lists(field) if dtype[name].shape else field.to_numpy()
+            summaries[name] = values.reshape(summaries[name].shape)
+        return pa.array(summaries.view(f"V{dtype.itemsize}").tolist(), pa.binary())
+
+    return F.arrow_udf(pack, "binary")(*dtype.names)
+
+
 def _updated(
-    dtype: np.dtype, columns: list[str], key: tuple, parts: Iterable[pd.DataFrame], state: GroupState
+    dtype: np.dtype, columns: pd.Index, key: tuple, parts: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     segments = np.frombuffer(state.get[0] if state.exists else b"", dtype)
     for arrived in filter(len, parts):
-        fresh = np.zeros(len(arrived), dtype)
-        for name in dtype.names:
-            fresh[name] = np.array(arrived[name].tolist()).reshape(fresh[name].shape)
-        segments = _latest(np.append(segments, fresh))
+        segments = _latest(np.frombuffer(b"".join([segments.tobytes(), *arrived["summary"].array]), dtype))
     state.update((segments.tobytes(),))
-    yield pd.DataFrame([(*key, segments["n_rows"].sum(), _figures(segments))], columns=columns)
+    row = np.fromiter([*key, segments["n_rows"].sum(), _figures(segments)], object)
+    yield pd.DataFrame(row[None], columns=columns, dtype=object, copy=False)
 
 
 def drain_summaries(
@@ -132,8 +145,10 @@ def drain_summaries(
 
     changes = job.spark.readStream.schema(segments.schema).option("maxFileAge", NO_AGE_LIMIT).parquet(folder)
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL("n_rows bigint, _figures array<double>")])
-    update = partial(_updated, _summary_type(len(plain), len(trended)), schema.names)
-    entities = changes.groupBy(*keys).applyInPandasWithState(
+    dtype = _summary_type(len(plain), len(trended))
+    update, packed = partial(_updated, dtype, pd.Index(schema.names)), _packed(dtype).alias("summary")
+    by_entity = changes.select(*keys, packed).groupBy(*keys)
+    entities = by_entity.applyInPandasWithState(
         lambda *group: update(*group), schema, "segments binary", "update", GroupStateTimeout.NoTimeout
     )
     columns = [*plain, *trended, *[f"gradient_{name}" for name in trended]]

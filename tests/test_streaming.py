@@ -13,7 +13,7 @@ from foldwise.plans.patient_features_sql import PATIENT_SUMMARY_FEATURES
 from foldwise.plans.photos import photo_class_probabilities, photo_folder_ingest
 from foldwise.runtime import small_frame
 from foldwise.sources.schemas import RIDGE_FEATURES
-from foldwise.streaming import final_state_sql, monitors, scoring, tables
+from foldwise.streaming import final_state_sql, monitors, scoring, series, tables
 from foldwise.streaming.series import drain_summaries
 from tests import brute_force
 from tests.helpers import assert_same_table, load, run_sql, to_pandas, to_spark
@@ -131,3 +131,11 @@ def test_batches_are_merged_and_only_folders_of_the_same_run_removed(spark, tmp_
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert sorted(later.read(since=6).collect()) == rows
     assert {path.name for path in tmp_path.glob("batch-*")} == {"batch-0", "batch-0-to-3", "batch-4-to-5", "batch-6"}
+
+
+def test_a_segment_reaches_its_entity_as_one_exact_value(spark):
+    dtype = series._summary_type(1, 1)
+    schema = "time bigint, span bigint, n_rows bigint, plain array<double>, trended array<double>"
+    segments = spark.createDataFrame([(2**62 + 1, -1, 3, [0.1, 2.0], [0.0, 0.0, None, None])], schema)
+    expected = np.array([(2**62 + 1, -1, 3, [[0.1, 2.0]], [[0.0, 0.0, np.nan, np.nan]])], dtype)
+    assert segments.select(series._packed(dtype)).first()[0] == expected.tobytes()
