@@ -100,9 +100,10 @@ def stream_triplet_verdicts(
         verdicts = BatchTable(spark, job.path("verdicts"), schema)
 
         def answer(lines: DataFrame, batch: int) -> None:
-            looked_up = triplets.lookup_triplets(triplets.parse_triplets(spread(lines)), vectors(), "line_no")
+            parsed = triplets.parse_triplets(spread(lines))
+            measured = triplets.measure_triplets(parsed, vectors(), "line_no", N_CLASSES)
             verdict = triplet_verdict(F.col("dist_ab"), F.col("dist_ac"), triplets.DISTANCE_DECIMALS)
-            verdicts.write(triplets.with_distances(looked_up, N_CLASSES).withColumn("verdict", verdict), batch)
+            verdicts.write(measured.withColumn("verdict", verdict), batch)
 
         drain(job, arrivals(job, TRIPLET_LINES, files_per_batch).where("split = 'test'"), "append", answer)
         return verdicts.read()
