@@ -202,3 +202,22 @@ def test_rounds_drop_the_results_that_they_handed_on(spark):
             with dropping_its_shuffle_files(spark):
                 results = [training._relayed(rounds, steps, None, shared, 1) for _ in range(2)]
     assert [advance(schedule, "dense 1", 1, own)[1][-1] for own in results] == pytest.approx([6, 6])
+
+
+def test_a_long_epoch_sends_the_driver_one_state_however_many_workers_it_has(spark, quadrants, monkeypatch):
+    rows, collect, sizes = to_spark(spark, quadrants).where("NOT held_out"), RDD.collect, []
+
+    def noted(rdd):
+        found = collect(rdd)
+        sizes.extend([len(found)] if found and isinstance(found[0], tuple) else [])
+        return found
+
+    def fit():
+        network, history = fit_network(rows, ["index"], 2, "dense 8, relu", Schedule(0.02, 25, 1, sync_steps=3))
+        return network.weights.tobytes(), history.drop("seconds").collect()
+
+    monkeypatch.setattr(RDD, "collect", noted)
+    as_one = fit()
+    assert sizes == [1]
+    monkeypatch.setattr(training, "LONG_EPOCH", 9)
+    assert fit() == as_one and sizes == [1, 4]
