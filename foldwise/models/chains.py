@@ -7,7 +7,7 @@ landmarks, yet together they need as many passes over the rows as a single one.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import sql
 from foldwise.functions.arrow import from_lists, map_vectors, runs_of
-from foldwise.models.kernel import KernelModel, Problem, fit_coefficients
+from foldwise.models.kernel import KernelModel, Problem, fit_coefficients, squared_distances
 from foldwise.models.landmarks import Accuracy, View, choose_landmarks
 from foldwise.models.shards import shard_count, sharded
 from foldwise.operators.batches import aggregate_batches
@@ -26,6 +26,8 @@ from foldwise.operators.scaling import SMALLEST_DEVIATION
 from foldwise.sources.model_store import storable
 
 ROWS_PER_SHARD = (512, 4096)
+# A kernel is worked out in pieces of so many rows, which stay in the processor's cache from distance to exponential.
+ROWS_AT_ONCE = 256
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +105,21 @@ def _merge_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return merged
 
 
+@dataclass(frozen=True)
+class _LoneProblem(Problem):
+    """A single candidate, whose kernel overwrites all but the last column of `space`, a matrix of ones."""
+
+    space: np.ndarray
+
+    def kernels(self, rows: np.ndarray, candidates: np.ndarray | slice = slice(None)) -> Iterator[np.ndarray]:
+        kernel, points = self.space[: len(rows)], rows[:, : self.landmarks.shape[1]]
+        for first in range(0, len(rows), ROWS_AT_ONCE):
+            distances = squared_distances(points[first : first + ROWS_AT_ONCE], self.landmarks)
+            distances *= -self.gammas[0]
+            np.exp(distances, out=kernel[first : first + ROWS_AT_ONCE, :-1])
+        yield kernel
+
+
 @dataclass(frozen=True)
 class _ChainProblem(Problem):
     """A candidate for each chain, with a single model over that chain's view and its own `landmarks`."""
@@ -112,21 +129,30 @@ class _ChainProblem(Problem):
     def landmarks_of(self, candidate: int) -> np.ndarray:
         return self.landmarks[candidate]
 
-    def _alone(self, chain: int, rows: np.ndarray) -> tuple[Problem, np.ndarray]:
-        """One chain as a plain problem, and the rows as that expects them, all outside the fold that it leaves out."""
-        view, members = self.views[chain], self.views[chain].members(rows)
-        fields = {name: value for name, value in vars(self).items() if name != "views"}
-        packed = np.column_stack([view.points(members), members[:, view.label], np.ones(len(members))])
-        return replace(Problem(**fields), landmarks=self.landmarks[chain], gammas=self.gammas[[chain]]), packed
+    def _alone(self, chains: Sequence[int], rows: np.ndarray) -> Iterator[tuple[Problem, np.ndarray]]:
+        """Each chain as a plain problem, and the rows as that expects them, all outside the fold that it leaves out.
+
+        The chains take turns in the same memory, as new memory for each would cost more than its arithmetic.
+        """
+        fields, (_, n_landmarks, width) = vars(self).copy(), self.landmarks.shape
+        del fields["views"]
+        shared = _LoneProblem(**fields, space=np.ones((len(rows), n_landmarks + 1)))
+        features, packed = np.ascontiguousarray(rows[:, :width]), np.ones((len(rows), width + 2))
+        for chain in chains:
+            view = self.views[chain]
+            members = np.flatnonzero(~np.isnan(rows[:, view.label]))
+            own = packed[: len(members)]
+            own[:, :width] = replace(view, label=None).points(features.take(members, axis=0))
+            own[:, width] = rows[members, view.label]
+            yield replace(shared, landmarks=self.landmarks[chain], gammas=self.gammas[[chain]]), own
 
     def products(self, _: None, shard: int, rows: np.ndarray) -> np.ndarray:
-        alone = (self._alone(chain, rows) for chain in range(len(self.views)))
+        alone = self._alone(range(len(self.views)), rows)
         return np.concatenate([problem.products(None, shard, packed) for problem, packed in alone])
 
     def losses(self, state: tuple[np.ndarray, ...], shard: int, rows: np.ndarray) -> np.ndarray:
         (chains, _, coefficients, widths), first, found = state, np.zeros(1, int), []
-        for chain, own in zip(chains, coefficients, strict=True):
-            problem, packed = self._alone(chain, rows)
+        for (problem, packed), own in zip(self._alone(chains, rows), coefficients, strict=True):
             found.append(problem.losses((first, first, own[None], widths), shard, packed))
         return np.concatenate(found)
 
